@@ -1,0 +1,94 @@
+"""Textbook graph routines for one bounded block that holds whole, small components.
+
+Distributed searches soon leave a fringe of many small components. Finishing those inside tasks saves
+one Spark job per remaining hop.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+
+
+def finish_search(block: pa.Table, by: Sequence[str], hops: int) -> pa.Table:
+    """Continue a breadth-first search along arcs into unvisited nodes.
+
+    Arcs that leave the frontier, ``hops`` away from the seeds, carry its ``origin``.
+    """
+    successors, frontier = defaultdict(list), {}
+    for *graph, src, dst, origin in _rows(block, *by, "src", "dst", "origin"):
+        successors[*graph, src].append((*graph, dst))
+        if origin is not None:
+            frontier[*graph, src] = (hops, origin, None)
+    visited = {}
+    while frontier:
+        hops, reached = hops + 1, {}
+        for key, (_, origin, _) in frontier.items():
+            for target in successors.get(key, ()):
+                if known := reached.get(target):
+                    reached[target] = (hops, min(origin, known[1]), min(key[-1], known[2]))
+                elif target not in visited:
+                    reached[target] = (hops, origin, key[-1])
+        visited |= reached
+        frontier = reached
+    id_type = block["src"].type
+    columns = {name: block[name].type for name in by}
+    columns |= {"node": id_type, "hops": pa.int64(), "origin": id_type, "parent": id_type}
+    return _table([key + found for key, found in visited.items()], columns)
+
+
+def strong_groups(block: pa.Table) -> pa.Table:
+    """``(node, leader)`` by Kosaraju's algorithm; nodes share a leader if they reach each other."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for src, dst in _rows(block, "src", "dst"):
+        successors[src].append(dst)
+        predecessors[dst].append(src)
+
+    finished, seen = [], set()
+    for start in list(successors):
+        path = [] if start in seen else [start]
+        seen.add(start)
+        while path:
+            if not (pending := successors[path[-1]]):
+                finished.append(path.pop())
+            elif (node := pending.pop()) not in seen:
+                seen.add(node)
+                path.append(node)
+
+    leaders = {}
+    for leader in reversed(finished):
+        pending = [leader]
+        while pending:
+            if (node := pending.pop()) not in leaders:
+                leaders[node] = leader
+                pending += predecessors[node]
+    return _table(list(leaders.items()), dict.fromkeys(("node", "leader"), block["src"].type))
+
+
+def lightest_forest(block: pa.Table) -> pa.Table:
+    """The ``weight`` of each edge in the minimum spanning forest, by Kruskal's algorithm."""
+    block = block.sort_by("weight")
+    parents = {}
+
+    def find(node):
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = node = parents.get(parent, parent)
+        return node
+
+    joins_trees = []
+    for src, dst in _rows(block, "src", "dst"):
+        src, dst = find(src), find(dst)
+        parents[src] = dst
+        joins_trees.append(src != dst)
+    return block.select(["weight"]).filter(pa.array(joins_trees))
+
+
+def _rows(block: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(block[name].to_pylist() for name in columns), strict=True)
+
+
+def _table(rows: Sequence[tuple], columns: dict[str, pa.DataType]) -> pa.Table:
+    arrays = [pa.array([row[index] for row in rows], kind) for index, kind in enumerate(columns.values())]
+    return pa.table(arrays, names=list(columns))

@@ -1,0 +1,39 @@
+"""Finish the small components of what an iterative job has left, many at a time inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from skerry.operators.contraction import label_nodes
+from skerry.plans.blocks import map_blocks
+from skerry.plans.limits import Limits
+from skerry.plans.scratch import Stored, store
+from skerry.plans.skew import split_hot_keys
+
+
+def solve_small_components(
+    edges: Stored,
+    function: Callable[..., pa.Table],
+    schema: StructType,
+    graph_columns: Sequence[str] = (),
+    **arguments: object,
+) -> tuple[DataFrame, Stored | None]:
+    """Apply ``function`` to blocks of whole components, and hand back those too large for a task.
+
+    Returns:
+        The function's output, and the edges of the large components (``None`` if there are none).
+    """
+    if edges.rows <= Limits.of(edges.frame.sparkSession).task_rows:
+        small, large = edges.frame.selectExpr("*", "0L AS part"), None
+    else:
+        labels = label_nodes(edges.frame, graph_columns)
+        # A hash collision merely puts two components into the same block.
+        part = f"xxhash64({', '.join([*graph_columns, 'component'])}) AS part"
+        parted = edges.frame.join(labels.lookup(*graph_columns, "node AS src", part), [*graph_columns, "src"])
+        small, large = split_hot_keys(store(parted).frame, "part")
+    solved = map_blocks(small.repartition("part"), function, schema, together=["part"], **arguments)
+    return solved, None if large is None else store(large.selectExpr(*edges.frame.columns))
