@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skerry.models.classifier import Prediction, fit_and_score, split_labels
 from skerry.operators.contraction import label_nodes
 from skerry.operators.matching import usable_matches
+from skerry.plans.skew import join_skewed
 
 _SIGNALS = ("score", "name_sim", "place_sim", "same_contact")
 _IS_MATCH = "probability >= 0.5"
@@ -24,6 +24,7 @@ def cluster_predicted_matches(matches: DataFrame) -> Prediction:
     labelled = usable_matches(matches).selectExpr("*", *split_labels("match_id", "verdict"))
     scored = fit_and_score(labelled, features, "match_id", "src", "dst")
 
-    clusters = label_nodes(scored.rows.where(_IS_MATCH)).lookup("node", "component AS cluster_key")
-    clustered = scored.rows.join(clusters, F.expr(f"src = node AND {_IS_MATCH}"), "left")
-    return Prediction(clustered.selectExpr("match_id", "probability", "cluster_key"), scored.quality)
+    clusters = label_nodes(scored.rows.where(_IS_MATCH))
+    clustered = join_skewed(scored.rows, clusters.select("node AS src", "component"), "src", "left")
+    cluster_key = f"IF({_IS_MATCH}, component, NULL) AS cluster_key"
+    return Prediction(clustered.selectExpr("match_id", "probability", cluster_key), scored.quality)

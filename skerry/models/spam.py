@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skerry.models.classifier import Prediction, fit_and_score, split_labels
 from skerry.operators.components import label_with_nodes
-from skerry.operators.edges import distinct_pairs, proper_edges
+from skerry.operators.edges import distinct_pairs, proper_edges, symmetrize
 from skerry.plans.scratch import Stored, store
+from skerry.plans.skew import join_skewed
 
 # The weight, in labels, with which a group's spam rate is pulled towards the overall rate.
 _PRIOR_WEIGHT = 2
@@ -31,15 +32,16 @@ def score_pages(pages: DataFrame, links: DataFrame) -> Prediction:
         labels.frame.join(listed, "node", "left").selectExpr(
             "*", "int(training_label <=> true) AS spam", "int(training_label IS NOT NULL) AS known"
         ),
-        spam_rate="double(count_if(training_label) + 1) / (count(training_label) + 2)",
+        spam="count_if(training_label)",
+        known="count(training_label)",
     )
     described = (
-        nodes.frame.where("is_listed")
+        join_skewed(nodes.frame.where("is_listed"), _group_totals(nodes, "component"), "component")
+        .transform(join_skewed, _group_totals(nodes, "host"), "host", "left", keys_from=nodes.frame)
         .join(_neighbor_totals(nodes, links), "node", "left")
-        .join(_group_totals(nodes, "component").lookup(), "component")
-        .join(_group_totals(nodes, "host").lookup(), "host", "left")
     )
-    prediction = fit_and_score(described, _features(nodes.metrics["spam_rate"]), "node", "component_size")
+    spam_rate = (nodes.metrics["spam"] + 1) / (nodes.metrics["known"] + 2)
+    prediction = fit_and_score(described, _features(spam_rate), "node", "component_size")
     return Prediction(prediction.rows.withColumnRenamed("node", "node_id"), prediction.quality)
 
 
@@ -73,11 +75,11 @@ def _neighbor_totals(nodes: Stored, links: DataFrame) -> DataFrame:
         for side in ("in", "out")
         for name, value in _TOTALS.items()
     ]
-    labelled = nodes.view(nodes.frame.where("known = 1"))
+    labelled = nodes.where("known = 1", nodes.metrics["known"]).select("node AS nbr", "spam", "known")
     return (
         distinct_pairs(proper_edges(links))
         .selectExpr("stack(2, src, dst, 'out', dst, src, 'in') AS (node, nbr, side)")
-        .join(labelled.lookup("node AS nbr", "spam", "known"), "nbr", "left")
+        .transform(join_skewed, labelled, "nbr", "left", keys_from=symmetrize(links))
         .groupBy("node")
         .agg(*totals)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.plans.ordering import number_rows
 from skerry.plans.scratch import store
-from skerry.plans.skew import split_hot_keys
+from skerry.plans.skew import join_skewed, split_hot_keys
 
 LIST_LENGTH = 1000
 
@@ -24,7 +24,7 @@ def min_links(adjacency: DataFrame) -> DataFrame:
 
 def with_min_link(adjacency: DataFrame) -> DataFrame:
     """``(node, nbr, min_nbr)`` for all entries of the nodes that have a smaller neighbour."""
-    return adjacency.join(store(min_links(adjacency)).lookup(), "node")
+    return join_skewed(adjacency, store(min_links(adjacency)), "node")
 
 
 def rank_neighbors(adjacency: DataFrame) -> DataFrame:
@@ -77,5 +77,5 @@ def _rank_across_tasks(hubs: DataFrame) -> DataFrame:
             F.expr("min(serial) AS start"), F.expr("min(nbr) AS min_nbr"), F.expr("count(1) AS degree")
         )
     )
-    ranked = numbered.join(starts.lookup(), "node")
+    ranked = join_skewed(numbered, starts, "node")
     return ranked.selectExpr("node", "serial - start + 1 AS pos", "nbr", "min_nbr", "degree")

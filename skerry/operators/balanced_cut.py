@@ -17,6 +17,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, contract_edges, degrees, simple_edges, symmetrize
 from skerry.plans.ordering import number_rows, offsets_in_groups
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def balanced_cut(edges: DataFrame, pieces: int, trades: int = 3) -> DataFrame:
         first_cut = line.frame.selectExpr("node", f"int(position * {pieces} DIV {max(line.rows, 1)}) AS piece")
         best = _assess(simple, scratch.store(first_cut, line))
         for attempt in range(trades):
-            traded = _assess(simple, _trade(best, attempt))
+            traded = _assess(simple, _trade(best, pieces, attempt))
             log.info("Trading changes the cut from %d to %d edges", best.metrics["cut"], traded.metrics["cut"])
             if traded.metrics["cut"] >= best.metrics["cut"]:
                 break
@@ -65,7 +66,7 @@ def _line_up(simple: Stored) -> Stored:
             ties = store(between.groupBy(*ends).agg(F.expr("sum(weight) AS weight")), clusters)
             strongest = symmetrize(ties.frame, "weight").groupBy(F.expr("node AS src"))
             clusters = label_nodes(strongest.agg(F.expr("max(struct(weight, nbr)).nbr AS dst")), like=clusters)
-        placed = placed.join(clusters.lookup(f"node AS {scales[0]}", "component"), scales[0], "left")
+        placed = join_skewed(placed, clusters.select(f"node AS {scales[0]}", "component"), scales[0], "left")
         placed = placed.selectExpr(*scales, f"coalesce(component, {scales[0]}) AS cluster{level}")
         scales.insert(0, f"cluster{level}")
     return number_rows(placed, scales, "position", nodes)
@@ -74,8 +75,7 @@ def _line_up(simple: Stored) -> Stored:
 def _assess(simple: Stored, assignment: Stored) -> Stored:
     """Add each node's ``degree`` and ``cut_edges``, and the ``target`` piece that it would rather be in."""
     pulls = (
-        symmetrize(simple.frame)
-        .join(assignment.lookup("node AS nbr", "piece AS target"), "nbr")
+        join_skewed(symmetrize(simple.frame), assignment.select("node AS nbr", "piece AS target"), "nbr")
         .groupBy("node", "target")
         .agg(F.expr("count(1) AS pull"))
     )
@@ -91,7 +91,7 @@ def _assess(simple: Stored, assignment: Stored) -> Stored:
     return store(assessed, assignment, cut="coalesce(sum(cut_edges), 0) DIV 2")
 
 
-def _trade(assessed: Stored, seed: int) -> Stored:
+def _trade(assessed: Stored, pieces: int, seed: int) -> Stored:
     """Move as many willing nodes from each piece to another as move the opposite way."""
     # A random quarter sits out, so that neighbours do not keep swapping places with each other.
     willing = assessed.frame.where(f"target <> piece AND pmod(xxhash64({seed}, node), 4) > 0")
@@ -99,7 +99,7 @@ def _trade(assessed: Stored, seed: int) -> Stored:
     quotas = offers.frame.groupBy(F.expr("target AS piece"), F.expr("piece AS target")).agg(F.expr("count(1) AS quota"))
     moves = (
         offsets_in_groups(offers, ["piece", "target"], key="node", weight="one", name="ahead")
-        .join(offers.view(quotas).lookup(), ["piece", "target"])
+        .join(offers.view(quotas, rows=pieces * pieces).lookup(), ["piece", "target"])
         .where("ahead < quota")
     )
     moved = assessed.frame.drop("target").join(offers.view(moves).lookup("node", "target"), "node", "left")

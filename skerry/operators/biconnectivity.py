@@ -14,18 +14,19 @@ from skerry.operators.edges import attach_to_ends, proper_edges
 from skerry.operators.traversal import shortest_path_forest
 from skerry.operators.trees import Forest
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 
 
 def bridges(edges: DataFrame) -> DataFrame:
     """``(low_node, high_node, component, smaller_side)`` for each edge whose loss splits its component."""
     with Scratch(edges.sparkSession) as scratch:
         tree, _, reach = _cycles_over_forest(edges)
-        roots = tree.view(tree.frame.where("parent IS NULL"))
+        totals = tree.where("parent IS NULL", tree.metrics["roots"]).select("component", "size AS total")
         found = (
             tree.frame.where("parent IS NOT NULL")
             .join(reach, "node", "left")
             .where("lowest IS NULL OR (lowest >= pre AND highest < pre + size)")
-            .join(roots.lookup("component", "size AS total"), "component")
+            .transform(join_skewed, totals, "component", keys_from=tree.frame)
             .selectExpr(
                 "least(node, parent) AS low_node",
                 "greatest(node, parent) AS high_node",
@@ -45,8 +46,8 @@ def cut_nodes(edges: DataFrame) -> DataFrame:
         # A node stands for the tree edge above it. Two tree edges lie on one cycle if a cross edge joins
         # their nodes, or if one is directly below the other and its subtree reaches past the other's.
         escaping = (
-            children.join(reach, "node")
-            .join(tree.lookup("node AS parent", "pre AS first", "pre + size AS beyond"), "parent")
+            join_skewed(children, tree.select("node AS parent", "pre AS first", "pre + size AS beyond"), "parent")
+            .join(reach, "node")
             .where("lowest < first OR highest >= beyond")
             .selectExpr("node AS src", "parent AS dst")
         )

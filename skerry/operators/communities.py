@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators.edges import symmetrize
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 
 
 def vote_labels(simple: Stored, iterations: int) -> Stored:
@@ -30,7 +31,7 @@ def vote_labels(simple: Stored, iterations: int) -> Stored:
 
 def _vote(adjacency: DataFrame, labels: Stored) -> DataFrame:
     return (
-        adjacency.join(labels.lookup("node AS nbr", "component"), "nbr")
+        join_skewed(adjacency, labels.select("node AS nbr", "component"), "nbr")
         .drop("nbr")
         .unionByName(labels.frame)
         .groupBy("node", "component")

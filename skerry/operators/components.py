@@ -13,6 +13,7 @@ from skerry.operators import propagation
 from skerry.operators.contraction import MAX_LEVELS, label_nodes
 from skerry.operators.edges import attach_to_ends, complete_edges, degrees, proper_edges, simple_edges, symmetrize
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 log = logging.getLogger(__name__)
 
@@ -90,8 +91,8 @@ def label_bipartite(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     pairs = complete_edges(edges)
     anchors = store(pairs.groupBy("dst").agg(F.expr("min(src) AS anchor")))
-    labels = label_nodes(pairs.join(anchors.lookup(), "dst").selectExpr("src", "anchor AS dst"))
-    anchored = anchors.frame.join(labels.lookup("node AS anchor", "component"), "anchor")
+    labels = label_nodes(join_skewed(pairs, anchors, "dst").selectExpr("src", "anchor AS dst"))
+    anchored = join_skewed(anchors.frame, labels.select("node AS anchor", "component"), "anchor")
     return labels.frame, anchored.selectExpr("dst AS node", "component")
 
 
@@ -108,7 +109,7 @@ def component_sizes(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_component_size(labels: Stored) -> DataFrame:
     """``(node, component, component_size)``, given labels that include the roots."""
     sizes = store(component_sizes(labels.frame), labels)
-    return labels.frame.join(sizes.lookup(), "component").selectExpr("node", "component", "component_size")
+    return join_skewed(labels.frame, sizes, "component").selectExpr("node", "component", "component_size")
 
 
 def largest(labels: DataFrame, count: int) -> DataFrame:
@@ -122,7 +123,7 @@ def largest_component_edges(edges: DataFrame) -> DataFrame:
         labels = label_nodes(proper_edges(edges))
         inside = labels.frame.join(F.broadcast(largest(labels.frame, 1)), "component", "left_semi")
         nodes = scratch.keep(scratch.store(inside.selectExpr("node AS src"), labels))
-    return edges.where("dst IS NOT NULL").join(nodes.lookup(), "src", "left_semi")
+    return join_skewed(complete_edges(edges), nodes, "src", "left_semi")
 
 
 def label_without_hubs(edges: DataFrame, max_degree: int) -> DataFrame:
@@ -134,7 +135,7 @@ def label_without_hubs(edges: DataFrame, max_degree: int) -> DataFrame:
         simple = scratch.store(simple_edges(edges))
         is_hub = f"degree > {max_degree}"
         nodes = scratch.keep(scratch.store(degrees(simple.frame), simple, hubs=f"count_if({is_hub})"))
-        hubs = nodes.view(nodes.frame.where(is_hub), nodes.metrics["hubs"])
+        hubs = nodes.where(is_hub, nodes.metrics["hubs"])
         marked = attach_to_ends(simple.frame, hubs, "degree", how="left")
         labels = scratch.keep(label_nodes(marked.where("src_degree IS NULL AND dst_degree IS NULL"), like=nodes))
     labelled = nodes.frame.join(labels.lookup(), "node", "left")

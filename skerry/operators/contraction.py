@@ -26,6 +26,7 @@ from skerry.functions.block_labels import cluster_edges, merge_clusters
 from skerry.plans.blocks import map_blocks
 from skerry.plans.limits import IterationLimitError, Limits
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 
 log = logging.getLogger(__name__)
 
@@ -121,12 +122,12 @@ def _merged_clusters(level: Stored) -> Stored:
 
 
 def _flagged(level: Stored, flag: str, rows: int) -> Stored:
-    return level.view(level.frame.where(flag).selectExpr("* EXCEPT (is_member, is_merged, starts_block)"), rows)
+    return level.where(flag, rows).select("* EXCEPT (is_member, is_merged, starts_block)")
 
 
 def _rename(labels: Stored, names: Stored, by: Sequence[str]) -> DataFrame:
-    new_names = names.lookup(*by, "node AS component", "component AS new_name")
-    renamed = labels.frame.join(new_names, [*by, "component"], "left")
+    new_names = names.select(*by, "node AS component", "component AS new_name")
+    renamed = join_skewed(labels.frame, new_names, [*by, "component"], "left")
     return renamed.selectExpr(*by, "node", "coalesce(new_name, component) AS component")
 
 

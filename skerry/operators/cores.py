@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, degrees, simple_edges, symmetrize
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 
 
 def core_components(edges: DataFrame, min_degree: int) -> DataFrame:
@@ -26,8 +27,8 @@ def _peel(simple: Stored, min_degree: int) -> Stored:
         is_loose = f"degree < {min_degree}"
         nodes = scratch.store(degrees(simple.frame), simple, loose=f"count_if({is_loose})")
         while nodes.metrics["loose"]:
-            loose = nodes.view(nodes.frame.where(is_loose), nodes.metrics["loose"])
-            losses = adjacency.join(loose.lookup("node"), "node", "left_semi")
+            loose = nodes.where(is_loose, nodes.metrics["loose"])
+            losses = join_skewed(adjacency, loose.select("node"), "node", "left_semi")
             updated = (
                 nodes.frame.where(f"NOT {is_loose}")
                 .selectExpr("node", "degree", "true AS stays")

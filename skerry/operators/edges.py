@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.plans.scratch import Stored
+from skerry.plans.skew import join_skewed
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -79,10 +80,11 @@ def attach_to_ends(
     edges: DataFrame, nodes: Stored, *columns: str, how: str = "inner", by: Sequence[str] = ()
 ) -> DataFrame:
     """Join a table with one row per ``node`` to both ends, as ``src_<column>`` and ``dst_<column>``."""
+    joined = edges
     for end in ("src", "dst"):
-        values = nodes.lookup(*by, f"node AS {end}", *(f"{column} AS {end}_{column}" for column in columns))
-        edges = edges.join(values, [*by, end], how)
-    return edges
+        values = nodes.select(*by, f"node AS {end}", *(f"{column} AS {end}_{column}" for column in columns))
+        joined = join_skewed(joined, values, [*by, end], how, keys_from=edges)
+    return joined
 
 
 def contract_edges(edges: DataFrame, labels: Stored, *carried: str, by: Sequence[str] = ()) -> DataFrame:

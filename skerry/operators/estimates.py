@@ -14,6 +14,7 @@ from skerry.operators.components import with_component_size
 from skerry.operators.edges import degrees, proper_edges, simple_edges, symmetrize
 from skerry.plans.frames import small_frame
 from skerry.plans.scratch import Scratch, Stored, measure
+from skerry.plans.skew import join_skewed
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -109,8 +110,9 @@ def _likely_reach(simple: Stored) -> Stored:
         reach = scratch.store(first.selectExpr("node", "double(component_size) AS size", "degree AS walks1"), simple)
         bounds = ["size"]
         for length in _WALK_LENGTHS:
-            shorter = reach.lookup("node AS nbr", f"double(walks{length - 1}) AS walks")
-            walks = symmetrize(simple.frame).join(shorter, "nbr").groupBy("node").agg(F.expr("sum(walks) AS walks"))
+            shorter = reach.select("node AS nbr", f"double(walks{length - 1}) AS walks")
+            onward = join_skewed(symmetrize(simple.frame), shorter, "nbr")
+            walks = onward.groupBy("node").agg(F.expr("sum(walks) AS walks"))
             extended = walks.join(reach.lookup(), "node").selectExpr(
                 "node", *bounds, f"least(walks, size) AS walks{length}"
             )
@@ -152,10 +154,9 @@ def _weighted_reach(simple: Stored, sample: Sequence[tuple[object, float]], max_
         state = scratch.store(small_frame(spark, seeds, schema).selectExpr("*", "true AS grew"), grew="count(1)")
         totals = []
         while state.metrics["grew"] and len(totals) < max_hops:
-            senders = state.view(state.frame.where("grew"), state.metrics["grew"])
+            senders = state.where("grew", state.metrics["grew"]).select("node AS nbr", *words)
             merged = (
-                symmetrize(simple.frame)
-                .join(senders.lookup("node AS nbr", *words), "nbr")
+                join_skewed(symmetrize(simple.frame), senders, "nbr")
                 .selectExpr("node", *words, "0 AS old_bits")
                 .unionByName(state.frame.selectExpr("node", *words, f"{bits} AS old_bits"))
                 .groupBy("node")

@@ -13,6 +13,7 @@ from skerry.operators.edges import attach_to_ends, contract_edges, proper_edges
 from skerry.operators.history import growth, label_history
 from skerry.operators.spanning import bottlenecks
 from skerry.plans.scratch import Stored, store
+from skerry.plans.skew import join_skewed
 
 # The UTC date of an event, whatever the session's time zone.
 EVENT_DAY = "date_from_unix_date(int(floor(unix_seconds(event_ts) / 86400))) AS event_day"
@@ -41,7 +42,7 @@ def deciding_events(events: DataFrame) -> DataFrame:
 
 def apply_decisions(links: DataFrame, decisions: Stored) -> DataFrame:
     """The links that exist after ``deciding_events``. Untouched rows keep their repeats."""
-    untouched = links.selectExpr("src", "dst").join(decisions.lookup("src", "dst"), ["src", "dst"], "left_anti")
+    untouched = join_skewed(links.selectExpr("src", "dst"), decisions.select("src", "dst"), ["src", "dst"], "left_anti")
     return untouched.unionByName(decisions.frame.where("is_present").selectExpr("src", "dst"))
 
 

@@ -12,7 +12,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.plans.blocks import map_blocks
 from skerry.plans.limits import Limits
 from skerry.plans.scratch import Stored, store
-from skerry.plans.skew import split_hot_keys
+from skerry.plans.skew import join_skewed, split_hot_keys
 
 
 def solve_small_components(
@@ -33,7 +33,7 @@ def solve_small_components(
         labels = label_nodes(edges.frame, graph_columns)
         # A hash collision merely puts two components into the same block.
         part = f"xxhash64({', '.join([*graph_columns, 'component'])}) AS part"
-        parted = edges.frame.join(labels.lookup(*graph_columns, "node AS src", part), [*graph_columns, "src"])
+        parted = join_skewed(edges.frame, labels.select(*graph_columns, "node AS src", part), [*graph_columns, "src"])
         small, large = split_hot_keys(store(parted).frame, "part")
     solved = map_blocks(small.repartition("part"), function, schema, together=["part"], **arguments)
     return solved, None if large is None else store(large.selectExpr(*edges.frame.columns))

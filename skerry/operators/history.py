@@ -9,6 +9,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import contract_edges, proper_edges
 from skerry.plans.frames import concat
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 
 _STAGES_PER_PASS = 16
 
@@ -50,8 +51,8 @@ def _label_changes(edges: DataFrame, current: Stored, last: int) -> Stored:
         moves = scratch.store(firsts, snapshots)
 
         # A row of `moves` is about a new node, or about an old component and so about all of its nodes.
-        merges = moves.view(moves.frame.where("node <> component"))
-        followers = current.frame.join(merges.lookup("node AS component", "component AS target", "stage"), "component")
+        merges = moves.where("node <> component").select("node AS component", "component AS target", "stage")
+        followers = join_skewed(current.frame, merges, "component")
         newcomers = moves.frame.join(current.lookup("node"), "node", "left_anti")
         changes = newcomers.unionByName(followers.selectExpr("node", "target AS component", "stage"))
         return scratch.keep(scratch.store(changes))
@@ -90,9 +91,9 @@ def growth(history: DataFrame, last_stage: int) -> DataFrame:
 
 def first_shared_stage(history: Stored, pairs: DataFrame) -> DataFrame:
     """``(pair_id, stage)``: when the ends of each ``(pair_id, src, dst)`` come to share a component, if ever."""
+    labelled = join_skewed(pairs, history.select("node AS src", "component", "stage AS src_stage"), "src")
     return (
-        pairs.join(history.lookup("node AS src", "component", "stage AS src_stage"), "src")
-        .join(history.lookup("node AS dst", "component", "stage AS dst_stage"), ["dst", "component"])
+        join_skewed(labelled, history.select("node AS dst", "component", "stage AS dst_stage"), ["dst", "component"])
         .groupBy("pair_id")
         .agg(F.expr("min(greatest(src_stage, dst_stage)) AS stage"))
     )

@@ -11,6 +11,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import contract_edges, distinct_pairs, proper_edges, symmetrize
 from skerry.operators.events import apply_decisions, deciding_events
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 LABEL_SCHEMA = "node bigint, component bigint"
 
@@ -53,7 +54,7 @@ def relabel_ends(labels: DataFrame, added: Stored, by: Sequence[str] = ()) -> St
             _distinct_ends(added, by)
             .frame.join(known.lookup(*key, "component AS old_component"), key, "left")
             .selectExpr("*", "coalesce(old_component, node) AS unit")
-            .join(merged.lookup(*by, "node AS unit", "component"), [*by, "unit"], "left")
+            .transform(join_skewed, merged.select(*by, "node AS unit", "component"), [*by, "unit"], "left")
             .selectExpr(*key, "old_component", "coalesce(component, unit) AS component")
         )
         return scratch.keep(scratch.store(relabelled, added))
@@ -63,7 +64,7 @@ def changed_labels(labels: DataFrame, ends: Stored, by: Sequence[str] = ()) -> D
     """Extend ``relabel_ends`` to all nodes that are new or whose label changes, and to those only."""
     merges = ends.frame.where("old_component <> component").drop("node").distinct()
     renames = ends.view(merges) if ends.is_small else store(merges)
-    followers = labels.withColumnRenamed("component", "old_component").join(renames.lookup(), [*by, "old_component"])
+    followers = join_skewed(labels.withColumnRenamed("component", "old_component"), renames, [*by, "old_component"])
     return ends.frame.where("old_component IS NULL").unionByName(followers)
 
 
@@ -76,8 +77,8 @@ def repaired_labels(labels: DataFrame, links: DataFrame, events: DataFrame) -> D
         decisions = scratch.store(deciding_events(proper_edges(events)))
         named = labels.join(_distinct_ends(decisions).lookup(), "node", "left_semi")
         touched = scratch.store(named.selectExpr("component").distinct(), decisions)
-        before = scratch.keep(scratch.store(labels.join(touched.lookup(), "component", "left_semi")))
-        nearby = proper_edges(links).join(before.lookup("node AS src"), "src", "left_semi")
+        before = scratch.keep(scratch.store(join_skewed(labels, touched, "component", "left_semi")))
+        nearby = join_skewed(proper_edges(links), before.select("node AS src"), "src", "left_semi")
         after = scratch.keep(label_nodes(apply_decisions(nearby, decisions)))
     compared = compare_labels(before.frame, after.frame).where("NOT old_component <=> new_component")
     return compared.selectExpr("node", "new_component AS component", "new_component IS NULL AS deleted")
@@ -100,10 +101,10 @@ def lineage(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("count > 1"),
         flows,
     )
-    splits = forks.view(forks.frame.where("is_old")).lookup("component AS old_component", "true AS split")
-    merges = forks.view(forks.frame.where("NOT is_old")).lookup("component AS new_component", "true AS merged")
+    splits = forks.where("is_old").select("component AS old_component", "true AS split")
+    merges = forks.where("NOT is_old").select("component AS new_component", "true AS merged")
     return (
-        flows.frame.join(splits, "old_component", "left")
-        .join(merges, "new_component", "left")
+        join_skewed(flows.frame, splits, "old_component", "left")
+        .transform(join_skewed, merges, "new_component", "left", keys_from=flows.frame)
         .selectExpr(*flows.frame.columns, "split IS NOT NULL AS was_split", "merged IS NOT NULL AS was_merged")
     )

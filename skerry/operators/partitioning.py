@@ -9,6 +9,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, proper_edges, simple_edges
 from skerry.plans.ordering import number_rows, offsets_in_groups
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 
 def write_shards(edges: DataFrame, path: str, shards: int) -> DataFrame:
@@ -19,11 +20,13 @@ def write_shards(edges: DataFrame, path: str, shards: int) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         labels = label_nodes(proper_edges(edges))
-        owned = scratch.store(simple_edges(edges).join(labels.lookup("node AS src", "component"), "src"))
+        labelled = join_skewed(proper_edges(edges), labels.select("node AS src", "component"), "src")
+        owned = scratch.store(simple_edges(labelled, by=["component"]))
         sizes = scratch.store(owned.frame.groupBy("component").agg(F.expr("count(1) AS edges")), labels)
         assigned = scratch.keep(scratch.store(_assign_shards(sizes, owned.rows, shards), sizes))
-        sharded = owned.frame.join(assigned.lookup("component", "shard"), "component")
-        sharded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").parquet(path)
+        sharded = join_skewed(owned.frame, assigned.select("component", "shard"), "component")
+        writer = sharded.selectExpr("src", "dst", "component", "shard").write.partitionBy("shard")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return assigned.frame
 
 
@@ -40,7 +43,7 @@ def _assign_shards(sizes: Stored, total_edges: int, shards: int) -> DataFrame:
     )
     return (
         offsets_in_groups(sizes, ["edges"], key="component", weight="edges", name="in_equal")
-        .join(store(larger, sizes).lookup(), "edges")
+        .transform(join_skewed, store(larger, sizes), "edges", keys_from=sizes.frame)
         .selectExpr("component", "edges", f"int((in_larger + in_equal) * {shards} DIV {max(total_edges, 1)}) AS shard")
     )
 
@@ -56,11 +59,11 @@ def renumber(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         nodes = scratch.keep(number_rows(labels.frame, ["component", "node"], "dense_id", labels))
         roots = labels.frame.where("node = component").drop("node")
         components = scratch.keep(number_rows(roots, ["component"], "component_no", labels))
-    mapping = nodes.frame.join(components.lookup(), "component")
-    renamed = attach_to_ends(simple_edges(edges), nodes, "dense_id")
+    mapping = join_skewed(nodes.frame, components, "component")
+    renamed = attach_to_ends(proper_edges(edges), nodes, "dense_id")
     return (
         mapping.selectExpr("node", "component", "component_no", "dense_id"),
-        renamed.selectExpr("src_dense_id AS src", "dst_dense_id AS dst"),
+        simple_edges(renamed.selectExpr("src_dense_id AS src", "dst_dense_id AS dst")),
     )
 
 

@@ -23,7 +23,7 @@ from skerry.operators.edges import symmetrize
 from skerry.plans.frames import small_frame
 from skerry.plans.limits import IterationLimitError
 from skerry.plans.scratch import Scratch, Stored, store
-from skerry.plans.skew import split_hot_keys
+from skerry.plans.skew import join_skewed, split_hot_keys
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def propagated_pairs(linked: DataFrame) -> DataFrame:
 
 def _emit_by_join(adjacency: DataFrame, like: Stored | None = None) -> DataFrame:
     links = store(min_links(adjacency), like)
-    propagated = propagated_pairs(adjacency.join(links.lookup(), "node")).selectExpr("*", "true AS is_propagated")
+    propagated = propagated_pairs(join_skewed(adjacency, links, "node")).selectExpr("*", "true AS is_propagated")
     return propagated.unionByName(links.frame.selectExpr("node AS src", "min_nbr AS dst", "false AS is_propagated"))
 
 

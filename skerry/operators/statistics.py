@@ -15,6 +15,7 @@ from skerry.operators.components import component_sizes
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, degrees, directed_degrees, proper_edges, simple_edges
 from skerry.plans.scratch import Scratch
+from skerry.plans.skew import join_skewed
 
 
 def audit_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def clustering(edges: DataFrame) -> DataFrame:
     corners = (
         successors.frame.where("size(successors) > 1")
         .selectExpr("node", "successors", "explode(successors) AS nbr")
-        .join(successors.lookup("node AS nbr", "successors AS onward"), "nbr")
+        .transform(join_skewed, successors.select("node AS nbr", "successors AS onward"), "nbr")
         .selectExpr("node", "nbr", "explode(array_intersect(successors, onward)) AS third")
         .selectExpr("explode(array(node, nbr, third)) AS node", "0L AS degree", "1L AS triangles")
     )

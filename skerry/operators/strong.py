@@ -19,6 +19,7 @@ from skerry.operators.fringe import solve_small_components
 from skerry.operators.traversal import search
 from skerry.plans.frames import union_all
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         nodes = _nodes(links)
         groups, names = _strong_groups(links, nodes, _sides(links, _pivot(nodes), nodes))
-        named = scratch.keep(groups).frame.join(scratch.keep(names).lookup(), "leader")
+        named = join_skewed(scratch.keep(groups).frame, scratch.keep(names), "leader")
     return named.selectExpr("node", "component", "component_size")
 
 
@@ -120,14 +121,12 @@ def _colour(links: Stored, seed: int) -> Stored:
             changed="count(1)",
         )
         while colours.metrics["changed"]:
-            changed = colours.view(colours.frame.where("changed"), colours.metrics["changed"])
-            along_links = _both_ways(links.frame).join(
-                changed.lookup("backward", "node AS src", "colour"), ["backward", "src"]
-            )
+            sent, sender = ("backward", "node AS src", "colour"), ["backward", "src"]
+            changed = colours.where("changed", colours.metrics["changed"])
+            along_links = join_skewed(_both_ways(links.frame), changed.select(*sent), sender)
             # Taking over the colour of a colour's owner skips along long paths.
-            from_owners = colours.frame.selectExpr("backward", "colour.owner AS src", "node AS dst").join(
-                colours.lookup("backward", "node AS src", "colour"), ["backward", "src"]
-            )
+            shortcuts = colours.frame.selectExpr("backward", "colour.owner AS src", "node AS dst")
+            from_owners = join_skewed(shortcuts, colours.select(*sent), sender)
             offers = along_links.unionByName(from_owners).selectExpr("backward", "dst AS node", "colour", "NULL AS old")
             best = (
                 offers.unionByName(colours.frame.selectExpr("backward", "node", "colour", "colour AS old"))

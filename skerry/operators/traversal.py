@@ -13,7 +13,8 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import proper_edges, symmetrize
 from skerry.operators.fringe import solve_small_components
 from skerry.plans.frames import concat
-from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 # The search sheds its visited part when the frontier has shrunk by this factor, or after so many hops.
 _SHRINK_FACTOR = 3
@@ -60,7 +61,7 @@ def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stor
 
 def _expand(arcs: DataFrame, frontier: Stored, visited: Sequence[Stored], by: Sequence[str]) -> DataFrame:
     reached = (
-        arcs.join(frontier.lookup(*by, "node AS src", "hops", "origin"), [*by, "src"])
+        join_skewed(arcs, frontier.select(*by, "node AS src", "hops", "origin"), [*by, "src"])
         .groupBy(*by, F.expr("dst AS node"))
         .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"), F.expr("min(src) AS parent"))
     )
@@ -73,8 +74,8 @@ def _shed_visited(
     """Return the nodes of ``stretch`` and of the small components beyond it, and the arcs that are left."""
     with Scratch(arcs.sparkSession) as scratch:
         visited = concat(stretch)
-        onward = arcs.join(visited.lookup(*by, "node AS dst"), [*by, "dst"], "left_anti")
-        entered = onward.join(stretch[-1].lookup(*by, "node AS src", "origin"), [*by, "src"], "left")
+        onward = join_skewed(arcs, visited.select(*by, "node AS dst"), [*by, "dst"], "left_anti")
+        entered = join_skewed(onward, stretch[-1].select(*by, "node AS src", "origin"), [*by, "src"], "left", arcs)
         fringe, large = solve_small_components(
             scratch.store(entered), finish_search, visited.frame.schema, by, by=by, hops=hops
         )
@@ -98,7 +99,7 @@ def shortest_path_forest(edges: DataFrame) -> Stored:
 def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for each node connected to a seed. Seeds without an edge get no row."""
     arcs = undirected_arcs(edges)
-    linked_seeds = arcs.selectExpr("src AS node").join(seeds, "node", "left_semi").distinct()
+    linked_seeds = join_skewed(arcs.selectExpr("src AS node"), store(seeds), "node", "left_semi").distinct()
     return search(arcs, linked_seeds).frame.drop("parent")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skerry.plans.ordering import offsets_in_groups
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 _MAX_BASE = 5
 
@@ -28,12 +29,11 @@ class Forest:
         base = next(base for base in count(2) if base**digits > depth)
         self._ancestors = ", ".join(f"up{multiple}" for multiple in range(1, base))
         self._spans: list[Stored] = []
-        jumps = nodes.view(nodes.frame.where("parent IS NOT NULL").selectExpr("node", "parent AS up1"))
+        jumps = nodes.where("parent IS NOT NULL").select("node", "parent AS up1")
         for _ in range(digits - 1):
             span = store(_follow(jumps, base), jumps, deeper=f"count(up{base})")
             self._spans.append(span)
-            longer = span.frame.selectExpr("node", f"up{base} AS up1").where("up1 IS NOT NULL")
-            jumps = span.view(longer, span.metrics["deeper"])
+            jumps = span.select("node", f"up{base} AS up1").where("up1 IS NOT NULL", span.metrics["deeper"])
         self._spans.append(store(_follow(jumps, base - 1), jumps))
 
     def over_subtrees(self, values: DataFrame, **functions: str) -> DataFrame:
@@ -61,24 +61,31 @@ class Forest:
 
     def _add_ancestors(self, values: Stored, span: Stored) -> DataFrame:
         ancestors = span.frame.selectExpr("node", f"explode(array({self._ancestors})) AS ancestor")
-        inherited = ancestors.join(values.lookup("node AS ancestor", "value"), "ancestor").drop("ancestor")
+        inherited = join_skewed(ancestors, values.select("node AS ancestor", "value"), "ancestor").drop("ancestor")
         return inherited.unionByName(values.frame).groupBy("node").agg(F.expr("sum(value) AS value"))
 
     def preorder(self) -> Stored:
-        """Add ``pre`` and ``size``: within its tree, a node's subtree is numbered ``pre`` to ``pre + size - 1``."""
+        """Add ``pre`` and ``size``: within its tree, a node's subtree is numbered ``pre`` to ``pre + size - 1``.
+
+        The metric ``roots`` counts the trees.
+        """
         with Scratch(self.nodes.frame.sparkSession) as scratch:
             sizes = self.over_subtrees(self.nodes.frame.selectExpr("node", "1L AS size"), size="sum")
             sized = scratch.store(self.nodes.frame.join(sizes, "node"), self.nodes)
-            children = sized.view(sized.frame.where("parent IS NOT NULL"))
+            children = sized.where("parent IS NOT NULL")
             offsets = offsets_in_groups(children, ["parent"], key="node", weight="size", name="earlier")
             steps = scratch.store(offsets.selectExpr("node", "earlier + 1 AS value"), sized)
-            numbered = sized.frame.join(self.sum_from_root(steps), "node", "left")
-            return scratch.keep(scratch.store(numbered.selectExpr(*sized.frame.columns, "coalesce(value, 0) AS pre")))
+            summed = sized.frame.join(self.sum_from_root(steps), "node", "left")
+            numbered = summed.selectExpr(*sized.frame.columns, "coalesce(value, 0) AS pre")
+            return scratch.keep(scratch.store(numbered, roots="count_if(parent IS NULL)"))
 
 
 def _follow(jumps: Stored, times: int) -> DataFrame:
     """``(node, up1, ..., up<times>)``: where repeating a jump leads, null beyond the root."""
     chain = jumps.frame
     for done in range(1, times):
-        chain = chain.join(jumps.lookup(f"node AS up{done}", f"up1 AS up{done + 1}"), f"up{done}", "left")
+        if done > 1 and not jumps.is_small:
+            # Stored, so that looking for its hot ancestors does not repeat the earlier joins.
+            chain = store(chain).frame
+        chain = join_skewed(chain, jumps.select(f"node AS up{done}", f"up1 AS up{done + 1}"), f"up{done}", "left")
     return chain

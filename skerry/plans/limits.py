@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_UNIT_SHIFTS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
-
 
 class IterationLimitError(RuntimeError):
     """An iterative job was not finished at its iteration limit. It returns no partial result."""
@@ -22,7 +19,8 @@ class Limits:
         task_rows: Rows that are worth one task (``spark.skerry.taskRows``).
         block_rows: Rows that a Python worker holds at once (``spark.skerry.blockRows``).
         hot_key_rows: Rows from which a key counts as hot (``spark.skerry.hotKeyRows``).
-        broadcast_bytes: The largest table to broadcast (``spark.sql.autoBroadcastJoinThreshold``).
+        broadcast_bytes: The largest uncompressed size to broadcast (``spark.skerry.broadcastBytes``).
+            It is -1 in a session that turns Spark's own broadcasts off.
     """
 
     task_rows: int
@@ -33,18 +31,14 @@ class Limits:
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         setting = spark.conf.get
+        broadcasts = not setting("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         return cls(
             task_rows=int(setting("spark.skerry.taskRows", "250000")),
             block_rows=int(setting("spark.skerry.blockRows", "2000000")),
             hot_key_rows=int(setting("spark.skerry.hotKeyRows", "100000")),
-            broadcast_bytes=_parse_bytes(setting("spark.sql.autoBroadcastJoinThreshold")),
+            broadcast_bytes=int(setting("spark.skerry.broadcastBytes", "33554432")) if broadcasts else -1,
         )
 
     def tasks_for(self, rows: int) -> int:
         """The number of tasks that gives each at most ``task_rows`` of ``rows``."""
         return max(1, -(-rows // self.task_rows))
-
-
-def _parse_bytes(text: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower()).groups()
-    return int(number) << _UNIT_SHIFTS[unit]

@@ -81,17 +81,24 @@ class Stored:
         return size <= Limits.of(self.frame.sparkSession).broadcast_bytes
 
     def view(self, frame: DataFrame, rows: int | None = None) -> Stored:
-        """A filter or projection of these rows; ``rows`` is its row count if that is lower."""
+        """A DataFrame derived from these rows, of which there are at most ``rows``, by default no more than now."""
         return replace(self, frame=frame, rows=self.rows if rows is None else rows)
 
+    def select(self, *columns: str) -> Stored:
+        """A projection by SQL expressions."""
+        return self.view(self.frame.selectExpr(*columns))
+
+    def where(self, condition: str, rows: int | None = None) -> Stored:
+        """A filter by a SQL condition; ``rows`` is the number of matches, if it was measured."""
+        return self.view(self.frame.where(condition), rows)
+
     def lookup(self, *columns: str) -> DataFrame:
-        """These rows as the right side of a join, optionally projected by SQL expressions.
+        """These rows, optionally projected, as the right side of a join: broadcast only if they are small.
 
-        A small table is broadcast. A large one reaches the join straight from its own shuffle, which
-        is the shape in which adaptive execution splits the hot keys of the left side.
+        Where the left side can have hot keys, use ``skew.join_skewed`` instead.
         """
-        frame = self.frame.selectExpr(*columns) if columns else self.frame
-        return F.broadcast(frame) if self.is_small else frame
+        table = self.select(*columns) if columns else self
+        return F.broadcast(table.frame) if table.is_small else table.frame
 
 
 def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:

@@ -1,30 +1,77 @@
-"""Set aside the rows of hot keys before a window or a list aggregate, which Spark cannot split."""
+"""Keep hot keys, such as a hub or a giant component, from landing in one task.
+
+Hot keys are found in a small sample. The sample only chooses a plan: every row is processed whichever
+keys it finds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skerry.plans.limits import Limits
-from skerry.plans.scratch import store
+from skerry.plans.scratch import Stored, store
 
 # A key of the hot size is expected this often in the sample, and is hot from half as many hits. A key
-# of twice that size is missed with a probability below 1e-20, and a miss only costs time.
+# of twice that size is missed with a probability below 1e-20.
 _EXPECTED_HITS = 64
 
+# Salting covers the very hottest keys. Adaptive execution splits whatever is still too large.
+_SALTED_KEYS = 64
+_SALTS = 1024
+
 
 def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``frame`` into the rows of ordinary keys and those of hot keys (``None`` if there are none).
 
-    Every row lands in exactly one part, along with all other rows of its key. If the row count is
-    given and is no more than a block, no key can be too large and nothing is scanned.
+    Use it before a window or a list aggregate, which Spark cannot split. If the row count is given and
+    is no more than a block, no key can be too large and nothing is scanned.
     """
-    limits = Limits.of(frame.sparkSession)
-    if rows is not None and rows <= limits.block_rows:
+    if rows is not None and rows <= Limits.of(frame.sparkSession).block_rows:
         return frame, None
-    fraction = min(1.0, _EXPECTED_HITS / limits.hot_key_rows)
-    hits = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = store(hits.where(f"count >= {fraction * limits.hot_key_rows / 2}").select(key))
+    hot = store(_hot_values(frame.selectExpr(key)).drop("count"))
     if not hot.rows:
         return frame, None
-    keys = hot.lookup()
-    return frame.join(keys, key, "left_anti"), frame.join(keys, key, "left_semi")
+    return join_skewed(frame, hot, key, "left_anti"), join_skewed(frame, hot, key, "left_semi")
+
+
+def join_skewed(
+    rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows``, in which a few keys may be very frequent, with a ``table`` that has few rows per key.
+
+    A table of a small measured size is broadcast. Otherwise the rows of hot keys are salted, and the
+    table's rows for those keys are repeated once per salt.
+
+    Args:
+        rows: The left side.
+        table: The right side.
+        on: The columns that both sides share.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        keys_from: A DataFrame with the same hot keys as ``rows`` that is cheaper to scan.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    if table.is_small:
+        return rows.join(F.broadcast(table.frame), on, how)
+
+    types = dict(rows.dtypes)
+    fingerprint = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in on)})"
+    counted = _hot_values((keys_from or rows).selectExpr(f"{fingerprint} AS key"))
+    hottest = [f"{row.key}L" for row in counted.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()]
+    if not hottest:
+        return rows.join(table.frame, on, how)
+
+    is_hot = f"{fingerprint} IN ({', '.join(hottest)})"
+    # The salt does not depend on the order of rows, so a retried task sends each row to the same place.
+    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {_SALTS}), 0) AS _salt")
+    repeated = table.frame.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {_SALTS - 1}), array(0))) AS _salt")
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_values(values: DataFrame) -> DataFrame:
+    """The hot values of a single column, each with its ``count`` in the sample."""
+    hot_rows = Limits.of(values.sparkSession).hot_key_rows
+    fraction = min(1.0, _EXPECTED_HITS / hot_rows)
+    return values.sample(fraction, seed=0).groupBy(*values.columns).count().where(f"count >= {fraction * hot_rows / 2}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.plans.limits import Limits
 
 _MAX_ROWS_PER_TASK = 5_000_000
-_COMPILED_COPIES = 8
+_FIRST_COPIES = 6
 _FURTHER_COPIES = 120
 
 
@@ -37,18 +37,18 @@ def scale_free_graph(spark: SparkSession, nodes: int, edges: int, seed: int = 0)
         raise ValueError(f"{nodes} nodes cannot carry {m} edges per new node")
 
     is_known = f"(slot % 2 = 0 OR slot < {2 * m})"
-    copy = f"IF({is_known}, slot, pmod(xxhash64({seed}L, slot), slot - slot % {2 * m}))"
-    draws = _numbers(spark, 0, m * (nodes - m)).selectExpr("id", "2 * id + 1 AS slot")
-    # After the compiled copies one draw in 256 is still open, so the interpreted loop costs little.
-    rest = f"IF({is_known}, slot, aggregate(sequence(1, {_FURTHER_COPIES}), slot, (slot, step) -> {copy}))"
-    for step in (*[copy] * _COMPILED_COPIES, rest):
-        # Plain projections would be inlined into any later filter, which grows exponentially.
-        draws = draws.selectExpr("id", f"explode(array({step})) AS slot")
+    copy = f"(slot, step) -> IF({is_known}, slot, pmod(xxhash64({seed}L, slot), slot - slot % {2 * m}))"
+    # A fold cannot stop early, so only the few draws that are open after a short one run the long one.
+    finish = f"slot -> IF({is_known}, slot, aggregate(sequence(1, {_FURTHER_COPIES}), slot, {copy}))"
+    draws = _numbers(spark, 0, m * (nodes - m)).selectExpr(
+        "id", f"aggregate(sequence(1, {_FIRST_COPIES}), 2 * id + 1, {copy}, {finish}) AS slot"
+    )
 
     def source_of(edge: str) -> str:
         return f"IF({edge} < {m}, {edge} + 1, {m} + {edge} DIV {m})"
 
-    target = f"IF(slot % 2 = 0, {source_of('(slot DIV 2)')}, 0L)"
+    # The only odd slots that are known belong to the star, whose centre is node 0.
+    target = f"coalesce(IF(slot % 2 = 0, {source_of('(slot DIV 2)')}, NULL), 0L)"
     return draws.selectExpr(f"{source_of('id')} AS src", f"{target} AS dst").distinct()
 
 

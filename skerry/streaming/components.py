@@ -1,7 +1,6 @@
 """Streaming jobs about connected components.
 
-Each stores its batch first. The joins then run as ordinary batch queries, where adaptive execution can
-split a hub's rows; inside a stateful stream it cannot.
+Each stores its batch first, so that its joins are planned from the batch's measured size and hot keys.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from skerry.operators.incremental import LABEL_SCHEMA, changed_labels, relabel_e
 from skerry.plans.frames import union_all
 from skerry.plans.journal import Journal
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 from skerry.sources.keyed_table import KeyedTable
 from skerry.streaming.base import UpsertJob
 
@@ -78,7 +78,7 @@ class DailyComponents(UpsertJob):
             )
         )
         new_nodes = ends.frame.where("old_component IS NULL")
-        new_events = adds.frame.join(ends.lookup("event_day", "node AS src", "component"), ["event_day", "src"])
+        new_events = join_skewed(adds.frame, ends.select("event_day", "node AS src", "component"), ["event_day", "src"])
         parts = [
             handed_over,
             new_nodes.selectExpr("event_day", "component", "1L AS nodes", "0L AS add_events"),
