@@ -101,7 +101,7 @@ def compare_methods(
 
     write_log()
     for graph, load in graphs.items():
-        for record in _run_graph(spark, graph, load, methods):
+        for record in run_graph(spark, graph, load, methods):
             records.append(record)
             write_log()
     return _write_results(small_frame(spark, records, RECORD_SCHEMA), folder)
@@ -129,7 +129,7 @@ def resume_comparison(
     missing = {graph: [method for method in methods if (graph, method) not in done] for graph in sorted(graphs)}
     open_graphs = [graph for graph in missing if missing[graph]]
     for graph in open_graphs[:max_graphs]:
-        for record in _run_graph(spark, graph, graphs[graph], missing[graph]):
+        for record in run_graph(spark, graph, graphs[graph], missing[graph]):
             records.append(record._asdict() | {"attempt": attempt})
             files.publish_text(spark, ledger, f"{len(records)}.json", json.dumps(records[-1]))
 
@@ -137,9 +137,10 @@ def resume_comparison(
     return _write_results(table, folder) if open_graphs[:max_graphs] == open_graphs else table
 
 
-def _run_graph(
+def run_graph(
     spark: SparkSession, graph: str, load: Callable[[], Stored], methods: Sequence[str]
 ) -> Iterator[RunRecord]:
+    """Load a graph once, and yield each method's record as its run ends. A failed load fails them all."""
     with Scratch(spark):
         try:
             edges = load()

@@ -40,7 +40,7 @@ def finish_search(block: pa.Table, by: Sequence[str], hops: int) -> pa.Table:
 
 
 def strong_groups(block: pa.Table) -> pa.Table:
-    """``(node, leader)`` by Kosaraju's algorithm; nodes share a leader if they reach each other."""
+    """``(node, leader)`` by Kosaraju's algorithm; the leader is the smallest id in the strong component."""
     successors, predecessors = defaultdict(list), defaultdict(list)
     for src, dst in _rows(block, "src", "dst"):
         successors[src].append(dst)
@@ -58,12 +58,13 @@ def strong_groups(block: pa.Table) -> pa.Table:
                 path.append(node)
 
     leaders = {}
-    for leader in reversed(finished):
-        pending = [leader]
+    for start in reversed(finished):
+        group, pending = set(), [start]
         while pending:
-            if (node := pending.pop()) not in leaders:
-                leaders[node] = leader
+            if (node := pending.pop()) not in leaders and node not in group:
+                group.add(node)
                 pending += predecessors[node]
+        leaders |= dict.fromkeys(group, min(group, default=None))
     return _table(list(leaders.items()), dict.fromkeys(("node", "leader"), block["src"].type))
 
 

@@ -8,7 +8,7 @@ from skerry import comparison
 from skerry.jobs.common import ADJACENCY_CTE, SOUND_GRAPHS_CTE, components_cte, output_folder, trace_cte
 from skerry.jobs.components import COMPONENT_COUNT_SQL
 from skerry.plans.frames import small_frame
-from skerry.plans.scratch import Scratch
+from skerry.plans.scratch import store
 from skerry.sources.catalog import export_catalog
 from skerry.sources.tables import read_table
 
@@ -24,9 +24,9 @@ _OUTCOMES_CTE = f"""{SOUND_GRAPHS_CTE}, {components_cte("labelled", "sound_edges
 
 def component_run_summary(spark: SparkSession, data_dir: str, method: str = "optimised") -> DataFrame:
     """Label ``web_links`` with one method and report status, seconds, iterations and components."""
-    with Scratch(spark) as scratch:
-        record = comparison.run_method(scratch.store(read_table(spark, data_dir, "web_links")), "web_links", method)
-    return small_frame(spark, [record], comparison.RECORD_SCHEMA)
+    graph = "web_links"
+    records = comparison.run_graph(spark, graph, lambda: store(read_table(spark, data_dir, graph)), [method])
+    return small_frame(spark, records, comparison.RECORD_SCHEMA)
 
 
 # All columns but the timing.

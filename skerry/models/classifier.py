@@ -44,7 +44,7 @@ def split_labels(row_id: str, label: str) -> tuple[str, str]:
 
 
 def fit_and_score(rows: DataFrame, features: Mapping[str, str], *kept: str) -> Prediction:
-    """Learn ``training_label``, give every row a ``probability``, and judge it by ``held_out_label``.
+    """Learn ``training_label``, give every row a ``probability``, and check it against ``held_out_label``.
 
     Args:
         rows: All rows, with the columns of ``split_labels``.

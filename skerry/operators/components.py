@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.operators import propagation
-from skerry.operators.contraction import MAX_LEVELS, label_nodes
+from skerry.operators.contraction import MAX_ITERATIONS, label_nodes
 from skerry.operators.edges import attach_to_ends, complete_edges, degrees, proper_edges, simple_edges, symmetrize
 from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.skew import join_skewed
@@ -35,7 +35,7 @@ def connected_components(
     *,
     method: str = "contraction",
     include_roots: bool = False,
-    max_iterations: int = MAX_LEVELS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Components:
     """Label each node with the smallest id that it is connected to, ignoring direction.
 

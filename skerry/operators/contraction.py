@@ -11,11 +11,13 @@
 The first levels name a cluster after its smallest id. Later levels draw the name at random, which
 shrinks every graph geometrically, also a path with rising ids. So the expected number of levels is
 logarithmic in the number of nodes, whatever the diameter.
+
+The scan and each level are one *iteration*, and each is stored before it is shuffled. A retried task
+may see its rows in another order and cut other blocks, and the output of two attempts must not mix.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -28,9 +30,7 @@ from skerry.plans.limits import IterationLimitError, Limits
 from skerry.plans.scratch import Scratch, Stored
 from skerry.plans.skew import join_skewed
 
-log = logging.getLogger(__name__)
-
-MAX_LEVELS = 200
+MAX_ITERATIONS = 200
 LEVEL_METRICS = {
     "members": "count_if(is_member)",
     "merged": "count_if(is_merged)",
@@ -40,50 +40,61 @@ _LEVELS_NAMED_BY_SMALLEST = 2
 
 
 def label_nodes(
-    edges: DataFrame, by: Sequence[str] = (), *, like: Stored | None = None, max_iterations: int = MAX_LEVELS
+    edges: DataFrame, by: Sequence[str] = (), *, like: Stored | None = None, max_iterations: int = MAX_ITERATIONS
 ) -> Stored:
     """Give every end of an edge the smallest id of its connected component.
 
     Args:
-        edges: ``(src, dst)`` of one integer or string type. Rows with a null end are ignored.
+        edges: ``(src, dst)`` of an integer or string type. Rows with a null end are ignored.
         by: Columns that tell independent graphs apart. Rows with a null in them are ignored.
-        like: A stored table of about the size of ``edges``, if there is one.
-        max_iterations: The number of levels after which ``IterationLimitError`` is raised.
+        like: A stored table with about one row per node, if there is one.
+        max_iterations: The number of iterations after which ``IterationLimitError`` is raised.
 
     Returns:
-        ``(*by, node, component)``, with the number of levels as the metric ``iterations``.
+        ``(*by, node, component)``, with the metric ``iterations``.
     """
     with Scratch(edges.sparkSession) as scratch:
-        levels = [scratch.store(first_level(edges, by), like, **LEVEL_METRICS)]
-        while not is_last_level(levels[-1]):
-            if len(levels) >= max_iterations:
+        scanned = scratch.store(scan_clusters(edges, by), like)
+        memberships, levels = scanned, []
+        while not is_finished(levels):
+            if 1 + len(levels) >= max_iterations:
                 raise IterationLimitError(f"Components are still merging after {max_iterations} iterations")
-            levels.append(scratch.store(next_level(levels, by), _merged_clusters(levels[-1]), **LEVEL_METRICS))
-        log.debug("Labelled %d nodes in %d iterations", levels[0].metrics["members"], len(levels))
+            levels.append(scratch.store(merge_level(memberships, len(levels) + 1, by), memberships, **LEVEL_METRICS))
+            scratch.drop(scanned)
+            memberships = merged_clusters(levels[-1])
         return scratch.keep(resolve_levels(levels, by))
 
 
-def first_level(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The plan of level 1, to be stored with ``LEVEL_METRICS``."""
+def scan_clusters(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The plan of the first memberships, ``(*by, node, component)``."""
     id_type = edges.selectExpr("coalesce(src, dst)").dtypes[0][1]
     keys = edges.where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "src", "dst"))).selectExpr(
         *by, f"CAST(src AS {id_type}) AS src", f"CAST(dst AS {id_type}) AS dst"
     )
-    schema = _ddl([*keys.dtypes[:-2], ("node", id_type), ("component", id_type)])
-    memberships = map_blocks(keys, cluster_edges, schema, by=by)
-    return _merge(memberships.repartition(*by, "node"), by, level=1)
+    return map_blocks(keys, cluster_edges, _ddl([*keys.dtypes[:-2], ("node", id_type), ("component", id_type)]), by=by)
+
+
+def merge_level(memberships: Stored, level: int, by: Sequence[str] = ()) -> DataFrame:
+    """The plan of a level, counted from 1. It is to be stored with ``LEVEL_METRICS``."""
+    spark = memberships.frame.sparkSession
+    tasks = Limits.of(spark).tasks_for(memberships.rows)
+    # Fewer tasks merge more per level. A level that fills the cluster gets the session's partitioning.
+    partitions = [tasks] if tasks <= spark.sparkContext.defaultParallelism else []
+    shuffled = memberships.frame.repartition(*partitions, *by, "node")
+    schema = _ddl(shuffled.dtypes) + ", is_member boolean, is_merged boolean, starts_block boolean"
+    if level > _LEVELS_NAMED_BY_SMALLEST:
+        shuffled = shuffled.selectExpr("*", f"xxhash64({level}, component) AS priority")
+    return map_blocks(shuffled, merge_clusters, schema, together=["node", *by], by=by)
 
 
-def next_level(levels: Sequence[Stored], by: Sequence[str] = ()) -> DataFrame:
-    """The plan of the level that follows the stored ``levels``."""
-    memberships = _merged_clusters(levels[-1])
-    tasks = Limits.of(memberships.frame.sparkSession).tasks_for(memberships.rows)
-    return _merge(memberships.frame.repartition(tasks, *by, "node"), by, level=len(levels) + 1)
+def merged_clusters(level: Stored) -> Stored:
+    """The memberships that a level passes on to the next."""
+    return _flagged(level, "is_merged", level.metrics["merged"])
 
 
-def is_last_level(level: Stored) -> bool:
-    """Whether nothing was merged, or all that was left to merge met in one block."""
-    return level.metrics["merged"] == 0 or level.metrics["blocks"] == 1
+def is_finished(levels: Sequence[Stored]) -> bool:
+    """Whether the last level merged nothing, or saw all that was left to merge in one block."""
+    return bool(levels) and (levels[-1].metrics["merged"] == 0 or levels[-1].metrics["blocks"] == 1)
 
 
 def resolve_levels(levels: Sequence[Stored], by: Sequence[str] = ()) -> Stored:
@@ -98,29 +109,18 @@ def resolve_levels(levels: Sequence[Stored], by: Sequence[str] = ()) -> Stored:
                 labels = scratch.store(_rename(labels, names, by), labels)
             members = _members(levels[number - 1])
             renamed = _rename(members, labels, by)
-            if number == 1 and labels.is_small and not members.extra_bytes:
-                # Renaming fixed-width ids through a broadcast costs less than writing all labels again.
+            if number == 1 and labels.rows <= scratch.limits.task_rows and not members.extra_bytes:
+                # Renaming fixed-width ids from a small table costs less than writing all labels again.
                 labels = replace(members, frame=renamed, paths=members.paths + labels.paths)
             else:
                 labels = scratch.store(renamed, members)
-        return scratch.keep(replace(labels, metrics={"iterations": len(levels)}))
-
-
-def _merge(memberships: DataFrame, by: Sequence[str], level: int) -> DataFrame:
-    schema = _ddl(memberships.dtypes) + ", is_member boolean, is_merged boolean, starts_block boolean"
-    if level > _LEVELS_NAMED_BY_SMALLEST:
-        memberships = memberships.selectExpr("*", f"xxhash64({level}, component) AS priority")
-    return map_blocks(memberships, merge_clusters, schema, together=["node", *by], by=by)
+        return scratch.keep(replace(labels, metrics={"iterations": 1 + len(levels)}))
 
 
 def _members(level: Stored) -> Stored:
     return _flagged(level, "is_member", level.metrics["members"])
 
 
-def _merged_clusters(level: Stored) -> Stored:
-    return _flagged(level, "is_merged", level.metrics["merged"])
-
-
 def _flagged(level: Stored, flag: str, rows: int) -> Stored:
     return level.where(flag, rows).select("* EXCEPT (is_member, is_merged, starts_block)")
 

@@ -47,9 +47,13 @@ def count_edges(edges: DataFrame) -> DataFrame:
 
 
 def symmetrize(edges: DataFrame, *carried: str) -> DataFrame:
-    """List each edge both ways as ``(node, nbr, *carried)``, in one scan. A self-loop gives two entries."""
-    entries = "inline(array(named_struct('node', src, 'nbr', dst), named_struct('node', dst, 'nbr', src)))"
-    return complete_edges(edges).selectExpr(entries, *carried)
+    """List each edge both ways as ``(node, nbr, *carried)``, in one scan. A self-loop gives two entries.
+
+    ``carried`` may name columns of ``edges``, and ``backward``, which marks the reversed entry.
+    """
+    # Exploding a constant allocates nothing per row, unlike an array of two structs.
+    doubled = complete_edges(edges).selectExpr("*", "explode(array(false, true)) AS backward")
+    return doubled.selectExpr("IF(backward, dst, src) AS node", "IF(backward, src, dst) AS nbr", *carried)
 
 
 def degrees(edges: DataFrame) -> DataFrame:

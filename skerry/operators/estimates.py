@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def estimate_hubs(edges: DataFrame, share: float) -> DataFrame:
 def estimate_component_count(edges: DataFrame, error: float) -> DataFrame:
     """One row ``(nodes, approx_components)``; the estimate is certain to be within the relative ``error``.
 
-    This contracts the graph as labelling does, but stores no node's label and joins nothing back. Each
+    This contracts the graph as labelling does, but keeps no labels and joins nothing back. Each
     level brackets the count, and the job ends as soon as the bracket is narrow enough.
     """
     spark = edges.sparkSession
@@ -69,18 +70,19 @@ def estimate_component_count(edges: DataFrame, error: float) -> DataFrame:
         "named": "count_if(is_member AND node = component)",
     }
     with Scratch(spark) as scratch:
-        plan, levels, nodes, most = contraction.first_level(proper_edges(edges)), [], None, None
-        while True:
-            observed, observation = measure(plan, counts)
-            levels.append(scratch.store(observed.where("is_merged"), **contraction.LEVEL_METRICS))
+        memberships = scratch.store(contraction.scan_clusters(proper_edges(edges)))
+        for number in count(1):
+            observed, observation = measure(contraction.merge_level(memberships, number), counts)
+            memberships = scratch.advance(memberships, observed.where("is_merged").selectExpr("node", "component"))
             level = observation.get
-            if nodes is None:
+            if number == 1:
                 nodes = most = level["members"]
-            most -= level["members"] - level["named" if level["blocks"] == 1 else "clusters"]
-            least = most if level["blocks"] == 1 else max(most - level["merged"], 0)
+            # No component has fewer than one cluster, and no merge removes more than one.
+            is_last = level["blocks"] == 1
+            most -= level["members"] - level["named" if is_last else "clusters"]
+            least = most if is_last else max(most - level["merged"], 0)
             if most - least <= 2 * math.floor(error * least):
                 return small_frame(spark, [(nodes, (least + most) // 2)], "nodes bigint, approx_components bigint")
-            plan = contraction.next_level(levels)
 
 
 def estimate_hop_plot(edges: DataFrame, max_hops: int, sources: int = 500) -> DataFrame:

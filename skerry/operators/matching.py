@@ -68,9 +68,9 @@ def sweep_thresholds(matches: DataFrame, percentages: Sequence[int]) -> DataFram
     stage = " + ".join(f"int(score < {percentage / 100}D)" for percentage in thresholds)
     history = label_history(usable.where(_HAS_SCORE).selectExpr("src", "dst", f"{stage} AS stage"), last_stage)
 
-    judged = usable.where("verdict IS NOT NULL").selectExpr("struct(match_id, verdict) AS pair_id", "src", "dst")
+    decided = usable.where("verdict IS NOT NULL").selectExpr("struct(match_id, verdict) AS pair_id", "src", "dst")
     joined = (
-        first_shared_stage(history, judged)
+        first_shared_stage(history, decided)
         .groupBy("stage")
         .agg(F.expr("count_if(pair_id.verdict) AS accepted"), F.expr("count_if(NOT pair_id.verdict) AS rejected"))
     )

@@ -35,17 +35,21 @@ def label_resumably(
         return spark.read.parquet(published)
 
     journal = Journal(spark, f"{folder}/iterations")
-    levels = [journal.load(number) for number in journal.numbers()]
-    if not levels and edges is None:
+    done = [journal.load(number) for number in journal.numbers()]
+    if not done and edges is None:
         raise ValueError(f"{folder} holds no finished iteration, so the edges are needed")
-    resumed_after = len(levels)
-    while not (levels and contraction.is_last_level(levels[-1])):
-        if len(levels) >= contraction.MAX_LEVELS:
-            raise IterationLimitError(f"Components are still merging after {len(levels)} iterations")
-        plan = contraction.next_level(levels) if levels else contraction.first_level(edges)
-        levels.append(journal.commit(len(levels) + 1, plan, **contraction.LEVEL_METRICS))
-        log.info("Committed iteration %d to %s", len(levels), folder)
-        if len(levels) - resumed_after == stop_after:
+    resumed_after = len(done)
+    while not contraction.is_finished(levels := done[1:]):
+        if len(done) >= contraction.MAX_ITERATIONS:
+            raise IterationLimitError(f"Components are still merging after {len(done)} iterations")
+        if not done:
+            done.append(journal.commit(1, contraction.scan_clusters(edges)))
+        else:
+            memberships = contraction.merged_clusters(levels[-1]) if levels else done[0]
+            plan = contraction.merge_level(memberships, level=len(done))
+            done.append(journal.commit(len(done) + 1, plan, **contraction.LEVEL_METRICS))
+        log.info("Committed iteration %d to %s", len(done), folder)
+        if len(done) - resumed_after == stop_after:
             return None
 
     draft = f"{folder}/{files.unique_name('_labels')}"

@@ -56,8 +56,8 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 def _nodes(links: DataFrame) -> Stored:
     """``(node, throughput)``, the lesser of a node's incoming and outgoing rows."""
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
-    return store(ends.groupBy("node").agg(F.expr("least(count_if(leaves), count_if(NOT leaves)) AS throughput")))
+    throughput = F.expr("least(count_if(backward), count_if(NOT backward)) AS throughput")
+    return store(symmetrize(links, "backward").groupBy("node").agg(throughput))
 
 
 def _pivot(nodes: Stored) -> DataFrame:
@@ -65,7 +65,7 @@ def _pivot(nodes: Stored) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, false, src, dst, true, dst, src) AS (backward, src, dst)")
+    return symmetrize(links, "backward").toDF("src", "dst", "backward")
 
 
 def _sides(links: DataFrame, pivot: DataFrame, nodes: Stored) -> Stored:
@@ -85,7 +85,7 @@ def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> tuple[Stor
         leader = F.lit(sides.metrics["leader"]).cast(links.schema["src"].dataType).alias("leader")
         found = [sides.frame.where("side = 'core'").select("node", leader)]
         same_side = attach_to_ends(links, sides, "side", how="left").where("src_side <=> dst_side")
-        remaining = scratch.store(same_side.where("NOT src_side <=> 'core'").selectExpr("src", "dst").distinct())
+        remaining = scratch.store(same_side.where("NOT src_side <=> 'core'").selectExpr("src", "dst"))
         for attempt in count():
             solved, large = solve_small_components(remaining, strong_groups, found[0].schema)
             found.append(solved)
@@ -96,7 +96,7 @@ def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> tuple[Stor
             undecided = attach_to_ends(large.frame, colours, "above", "below").where(
                 "src_above = dst_above AND src_below = dst_below AND src_above <> src_below"
             )
-            remaining = scratch.advance(large, undecided.selectExpr("src", "dst"))
+            remaining = scratch.advance(large, undecided.selectExpr("src", "dst").distinct())
 
         # A node that lost all its links on the way lies on no cycle.
         everyone = nodes.frame.join(union_all(found), "node", "left")

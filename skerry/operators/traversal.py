@@ -16,17 +16,19 @@ from skerry.plans.frames import concat
 from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.skew import join_skewed
 
-# The search sheds its visited part when the frontier has shrunk by this factor, or after so many hops.
+# Arcs into visited nodes are pruned when the frontier has shrunk by this factor, provided that a node
+# was visited for every so many arcs. In any case they are pruned after so many hops.
 _SHRINK_FACTOR = 3
+_ARCS_PER_VISITED_NODE = 32
 _HOPS_PER_STRETCH = 8
 
 
 def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stored | None = None) -> Stored:
     """Follow the directed ``arcs`` from each ``node`` of ``seeds``.
 
-    Each hop is one join of the frontier with the arcs. Past its peak, the search drops the arcs into
-    visited nodes. What remains usually falls apart into small components, which tasks finish in one
-    pass however deep they are; the hops go on in the large ones.
+    Each hop is one join of the frontier with the arcs. Past its peak, the search prunes the arcs into
+    visited nodes. If it drags on, or little is left, the small components of the rest are finished
+    inside tasks, in one pass however deep they are; the hops go on in the large ones.
 
     Args:
         arcs: ``(*by, src, dst)`` without nulls.
@@ -42,20 +44,20 @@ def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stor
     with Scratch(arcs.sparkSession) as scratch:
         start = seeds.selectExpr(*by, "node", "0L AS hops", "node AS origin", "nullif(node, node) AS parent")
         frontier = scratch.store(start, like)
-        finished, stretch, hops = [], [frontier], 0
+        finished, stretch, hops, arcs_left = [], [frontier], 0, 0
         while frontier.rows:
-            peak = max(level.rows for level in stretch)
-            if frontier.rows * _SHRINK_FACTOR <= peak or len(stretch) > _HOPS_PER_STRETCH:
-                visited, large = _shed_visited(arcs, stretch, hops, by)
+            drags_on = len(stretch) > _HOPS_PER_STRETCH
+            if drags_on or _is_worth_pruning(stretch, arcs_left):
+                visited, rest = _shed_visited(arcs, stretch, hops, by, drags_on)
                 finished.append(visited)
                 stretch = []
-                if large is None:
+                if rest is None:
                     break
-                arcs = large.frame.drop("origin")
+                arcs, arcs_left = rest.frame.drop("origin"), rest.rows
             frontier = scratch.store(_expand(arcs, frontier, stretch, by), frontier)
             stretch.append(frontier)
             hops += bool(frontier.rows)
-        depth = max([hops, *(table.metrics["depth"] for table in finished)])
+        depth = max([hops, *(table.metrics.get("depth", 0) for table in finished)])
         return scratch.keep(replace(concat(finished + stretch), metrics={"depth": depth}))
 
 
@@ -68,19 +70,24 @@ def _expand(arcs: DataFrame, frontier: Stored, visited: Sequence[Stored], by: Se
     return reached.join(concat(visited).lookup(*by, "node"), [*by, "node"], "left_anti") if visited else reached
 
 
+def _is_worth_pruning(stretch: Sequence[Stored], arcs_left: int) -> bool:
+    sizes = [level.rows for level in stretch]
+    return sizes[-1] * _SHRINK_FACTOR <= max(sizes) and sum(sizes) * _ARCS_PER_VISITED_NODE >= arcs_left
+
+
 def _shed_visited(
-    arcs: DataFrame, stretch: Sequence[Stored], hops: int, by: Sequence[str]
+    arcs: DataFrame, stretch: Sequence[Stored], hops: int, by: Sequence[str], drags_on: bool
 ) -> tuple[Stored, Stored | None]:
-    """Return the nodes of ``stretch`` and of the small components beyond it, and the arcs that are left."""
+    """Return the nodes of ``stretch`` and of any components finished beyond it, and the arcs that are left."""
     with Scratch(arcs.sparkSession) as scratch:
         visited = concat(stretch)
         onward = join_skewed(arcs, visited.select(*by, "node AS dst"), [*by, "dst"], "left_anti")
-        entered = join_skewed(onward, stretch[-1].select(*by, "node AS src", "origin"), [*by, "src"], "left", arcs)
-        fringe, large = solve_small_components(
-            scratch.store(entered), finish_search, visited.frame.schema, by, by=by, hops=hops
-        )
-        found = scratch.store(visited.frame.unionByName(fringe), depth="max(hops)")
-        return scratch.keep(found), large and scratch.keep(large)
+        entries = stretch[-1].select(*by, "node AS src", "origin")
+        rest = scratch.store(join_skewed(onward, entries, [*by, "src"], "left", keys_from=arcs))
+        if drags_on or rest.rows <= scratch.limits.task_rows:
+            fringe, rest = solve_small_components(rest, finish_search, visited.frame.schema, by, by=by, hops=hops)
+            visited = scratch.store(visited.frame.unionByName(fringe), depth="max(hops)")
+        return scratch.keep(visited), rest and scratch.keep(rest)
 
 
 def undirected_arcs(edges: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may be a glob, names anything."""
+    system, located = _locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     system, located = _locate(spark, folder)

@@ -25,6 +25,9 @@ VALUE_BYTES = 8
 # until planning stalls. A Parquet table resets them; one is written after this many checkpoints.
 _CHECKPOINTS_IN_A_ROW = 4
 
+# Ids seldom repeat enough to pay for a dictionary, and nothing looks for a scratch table's marker file.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _innermost: ContextVar[Scratch | None] = ContextVar("skerry_scratch", default=None)
 
 
@@ -163,7 +166,7 @@ class Scratch:
         else:
             path, checkpoints = f"{self._folder}/{files.unique_name('scratch')}", 0
             self._owned.add(path)
-            observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+            observed.write.options(**_WRITE_OPTIONS).parquet(path)
             saved = self.spark.read.schema(frame.schema).parquet(path)
         return Stored.measured(saved, observation.get, paths=(path,), checkpoints=checkpoints)
 

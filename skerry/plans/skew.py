@@ -27,9 +27,9 @@ def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple
     """Divide ``frame`` into the rows of ordinary keys and those of hot keys (``None`` if there are none).
 
     Use it before a window or a list aggregate, which Spark cannot split. If the row count is given and
-    is no more than a block, no key can be too large and nothing is scanned.
+    is at most half a block, no key can be too large and nothing is scanned.
     """
-    if rows is not None and rows <= Limits.of(frame.sparkSession).block_rows:
+    if rows is not None and 2 * rows <= Limits.of(frame.sparkSession).block_rows:
         return frame, None
     hot = store(_hot_values(frame.selectExpr(key)).drop("count"))
     if not hot.rows:

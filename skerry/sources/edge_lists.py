@@ -6,12 +6,12 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.edge_text import IS_EDGE, IS_MALFORMED, classify_lines, has_content
 from skerry.operators.edges import complete_edges
+from skerry.plans import files
 from skerry.plans.frames import small_frame, union_all
 from skerry.plans.scratch import Stored, store
 
@@ -34,12 +34,9 @@ class LoadedGraphs:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` of a file, a folder of files or a glob."""
-    try:
-        return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise EdgeListError(f"{path} is missing") from None
+    if not files.matches_any(spark, path):
+        raise EdgeListError(f"{path} is missing")
+    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:

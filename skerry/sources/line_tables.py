@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.edge_text import IS_EDGE, IS_MALFORMED, classify_lines
 
+# An exported file is named by the harmless end of its path, for people, and by the path's hash.
+_READABLE_END = r"([\w.-]{0,60})(?![\s\S])"
+
 
 def parsed_edges(lines: DataFrame) -> DataFrame:
     """``(line_id, file_path, src, dst)`` for the lines that are edges."""
@@ -51,10 +55,12 @@ def export_files(lines: DataFrame, folder: str) -> None:
     """Write each file's lines as text to its ``exported_path``. No shuffle is needed, and order is not kept."""
     # Text readers drop a byte-order mark that opens a file. A space before it keeps the line's tokens.
     text = F.regexp_replace("line_text", r"^(?=\x{FEFF})", " ")
-    writer = lines.select(F.sha2("file_path", 256).alias("file"), text).write.partitionBy("file")
+    name = F.concat_ws("-", F.regexp_extract("file_path", _READABLE_END, 1), F.md5("file_path"))
+    writer = lines.select(name.alias("file"), text).write.partitionBy("file")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
 
 
 def exported_path(folder: str, file_path: str) -> str:
-    """Where ``export_files`` puts a file. The name is a hash, so that data never chooses a path."""
-    return f"{folder}/file={hashlib.sha256(file_path.encode()).hexdigest()}"
+    """Where ``export_files`` puts a file. Whatever ``file_path`` holds, that is directly inside ``folder``."""
+    readable = re.search(_READABLE_END, file_path, re.ASCII).group(1)
+    return f"{folder}/file={readable}-{hashlib.md5(file_path.encode(), usedforsecurity=False).hexdigest()}"

@@ -25,7 +25,8 @@ LARGE_GRAPH_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # Each task gets a second attempt, so that tests can make first attempts fail.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

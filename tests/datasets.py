@@ -22,15 +22,15 @@ def at(day: int, hour: int = 0, minute: int = 0, second: int = 0, microsecond: i
 _ODD_LINES = {
     "../odd name [1].txt": [
         " 010 +9 x",
-        f"{SMALLEST_ID} {LARGEST_ID}",
-        " 1　9 tail",
+        f"{SMALLEST_ID}\u00a0{LARGEST_ID}",
+        "\u20031\u30009\u2028tail",
         f"{'0' * 40}7\t-0",
-        " ",
+        "\u00a0",
         "",
         "#1 2",
     ],
-    "broken.txt": [" # indented", "7", "1.5 2", "1_000 2", f"{LARGEST_ID + 1} 1", "1​2", "１ 2", "3 4"],
-    "marked.txt": ["﻿1 2"],
+    "broken.txt": [" # indented", "7", "1.5 2", "1_000 2", f"{LARGEST_ID + 1} 1", "1\u200b2", "\uff11 2", "3 4"],
+    "marked.txt": ["\ufeff1 2"],
     "comments.txt": ["# nothing else"],
 }
 
@@ -47,8 +47,8 @@ AWKWARD_ROWS = {
         (NEW + 5, NEW + 6),
     ],
     "web_nodes": [
-        (SMALLEST_ID, "ÉCOLE.Example", 2**40, True),
-        (LARGEST_ID, "école.example", None, None),
+        (SMALLEST_ID, "\u00c9COLE.Example", 2**40, True),
+        (LARGEST_ID, "\u00e9cole.example", None, None),
         (NEW, "", 0, False),
         (NEW + 3, None, None, None),
         (NEW + 9, "lonely.example", 1, True),
@@ -90,8 +90,8 @@ AWKWARD_ROWS = {
     "chain_links": [(LARGEST_ID, SMALLEST_ID), (SMALLEST_ID, NEW), (NEW, NEW), (None, NEW), (NEW + 1, NEW + 2)],
     "record_matches": [
         (NEW, "9", "10", 0.8, NAN, None, None, None),
-        (NEW + 1, "￿", "\U0001f600", 0.0, INFINITY, 0.5, True, True),
-        (NEW + 2, "é", "é", NAN, 0.5, 0.5, False, None),
+        (NEW + 1, "\uffff", "\U0001f600", 0.0, INFINITY, 0.5, True, True),
+        (NEW + 2, "\u00e9", "e\u0301", NAN, 0.5, 0.5, False, None),
         (NEW + 3, "10", "9", 0.99, 0.5, 0.5, False, False),
         (NEW + 4, "Unknown", "unknown ", 0.9, 0.5, 0.5, False, None),
         (NEW + 5, "", "9", 1.0, 0.5, 0.5, False, True),

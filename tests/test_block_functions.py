@@ -17,7 +17,7 @@ from tests.helpers import LARGEST_ID, SMALLEST_ID, keyed, rows
 unhurried = settings(deadline=None, database=None)
 
 NUMBERS = st.one_of(st.integers(-5, 25), st.sampled_from([SMALLEST_ID, LARGEST_ID]))
-TEXTS = st.text("a9Z ￿\U0001f600", max_size=2)
+TEXTS = st.text("a9Z \uffff\U0001f600", max_size=2)
 
 
 def edge_lists(ids=NUMBERS):
@@ -68,7 +68,7 @@ def test_merged_clusters_take_the_name_with_the_lowest_priority(memberships):
 @given(edge_lists())
 def test_strong_groups(edges):
     proper = [(src, dst) for src, dst in edges if src != dst] or [(1, 2)]
-    assert groups(keyed(strong_groups(block(proper, "src", "dst")))) == groups(brute.strong_components(proper))
+    assert keyed(strong_groups(block(proper, "src", "dst"))) == brute.strong_components(proper)
 
 
 @unhurried

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark import TaskContext
 
 from skerry import METHODS, IterationLimitError, connected_components, path_graph
 from skerry.operators import propagation
@@ -54,7 +55,7 @@ def test_every_method_emits_the_same_bag(graph, at_any_size, method):
 
 @pytest.mark.parametrize("method", METHODS)
 def test_text_ids_sort_by_code_point_and_roots_can_be_included(graph, method):
-    edges = [("9", "10"), ("9", "a"), ("\U0001f600", "￿"), ("", "A"), ("loop", "loop"), (None, "x")]
+    edges = [("9", "10"), ("9", "a"), ("\U0001f600", "\uffff"), ("", "A"), ("loop", "loop"), (None, "x")]
     result = connected_components(graph(edges, "string").toDF("a", "b"), "a", "b", method=method, include_roots=True)
     assert keyed(result.labels) == brute.with_loop_nodes(edges)
 
@@ -93,6 +94,18 @@ def test_the_iteration_limit_fails_instead_of_returning_partial_labels(graph, as
         connected_components(graph(shuffled(path(range(200)))), method=method, max_iterations=1)
 
 
+def test_failed_task_attempts_change_neither_labels_nor_counts(graph):
+    def fail_after_reading(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    edges = graph(tangled_graph())
+    labels = label_nodes(edges.mapInArrow(fail_after_reading, edges.schema))
+    expected = brute.with_loop_nodes(tangled_graph())
+    assert (keyed(labels.frame), labels.rows) == (expected, len(expected))
+
+
 def test_an_unknown_method_is_refused(graph):
     with pytest.raises(ValueError, match="Unknown method 'fastest'"):
         connected_components(graph([(1, 2)]), method="fastest")

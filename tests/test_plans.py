@@ -27,7 +27,7 @@ def plan_of(frame, capsys) -> str:
 
 class TestScratch:
     def test_tables_are_measured_while_they_are_written(self, spark, scratch):
-        words = spark.createDataFrame([("ab", [1, 2]), ("é", None), (None, [])], "word string, numbers array<int>")
+        words = spark.createDataFrame([("ab", [1, 2]), ("\u00e9", None), (None, [])], "word string, numbers array<int>")
         table = scratch.store(words, longest="max(length(word))")
         again = scratch.store(table.frame, like=table)
         assert (table.rows, table.extra_bytes, table.metrics) == (3, 2 + 2 + 16, {"longest": 2})

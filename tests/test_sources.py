@@ -25,22 +25,22 @@ LINES = {
     "6\t7\t0.5": (6, 7),
     "-8 +9": (-8, 9),
     "010 11": (10, 11),
-    "1 2 x": (1, 2),
+    "1\u00a02\u2028x": (1, 2),
     "1\x852": (1, 2),
     f"{SMALLEST_ID} {LARGEST_ID} {'note ' * 5000}": (SMALLEST_ID, LARGEST_ID),
     "": "blank",
-    " \t　": "blank",
+    " \t\u3000": "blank",
     "# header": "comment",
     "#1 2": "comment",
     "7": "too_few_tokens",
     "1,2": "too_few_tokens",
-    "1​2": "too_few_tokens",
+    "1\u200b2": "too_few_tokens",
     " # indented": "not_integer",
     "1.5 2": "not_integer",
     "1_000 2": "not_integer",
     "1 2L": "not_integer",
     "- 2": "not_integer",
-    "١ 2": "not_integer",
+    "\u0661 2": "not_integer",
     f"{LARGEST_ID + 1} x": "not_integer",
     f"{LARGEST_ID + 1} 1": "out_of_range",
     f"1 {SMALLEST_ID - 1}": "out_of_range",
