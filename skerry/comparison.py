@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -85,6 +85,26 @@ def run_method(edges: Stored, graph: str, method: str) -> RunRecord:
         return RunRecord(graph, method, "Failed", round(time.perf_counter() - started, 2))
 
 
+def run_graph(
+    spark: SparkSession,
+    graph: str,
+    load: Callable[[], Stored],
+    methods: Sequence[str],
+    on_record: Callable[[RunRecord], None],
+) -> None:
+    """Load a graph once, and pass on each method's record as its run ends. A failed load fails them all."""
+    with Scratch(spark):
+        try:
+            edges = load()
+        except Exception as error:
+            log.warning("Could not load %s: %s", graph, error)
+            edges = None
+        for method in methods:
+            record = run_method(edges, graph, method) if edges else RunRecord(graph, method, "Failed", 0.0)
+            log.info("%s", record)
+            on_record(record)
+
+
 def compare_methods(
     spark: SparkSession, graphs: GraphLoaders, folder: str, methods: Sequence[str] = COMPARED_METHODS
 ) -> DataFrame:
@@ -95,15 +115,14 @@ def compare_methods(
     """
     heading, records = f"Comparison started at {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC", []
 
-    def write_log() -> None:
+    def write_log(*finished: RunRecord) -> None:
+        records.extend(finished)
         # Object stores cannot append, and the log is short.
         files.write_text(spark, f"{folder}/runs.log", "".join(f"{line}\n" for line in (heading, *records)))
 
     write_log()
     for graph, load in graphs.items():
-        for record in run_graph(spark, graph, load, methods):
-            records.append(record)
-            write_log()
+        run_graph(spark, graph, load, methods, write_log)
     return _write_results(small_frame(spark, records, RECORD_SCHEMA), folder)
 
 
@@ -125,34 +144,20 @@ def resume_comparison(
     ledger = f"{folder}/records"
     records = [json.loads(files.read_text(spark, f"{ledger}/{name}")) for name in files.list_names(spark, ledger)]
 
+    def save(record: RunRecord) -> None:
+        records.append(record._asdict() | {"attempt": attempt})
+        files.publish_text(spark, ledger, f"{len(records)}.json", json.dumps(records[-1]))
+
     done = {(record["graph"], record["method"]) for record in records}
     missing = {graph: [method for method in methods if (graph, method) not in done] for graph in sorted(graphs)}
     open_graphs = [graph for graph in missing if missing[graph]]
     for graph in open_graphs[:max_graphs]:
-        for record in run_graph(spark, graph, graphs[graph], missing[graph]):
-            records.append(record._asdict() | {"attempt": attempt})
-            files.publish_text(spark, ledger, f"{len(records)}.json", json.dumps(records[-1]))
+        run_graph(spark, graph, graphs[graph], missing[graph], save)
 
     table = small_frame(spark, (record.values() for record in records), f"{RECORD_SCHEMA}, attempt int")
     return _write_results(table, folder) if open_graphs[:max_graphs] == open_graphs else table
 
 
-def run_graph(
-    spark: SparkSession, graph: str, load: Callable[[], Stored], methods: Sequence[str]
-) -> Iterator[RunRecord]:
-    """Load a graph once, and yield each method's record as its run ends. A failed load fails them all."""
-    with Scratch(spark):
-        try:
-            edges = load()
-        except Exception as error:
-            log.warning("Could not load %s: %s", graph, error)
-            edges = None
-        for method in methods:
-            record = run_method(edges, graph, method) if edges else RunRecord(graph, method, "Failed", 0.0)
-            log.info("%s", record)
-            yield record
-
-
 def _write_results(records: DataFrame, folder: str) -> DataFrame:
     records.coalesce(1).write.mode("overwrite").csv(f"{folder}/results", header=True)
     return records

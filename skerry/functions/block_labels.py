@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 def cluster_edges(block: pa.Table, by: Sequence[str]) -> pa.Table:
     """Turn edges into ``(*by, node, component)``: each end with the smallest id it reaches in the block."""
     src, dst, vertices = _number_ends(block, by, "src", "dst")
-    return vertices.append_column("component", vertices["node"].take(_smallest_connected(src, dst, len(vertices))))
+    return vertices.append_column("component", _ids(vertices, _smallest_connected(src, dst, len(vertices))))
 
 
 def merge_clusters(block: pa.Table, by: Sequence[str]) -> pa.Table:
@@ -38,7 +38,7 @@ def merge_clusters(block: pa.Table, by: Sequence[str]) -> pa.Table:
     position = np.searchsorted(groups, group)
 
     added = {
-        "component": vertices["node"].take(candidates[first][position]),
+        "component": _ids(vertices, candidates[first][position]),
         "is_member": is_member,
         "is_merged": is_cluster & (parts[position] > 1),
         "starts_block": np.arange(count) == 0,
@@ -60,6 +60,10 @@ def _number_ends(block: pa.Table, by: Sequence[str], left: str, right: str) -> t
     return numbers[:rows], numbers[rows:], pa.table(vertices)
 
 
+def _ids(vertices: pa.Table, numbers: np.ndarray) -> pa.DictionaryArray:
+    return pa.DictionaryArray.from_arrays(numbers, vertices["node"].combine_chunks())
+
+
 def _dense_ranks(values: pa.Array) -> np.ndarray:
     encoded = values.dictionary_encode()
     ranks = np.empty(len(encoded.dictionary), np.int64)

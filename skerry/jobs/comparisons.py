@@ -24,8 +24,8 @@ _OUTCOMES_CTE = f"""{SOUND_GRAPHS_CTE}, {components_cte("labelled", "sound_edges
 
 def component_run_summary(spark: SparkSession, data_dir: str, method: str = "optimised") -> DataFrame:
     """Label ``web_links`` with one method and report status, seconds, iterations and components."""
-    graph = "web_links"
-    records = comparison.run_graph(spark, graph, lambda: store(read_table(spark, data_dir, graph)), [method])
+    graph, records = "web_links", []
+    comparison.run_graph(spark, graph, lambda: store(read_table(spark, data_dir, graph)), [method], records.append)
     return small_frame(spark, records, comparison.RECORD_SCHEMA)
 
 

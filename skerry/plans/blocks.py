@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from skerry.plans.limits import Limits
 
 _BLOCK_BYTES = 128 << 20
+_OUTPUT_BATCH_ROWS = 20_000
 
 
 def map_blocks(
@@ -28,6 +29,8 @@ def map_blocks(
 
     Blocks are bounded in rows and bytes, however large a partition is. Rows of a partition that agree
     in the ``together`` columns stay in one block; the caller ensures that those groups are bounded.
+    The function may return dictionary columns, so that a long value repeated on every row is only
+    written out a batch at a time.
     """
     # Shipping the code by value spares installing this package on the executors.
     for module in (__name__, function.__module__):
@@ -39,7 +42,12 @@ def map_blocks(
 
 def _apply(function, together, block_rows, batches):
     for block in cut_blocks(batches, together, block_rows):
-        yield from function(block).to_batches()
+        for batch in function(block).to_batches(_OUTPUT_BATCH_ROWS):
+            columns = [
+                column.dictionary_decode() if pa.types.is_dictionary(column.type) else column
+                for column in batch.columns
+            ]
+            yield pa.RecordBatch.from_arrays(columns, batch.column_names)
 
 
 def cut_blocks(batches: Iterable[pa.RecordBatch], together: Sequence[str], block_rows: int) -> Iterator[pa.Table]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    """The rows of one or more DataFrames. Halves are joined, so that analysis stays fast for many."""
+    frames = list(frames)
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:])) if middle else frames[0]
 
 
 def concat(tables: Sequence[Stored]) -> Stored:
