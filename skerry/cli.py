@@ -32,7 +32,7 @@ def label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label one edge list, and write OUTPUT/labels as Parquet."""
     edges = read_edge_list(spark, args.edge_list)
     result = connected_components(edges, method=args.method, include_roots=args.include_roots)
-    result.labels.write.mode("overwrite").parquet(f"{args.output}/labels")
+    result.labels.write.parquet(f"{args.output}/labels", args.mode)
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,7 +65,7 @@ def job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of tables, and write OUTPUT/result as Parquet."""
     function = JOBS[args.name]
     options = {"output": args.output} if "output" in inspect.signature(function).parameters else {}
-    function(spark, args.data_dir, **options).write.mode("overwrite").parquet(f"{args.output}/result")
+    function(spark, args.data_dir, **options).write.parquet(f"{args.output}/result", args.mode)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -87,7 +87,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=function)
         return command
 
+    mode = {"choices": ("error", "overwrite"), "default": "error", "help": "what to do if the table exists"}
+
     command = add(label)
+    command.add_argument("--mode", **mode)
     command.add_argument("edge_list", help="a text file, a folder of them or a glob")
     command.add_argument("--method", choices=METHODS, default=METHODS[0])
     command.add_argument("--include-roots", action="store_true", help="give each component's smallest node a row too")
@@ -109,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     listing = "\n".join(f"  {name}\n      {function.__doc__}" for name, function in JOBS.items())
     command = add(job, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    command.add_argument("--mode", **mode)
     command.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     command.add_argument("data_dir", help="the folder with the Parquet tables")
     return parser

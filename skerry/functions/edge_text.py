@@ -18,6 +18,9 @@ _ANY_TOKEN = r"(?U)\S"
 _TWO_TOKENS = r"(?U)^\s*+\S++\s++\S"
 _TWO_INTEGERS = r"(?U)^\s*+([+-]?[0-9]++)\s++([+-]?[0-9]++)(?!\S)"
 
+# Most lines are just two numbers with one tab or space between them, and are split at half the cost.
+_PLAIN_EDGE = r"^[0-9]++[\t ][0-9]++\z"
+
 
 def has_content(line: Column) -> Column:
     """Whether a line is neither blank nor a comment."""
@@ -31,9 +34,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``too_few_tokens``, ``not_integer`` or ``out_of_range``. Only an edge has both ends.
     """
     line = F.col("line_text")
-    ends = F.struct(
-        F.regexp_extract(line, _TWO_INTEGERS, 1).try_cast("bigint").alias("src"),
-        F.regexp_extract(line, _TWO_INTEGERS, 2).try_cast("bigint").alias("dst"),
+    ends = F.when(line.rlike(_PLAIN_EDGE), _as_ends(_plain_token(line, 1), _plain_token(line, -1))).when(
+        ~line.startswith("#"), _as_ends(*(F.regexp_extract(line, _TWO_INTEGERS, group) for group in (1, 2)))
     )
     kind = (
         F.when(F.expr("src IS NOT NULL AND dst IS NOT NULL"), "edge")
@@ -45,3 +47,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     # Filters are not pushed below a generator, so they cannot make the patterns run a second time.
     return lines.select("*", F.inline(F.array(ends))).withColumn("kind", kind)
+
+
+def _plain_token(line: Column, side: int) -> Column:
+    return F.substring_index(F.substring_index(line, "\t", side), " ", side)
+
+
+def _as_ends(first: Column, second: Column) -> Column:
+    return F.struct(first.try_cast("bigint").alias("src"), second.try_cast("bigint").alias("dst"))

@@ -120,7 +120,7 @@ def component_label_history(spark: SparkSession, data_dir: str, output: str | No
     path = f"{output_folder(spark, output, 'label_history')}/history"
     with Scratch(spark):
         history = events.daily_labels(read_table(spark, data_dir, "link_events"))
-        history.write.mode("overwrite").parquet(path)
+        history.write.parquet(path)
     return spark.read.schema(history.schema).parquet(path)
 
 

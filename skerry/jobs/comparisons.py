@@ -40,7 +40,7 @@ COMPONENT_RUN_SUMMARY_SQL = f"""
 def method_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run each propagation method on each catalogued edge list, and save the records as CSV."""
     folder = output_folder(spark, output, "comparison")
-    graphs = comparison.edge_list_graphs(spark, export_catalog(spark, data_dir, folder))
+    graphs = comparison.edge_list_graphs(spark, export_catalog(spark, data_dir))
     return comparison.compare_methods(spark, graphs, folder)
 
 
@@ -55,7 +55,7 @@ METHOD_COMPARISON_SQL = f"""
 def method_comparison_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the methods in two attempts: one that stops after half of the graphs, and one that finishes."""
     folder = output_folder(spark, output, "resumable_comparison")
-    graphs = comparison.edge_list_graphs(spark, export_catalog(spark, data_dir, folder))
+    graphs = comparison.edge_list_graphs(spark, export_catalog(spark, data_dir))
     comparison.resume_comparison(spark, graphs, folder, max_graphs=len(graphs) // 2)
     records = comparison.resume_comparison(spark, graphs, folder)
     return records.selectExpr("graph", "method", "attempt", "status", "components")

@@ -56,10 +56,9 @@ EDGE_FILE_PROFILE_SQL = f"""
     FROM paths LEFT JOIN lines USING (file_path) GROUP BY file_path"""
 
 
-def edge_list_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def edge_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogued graphs from text files, refusing any that is missing or has a malformed line."""
-    catalog = export_catalog(spark, data_dir, output_folder(spark, output, "edge_lists"))
-    return edge_lists.load_graphs(spark, catalog).edges
+    return edge_lists.load_graphs(spark, export_catalog(spark, data_dir)).edges
 
 
 EDGE_LIST_READ_SQL = f"WITH {SOUND_GRAPHS_CTE} FROM sound_edges"
@@ -67,8 +66,7 @@ EDGE_LIST_READ_SQL = f"WITH {SOUND_GRAPHS_CTE} FROM sound_edges"
 
 def edge_files_to_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn each catalogued text file into a stored table of its nodes' components."""
-    folder = output_folder(spark, output, "catalog_labels")
-    return label_catalog(spark, export_catalog(spark, data_dir, folder), folder)
+    return label_catalog(spark, export_catalog(spark, data_dir), output_folder(spark, output, "catalog_labels"))
 
 
 EDGE_FILES_TO_COMPONENTS_SQL = f"""

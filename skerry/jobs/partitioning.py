@@ -49,8 +49,8 @@ def dense_renumbering(spark: SparkSession, data_dir: str, output: str | None = N
     folder = output_folder(spark, output, "renumbered")
     with Scratch(spark):
         mapping, edges = partitioning.renumber(read_table(spark, data_dir, "web_links"))
-        edges.write.mode("overwrite").parquet(f"{folder}/edges")
-        mapping.write.mode("overwrite").parquet(f"{folder}/mapping")
+        edges.write.parquet(f"{folder}/edges")
+        mapping.write.parquet(f"{folder}/mapping")
     return spark.read.schema(mapping.schema).parquet(f"{folder}/mapping")
 
 

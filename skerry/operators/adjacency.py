@@ -62,9 +62,9 @@ def neighbor_lists(adjacency: DataFrame, length: int = LIST_LENGTH) -> DataFrame
 
 
 def write_sorted_adjacency(adjacency: DataFrame, path: str) -> DataFrame:
-    """Write ``rank_neighbors`` as Parquet files that are each ordered by node and neighbour; return the table."""
+    """Write ``rank_neighbors`` to a new folder, each file ordered by node and neighbour; return the table."""
     ranked = rank_neighbors(adjacency)
-    ranked.sortWithinPartitions("node", "nbr").write.mode("overwrite").parquet(path)
+    ranked.sortWithinPartitions("node", "nbr").write.parquet(path)
     return adjacency.sparkSession.read.schema(ranked.schema).parquet(path)
 
 

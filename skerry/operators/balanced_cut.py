@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators.communities import vote_labels
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import attach_to_ends, contract_edges, degrees, simple_edges, symmetrize
+from skerry.operators.edges import attach_to_ends, contract_edges, degrees, merge_parallel, simple_edges, symmetrize
 from skerry.plans.ordering import number_rows, offsets_in_groups
 from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.skew import join_skewed
@@ -62,8 +62,7 @@ def _line_up(simple: Stored) -> Stored:
     for level in range(_MERGE_LEVELS + 1):
         if level:
             between = contract_edges(ties.frame, clusters, "weight")
-            ends = F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst")
-            ties = store(between.groupBy(*ends).agg(F.expr("sum(weight) AS weight")), clusters)
+            ties = store(merge_parallel(between, "sum(weight) AS weight"), clusters)
             strongest = symmetrize(ties.frame, "weight").groupBy(F.expr("node AS src"))
             clusters = label_nodes(strongest.agg(F.expr("max(struct(weight, nbr)).nbr AS dst")), like=clusters)
         placed = join_skewed(placed, clusters.select(f"node AS {scales[0]}", "component"), scales[0], "left")

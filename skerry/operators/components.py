@@ -132,11 +132,10 @@ def label_without_hubs(edges: DataFrame, max_degree: int) -> DataFrame:
     Those hubs get a null component. ``degree`` counts neighbours before the removal.
     """
     with Scratch(edges.sparkSession) as scratch:
-        simple = scratch.store(simple_edges(edges))
         is_hub = f"degree > {max_degree}"
-        nodes = scratch.keep(scratch.store(degrees(simple.frame), simple, hubs=f"count_if({is_hub})"))
+        nodes = scratch.keep(scratch.store(degrees(simple_edges(edges)), hubs=f"count_if({is_hub})"))
         hubs = nodes.where(is_hub, nodes.metrics["hubs"])
-        marked = attach_to_ends(simple.frame, hubs, "degree", how="left")
+        marked = attach_to_ends(proper_edges(edges), hubs, "degree", how="left")
         labels = scratch.keep(label_nodes(marked.where("src_degree IS NULL AND dst_degree IS NULL"), like=nodes))
     labelled = nodes.frame.join(labels.lookup(), "node", "left")
     return labelled.selectExpr("node", "degree", f"IF({is_hub}, NULL, coalesce(component, node)) AS component")

@@ -16,7 +16,7 @@ def core_components(edges: DataFrame, min_degree: int) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         simple = scratch.store(simple_edges(edges))
         core = scratch.keep(_peel(simple, min_degree))
-        labels = scratch.keep(label_nodes(attach_to_ends(simple.frame, core), like=core))
+        labels = scratch.keep(label_nodes(attach_to_ends(edges, core), like=core))
     return core.frame.join(labels.lookup(), "node").selectExpr("node", "degree AS core_degree", "component")
 
 

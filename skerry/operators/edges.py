@@ -31,6 +31,12 @@ def simple_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return proper_edges(edges).selectExpr(*by, "least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
+def merge_parallel(edges: DataFrame, aggregate: str) -> DataFrame:
+    """Each undirected edge once, with ``src < dst`` and a SQL aggregate over its rows."""
+    ends = F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst")
+    return proper_edges(edges).groupBy(*ends).agg(F.expr(aggregate))
+
+
 def edge_directions(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, with the number of rows that run up and down it."""
     return (

@@ -93,34 +93,30 @@ def estimate_hop_plot(edges: DataFrame, max_hops: int, sources: int = 500) -> Da
     even when hubs account for most pairs. One hop is counted exactly.
     """
     spark = edges.sparkSession
-    with Scratch(spark) as scratch:
-        simple = scratch.store(simple_edges(edges))
-        reach = _likely_reach(simple)
-        estimates = [float(reach.rows + 2 * simple.rows)]
-        if simple.rows:
-            for pairs in _weighted_reach(simple, _sample_sources(reach, sources), max_hops)[1:]:
+    links = proper_edges(edges)
+    with Scratch(spark):
+        reach = _likely_reach(links)
+        estimates = [float(reach.rows + 2 * simple_edges(links).count())]
+        if reach.rows:
+            for pairs in _weighted_reach(links, _sample_sources(reach, sources), max_hops)[1:]:
                 estimates.append(max(pairs, estimates[-1]))
     estimates += estimates[-1:] * (max_hops - len(estimates))
     return small_frame(spark, enumerate(estimates, start=1), "hops int, approx_pairs double")
 
 
-def _likely_reach(simple: Stored) -> Stored:
+def _likely_reach(links: DataFrame) -> Stored:
     """Upper bounds on how many nodes each node reaches: by short walks, and in all. Metrics hold their sums."""
-    with Scratch(simple.frame.sparkSession) as scratch:
-        sizes = with_component_size(contraction.label_nodes(simple.frame, like=simple))
-        first = degrees(simple.frame).join(sizes, "node")
-        reach = scratch.store(first.selectExpr("node", "double(component_size) AS size", "degree AS walks1"), simple)
-        bounds = ["size"]
+    with Scratch(links.sparkSession) as scratch:
+        labels = contraction.label_nodes(links)
+        bounds = with_component_size(labels).selectExpr("node", "double(component_size) AS size")
+        walks = scratch.store(degrees(links).selectExpr("node", "double(degree) AS walks"), labels)
         for length in _WALK_LENGTHS:
-            shorter = reach.select("node AS nbr", f"double(walks{length - 1}) AS walks")
-            onward = join_skewed(symmetrize(simple.frame), shorter, "nbr")
-            walks = onward.groupBy("node").agg(F.expr("sum(walks) AS walks"))
-            extended = walks.join(reach.lookup(), "node").selectExpr(
-                "node", *bounds, f"least(walks, size) AS walks{length}"
+            onward = join_skewed(symmetrize(links), walks.select("node AS nbr", "walks"), "nbr")
+            walks = scratch.store(onward.groupBy("node").agg(F.expr("sum(walks) AS walks")), labels)
+            bounds = bounds.join(walks.lookup(), "node").selectExpr(
+                *bounds.columns, f"least(walks, size) AS walks{length}"
             )
-            bounds.append(f"walks{length}")
-            reach = scratch.advance(reach, extended, **{name: f"sum({name})" for name in bounds})
-        return scratch.keep(reach)
+        return scratch.keep(scratch.store(bounds, **{name: f"sum({name})" for name in bounds.columns[1:]}))
 
 
 def _sample_sources(reach: Stored, sources: int) -> list[tuple[object, float]]:
@@ -139,9 +135,9 @@ def _sample_sources(reach: Stored, sources: int) -> list[tuple[object, float]]:
     return [(node, nodes / len(drawn)) for _, nodes, drawn in sorted(strata.collect()) for node in sorted(drawn)]
 
 
-def _weighted_reach(simple: Stored, sample: Sequence[tuple[object, float]], max_hops: int) -> list[float]:
+def _weighted_reach(links: DataFrame, sample: Sequence[tuple[object, float]], max_hops: int) -> list[float]:
     """For 1, 2, ... hops, the weighted number of (source, node) pairs within that distance."""
-    spark = simple.frame.sparkSession
+    spark = links.sparkSession
     words = [f"word{index}" for index in range(math.ceil(len(sample) / _WORD_BITS))]
     seeds, masks = [], defaultdict(int)
     for position, (node, weight) in enumerate(sample):
@@ -152,13 +148,13 @@ def _weighted_reach(simple: Stored, sample: Sequence[tuple[object, float]], max_
     bits = " + ".join(f"bit_count({word})" for word in words)
 
     with Scratch(spark) as scratch:
-        schema = ", ".join([f"node {dict(simple.frame.dtypes)['src']}", *(f"{word} bigint" for word in words)])
+        schema = ", ".join([f"node {dict(links.dtypes)['src']}", *(f"{word} bigint" for word in words)])
         state = scratch.store(small_frame(spark, seeds, schema).selectExpr("*", "true AS grew"), grew="count(1)")
         totals = []
         while state.metrics["grew"] and len(totals) < max_hops:
             senders = state.where("grew", state.metrics["grew"]).select("node AS nbr", *words)
             merged = (
-                join_skewed(symmetrize(simple.frame), senders, "nbr")
+                join_skewed(symmetrize(links), senders, "nbr")
                 .selectExpr("node", *words, "0 AS old_bits")
                 .unionByName(state.frame.selectExpr("node", *words, f"{bits} AS old_bits"))
                 .groupBy("node")

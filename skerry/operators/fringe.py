@@ -12,7 +12,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.plans.blocks import map_blocks
 from skerry.plans.limits import Limits
 from skerry.plans.scratch import Stored, store
-from skerry.plans.skew import join_skewed, split_hot_keys
+from skerry.plans.skew import join_skewed
 
 
 def solve_small_components(
@@ -27,13 +27,23 @@ def solve_small_components(
     Returns:
         The function's output, and the edges of the large components (``None`` if there are none).
     """
-    if edges.rows <= Limits.of(edges.frame.sparkSession).task_rows:
+    limits = Limits.of(edges.frame.sparkSession)
+    if edges.rows <= limits.task_rows:
         small, large = edges.frame.selectExpr("*", "0L AS part"), None
     else:
-        labels = label_nodes(edges.frame, graph_columns)
-        # A hash collision merely puts two components into the same block.
-        part = f"xxhash64({', '.join([*graph_columns, 'component'])}) AS part"
-        parted = join_skewed(edges.frame, labels.select(*graph_columns, "node AS src", part), [*graph_columns, "src"])
-        small, large = split_hot_keys(store(parted).frame, "part")
-    solved = map_blocks(small.repartition("part"), function, schema, together=["part"], **arguments)
-    return solved, None if large is None else store(large.selectExpr(*edges.frame.columns))
+        small, large = _split_by_size(edges, graph_columns, max_edges=limits.block_rows // 2)
+    # These functions hold Python objects, so their blocks are kept shorter than those of array code.
+    solved = map_blocks(small.repartition("part"), function, schema, ["part"], limits.task_rows, **arguments)
+    return solved, large
+
+
+def _split_by_size(edges: Stored, by: Sequence[str], max_edges: int) -> tuple[DataFrame, Stored | None]:
+    # A hash collision merely makes one part of two components.
+    part = f"xxhash64({', '.join([*by, 'component'])}) AS part"
+    parts = label_nodes(edges.frame, by).select(*by, "node AS src", part)
+    parted = store(join_skewed(edges.frame, parts, [*by, "src"])).frame
+    oversized = store(parted.groupBy("part").count().where(f"count > {max_edges}").drop("count"))
+    if not oversized.rows:
+        return parted, None
+    large = join_skewed(parted, oversized, "part", "left_semi").selectExpr(*edges.frame.columns)
+    return join_skewed(parted, oversized, "part", "left_anti"), store(large)

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import contract_edges, proper_edges
+from skerry.operators.edges import contract_edges, merge_parallel, proper_edges
 from skerry.plans.frames import concat
 from skerry.plans.scratch import Scratch, Stored
 from skerry.plans.skew import join_skewed
 
-_STAGES_PER_PASS = 16
+# An edge is repeated in every later stage of its pass. Few edges are worth repeating to save passes.
+_STAGES_PER_PASS = 4
+_STAGES_PER_PASS_IF_FEW_EDGES = 16
 
 
 def label_history(edges: DataFrame, last_stage: int) -> Stored:
     """Find every label that each node takes as the edges ``(src, dst, stage)`` arrive.
 
     Stages count from 0 to ``last_stage``. Stage 0, usually most of the graph, is labelled once. Later
-    edges are contracted by the labels so far, so that only those that join components are left, and up
-    to 16 stages of these are then labelled side by side.
+    edges are contracted by the labels so far, so that only those that join components are left, and
+    several stages of these are then labelled side by side.
 
     Returns:
         ``(node, component, stage)``: from that stage on, the smallest id in the node's component.
@@ -27,10 +29,20 @@ def label_history(edges: DataFrame, last_stage: int) -> Stored:
     links = proper_edges(edges)
     with Scratch(edges.sparkSession) as scratch:
         current = scratch.keep(label_nodes(links.where("stage = 0")))
-        history = [current.view(current.frame.selectExpr("*", "0 AS stage"))]
-        for first in range(1, last_stage + 1, _STAGES_PER_PASS):
-            last = min(first + _STAGES_PER_PASS - 1, last_stage)
-            changes = _label_changes(links.where(f"stage BETWEEN {first} AND {last}"), current, last)
+        history = [current.select("*", "0 AS stage")]
+        later = scratch.store(_joining_edges(links.where(f"stage BETWEEN 1 AND {last_stage}"), current))
+        are_few = later.rows <= scratch.limits.block_rows
+        width = _STAGES_PER_PASS_IF_FEW_EDGES if are_few else _STAGES_PER_PASS
+        for first in range(1, last_stage + 1, width):
+            last = min(first + width - 1, last_stage)
+            arriving = later.frame.where(f"stage BETWEEN {first} AND {last}")
+            if first > 1:
+                arriving = _joining_edges(arriving, current)
+            graphs = arriving.selectExpr("src", "dst", f"explode(sequence(stage, {last})) AS stage")
+            if are_few:
+                # Each stage's graph fits in a block, and is finished at once if it stays together.
+                graphs = graphs.repartition(scratch.limits.tasks_for(later.rows * (last + 1 - first)), "stage")
+            changes = _label_changes(graphs, current)
             history.append(scratch.keep(changes))
             if last < last_stage:
                 both = current.frame.unionByName(changes.frame.drop("stage"))
@@ -38,15 +50,14 @@ def label_history(edges: DataFrame, last_stage: int) -> Stored:
     return concat(history)
 
 
-def _label_changes(edges: DataFrame, current: Stored, last: int) -> Stored:
-    with Scratch(edges.sparkSession) as scratch:
-        in_each_stage = (
-            contract_edges(edges, current, "stage")
-            .groupBy(F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst"))
-            .agg(F.expr("int(min(stage)) AS arrival"))
-            .selectExpr("src", "dst", f"explode(sequence(arrival, {last})) AS stage")
-        )
-        snapshots = label_nodes(in_each_stage, by=["stage"])
+def _joining_edges(edges: DataFrame, labels: Stored) -> DataFrame:
+    """The edges between different components, each pair once with its first stage."""
+    return merge_parallel(contract_edges(edges, labels, "stage"), "int(min(stage)) AS stage")
+
+
+def _label_changes(graphs: DataFrame, current: Stored) -> Stored:
+    with Scratch(graphs.sparkSession) as scratch:
+        snapshots = label_nodes(graphs, by=["stage"])
         firsts = snapshots.frame.groupBy("node", "component").agg(F.expr("min(stage) AS stage"))
         moves = scratch.store(firsts, snapshots)
 

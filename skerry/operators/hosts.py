@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.operators.components import label_with_nodes, largest, with_component_size
+from skerry.operators.components import largest
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, degrees, proper_edges, simple_edges
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.skew import join_skewed
 
 
-def _hosted_pages(pages: DataFrame) -> Stored:
-    return store(pages.where("host IS NOT NULL").selectExpr("node_id AS node", "lower(host) AS host"))
+def _hosts_and_pages(pages: DataFrame) -> tuple[Stored, Stored]:
+    """``(host, home)`` and ``(node, home)``, where a host's ``home`` is its smallest page.
+
+    Links are joined to that id, which is much narrower than the host's name.
+    """
+    hosted = pages.where("host IS NOT NULL").selectExpr("node_id AS node", "lower(host) AS host")
+    hosts = store(hosted.groupBy("host").agg(F.expr("min(node) AS home")))
+    return hosts, store(join_skewed(hosted, hosts, "host").drop("host"))
 
 
 def pieces_per_host(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -20,29 +27,34 @@ def pieces_per_host(links: DataFrame, pages: DataFrame) -> DataFrame:
 
     A page has one host, so all hosts' graphs are labelled as one, and a huge host is no special case.
     """
-    hosted = _hosted_pages(pages)
-    internal = attach_to_ends(proper_edges(links), hosted, "host").where("src_host = dst_host")
+    hosts, hosted = _hosts_and_pages(pages)
+    internal = attach_to_ends(proper_edges(links), hosted, "home").where("src_home = dst_home")
     return (
         hosted.frame.join(label_nodes(internal, like=hosted).lookup(), "node", "left")
-        .groupBy("host", F.expr("coalesce(component, node) AS component"))
+        .groupBy("home", F.expr("coalesce(component, node) AS component"))
         .agg(F.expr("count(1) AS size"))
-        .groupBy("host")
+        .groupBy("home")
         .agg(F.expr("sum(size) AS pages"), F.expr("count(1) AS components"), F.expr("max(size) AS largest_size"))
+        .join(hosts.lookup(), "home")
+        .selectExpr("host", "pages", "components", "largest_size")
     )
 
 
 def host_components(links: DataFrame, pages: DataFrame) -> DataFrame:
     """``(host, neighbor_hosts, component, component_size)`` in the graph whose nodes are hosts."""
     with Scratch(links.sparkSession) as scratch:
-        hosted = _hosted_pages(pages)
-        between = attach_to_ends(links, hosted, "host").selectExpr("src_host AS src", "dst_host AS dst")
-        edges = scratch.keep(scratch.store(simple_edges(between), hosted))
-        labels = scratch.keep(label_with_nodes(edges.frame, hosted.frame.selectExpr("host AS node"), hosted))
-    return (
-        with_component_size(labels)
-        .join(degrees(edges.frame), "node", "left")
-        .selectExpr("node AS host", "coalesce(degree, 0) AS neighbor_hosts", "component", "component_size")
-    )
+        hosts, hosted = _hosts_and_pages(pages)
+        between = attach_to_ends(links, hosted, "home").selectExpr("src_home AS src", "dst_home AS dst")
+        edges = scratch.store(simple_edges(between), hosted)
+        described = (
+            hosts.frame.withColumnRenamed("home", "node")
+            .join(label_nodes(edges.frame, like=hosts).lookup(), "node", "left")
+            .join(degrees(edges.frame), "node", "left")
+            .selectExpr("host", "coalesce(degree, 0) AS neighbor_hosts", "coalesce(component, node) AS first_home")
+        )
+        grouped = scratch.keep(scratch.store(described, hosts)).frame
+    names = grouped.groupBy("first_home").agg(F.expr("min(host) AS component"), F.expr("count(1) AS component_size"))
+    return join_skewed(grouped, store(names, hosts), "first_home").drop("first_home")
 
 
 def describe_largest(links: DataFrame, pages: DataFrame, count: int) -> DataFrame:

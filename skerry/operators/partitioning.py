@@ -25,8 +25,7 @@ def write_shards(edges: DataFrame, path: str, shards: int) -> DataFrame:
         sizes = scratch.store(owned.frame.groupBy("component").agg(F.expr("count(1) AS edges")), labels)
         assigned = scratch.keep(scratch.store(_assign_shards(sizes, owned.rows, shards), sizes))
         sharded = join_skewed(owned.frame, assigned.select("component", "shard"), "component")
-        writer = sharded.selectExpr("src", "dst", "component", "shard").write.partitionBy("shard")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        sharded.selectExpr("src", "dst", "component", "shard").write.partitionBy("shard").parquet(path)
     return assigned.frame
 
 

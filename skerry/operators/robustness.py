@@ -22,14 +22,15 @@ def removal_curve(edges: DataFrame, permilles: Sequence[int]) -> DataFrame:
     spark = edges.sparkSession
     shares = sorted(set(permilles), reverse=True)
     with Scratch(spark) as scratch:
-        simple = scratch.store(simple_edges(edges))
-        by_degree = degrees(simple.frame).selectExpr("-degree AS negated", "node")
-        ranked = number_rows(by_degree, ["negated", "node"], "rank", simple)
+        by_degree = scratch.store(degrees(simple_edges(edges)).selectExpr("-degree AS negated", "node"))
+        ranked = number_rows(by_degree.frame, ["negated", "node"], "rank", by_degree)
         removed = [-(-ranked.rows * share // 1000) for share in shares]
-        # An edge arrives with the first share that spares both of its ends.
-        stage = " + ".join(f"int(least(src_rank, dst_rank) < {count})" for count in removed)
-        staged = attach_to_ends(simple.frame, ranked, "rank").selectExpr("src", "dst", f"{stage} AS stage")
-        history = scratch.keep(label_history(scratch.store(staged, simple).frame, len(shares) - 1))
+        # A node arrives with the first share that spares it, and an edge with the later of its ends.
+        stage = " + ".join(f"int(rank < {count})" for count in removed)
+        arrivals = ranked.where(f"rank < {removed[0]}", removed[0]).select("node", f"{stage} AS stage")
+        marked = attach_to_ends(edges, scratch.store(arrivals.frame, arrivals), "stage", how="left")
+        staged = marked.selectExpr("src", "dst", "greatest(src_stage, dst_stage, 0) AS stage")
+        history = scratch.keep(label_history(staged, len(shares) - 1))
     settings = small_frame(
         spark,
         zip(range(len(shares)), shares, removed, strict=True),

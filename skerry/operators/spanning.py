@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.small_graphs import lightest_forest
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import attach_to_ends, contract_edges, proper_edges, symmetrize
+from skerry.operators.edges import attach_to_ends, contract_edges, merge_parallel, proper_edges, symmetrize
 from skerry.operators.fringe import solve_small_components
 from skerry.plans.frames import union_all
 from skerry.plans.scratch import Scratch, Stored, store
@@ -48,7 +48,7 @@ def bottlenecks(edges: DataFrame, pairs: DataFrame) -> DataFrame:
         ``(pair_id, weight)`` for the pairs that are connected.
     """
     with Scratch(edges.sparkSession) as scratch:
-        remaining = scratch.store(_lightest_of_parallel(proper_edges(edges)))
+        remaining = scratch.store(_lightest_of_parallel(edges))
         waiting = proper_edges(pairs).withColumn("weight", F.lit(None).cast(edges.schema["weight"].dataType))
         answers = [waiting.limit(0)]
         while remaining.rows:
@@ -81,5 +81,4 @@ def _contract(edges: DataFrame, labels: Stored) -> DataFrame:
 
 
 def _lightest_of_parallel(edges: DataFrame) -> DataFrame:
-    ends = F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst")
-    return edges.groupBy(*ends).agg(F.expr("min(weight) AS weight"))
+    return merge_parallel(edges, "min(weight) AS weight")

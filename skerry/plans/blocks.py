@@ -23,19 +23,20 @@ def map_blocks(
     function: Callable[..., pa.Table],
     schema: StructType | str,
     together: Sequence[str] = (),
+    block_rows: int | None = None,
     **arguments: object,
 ) -> DataFrame:
     """Apply ``function(block, **arguments)`` to consecutive blocks of every partition.
 
-    Blocks are bounded in rows and bytes, however large a partition is. Rows of a partition that agree
-    in the ``together`` columns stay in one block; the caller ensures that those groups are bounded.
-    The function may return dictionary columns, so that a long value repeated on every row is only
-    written out a batch at a time.
+    Blocks are bounded in rows (by default the session's limit) and in bytes, however large a partition
+    is. Rows of a partition that agree in the ``together`` columns stay in one block; the caller ensures
+    that those groups are bounded. The function may return dictionary columns, so that a long value
+    repeated on every row is only written out a batch at a time.
     """
     # Shipping the code by value spares installing this package on the executors.
     for module in (__name__, function.__module__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
-    block_rows = Limits.of(frame.sparkSession).block_rows
+    block_rows = block_rows or Limits.of(frame.sparkSession).block_rows
     ordered = frame.sortWithinPartitions(*together) if together else frame
     return ordered.mapInArrow(partial(_apply, partial(function, **arguments), together, block_rows), schema)
 

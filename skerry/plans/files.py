@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     context = spark.sparkContext
     located = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(context._jsc.hadoopConfiguration()), located
@@ -19,19 +21,19 @@ def unique_name(prefix: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may be a glob, names anything."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return bool(system.globStatus(located))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.exists(located):
         return []
     names = (status.getPath().getName() for status in system.listStatus(located))
@@ -39,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -48,7 +50,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.create(located)
     try:
         stream.write(bytearray(text.encode()))
@@ -65,14 +67,8 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is not yet taken."""
-    system, located = _locate(spark, target)
+    system, located = locate(spark, target)
     if system.exists(located):
         raise FileExistsError(target)
-    if not system.rename(_locate(spark, source)[1], located):
+    if not system.rename(locate(spark, source)[1], located):
         raise OSError(f"Could not rename {source} to {target}")
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Only ``Scratch`` calls this, for the tables that it wrote itself."""
-    system, located = _locate(spark, path)
-    system.delete(located, True)

@@ -149,8 +149,7 @@ class Scratch:
 
     def __exit__(self, *_error: object) -> None:
         _innermost.reset(self._token)
-        while self._owned:
-            files.delete(self.spark, self._owned.pop())
+        self._remove_own(self._owned)
 
     def store(self, frame: DataFrame, like: Stored | None = None, **metrics: str) -> Stored:
         """Compute ``frame`` once, along with the SQL aggregates in ``metrics``.
@@ -178,20 +177,21 @@ class Scratch:
 
     def drop(self, *tables: Stored) -> None:
         """Remove tables early. Those that this block does not own are left alone."""
-        for path in self._disown(tables):
-            files.delete(self.spark, path)
+        self._remove_own({path for table in tables for path in table.paths})
 
     def keep(self, table: Stored) -> Stored:
         """Let a table outlive this block, because the block's result reads it."""
-        paths = self._disown((table,))
+        paths = self._owned.intersection(table.paths)
+        self._owned -= paths
         if self._enclosing:
             self._enclosing._owned |= paths
         return table
 
-    def _disown(self, tables: tuple[Stored, ...]) -> set[str]:
-        paths = self._owned & {path for table in tables for path in table.paths}
-        self._owned -= paths
-        return paths
+    def _remove_own(self, candidates: set[str]) -> None:
+        for path in self._owned & candidates:
+            system, located = files.locate(self.spark, path)
+            system.delete(located, True)
+            self._owned.remove(path)
 
 
 def store(frame: DataFrame, like: Stored | None = None, **metrics: str) -> Stored:

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.operators.components import without_roots
 from skerry.operators.contraction import label_nodes
 from skerry.plans import files
-from skerry.plans.scratch import Scratch
+from skerry.plans.scratch import Scratch, new_folder
 from skerry.sources.edge_lists import load_graphs
-from skerry.sources.line_tables import export_files, exported_path
+from skerry.sources.line_tables import export_files
 from skerry.sources.tables import read_table
 
 
-def export_catalog(spark: SparkSession, data_dir: str, folder: str) -> dict[str, str]:
-    """Write ``edge_lines`` as text files below ``<folder>/text`` and return ``graph_catalog`` in their terms."""
-    export_files(read_table(spark, data_dir, "edge_lines"), f"{folder}/text")
-    listed = read_table(spark, data_dir, "graph_catalog").collect()
-    return {name: exported_path(f"{folder}/text", file_path) for name, file_path in listed}
+def export_catalog(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Write ``edge_lines`` as text files to a new shared folder, and return ``graph_catalog`` in their terms."""
+    listed = dict(read_table(spark, data_dir, "graph_catalog").collect())
+    exported = export_files(read_table(spark, data_dir, "edge_lines"), listed.values(), new_folder(spark, "edge_lists"))
+    return {name: exported[file_path] for name, file_path in listed.items()}
 
 
 def label_catalog(spark: SparkSession, catalog: Mapping[str, str], folder: str) -> DataFrame:

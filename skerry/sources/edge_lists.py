@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.edge_text import IS_EDGE, IS_MALFORMED, classify_lines, has_content
+from skerry.functions.edge_text import IS_EDGE, IS_MALFORMED, classify_lines
 from skerry.operators.edges import complete_edges
 from skerry.plans import files
 from skerry.plans.frames import small_frame, union_all
@@ -41,8 +41,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """``(src, dst)`` for each edge line, lazily. The action that meets a malformed line fails and names it."""
-    lines = classify_lines(read_lines(spark, path).where(has_content(F.col("line_text"))))
-    checked = lines.where(f"IF({IS_EDGE}, true, raise_error(concat('Malformed edge line: ', line_text)))")
+    fail = "raise_error(concat('Malformed edge line: ', line_text))"
+    checked = classify_lines(read_lines(spark, path)).where(f"IF({IS_MALFORMED}, {fail}, {IS_EDGE})")
     return checked.selectExpr("src", "dst")
 
 

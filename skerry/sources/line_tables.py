@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.edge_text import IS_EDGE, IS_MALFORMED, classify_lines
+from skerry.plans.frames import small_frame
 
-# An exported file is named by the harmless end of its path, for people, and by the path's hash.
-_READABLE_END = r"([\w.-]{0,60})(?![\s\S])"
+_READABLE_NAME_LENGTH = 80
 
 
 def parsed_edges(lines: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def load_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Write the edges to ``<folder>/edges`` and the malformed lines to ``<folder>/quarantine``; return the latter."""
-    parsed_edges(lines).write.mode("overwrite").parquet(f"{folder}/edges")
+    parsed_edges(lines).write.parquet(f"{folder}/edges")
     malformed = malformed_lines(lines)
-    malformed.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    malformed.write.parquet(f"{folder}/quarantine")
     return lines.sparkSession.read.schema(malformed.schema).parquet(f"{folder}/quarantine")
 
 
@@ -51,16 +51,18 @@ def profile_files(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def export_files(lines: DataFrame, folder: str) -> None:
-    """Write each file's lines as text to its ``exported_path``. No shuffle is needed, and order is not kept."""
-    # Text readers drop a byte-order mark that opens a file. A space before it keeps the line's tokens.
-    text = F.regexp_replace("line_text", r"^(?=\x{FEFF})", " ")
-    name = F.concat_ws("-", F.regexp_extract("file_path", _READABLE_END, 1), F.md5("file_path"))
-    writer = lines.select(name.alias("file"), text).write.partitionBy("file")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-
+def export_files(lines: DataFrame, file_paths: Iterable[str], folder: str) -> dict[str, str]:
+    """Write the lines of the given files as text, without a shuffle, and return where each file is.
 
-def exported_path(folder: str, file_path: str) -> str:
-    """Where ``export_files`` puts a file. Whatever ``file_path`` holds, that is directly inside ``folder``."""
-    readable = re.search(_READABLE_END, file_path, re.ASCII).group(1)
-    return f"{folder}/file={readable}-{hashlib.md5(file_path.encode(), usedforsecurity=False).hexdigest()}"
+    Every file becomes a folder of parts directly inside the new ``folder``, whatever its ``file_path`` holds.
+    A file without lines is not created.
+    """
+    names = {
+        path: f"{number}-{re.sub(r'[^A-Za-z0-9.]+', '_', path)[-_READABLE_NAME_LENGTH:]}"
+        for number, path in enumerate(sorted(set(file_paths)))
+    }
+    wanted = small_frame(lines.sparkSession, names.items(), "file_path string, file string")
+    # Text readers drop a byte-order mark that opens a file. A space before it keeps the line's tokens.
+    text = F.when(F.col("line_text").startswith("\ufeff"), F.expr("' ' || line_text")).otherwise(F.col("line_text"))
+    lines.join(wanted, "file_path").select("file", text).write.partitionBy("file").text(folder)
+    return {path: f"{folder}/file={name}" for path, name in names.items()}
