@@ -78,9 +78,10 @@ def merge_level(memberships: Stored, level: int, by: Sequence[str] = ()) -> Data
     """The plan of a level, counted from 1. It is to be stored with ``LEVEL_METRICS``."""
     spark = memberships.frame.sparkSession
     tasks = Limits.of(spark).tasks_for(memberships.rows)
-    # Fewer tasks merge more per level. A level that fills the cluster gets the session's partitioning.
+    # Fewer tasks merge more per level, and so do ranges where close ids tend to be connected. A level
+    # that fills the cluster gets the session's number of partitions.
     partitions = [tasks] if tasks <= spark.sparkContext.defaultParallelism else []
-    shuffled = memberships.frame.repartition(*partitions, *by, "node")
+    shuffled = memberships.frame.repartitionByRange(*partitions, *by, "node")
     schema = _ddl(shuffled.dtypes) + ", is_member boolean, is_merged boolean, starts_block boolean"
     if level > _LEVELS_NAMED_BY_SMALLEST:
         shuffled = shuffled.selectExpr("*", f"xxhash64({level}, component) AS priority")

@@ -57,7 +57,7 @@ def daily_growth(links: DataFrame, events: DataFrame) -> DataFrame:
 def daily_labels(events: DataFrame) -> DataFrame:
     """``(node, valid_from, valid_to, component)``: each node's labels as adds build a graph from nothing."""
     days, adds = _adds_by_day(events)
-    dated = label_history(adds, days.rows).frame.join(days.lookup(), "stage")
+    dated = join_skewed(label_history(adds, days.rows).frame, days, "stage")
     valid_to = "lead(event_day) OVER (PARTITION BY node ORDER BY event_day) AS valid_to"
     return dated.selectExpr("node", "event_day AS valid_from", valid_to, "component")
 
@@ -67,7 +67,7 @@ def _adds_by_day(events: DataFrame) -> tuple[Stored, DataFrame]:
     adds = added_links(events).selectExpr("src", "dst", EVENT_DAY)
     calendar = adds.selectExpr("event_day").distinct()
     days = store(calendar.selectExpr("event_day", "row_number() OVER (ORDER BY event_day) AS stage"))
-    return days, adds.join(days.lookup(), "event_day").drop("event_day")
+    return days, join_skewed(adds, days, "event_day").drop("event_day")
 
 
 def first_connected(links: DataFrame, events: DataFrame, pairs: DataFrame) -> DataFrame:

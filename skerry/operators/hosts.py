@@ -61,10 +61,10 @@ def describe_largest(links: DataFrame, pages: DataFrame, count: int) -> DataFram
     """The ``count`` largest components with their pages' bytes, spam labels and hosts."""
     labels = label_nodes(proper_edges(links))
     rank = "row_number() OVER (ORDER BY component_size DESC, component) AS size_rank"
-    top = store(largest(labels.frame, count).selectExpr("component", rank, "component_size AS nodes"), labels)
+    top = largest(labels.frame, count).selectExpr("component", rank, "component_size AS nodes")
     described = ["component", "size_rank", "nodes"]
     return (
-        labels.frame.join(top.lookup(), "component")
+        labels.frame.join(F.broadcast(top), "component")
         .join(pages.withColumnRenamed("node_id", "node"), "node", "left")
         .groupBy(*described, F.expr("lower(host) AS host"))
         .agg(F.expr("count(1) AS pages"), F.expr("sum(page_bytes) AS bytes"), F.expr("count_if(is_spam) AS spam"))

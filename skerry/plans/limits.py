@@ -21,12 +21,14 @@ class Limits:
         hot_key_rows: Rows from which a key counts as hot (``spark.skerry.hotKeyRows``).
         broadcast_bytes: The largest uncompressed size to broadcast (``spark.skerry.broadcastBytes``).
             It is -1 in a session that turns Spark's own broadcasts off.
+        shuffle_partitions: ``spark.sql.shuffle.partitions``.
     """
 
     task_rows: int
     block_rows: int
     hot_key_rows: int
     broadcast_bytes: int
+    shuffle_partitions: int
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -37,6 +39,7 @@ class Limits:
             block_rows=int(setting("spark.skerry.blockRows", "2000000")),
             hot_key_rows=int(setting("spark.skerry.hotKeyRows", "100000")),
             broadcast_bytes=int(setting("spark.skerry.broadcastBytes", "33554432")) if broadcasts else -1,
+            shuffle_partitions=int(setting("spark.sql.shuffle.partitions")),
         )
 
     def tasks_for(self, rows: int) -> int:

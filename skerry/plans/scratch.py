@@ -77,11 +77,15 @@ class Stored:
         metrics = dict(observed)
         return cls(frame, metrics.pop("rows"), metrics.pop("extra_bytes", None) or 0, metrics, **origin)
 
+    @property
+    def size_bytes(self) -> int:
+        """An upper bound on the size of the values, uncompressed."""
+        return self.rows * VALUE_BYTES * len(list(_leaves(self.frame.schema))) + self.extra_bytes
+
     @property
     def is_small(self) -> bool:
-        """Whether the measured size is within the session's broadcast limit."""
-        size = self.rows * VALUE_BYTES * len(list(_leaves(self.frame.schema))) + self.extra_bytes
-        return size <= Limits.of(self.frame.sparkSession).broadcast_bytes
+        """Whether the size is within the session's broadcast limit."""
+        return self.size_bytes <= Limits.of(self.frame.sparkSession).broadcast_bytes
 
     def view(self, frame: DataFrame, rows: int | None = None) -> Stored:
         """A DataFrame derived from these rows, of which there are at most ``rows``, by default no more than now."""

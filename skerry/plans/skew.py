@@ -22,6 +22,8 @@ _EXPECTED_HITS = 64
 _SALTED_KEYS = 64
 _SALTS = 1024
 
+_HASHED_BYTES_PER_TASK = 32 << 20
+
 
 def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``frame`` into the rows of ordinary keys and those of hot keys (``None`` if there are none).
@@ -29,9 +31,11 @@ def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple
     Use it before a window or a list aggregate, which Spark cannot split. If the row count is given and
     is at most half a block, no key can be too large and nothing is scanned.
     """
-    if rows is not None and 2 * rows <= Limits.of(frame.sparkSession).block_rows:
+    limits = Limits.of(frame.sparkSession)
+    if rows is not None and 2 * rows <= limits.block_rows:
         return frame, None
-    hot = store(_hot_values(frame.selectExpr(key)).drop("count"))
+    sample, min_hits = _sample(frame.selectExpr(key), limits)
+    hot = store(sample.groupBy(key).count().where(f"count >= {min_hits}").drop("count"))
     if not hot.rows:
         return frame, None
     return join_skewed(frame, hot, key, "left_anti"), join_skewed(frame, hot, key, "left_semi")
@@ -56,22 +60,33 @@ def join_skewed(
     if table.is_small:
         return rows.join(F.broadcast(table.frame), on, how)
 
-    types = dict(rows.dtypes)
+    limits, types = Limits.of(rows.sparkSession), dict(rows.dtypes)
+    # Hashing the table spares sorting the rows, but a hash table cannot spill.
+    fits_in_memory = table.size_bytes <= _HASHED_BYTES_PER_TASK * limits.shuffle_partitions
+    strategy = "shuffle_hash" if fits_in_memory else "merge"
     fingerprint = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in on)})"
-    counted = _hot_values((keys_from or rows).selectExpr(f"{fingerprint} AS key"))
-    hottest = [f"{row.key}L" for row in counted.orderBy(F.desc("count")).limit(_SALTED_KEYS).collect()]
+    hottest = _overloading_keys((keys_from or rows).selectExpr(f"{fingerprint} AS key"), limits)
     if not hottest:
-        return rows.join(table.frame, on, how)
+        return rows.join(table.frame.hint(strategy), on, how)
 
-    is_hot = f"{fingerprint} IN ({', '.join(hottest)})"
+    is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hottest)})"
     # The salt does not depend on the order of rows, so a retried task sends each row to the same place.
     salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {_SALTS}), 0) AS _salt")
     repeated = table.frame.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {_SALTS - 1}), array(0))) AS _salt")
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint(strategy), [*on, "_salt"], how).drop("_salt")
+
+
+def _overloading_keys(keys: DataFrame, limits: Limits) -> list[int]:
+    """The hottest values of the non-null ``key`` that would add a quarter or more to a partition's load."""
+    sample, min_hits = _sample(keys, limits)
+    # The rollup's total has a null key and sorts first.
+    counts = sample.rollup("key").count().where(f"count >= {min_hits}").orderBy(F.desc("count"), "key")
+    hits = dict(counts.limit(1 + _SALTED_KEYS).collect())
+    total = hits.pop(None, 0)
+    return [key for key, count in hits.items() if 4 * count * limits.shuffle_partitions >= total]
 
 
-def _hot_values(values: DataFrame) -> DataFrame:
-    """The hot values of a single column, each with its ``count`` in the sample."""
-    hot_rows = Limits.of(values.sparkSession).hot_key_rows
-    fraction = min(1.0, _EXPECTED_HITS / hot_rows)
-    return values.sample(fraction, seed=0).groupBy(*values.columns).count().where(f"count >= {fraction * hot_rows / 2}")
+def _sample(frame: DataFrame, limits: Limits) -> tuple[DataFrame, float]:
+    """A sample, and the number of hits in it from which a key is hot."""
+    fraction = min(1.0, _EXPECTED_HITS / limits.hot_key_rows)
+    return frame.sample(fraction, seed=0), fraction * limits.hot_key_rows / 2
