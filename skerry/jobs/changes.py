@@ -39,6 +39,12 @@ def _label_table(links: DataFrame, output: str | None) -> KeyedTable:
     return table
 
 
+def _labels_before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    links, feed = _links_and_events(spark, data_dir)
+    changed = events.apply_decisions(links, store(events.deciding_events(feed)))
+    return label_nodes(proper_edges(links)).frame, label_nodes(proper_edges(changed)).frame
+
+
 def edge_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored table of the links up to date from the feed of adds and removes."""
     links, feed = _links_and_events(spark, data_dir)
@@ -85,9 +91,7 @@ COMPONENTS_AFTER_CHANGES_SQL = f"WITH RECURSIVE {_RELABELLED_CTE} SELECT node, c
 
 def component_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the components before and after the feed: which split, merged, appeared or vanished."""
-    links, feed = _links_and_events(spark, data_dir)
-    changed = events.apply_decisions(links, store(events.deciding_events(feed)))
-    return incremental.lineage(label_nodes(proper_edges(links)).frame, label_nodes(proper_edges(changed)).frame)
+    return incremental.lineage(*_labels_before_and_after(spark, data_dir))
 
 
 COMPONENT_LINEAGE_SQL = f"""
@@ -100,6 +104,24 @@ COMPONENT_LINEAGE_SQL = f"""
     FROM flows"""
 
 
+def component_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which earlier component each one continues after the feed, so that keys built on them can be kept."""
+    return incremental.successors(*_labels_before_and_after(spark, data_dir))
+
+
+COMPONENT_SUCCESSORS_SQL = f"""
+    WITH lineage AS MATERIALIZED (FROM ({COMPONENT_LINEAGE_SQL}) WHERE new_component IS NOT NULL),
+    nominated AS (
+        FROM lineage WHERE old_component IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY old_component ORDER BY nodes DESC, new_component) = 1),
+    accepted AS (
+        SELECT new_component, old_component AS predecessor, nodes AS shared FROM nominated
+        QUALIFY row_number() OVER (PARTITION BY new_component ORDER BY nodes DESC, old_component) = 1)
+    SELECT new_component AS component, CAST(sum(nodes) AS BIGINT) AS nodes, predecessor,
+           coalesce(shared, 0) AS shared_nodes
+    FROM lineage LEFT JOIN accepted USING (new_component) GROUP BY new_component, predecessor, shared"""
+
+
 def component_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day the pages, the components and the largest one as links are added."""
     return events.daily_growth(*_links_and_events(spark, data_dir))

@@ -45,6 +45,11 @@ MATCH_CLUSTER_CONFLICTS_SQL = f"""
     WHERE NOT verdict AND left_key <> right_key AND a.cluster_key = b.cluster_key"""
 
 
+def match_conflict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each pair rejected by hand the highest threshold at which other matches still connect it."""
+    return matching.conflict_scores(read_table(spark, data_dir, "record_matches"))
+
+
 def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the clusters, and their agreement with the verdicts, change with the score threshold."""
     return matching.sweep_thresholds(read_table(spark, data_dir, "record_matches"), THRESHOLD_PERCENTAGES)

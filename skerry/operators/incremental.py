@@ -92,7 +92,7 @@ def compare_labels(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def lineage(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(old_component, new_component, nodes, was_split, was_merged)`` between two labellings."""
-    flows = store(compare_labels(old, new).groupBy("old_component", "new_component").agg(F.expr("count(1) AS nodes")))
+    flows = _flows(old, new)
     forks = store(
         flows.frame.dropna()
         .selectExpr("stack(2, true, old_component, false, new_component) AS (is_old, component)")
@@ -108,3 +108,29 @@ def lineage(old: DataFrame, new: DataFrame) -> DataFrame:
         .transform(join_skewed, merges, "new_component", "left", keys_from=flows.frame)
         .selectExpr(*flows.frame.columns, "split IS NOT NULL AS was_split", "merged IS NOT NULL AS was_merged")
     )
+
+
+def successors(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(component, nodes, predecessor, shared_nodes)``: which old component each new one continues.
+
+    A component's name changes whenever its smallest node does, so keys built on names need this map.
+    Each old component nominates the new one with most of its nodes, which accepts the nomination with
+    the most nodes. Ties go to the smaller name. A component without a nomination has no predecessor.
+    """
+    flows = _flows(old, new).frame.where("new_component IS NOT NULL")
+    accepted = (
+        flows.where("old_component IS NOT NULL")
+        .groupBy("old_component")
+        .agg(F.expr("min_by(new_component, struct(-nodes, new_component)) AS component"), F.expr("max(nodes) AS nodes"))
+        .groupBy("component")
+        .agg(
+            F.expr("min_by(old_component, struct(-nodes, old_component)) AS predecessor"),
+            F.expr("max(nodes) AS shared_nodes"),
+        )
+    )
+    sizes = flows.groupBy(F.expr("new_component AS component")).agg(F.expr("sum(nodes) AS nodes"))
+    return sizes.join(accepted, "component", "left").fillna(0, ["shared_nodes"])
+
+
+def _flows(old: DataFrame, new: DataFrame) -> Stored:
+    return store(compare_labels(old, new).groupBy("old_component", "new_component").agg(F.expr("count(1) AS nodes")))

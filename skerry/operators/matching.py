@@ -14,7 +14,7 @@ from skerry.operators.components import label_with_nodes, with_component_size
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, proper_edges, symmetrize
 from skerry.operators.history import first_shared_stage, growth, label_history
-from skerry.operators.spanning import minimum_spanning_forest
+from skerry.operators.spanning import bottlenecks, minimum_spanning_forest
 from skerry.plans.scratch import store
 
 # Keys that stand for "no record" and would tie unrelated records together.
@@ -57,6 +57,19 @@ def find_conflicts(matches: DataFrame, min_score: float = MIN_SCORE) -> DataFram
     )
 
 
+def conflict_scores(matches: DataFrame) -> DataFrame:
+    """``(match_id, left_key, right_key, joined_at)`` for the rejected pairs that other matches connect.
+
+    ``joined_at`` is the weakest score on the strongest chain of unrejected matches between the two
+    records. Only a threshold above it keeps them apart.
+    """
+    usable = usable_matches(matches)
+    rejected = usable.where("NOT verdict").withColumn("pair_id", F.col("match_id"))
+    costs = usable.where(f"{_HAS_SCORE} AND NOT verdict <=> false").selectExpr("src", "dst", "0 - score AS weight")
+    joined = rejected.join(bottlenecks(costs, rejected.selectExpr("pair_id", "src", "dst")), "pair_id")
+    return joined.selectExpr("match_id", "left_key", "right_key", "0 - weight AS joined_at")
+
+
 def sweep_thresholds(matches: DataFrame, percentages: Sequence[int]) -> DataFrame:
     """For each score threshold, its clusters and how many accepted and rejected pairs they join.
 

@@ -49,8 +49,8 @@ def bow_tie(edges: DataFrame) -> DataFrame:
             sides = _sides(links, largest.selectExpr("component AS node"), nodes)
         labels = label_nodes(links, like=nodes)
         placed = scratch.keep(labels).frame.join(scratch.keep(sides).lookup(), "node", "left")
-    core = placed.where("side = 'core'").selectExpr("min(component) AS component", "'attached' AS loose_side")
-    regions = placed.join(F.broadcast(core), "component", "left")
+    core = labels.frame.where(F.col("node") == sides.metrics["leader"]).limit(1)
+    regions = placed.join(F.broadcast(core.selectExpr("component", "'attached' AS loose_side")), "component", "left")
     return regions.selectExpr("node", "coalesce(side, loose_side, 'disconnected') AS region")
 
 
@@ -69,7 +69,10 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _sides(links: DataFrame, pivot: DataFrame, nodes: Stored) -> Stored:
-    """``(node, side)`` for the nodes that reach the pivot (``in``), are reached (``out``) or both (``core``)."""
+    """``(node, side)`` for the nodes that reach the pivot (``in``), are reached (``out``) or both (``core``).
+
+    The metrics count the nodes of each side, and ``leader`` is the smallest in the core.
+    """
     with Scratch(links.sparkSession) as scratch:
         seeds = pivot.selectExpr("explode(array(false, true)) AS backward", "node")
         reached = search(_both_ways(links), seeds, by=["backward"], like=nodes)

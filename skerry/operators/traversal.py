@@ -13,7 +13,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import proper_edges, symmetrize
 from skerry.operators.fringe import solve_small_components
 from skerry.plans.frames import concat
-from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.scratch import Scratch, Stored
 from skerry.plans.skew import join_skewed
 
 # Arcs into visited nodes are pruned when the frontier has shrunk by this factor, provided that a node
@@ -44,16 +44,18 @@ def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stor
     with Scratch(arcs.sparkSession) as scratch:
         start = seeds.selectExpr(*by, "node", "0L AS hops", "node AS origin", "nullif(node, node) AS parent")
         frontier = scratch.store(start, like)
-        finished, stretch, hops, arcs_left = [], [frontier], 0, 0
+        finished, stretch, hops, pruned = [], [frontier], 0, None
         while frontier.rows:
             drags_on = len(stretch) > _HOPS_PER_STRETCH
-            if drags_on or _is_worth_pruning(stretch, arcs_left):
+            if drags_on or _is_worth_pruning(stretch, pruned.rows if pruned else 0):
                 visited, rest = _shed_visited(arcs, stretch, hops, by, drags_on)
                 finished.append(visited)
                 stretch = []
                 if rest is None:
                     break
-                arcs, arcs_left = rest.frame.drop("origin"), rest.rows
+                if pruned:
+                    scratch.drop(pruned)
+                arcs, pruned = rest.frame.drop("origin"), rest
             frontier = scratch.store(_expand(arcs, frontier, stretch, by), frontier)
             stretch.append(frontier)
             hops += bool(frontier.rows)
@@ -100,14 +102,16 @@ def shortest_path_forest(edges: DataFrame) -> Stored:
     with Scratch(edges.sparkSession) as scratch:
         labels = label_nodes(proper_edges(edges))
         found = scratch.keep(search(undirected_arcs(edges), labels.frame.where("node = component"), like=labels))
-    return found.view(found.frame.selectExpr("node", "origin AS component", "hops", "parent"))
+    return found.select("node", "origin AS component", "hops", "parent")
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for each node connected to a seed. Seeds without an edge get no row."""
     arcs = undirected_arcs(edges)
-    linked_seeds = join_skewed(arcs.selectExpr("src AS node"), store(seeds), "node", "left_semi").distinct()
-    return search(arcs, linked_seeds).frame.drop("parent")
+    with Scratch(edges.sparkSession) as scratch:
+        listed = scratch.store(seeds)
+        linked = join_skewed(arcs.selectExpr("src AS node"), listed, "node", "left_semi").distinct()
+        return scratch.keep(search(arcs, linked, like=listed)).frame.drop("parent")
 
 
 def diameter_bounds(edges: DataFrame) -> DataFrame:

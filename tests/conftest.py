@@ -31,6 +31,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Not UTC, so that a result that depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
@@ -76,9 +79,11 @@ def sample_dirs() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(sample_dirs, tmp_path_factory) -> str:
     """The smallest sample tables, with awkward rows added."""
-    return datasets.write_with_awkward_rows(sample_dirs / "sf0.001", tmp_path_factory.mktemp("awkward"))
+    folder = tmp_path_factory.mktemp("awkward")
+    return datasets.write_tables(sample_dirs / "sf0.001", folder, datasets.AWKWARD_ROWS, keep_sample=True)
 
 
-@pytest.fixture(scope="session")
-def empty_dir(sample_dirs, tmp_path_factory) -> str:
-    return datasets.write_empty(sample_dirs / "sf0.001", tmp_path_factory.mktemp("empty"))
+@pytest.fixture
+def tables(scratch, sample_dirs, tmp_path_factory):
+    """Make a data folder from rows by table name. The other tables are empty."""
+    return lambda **rows: datasets.write_tables(sample_dirs / "sf0.001", tmp_path_factory.mktemp("tables"), rows)

@@ -86,7 +86,6 @@ AWKWARD_ROWS = {
         ("Marked", "marked.txt"),
         ("Comments", "comments.txt"),
     ],
-    "graph_specs": [],
     "chain_links": [(LARGEST_ID, SMALLEST_ID), (SMALLEST_ID, NEW), (NEW, NEW), (None, NEW), (NEW + 1, NEW + 2)],
     "record_matches": [
         (NEW, "9", "10", 0.8, NAN, None, None, None),
@@ -103,20 +102,12 @@ AWKWARD_ROWS = {
 }
 
 
-def _sample(source: Path, name: str) -> pa.Table:
-    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
-    return pq.read_table(source / f"{name}.parquet", columns=columns)
-
-
-def write_with_awkward_rows(source: Path, target: Path) -> str:
-    for name, added in AWKWARD_ROWS.items():
-        sample = _sample(source, name)
-        extra = pa.Table.from_pylist([dict(zip(sample.column_names, row, strict=True)) for row in added], sample.schema)
-        pq.write_table(pa.concat_tables([sample, extra]), target / f"{name}.parquet")
-    return str(target)
-
-
-def write_empty(source: Path, target: Path) -> str:
-    for name in SCHEMAS:
-        pq.write_table(_sample(source, name).slice(0, 0), target / f"{name}.parquet")
+def write_tables(source: Path, target: Path, added: dict[str, list[tuple]], keep_sample: bool = False) -> str:
+    """Write every table with the ``added`` rows, after those of the sample in ``source`` if asked."""
+    for name, ddl in SCHEMAS.items():
+        columns = [field.split()[0] for field in ddl.split(",")]
+        sample = pq.read_table(source / f"{name}.parquet", columns=columns)
+        records = [dict(zip(columns, row, strict=True)) for row in added.get(name, [])]
+        rows = pa.Table.from_pylist(records, sample.schema)
+        pq.write_table(pa.concat_tables([sample, rows]) if keep_sample else rows, target / f"{name}.parquet")
     return str(target)

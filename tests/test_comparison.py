@@ -8,6 +8,7 @@ import pytest
 from skerry import comparison
 from skerry.cli import build_parser
 from skerry.comparison import GraphRequest
+from skerry.jobs.comparisons import synthetic_graph_sweep
 from skerry.plans.scratch import store
 from tests.helpers import keyed, rows
 
@@ -47,6 +48,17 @@ def test_a_sweep_records_failures_and_goes_on(spark, tmp_path):
     assert (tmp_path / "LineGraph_3.txt").is_dir() and (tmp_path / "SmallWorld_4_12.txt").is_dir()
 
 
+def test_the_sweep_job_runs_three_methods_on_each_requested_graph(spark, tables, tmp_path):
+    folder = tables(graph_specs=[("hubs", "scale_free", 12, 24), ("none", "scale_free", 0, 5)])
+    records = rows(synthetic_graph_sweep(spark, folder, str(tmp_path)))
+    assert [record[:3] + record[5:] for record in records] == [
+        (name, method, *outcome)
+        for name, outcome in {"hubs": ("Success", 1), "none": ("Failed", None)}.items()
+        for method in ("vanilla", "sec_sort_naive", "optimised")
+    ]
+    assert len({iterations for *_, iterations, _ in records[:3]}) == 1
+
+
 def test_a_comparison_killed_inside_a_graph_runs_only_what_is_missing(spark, graph, tmp_path, monkeypatch):
     loads, run_method = Counter(), comparison.run_method
 

@@ -4,11 +4,22 @@ from collections import Counter
 
 import pytest
 
+from skerry.jobs import estimates as jobs
 from skerry.operators import estimates
 from tests import brute
 from tests.helpers import keyed, path, random_edges, rows, shuffled, tangled_graph
 
 
+def test_the_jobs_are_exact_on_tiny_tables(spark, tables):
+    # The malformed lines are made up.
+    lines = [(1, "a", "1 2"), (2, "a", "2\t1"), (3, "a", "3 3"), (4, "a", "oops"), (5, "b", "oops"), (6, "a", "#4 5")]
+    folder = tables(web_links=[(1, 2), (1, 2), (2, 3), (7, 7), (8, 9), (4, None)], edge_lines=lines)
+    assert rows(jobs.approx_graph_sizes(spark, folder)) == [("a", 3, 3, 2)]
+    assert keyed(jobs.approx_hub_nodes(spark, folder)) == {1: 2, 2: 3, 3: 1, 7: 2, 8: 1, 9: 1}
+    assert rows(jobs.approx_component_count(spark, folder)) == [(5, 2)]
+    assert keyed(jobs.approx_hop_plot(spark, folder)) == dict.fromkeys(range(2, 11), 13) | {1: 11}
+
+
 def test_sizes_count_nodes_and_unordered_pairs(spark):
     large = spark.range(90_000).selectExpr("'large' AS file", "id % 30000 AS src", "id % 30000 + 10000 AS dst")
     small = spark.createDataFrame([("small", 1, 2), ("small", 2, 1), ("small", 3, 3)], large.schema)

@@ -39,8 +39,8 @@ def test_job_on_awkward_tables(spark, scratch, data_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, scratch, empty_dir, name):
+def test_job_on_empty_tables(spark, tables, name):
     if name in STATEMENTS:
-        assert_matches_statement(spark, empty_dir, name)
+        assert_matches_statement(spark, tables(), name)
     else:
-        assert rows(JOBS[name](spark, empty_dir)) == ROWS_WITHOUT_INPUT.get(name, [])
+        assert rows(JOBS[name](spark, tables())) == ROWS_WITHOUT_INPUT.get(name, [])

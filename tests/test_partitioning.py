@@ -3,8 +3,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+from skerry.jobs import partitioning
 from skerry.operators.balanced_cut import balanced_cut
-from skerry.operators.partitioning import renumber, sample_components, write_shards
+from skerry.operators.partitioning import renumber
 from tests import brute
 from tests.helpers import keyed, path, random_edges, rows, shuffled, tangled_graph
 
@@ -13,10 +14,10 @@ def simple(edges) -> list[tuple]:
     return sorted((node, nbr) for node, nbrs in brute.neighbors(edges).items() for nbr in nbrs if node < nbr)
 
 
-def test_shards_are_balanced_and_hold_whole_components(spark, graph, at_any_size, tmp_path):
+def test_shards_are_balanced_and_hold_whole_components(spark, tables, at_any_size, tmp_path):
     edges = tangled_graph() + [edge for at in range(1000, 2500, 10) for edge in path(range(at, at + 2 + at % 7))]
     labels = brute.components(edges)
-    assigned = keyed(write_shards(graph(edges), str(tmp_path / "shards"), shards=16))
+    assigned = keyed(partitioning.component_shards(spark, tables(web_links=edges), str(tmp_path)))
 
     assert {name: size for name, (size, _) in assigned.items()} == Counter(labels[src] for src, _ in simple(edges))
     loads = defaultdict(list)
@@ -24,7 +25,7 @@ def test_shards_are_balanced_and_hold_whole_components(spark, graph, at_any_size
         loads[shard].append(size)
     assert set(loads) <= set(range(16))
     assert all(sum(sizes) - min(sizes) <= len(simple(edges)) / 16 for sizes in loads.values())
-    written = sorted(rows(spark.read.parquet(str(tmp_path / "shards"))))
+    written = sorted(rows(spark.read.parquet(str(tmp_path / "edges"))))
     assert written == [(src, dst, labels[src], assigned[labels[src]][1]) for src, dst in simple(edges)]
 
 
@@ -37,11 +38,22 @@ def test_renumbered_edges_follow_the_mapping(graph, as_if_large):
     assert sorted(rows(edges)) == sorted((dense[src], dense[dst]) for src, dst in simple(tangled_graph()))
 
 
-def test_a_sample_keeps_about_its_share_of_components_each_one_whole(spark):
-    labels = spark.range(12_000).selectExpr("id AS node", "id - id % 3 AS component")
-    sizes = keyed(sample_components(labels, 0.25).groupBy("component").count())
+def test_a_sample_keeps_a_quarter_of_the_components_whole_whatever_the_row_order(spark, tables):
+    edges = [edge for start in range(0, 12_000, 3) for edge in path(range(start, start + 3))] + [(-1, -1), (None, 1)]
+    sample = keyed(partitioning.component_sample(spark, tables(web_links=edges)))
+    sizes = Counter(sample.values())
     assert set(sizes.values()) == {3}
     assert abs(len(sizes) - 1000) <= 2 * math.sqrt(4000)
+    rewritten = shuffled([(dst, src) for src, dst in edges] * 2)
+    assert keyed(partitioning.component_sample(spark, tables(web_links=rewritten))) == sample
+
+
+def test_only_the_giant_component_is_split_and_its_pieces_are_equal(spark, tables):
+    labels = brute.components(tangled_graph())
+    [(giant, size)] = Counter(labels.values()).most_common(1)
+    pieces = keyed(partitioning.giant_component_split(spark, tables(web_links=tangled_graph())).select("node", "piece"))
+    assert set(pieces) == {node for node in labels if labels[node] == giant}
+    assert Counter(pieces.values()) == Counter(place * 8 // size for place in range(size))
 
 
 def test_a_balanced_cut_finds_planted_clusters(graph):

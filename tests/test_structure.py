@@ -8,10 +8,8 @@ from collections import Counter
 
 import pytest
 
-from skerry.jobs import matching
-from skerry.operators import biconnectivity, spanning, strong, traversal
-from skerry.operators.chains import path_positions
-from skerry.operators.cores import core_components
+from skerry.jobs import matching, structure
+from skerry.operators import spanning, traversal
 from skerry.operators.trees import Forest
 from tests import brute
 from tests.helpers import keyed, path, random_edges, rows, shuffled, table_rows, tangled_graph
@@ -36,10 +34,10 @@ class TestSearch:
             node: min((place, nodes[0]), (3000 - place, nodes[-1])) for place, node in enumerate(nodes)
         }
 
-    def test_diameters_lie_within_their_bounds(self, graph):
+    def test_diameters_lie_within_their_bounds(self, spark, tables):
         edges = tangled_graph(1)
         neighbors, labels = brute.neighbors(edges), brute.components(edges)
-        bounds = keyed(traversal.diameter_bounds(graph(edges)))
+        bounds = keyed(structure.component_diameter_bounds(spark, tables(web_links=edges)))
         assert {name: nodes for name, (nodes, _, _) in bounds.items()} == Counter(labels.values())
         for name, (nodes, low, high) in bounds.items():
             diameter = max(max(brute.distances(neighbors, node).values()) for node in labels if labels[node] == name)
@@ -58,10 +56,10 @@ def directed_graph() -> list[tuple]:
 
 
 class TestDirection:
-    def test_strong_components(self, graph, at_any_size):
+    def test_strong_components(self, spark, tables, at_any_size):
         labels = brute.strong_components(directed_graph())
         sizes = Counter(labels.values())
-        found = keyed(strong.strong_components(graph(directed_graph())))
+        found = keyed(structure.strong_components(spark, tables(web_links=directed_graph())))
         assert found == {node: (label, sizes[label]) for node, label in labels.items()}
 
     @pytest.mark.parametrize(
@@ -69,8 +67,8 @@ class TestDirection:
         [directed_graph(), random_edges(range(80), 170, seed=1) + [(90, 91)], [(5, 3), (3, 4), (1, 4), (7, 8)]],
         ids=["busiest node outside the core", "giant core", "no cycle"],
     )
-    def test_bow_tie(self, graph, edges):
-        assert keyed(strong.bow_tie(graph(edges))) == brute.bow_tie(edges)
+    def test_bow_tie(self, spark, tables, edges):
+        assert keyed(structure.bow_tie_regions(spark, tables(web_links=edges))) == brute.bow_tie(edges)
 
 
 class TestWeakPoints:
@@ -80,11 +78,12 @@ class TestWeakPoints:
         scattered = [random_edges(range(1000 * seed, 1000 * seed + 25), 20 + seed, seed) for seed in range(1, 15)]
         return tangled_graph(2) + beads + [edge for edges in scattered for edge in edges]
 
-    def test_bridges(self, graph):
-        assert sorted(rows(biconnectivity.bridges(graph(self.edges())))) == sorted(brute.bridges(self.edges()))
+    def test_bridges(self, spark, tables):
+        found = structure.bridge_edges(spark, tables(web_links=self.edges()))
+        assert sorted(rows(found)) == sorted(brute.bridges(self.edges()))
 
-    def test_cut_nodes(self, graph):
-        assert keyed(biconnectivity.cut_nodes(graph(self.edges()))) == brute.cut_nodes(self.edges())
+    def test_cut_nodes(self, spark, tables):
+        assert keyed(structure.cut_nodes(spark, tables(web_links=self.edges()))) == brute.cut_nodes(self.edges())
 
     def test_subtrees_are_ranges_of_the_preorder(self, spark, scratch, as_if_large):
         parents = {0: None} | {node: node - 1 for node in range(1, 9)} | {node: node % 3 for node in range(9, 250)}
@@ -95,19 +94,19 @@ class TestWeakPoints:
             assert sorted(numbered[other][0] for other in brute.distances(below, node)) == list(range(pre, pre + size))
 
 
-def test_core_components(graph, at_any_size):
+def test_core_components(spark, tables, at_any_size):
     edges = tangled_graph() + random_edges(range(1000, 1040), 90, seed=4) + random_edges(range(2000, 2010), 40, seed=5)
     expected = brute.core(edges, 3)
     assert len({component for _, component in expected.values()}) == 2
-    assert keyed(core_components(graph(edges), 3)) == expected
+    assert keyed(structure.core_components(spark, tables(web_links=edges))) == expected
 
 
-def test_only_plain_paths_get_positions(graph, at_any_size):
+def test_only_plain_paths_get_positions(spark, tables, at_any_size):
     paths = path(shuffled(range(70))) + path(range(100, 117)) + [(201, 200), (200, 201), (100, 100), (None, 116)]
     ring = path([*range(300, 316), 300])
     fork = path(range(400, 440)) + [(420, 450)]
     edges = shuffled(paths + ring + fork)
-    assert keyed(path_positions(graph(edges))) == brute.path_positions(edges)
+    assert keyed(structure.chain_positions(spark, tables(chain_links=edges))) == brute.path_positions(edges)
 
 
 class TestSpanning:
@@ -122,15 +121,26 @@ class TestSpanning:
         expected = brute.spanning_forest(sorted(edges, key=lambda edge: edge[2]))
         assert sorted(rows(forest.frame)) == [(weight,) for _, _, weight in expected]
 
-    def test_strongest_matches(self, spark, scratch, data_dir):
-        usable = [
-            (left, right, match_id, score)
-            for match_id, left, right, score, *_ in table_rows(data_dir, "record_matches")
-            if not {left, right} & {None, "", "unknown"} and score is not None and not math.isnan(score)
+    @staticmethod
+    def usable_matches(data_dir) -> list[tuple]:
+        return [
+            (left, right, match_id, None if score is None or math.isnan(score) else score, verdict)
+            for match_id, left, right, score, *_, verdict in table_rows(data_dir, "record_matches")
+            if not {left, right} & {None, "", "unknown"}
         ]
-        expected = brute.spanning_forest(sorted(usable, key=lambda row: (-row[3], row[2])))
+
+    def test_strongest_matches(self, spark, scratch, data_dir):
+        scored = [row for row in self.usable_matches(data_dir) if row[3] is not None]
+        expected = brute.spanning_forest(sorted(scored, key=lambda row: (-row[3], row[2])))
         found = keyed(matching.match_spanning_forest(spark, data_dir))
-        assert found == {match_id: (left, right, score) for left, right, match_id, score in expected}
+        assert found == {match_id: (left, right, score) for left, right, match_id, score, _ in expected}
+
+    def test_the_score_at_which_rejected_pairs_are_joined(self, spark, scratch, data_dir):
+        usable = self.usable_matches(data_dir)
+        costs = [(a, b, -score) for a, b, _, score, verdict in usable if score is not None and verdict is not False]
+        expected = brute.bottlenecks(costs, [(key, a, b) for a, b, key, _, verdict in usable if verdict is False])
+        found = keyed(matching.match_conflict_scores(spark, data_dir).select("match_id", "joined_at"))
+        assert found and found == {key: -cost for key, cost in expected.items()}
 
     def test_bottlenecks_with_tied_weights(self, spark, scratch):
         edges = self.weighted(240, random.Random(7).choices(range(25), k=240)) + [(500, 501, 3)]
