@@ -163,7 +163,8 @@ class Scratch:
         """
         observed, observation = measure(frame, metrics)
         if like and like.rows <= self.limits.task_rows and like.checkpoints < _CHECKPOINTS_IN_A_ROW:
-            saved, checkpoints = observed.checkpoint(), like.checkpoints + 1
+            # toDF gives the columns new ids. With the old ones, a join back to their source can fail to resolve.
+            saved, checkpoints = observed.toDF(*frame.columns).checkpoint(), like.checkpoints + 1
             path = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
             self._owned.add(path)
         else:

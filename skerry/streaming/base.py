@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,18 +27,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, feed: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start all sinks with the given ``DataStreamWriter.trigger``; by default they catch up and stop."""
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-            for name, writer in self.writers(feed).items()
-        ]
-
-    def catch_up(self, feed: DataFrame) -> None:
+    def start(self, feed: DataFrame, state_partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
+        """Start all sinks.
+
+        Args:
+            feed: The streaming input.
+            state_partitions: How many partitions hold the state, instead of the session's shuffle
+                partitions. Spark fixes this at the first start, and every batch commits each of them.
+            trigger: The arguments of ``DataStreamWriter.trigger``. By default the sinks catch up and stop.
+        """
+        with _shuffle_partitions(self.spark, state_partitions):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                .trigger(**(trigger or {"availableNow": True}))
+                .start()
+                for name, writer in self.writers(feed).items()
+            ]
+
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the last stop, and stop again."""
-        queries = self.start(feed)
+        queries = self.start(feed, state_partitions)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -78,3 +88,15 @@ class UpsertJob(StreamJob):
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(batch, batch_id)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set the partitions just for the start of a stream, which takes its own copy of the settings."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

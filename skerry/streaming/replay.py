@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from skerry.plans import files
+from skerry.plans.limits import Limits
 from skerry.streaming.base import StreamJob
 
 
@@ -18,7 +19,12 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3
     stops, as a scheduled run would. Deliveries that an interrupted replay completed are not repeated.
     """
     spark = archive.sparkSession
-    first, last = archive.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").collect()[0]
+    extent = archive.selectExpr("count(1)", f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)")
+    rows, first, last = extent.collect()[0]
+    # A session sized for the whole graph has far more partitions than the state of its feed needs.
+    limits = Limits.of(spark)
+    partitions = min(limits.shuffle_partitions, max(limits.tasks_for(rows), spark.sparkContext.defaultParallelism))
+
     bounds = [first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)]
     landing = f"{job.folder}/landing"
     for number, (start, end) in enumerate(pairwise(bounds)):
@@ -27,5 +33,5 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3
             draft = f"{landing}/{files.unique_name('_delivery')}"
             archive.where(f"{arrival} BETWEEN {start} AND {end - 1}").write.parquet(draft)
             files.rename(spark, draft, delivery)
-        job.catch_up(spark.readStream.schema(archive.schema).parquet(landing, recursiveFileLookup=True))
+        job.catch_up(spark.readStream.schema(archive.schema).parquet(landing, recursiveFileLookup=True), partitions)
     return job.result()

@@ -9,6 +9,7 @@ import pytest
 from skerry.sources.tables import SCHEMAS
 from skerry.streaming.components import DailyComponents, LiveComponents, MergeAlerts
 from skerry.streaming.links import EdgeIngest, HubAlerts, LinkState, NeighborState
+from skerry.streaming.replay import replay
 from tests.datasets import at
 from tests.helpers import rows, settings
 
@@ -88,6 +89,16 @@ def test_each_merge_is_reported_once(spark, run, graph):
         assert run(partial(MergeAlerts, links=links)) == [(1, 5, 6, 2), (6, 7, 6, 2), (7, 5, 6, 2)]
 
 
+def test_a_replay_runs_several_batches_and_sizes_the_state_by_the_archive(spark, tmp_path):
+    archive = spark.createDataFrame(FIRST + SECOND, SCHEMAS["link_events"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        degrees = replay(archive, "event_id", NeighborState(spark, str(tmp_path)), deliveries=2).drop("min_nbr")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert sorted(rows(degrees)) == [(1, 1), (5, 1), (6, 2), (7, 2), (8, 2)]
+    assert len(list(tmp_path.glob("checkpoints/table/commits/[0-9]"))) == 2
+    assert len(list(tmp_path.glob("checkpoints/table/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_each_line_is_appended_once(spark, run, tmp_path):
     # The malformed line is made up.
     batches = [[(1, "a", "1 2"), (2, "a", "# note")], [(3, "a", "1 2"), (4, "a", "oops"), (5, "a", "3 3")]]

@@ -12,7 +12,7 @@ from skerry.jobs import matching, structure
 from skerry.operators import spanning, traversal
 from skerry.operators.trees import Forest
 from tests import brute
-from tests.helpers import keyed, path, random_edges, rows, shuffled, table_rows, tangled_graph
+from tests.helpers import keyed, path, random_edges, rows, settings, shuffled, table_rows, tangled_graph
 
 
 class TestSearch:
@@ -70,6 +70,11 @@ class TestDirection:
     def test_bow_tie(self, spark, tables, edges):
         assert keyed(structure.bow_tie_regions(spark, tables(web_links=edges))) == brute.bow_tie(edges)
 
+    def test_adaptive_execution_is_not_needed(self, spark, tables):
+        edges = path([1, 2, 3, 4, 1, 5])
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert keyed(structure.bow_tie_regions(spark, tables(web_links=edges))) == brute.bow_tie(edges)
+
 
 class TestWeakPoints:
     @staticmethod
