@@ -35,7 +35,7 @@ def label_resumably(
         return spark.read.parquet(published)
 
     journal = Journal(spark, f"{folder}/iterations")
-    done = [journal.load(number) for number in journal.numbers()]
+    done = [journal.load(number) for number in journal.numbers]
     if not done and edges is None:
         raise ValueError(f"{folder} holds no finished iteration, so the edges are needed")
     resumed_after = len(done)

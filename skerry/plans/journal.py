@@ -16,33 +16,30 @@ class Journal:
 
     Each attempt writes to a folder of its own, and a table counts only once its commit file names
     that folder. A half-written table is therefore never read and never in the way.
+
+    Attributes:
+        numbers: The tables committed before this instance was made or through it, ascending.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._commits = f"{folder}/commits"
-        self._loaded: dict[int, Stored] = {}
-
-    def numbers(self) -> list[int]:
-        """The numbers of the committed tables, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in files.list_names(self.spark, self._commits))
+        self.numbers = sorted(int(name.removesuffix(".json")) for name in files.list_names(spark, self._commits))
 
     def commit(self, number: int, frame: DataFrame, **metrics: str) -> Stored:
-        """Write a table and record it, with the values of the SQL aggregates in ``metrics``."""
+        """Write and record the next table, with the values of the SQL aggregates in ``metrics``."""
         name = files.unique_name(f"table-{number}")
         observed, observation = measure(frame, metrics)
         observed.write.parquet(f"{self.folder}/{name}")
         entry = {"name": name, "schema": frame.schema.jsonValue(), "observed": observation.get}
         files.publish_text(self.spark, self._commits, f"{number}.json", json.dumps(entry))
-        return self._open(number, entry)
+        self.numbers.append(number)
+        return self._open(entry)
 
     def load(self, number: int) -> Stored:
-        if number in self._loaded:
-            return self._loaded[number]
-        return self._open(number, json.loads(files.read_text(self.spark, f"{self._commits}/{number}.json")))
+        return self._open(json.loads(files.read_text(self.spark, f"{self._commits}/{number}.json")))
 
-    def _open(self, number: int, entry: dict) -> Stored:
+    def _open(self, entry: dict) -> Stored:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        self._loaded[number] = Stored.measured(reader.parquet(f"{self.folder}/{entry['name']}"), entry["observed"])
-        return self._loaded[number]
+        return Stored.measured(reader.parquet(f"{self.folder}/{entry['name']}"), entry["observed"])

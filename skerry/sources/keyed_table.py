@@ -11,15 +11,15 @@ from skerry.plans.frames import concat, small_frame
 from skerry.plans.journal import Journal
 from skerry.plans.scratch import Scratch, Stored
 
-_CHANGE_SETS_PER_SNAPSHOT = 8
+_MAX_CHANGE_SETS = 8
 
 
 class KeyedTable:
-    """One row per key, kept as a snapshot and the change sets that followed it.
+    """One row per key, kept as a base and the change sets that followed it.
 
-    A merge writes only its changes, and every few merges a new snapshot. Versions are committed
-    atomically by one writer. Nothing is ever removed; versions before the last snapshot are no longer
-    read and may be expired.
+    A merge writes only its changes. Every few merges the change sets are folded into one, and into the
+    base once they have as many rows. Versions are committed atomically by one writer, and nothing is
+    ever removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -30,49 +30,46 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The latest version, or -1 before the first merge."""
-        return max(self._journal.numbers(), default=-1)
+        return max(self._journal.numbers, default=-1)
 
     def read(self) -> DataFrame:
         """The rows of the latest version. Later merges do not change what this DataFrame returns."""
-        return self._combine(*self._current_parts())
+        parts = self._parts()
+        return self._newest_rows(parts).where("NOT deleted").selectExpr(*self._empty.columns) if parts else self._empty
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert ``changes``, which has one row per key; rows whose optional ``deleted`` is true are deletes.
 
         ``version`` must be above the latest one, and defaults to the next.
         """
-        latest = self.version
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            raise ValueError(f"Version {version} is not newer than the table's version {latest}")
-        columns = self._empty.columns
-        rows = changes.selectExpr(*columns, "deleted" if "deleted" in changes.columns else "false AS deleted")
-        snapshot, change_sets = self._current_parts()
-        versioned = rows.selectExpr("*", f"{version}L AS version")
-        if len(change_sets) < _CHANGE_SETS_PER_SNAPSHOT:
-            self._journal.commit(version, versioned, is_snapshot=str(latest < 0))
+        version = self.version + 1 if version is None else version
+        if version <= self.version:
+            raise ValueError(f"Version {version} is not newer than the table's version {self.version}")
+        deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
+        rows = changes.selectExpr(*self._empty.columns, deleted, f"{version}L AS version")
+        parts = self._parts()
+        if len(parts) <= _MAX_CHANGE_SETS:
+            self._journal.commit(version, rows, since=str(version))
             return
+        folded = parts if sum(part.rows for part in parts[1:]) >= parts[0].rows else parts[1:]
         with Scratch(changes.sparkSession) as scratch:
-            whole = self._combine(snapshot, [scratch.store(versioned), *change_sets])
-            self._journal.commit(version, whole.selectExpr("*", "false AS deleted"), is_snapshot="true")
-
-    def _current_parts(self) -> tuple[DataFrame, list[Stored]]:
-        change_sets = []
-        for version in reversed(self._journal.numbers()):
-            part = self._journal.load(version)
-            if part.metrics["is_snapshot"]:
-                return self._live_rows(part.frame), change_sets
-            change_sets.append(part)
-        return self._empty, change_sets
-
-    def _combine(self, snapshot: DataFrame, change_sets: Sequence[Stored]) -> DataFrame:
-        if not change_sets:
-            return snapshot
-        changes = concat(change_sets)
+            rows = self._newest_rows([*folded, scratch.store(rows)])
+            self._journal.commit(version, rows, since=str(folded[0].metrics["since"]))
+
+    def _parts(self) -> list[Stored]:
+        """The base and the change sets, oldest first. Each stands for all versions from its ``since`` on."""
+        parts = []
+        for version in reversed(self._journal.numbers):
+            if not parts or version < parts[0].metrics["since"]:
+                parts.insert(0, self._journal.load(version))
+        return parts
+
+    def _newest_rows(self, parts: Sequence[Stored]) -> DataFrame:
+        """Each key's row from the last part that has it. The first part is not shuffled if the rest is small."""
+        if len(parts) == 1:
+            return parts[0].frame
+        changes = concat(parts[1:])
         newest = changes.frame
-        if len(change_sets) > 1:
+        if len(parts) > 2:
             newest = newest.groupBy(*self._key).agg(F.expr("max_by(struct(*), version) AS row")).selectExpr("row.*")
-        return self._live_rows(newest).unionByName(snapshot.join(changes.lookup(*self._key), self._key, "left_anti"))
-
-    def _live_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT deleted").selectExpr(*self._empty.columns)
+        return newest.unionByName(parts[0].frame.join(changes.lookup(*self._key), self._key, "left_anti"))

@@ -56,40 +56,43 @@ class DailyComponents(UpsertJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with Scratch(self.spark) as scratch:
-            labels, adds = self.table.read(), scratch.store(batch)
+            adds = scratch.store(batch, first_day="min(unix_date(event_day))")
+            # Parquet statistics let the scans skip the days before the batch's earliest event.
+            recent = F.col("event_day") >= F.date_from_unix_date(F.lit(adds.metrics["first_day"]))
+            labels = self.table.read().where(recent)
             ends = relabel_ends(labels, adds, by=["event_day"])
             if self.summary.version < version:
-                self.summary.merge(self._summary_changes(adds, ends), version)
+                self.summary.merge(_summary_changes(self.summary.read().where(recent), adds, ends), version)
             self.table.merge(changed_labels(labels, ends, by=["event_day"]), version)
 
     def result(self) -> DataFrame:
         return self.summary.read()
 
-    def _summary_changes(self, adds: Stored, ends: Stored) -> DataFrame:
-        touched = ends.view(ends.frame.drop("node").distinct())
-        # A touched component hands its counts to its successor, possibly itself, and is left with none.
-        handed_over = (
-            self.summary.read()
-            .withColumnRenamed("component", "old_component")
-            .join(touched.lookup(), ["event_day", "old_component"])
-            .selectExpr(
-                "event_day",
-                "stack(2, component, nodes, add_events, old_component, 0L, 0L) AS (component, nodes, add_events)",
-            )
-        )
-        new_nodes = ends.frame.where("old_component IS NULL")
-        new_events = join_skewed(adds.frame, ends.select("event_day", "node AS src", "component"), ["event_day", "src"])
-        parts = [
-            handed_over,
-            new_nodes.selectExpr("event_day", "component", "1L AS nodes", "0L AS add_events"),
-            new_events.selectExpr("event_day", "component", "0L AS nodes", "1L AS add_events"),
-        ]
-        return (
-            union_all(parts)
-            .groupBy("event_day", "component")
-            .agg(F.expr("sum(nodes) AS nodes"), F.expr("sum(add_events) AS add_events"))
-            .selectExpr("*", "nodes = 0 AS deleted")
+
+def _summary_changes(summary: DataFrame, adds: Stored, ends: Stored) -> DataFrame:
+    touched = ends.view(ends.frame.drop("node").distinct())
+    # A touched component hands its counts to its successor, possibly itself, and is left with none.
+    handed_over = (
+        summary.withColumnRenamed("component", "old_component")
+        .join(touched.lookup(), ["event_day", "old_component"])
+        .selectExpr(
+            "event_day",
+            "stack(2, component, nodes, add_events, old_component, 0L, 0L) AS (component, nodes, add_events)",
         )
+    )
+    new_nodes = ends.frame.where("old_component IS NULL")
+    new_events = join_skewed(adds.frame, ends.select("event_day", "node AS src", "component"), ["event_day", "src"])
+    parts = [
+        handed_over,
+        new_nodes.selectExpr("event_day", "component", "1L AS nodes", "0L AS add_events"),
+        new_events.selectExpr("event_day", "component", "0L AS nodes", "1L AS add_events"),
+    ]
+    return (
+        union_all(parts)
+        .groupBy("event_day", "component")
+        .agg(F.expr("sum(nodes) AS nodes"), F.expr("sum(add_events) AS add_events"))
+        .selectExpr("*", "nodes = 0 AS deleted")
+    )
 
 
 class MergeAlerts(UpsertJob):
@@ -104,7 +107,7 @@ class MergeAlerts(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame):
         super().__init__(spark, folder)
         journal = Journal(spark, f"{folder}/labels")
-        if not journal.numbers():
+        if not journal.numbers:
             with Scratch(spark):
                 journal.commit(0, with_component_size(label_nodes(proper_edges(links))))
         self.labels = journal.load(0)

@@ -32,6 +32,7 @@ _ODD_LINES = {
     "broken.txt": [" # indented", "7", "1.5 2", "1_000 2", f"{LARGEST_ID + 1} 1", "1\u200b2", "\uff11 2", "3 4"],
     "marked.txt": ["\ufeff1 2"],
     "comments.txt": ["# nothing else"],
+    "pair.txt": ["2 1"],
 }
 
 AWKWARD_ROWS = {
@@ -85,6 +86,7 @@ AWKWARD_ROWS = {
         ("it's broken", "broken.txt"),
         ("Marked", "marked.txt"),
         ("Comments", "comments.txt"),
+        ("\u0416 = 100%", "pair.txt"),
     ],
     "chain_links": [(LARGEST_ID, SMALLEST_ID), (SMALLEST_ID, NEW), (NEW, NEW), (None, NEW), (NEW + 1, NEW + 2)],
     "record_matches": [

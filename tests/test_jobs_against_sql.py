@@ -1,14 +1,17 @@
-"""Every job that has a SQL statement returns exactly that statement's rows."""
+"""Every job that has a SQL statement returns exactly that statement's rows, and every job takes empty tables."""
 
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
 
+from skerry import Scratch
 from skerry.jobs.registry import JOBS
 from skerry.sources.tables import SCHEMAS
+from tests import datasets
 from tests.helpers import bag, rows
 
 STATEMENTS = {
@@ -23,24 +26,39 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def assert_matches_statement(spark, folder, name):
+@pytest.fixture(scope="module")
+def folders(data_dir, sample_dirs, tmp_path_factory):
+    empty = datasets.write_tables(sample_dirs / "sf0.001", tmp_path_factory.mktemp("empty"), {})
+    return {"awkward": data_dir, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """Futures for the jobs of the selected tests. Tiny jobs hardly use the cores, so several run at once."""
+
+    def run(name, content):
+        with Scratch(spark):
+            return JOBS[name](spark, folders[content]).drop("seconds").toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["name"], case["content"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("content", ["awkward", "empty"])
+def test_a_job_matches_its_statement(runs, folders, name, content):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            database.read_parquet(f"{folders[content]}/{table}.parquet").create_view(table)
         expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    result = JOBS[name](spark, folder).drop("seconds")
-    assert result.columns == expected.column_names
+    result = runs[name, content].result()
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_on_awkward_tables(spark, scratch, data_dir, name):
-    assert_matches_statement(spark, data_dir, name)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, tables, name):
-    if name in STATEMENTS:
-        assert_matches_statement(spark, tables(), name)
-    else:
-        assert rows(JOBS[name](spark, tables())) == ROWS_WITHOUT_INPUT.get(name, [])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+@pytest.mark.parametrize("content", ["empty"])
+def test_a_job_without_a_statement_takes_empty_tables(runs, name, content):
+    assert rows(runs[name, content].result()) == ROWS_WITHOUT_INPUT.get(name, [])

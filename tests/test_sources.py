@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from skerry import EdgeListError, path_graph, read_edge_list, scale_free_graph, write_edge_list
 from skerry.functions.edge_text import classify_lines
 from skerry.jobs import edge_files
+from skerry.plans.frames import small_frame
 from skerry.sources.catalog import label_catalog
 from skerry.sources.edge_lists import load_edge_list
 from skerry.sources.keyed_table import KeyedTable
@@ -135,16 +136,20 @@ class TestGenerators:
 class TestKeyedTable:
     SCHEMA = "id bigint, value string"
 
-    def test_merges_behave_like_a_dictionary_across_snapshots_and_restarts(self, spark, tmp_path):
-        expected = {}
-        for step in range(11):
+    @pytest.mark.parametrize("base_rows", [3, 500], ids=["changes outgrow the base", "changes stay small"])
+    def test_merges_behave_like_a_dictionary_across_folding_and_restarts(self, spark, tmp_path, base_rows):
+        expected = dict.fromkeys(range(base_rows), "base")
+        KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"]).merge(small_frame(spark, expected.items(), self.SCHEMA))
+        for step in range(10):
             table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"])
-            changes = [(step % 4, f"v{step}", False), (10 + step, None, False), ((step + 2) % 4, None, True)]
-            table.merge(spark.createDataFrame(changes, f"{self.SCHEMA}, deleted boolean").coalesce(1))
+            changes = [(step % 2, f"v{step}", False), (-1 - step, None, False), (step + 2, None, True)]
+            table.merge(small_frame(spark, changes, f"{self.SCHEMA}, deleted boolean"))
             expected |= {key: value for key, value, _ in changes}
-            del expected[(step + 2) % 4]
-            if step in (0, 1, 5, 9, 10):
+            del expected[step + 2]
+            if step in (0, 4, 8, 9):
                 assert keyed(table.read()) == expected
+        folders = {file.split("/")[-2].rsplit("-", 1)[0] for file in table.read().inputFiles()}
+        assert folders == {"table-9", "table-10"} | ({"table-0"} if base_rows == 500 else set())
 
     def test_a_read_keeps_its_version_and_a_version_is_written_once(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"])
