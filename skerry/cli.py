@@ -13,10 +13,11 @@ from skerry import comparison
 from skerry.jobs.registry import JOBS
 from skerry.operators.components import METHODS, connected_components
 from skerry.operators.resumable import label_resumably
+from skerry.plans.limits import IterationLimitError
 from skerry.plans.scratch import Scratch
 from skerry.session import build_session
 from skerry.sources.catalog import label_catalog
-from skerry.sources.edge_lists import read_edge_list, write_edge_list
+from skerry.sources.edge_lists import EdgeListError, read_edge_list, write_edge_list
 from skerry.sources.generators import graph_file_name, requested_graph
 
 # Three scale-free graphs of growing size, and the worst case for diameter.
@@ -122,5 +123,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skerry").setLevel(logging.INFO)
-    with build_session(f"skerry {args.run.__name__}", dict(args.conf)) as spark, Scratch(spark):
-        args.run(spark, args)
+    try:
+        with build_session(f"skerry {args.run.__name__}", dict(args.conf)) as spark, Scratch(spark):
+            args.run(spark, args)
+    except (EdgeListError, IterationLimitError) as error:
+        raise SystemExit(f"skerry: {error}") from None

@@ -41,9 +41,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """``(src, dst)`` for each edge line, lazily. The action that meets a malformed line fails and names it."""
-    fail = "raise_error(concat('Malformed edge line: ', line_text))"
-    checked = classify_lines(read_lines(spark, path)).where(f"IF({IS_MALFORMED}, {fail}, {IS_EDGE})")
-    return checked.selectExpr("src", "dst")
+    checked = "IF(malformed IS NULL, struct(src, dst), raise_error('Malformed edge line: ' || malformed))"
+    # Inside a generator the check runs on every line. As a filter, a later filter could overtake it.
+    return _parse(read_lines(spark, path)).selectExpr(f"inline(array({checked}))")
 
 
 def load_edge_list(spark: SparkSession, path: str) -> Stored:

@@ -7,9 +7,10 @@ import json
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from skerry import EdgeListError, path_graph, read_edge_list, scale_free_graph, write_edge_list
+from skerry import EdgeListError, connected_components, path_graph, read_edge_list, scale_free_graph, write_edge_list
 from skerry.functions.edge_text import classify_lines
 from skerry.jobs import edge_files
 from skerry.plans.frames import small_frame
@@ -64,10 +65,12 @@ class TestEdgeLists:
         (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"3\t4"))
         assert sorted(rows(read_edge_list(spark, str(tmp_path)))) == [(1, 2), (3, 4)]
 
-    def test_a_malformed_line_is_named_even_if_only_rows_are_counted(self, spark, scratch, tmp_path):
+    def test_a_malformed_line_is_named_whatever_the_query_does_with_the_edges(self, spark, scratch, tmp_path):
         (tmp_path / "bad.txt").write_text("1 2\nthree four\n")
-        with pytest.raises(PySparkException, match="Malformed edge line: three four"):
-            read_edge_list(spark, str(tmp_path / "bad.txt")).count()
+        edges = read_edge_list(spark, str(tmp_path / "bad.txt"))
+        for query in (edges.count, edges.where("src < dst").collect, lambda: connected_components(edges)):
+            with pytest.raises((PySparkException, Py4JJavaError), match="Malformed edge line: three four"):
+                query()
         with pytest.raises(EdgeListError, match="three four"):
             load_edge_list(spark, str(tmp_path / "bad.txt"))
 
