@@ -1,78 +1,82 @@
-"""Positions along path-shaped components, by pointer jumping."""
+"""Positions along path-shaped components, by pointer doubling.
+
+Every node looks ``span`` edges along its path in both directions, or to the path's end if that is
+nearer. It sees the nodes ``low`` and ``high``, ``low_hops`` and ``high_hops`` away. A node at the full
+span looks back at it, so telling that node what lies on the other side doubles that node's view.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.operators.edges import proper_edges, symmetrize
-from skerry.plans.scratch import Scratch, Stored
+from skerry.operators.edges import simple_edges, symmetrize
+from skerry.plans.frames import union_all
+from skerry.plans.scratch import Scratch
 
-# A walk is at `node`, having come from `back`. It has so far got to `far_node`, from `far_back`, in
-# `hops` steps. Each node starts one walk either way; at the end of a path, one of them is done at once.
-_FIRST_STEPS = """
-    stack(2,
-        IF(low = high, node, high), node, node, low, 1L, false,
-        low, node, IF(low = high, low, node), IF(low = high, node, high), IF(low = high, 0L, 1L), low = high
-    ) AS (back, node, far_back, far_node, hops, done)
-"""
+_DOUBLINGS_PER_PASS = 3
+_SEES_BOTH_ENDS = "greatest(low_hops, high_hops) < span"
+
+# A path that is longer than the span has a node that only just sees its end. A ring never has one.
+_JUST_SEES_AN_END = "span - 1 IN (low_hops, high_hops)"
 
 
 def path_positions(edges: DataFrame) -> DataFrame:
     """``(node, head, pos, path_nodes)`` for the nodes of components that are plain paths.
 
-    ``head`` is the smaller of a path's two ends and ``pos`` the distance from it. Walks at least double
-    in length with every iteration, so a path of ``n`` nodes needs about ``log2(n)`` of them.
+    ``head`` is the smaller of a path's two ends and ``pos`` the distance from it. A path of ``n`` nodes
+    takes part in about ``log2(n)`` shuffles, and no task ever holds a whole one.
     """
     with Scratch(edges.sparkSession) as scratch:
-        thin_nodes = (
-            symmetrize(proper_edges(edges))
-            .distinct()
-            .groupBy("node")
-            .agg(F.expr("count(1) AS degree"), F.expr("min(nbr) AS low"), F.expr("max(nbr) AS high"))
-            .where("degree <= 2")
-        )
-        walks, done_before = scratch.store(thin_nodes.selectExpr(_FIRST_STEPS), done="count_if(done)"), 0
-        # While a path has open walks, each iteration ends some of them. The others circle in rings.
-        while done_before < walks.metrics["done"] < walks.rows:
-            done_before = walks.metrics["done"]
-            walks = scratch.advance(walks, _jump(walks), done="count_if(done)")
-        ends = scratch.keep(walks).frame.where("done")
+        views, stored, finished = _neighbor_views(edges), None, []
+        while stored is None or stored.metrics["unfinished"]:
+            for _ in range(_DOUBLINGS_PER_PASS):
+                views = _double(views)
+            stored = scratch.keep(scratch.store(views, stored, unfinished=f"bool_or({_JUST_SEES_AN_END})"))
+            finished.append(stored.frame.where(_SEES_BOTH_ENDS))
+            views = stored.frame.where(f"NOT {_SEES_BOTH_ENDS}")
+    placed = union_all(finished)
+    return placed.selectExpr("node", "low AS head", "low_hops AS pos", "low_hops + high_hops + 1 AS path_nodes")
+
+
+def _neighbor_views(edges: DataFrame) -> DataFrame:
+    """The views at a span of one. The end of a path sees itself on its empty side, and a fork has no view."""
     return (
-        ends.groupBy("node")
+        symmetrize(simple_edges(edges))
+        .groupBy("node")
         .agg(
-            F.expr("min(far_node) AS head"),
-            F.expr("min_by(hops, far_node) AS pos"),
-            F.expr("sum(hops) + 1 AS path_nodes"),
-            F.expr("count(1) AS ends"),
+            F.expr("count(1) AS degree"),
+            F.expr("min(nbr) AS one"),
+            F.expr("IF(count(1) = 1, node, max(nbr)) AS other"),
         )
-        .where("ends = 2")
-        .drop("ends")
+        .where("degree <= 2")
+        .selectExpr("node", "1L AS span", "least(one, other) AS low", "greatest(one, other) AS high")
+        .selectExpr("*", "bigint(low <> node) AS low_hops", "bigint(high <> node) AS high_hops")
     )
 
 
-def _jump(walks: Stored) -> DataFrame:
-    """Extend each open walk by the walk that starts where it ends. Walks that run into a fork drop out."""
-    onward = walks.lookup(
-        "back AS far_back",
-        "node AS far_node",
-        "far_back AS next_back",
-        "far_node AS next_node",
-        "hops AS next_hops",
-        "done AS next_done",
-    )
-
-    def extend(frame: DataFrame) -> DataFrame:
-        return frame.join(onward, ["far_back", "far_node"]).selectExpr(
-            "back",
-            "node",
-            "next_back AS far_back",
-            "next_node AS far_node",
-            "hops + next_hops AS hops",
-            "next_done AS done",
+def _double(views: DataFrame) -> DataFrame:
+    """Double the span. A node that looks at a fork hears nothing from that side, and drops out."""
+    # The empty third row shows that a node still has a view; a fork may be told of two sides as well.
+    sides = """stack(3, low, low_hops, high, high_hops,
+                        high, high_hops, low, low_hops,
+                        NULL, NULL, NULL, NULL) AS (near, hops, far, far_hops)"""
+    return (
+        views.selectExpr("node", "span", sides)
+        .selectExpr(
+            "IF(hops = span, near, node) AS node",
+            "IF(hops = span, far, near) AS seen",
+            "IF(hops = span, hops + far_hops, hops) AS hops",
+            "2 * span AS span",
         )
-
-    if walks.is_small:
-        # One broadcast serves several jumps, and a finished walk only jumps on the spot.
-        return extend(extend(extend(walks.frame)))
-    return extend(walks.frame.where("NOT done")).unionByName(walks.frame.where("done"))
+        .groupBy("node", "span")
+        .agg(
+            F.expr("min(seen) AS low"),
+            F.expr("max(seen) AS high"),
+            F.expr("min_by(hops, seen) AS low_hops"),
+            F.expr("max_by(hops, seen) AS high_hops"),
+            F.expr("count(1) = 3 AND count(seen) = 2 AS is_whole"),
+        )
+        .where("is_whole")
+        .drop("is_whole")
+    )

@@ -108,9 +108,17 @@ def test_core_components(spark, tables, at_any_size):
 
 def test_only_plain_paths_get_positions(spark, tables, at_any_size):
     paths = path(shuffled(range(70))) + path(range(100, 117)) + [(201, 200), (200, 201), (100, 100), (None, 116)]
-    ring = path([*range(300, 316), 300])
-    fork = path(range(400, 440)) + [(420, 450)]
-    edges = shuffled(paths + ring + fork)
+    for length in (3, 7, 8, 9, 10, 63, 64, 65, 66):
+        paths += path(shuffled(range(1000 * length, 1001 * length)))
+    rings = path([*range(300, 316), 300]) + path([320, 321, 322, 320])
+    forks = path(range(400, 440)) + [(420, 450)] + path([*range(500, 520), 510])
+    edges = shuffled(paths + rings + forks + random_edges(range(-2000, -1000), 450, seed=9))
+    assert keyed(structure.chain_positions(spark, tables(chain_links=edges))) == brute.path_positions(edges)
+
+
+@pytest.mark.parametrize("length", [8, 9, 10])
+def test_the_longest_path_is_finished_whatever_its_length(spark, tables, length):
+    edges = path(shuffled(range(length)))
     assert keyed(structure.chain_positions(spark, tables(chain_links=edges))) == brute.path_positions(edges)
 
 
