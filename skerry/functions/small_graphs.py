@@ -86,6 +86,25 @@ def lightest_forest(block: pa.Table) -> pa.Table:
     return block.select(["weight"]).filter(pa.array(joins_trees))
 
 
+def peeled_nodes(block: pa.Table, min_degree: int) -> pa.Table:
+    """``(node, degree)``, with degree 0, for the nodes that peeling along the block's simple edges removes.
+
+    Each edge carries the degrees of its ends in the whole graph.
+    """
+    neighbors, degrees = defaultdict(list), {}
+    for src, dst, src_degree, dst_degree in _rows(block, "src", "dst", "src_degree", "dst_degree"):
+        neighbors[src].append(dst)
+        neighbors[dst].append(src)
+        degrees[src], degrees[dst] = src_degree, dst_degree
+    removed = [node for node, degree in degrees.items() if degree < min_degree]
+    for node in removed:
+        for nbr in neighbors[node]:
+            degrees[nbr] -= 1
+            if degrees[nbr] == min_degree - 1:
+                removed.append(nbr)
+    return _table([(node, 0) for node in removed], {"node": block["src"].type, "degree": pa.int64()})
+
+
 def _rows(block: pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(block[name].to_pylist() for name in columns), strict=True)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skerry.jobs.common import components_cte
+from skerry.jobs.common import components_cte, output_folder
 from skerry.models.matches import cluster_predicted_matches
 from skerry.operators import matching
 from skerry.sources.tables import read_table
@@ -75,6 +75,8 @@ def match_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.strongest_matches(read_table(spark, data_dir, "record_matches"))
 
 
-def match_model_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the verdicts which matches are real, and cluster along the predicted ones."""
-    return cluster_predicted_matches(read_table(spark, data_dir, "record_matches")).rows
+def match_model_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn from the verdicts which matches are real, cluster along those, and report the model's quality."""
+    prediction = cluster_predicted_matches(read_table(spark, data_dir, "record_matches"))
+    prediction.write_quality(output_folder(spark, output, "match_model"))
+    return prediction.rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skerry.jobs.common import LABELLED_GRAPH_CTE, SIMPLE_GRAPH_CTE
+from skerry.jobs.common import LABELLED_GRAPH_CTE, SIMPLE_GRAPH_CTE, output_folder
 from skerry.models.spam import score_pages
 from skerry.operators import biconnectivity, cores, strong, traversal
 from skerry.operators.chains import path_positions
@@ -108,6 +108,8 @@ LABEL_VOTE_COMMUNITIES_SQL = f"""
     FROM votes WHERE vote = {COMMUNITY_VOTES}"""
 
 
-def spam_node_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the hand-labelled pages, their links and their components which other pages are spam."""
-    return score_pages(read_table(spark, data_dir, "web_nodes"), read_table(spark, data_dir, "web_links")).rows
+def spam_node_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn from hand-labelled pages, links and components which pages are spam, and report the quality."""
+    prediction = score_pages(read_table(spark, data_dir, "web_nodes"), read_table(spark, data_dir, "web_links"))
+    prediction.write_quality(output_folder(spark, output, "spam_model"))
+    return prediction.rows

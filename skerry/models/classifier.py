@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
+from skerry.plans import files
 from skerry.plans.scratch import store
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,10 @@ class Prediction:
     rows: DataFrame
     quality: Quality
 
+    def write_quality(self, folder: str) -> None:
+        """Report the quality as ``<folder>/quality.json``."""
+        files.write_text(self.rows.sparkSession, f"{folder}/quality.json", json.dumps(asdict(self.quality), indent=2))
+
 
 def split_labels(row_id: str, label: str) -> tuple[str, str]:
     """SQL for the columns ``training_label`` and ``held_out_label``; one id in five is held out."""

@@ -2,40 +2,61 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.small_graphs import peeled_nodes
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, degrees, simple_edges, symmetrize
-from skerry.plans.scratch import Scratch, Stored
+from skerry.operators.fringe import solve_small_components
+from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.skew import join_skewed
 
+# Peeling that takes more layers than this is unravelling thin strands, a node or two at a time.
+_LAYERS_PER_STRETCH = 16
+_THIN_DEGREE_FACTOR = 3
+
 
 def core_components(edges: DataFrame, min_degree: int) -> DataFrame:
     """``(node, core_degree, component)`` for the largest subgraph whose nodes all have ``min_degree`` neighbours."""
     with Scratch(edges.sparkSession) as scratch:
-        simple = scratch.store(simple_edges(edges))
-        core = scratch.keep(_peel(simple, min_degree))
+        core = scratch.keep(_peel(scratch.store(simple_edges(edges)), min_degree))
         labels = scratch.keep(label_nodes(attach_to_ends(edges, core), like=core))
     return core.frame.join(labels.lookup(), "node").selectExpr("node", "degree AS core_degree", "component")
 
 
 def _peel(simple: Stored, min_degree: int) -> Stored:
-    """Remove loose nodes until none is left. Only degrees are rewritten; the edges stay as they are."""
+    """Remove loose nodes until none is left. Only ``(node, degree)`` is rewritten; the edges stay as they are."""
+    is_loose = f"degree < {min_degree}"
     with Scratch(simple.frame.sparkSession) as scratch:
-        adjacency = symmetrize(simple.frame)
-        is_loose = f"degree < {min_degree}"
         nodes = scratch.store(degrees(simple.frame), simple, loose=f"count_if({is_loose})")
-        while nodes.metrics["loose"]:
-            loose = nodes.where(is_loose, nodes.metrics["loose"])
-            losses = join_skewed(adjacency, loose.select("node"), "node", "left_semi")
-            updated = (
-                nodes.frame.where(f"NOT {is_loose}")
-                .selectExpr("node", "degree", "true AS stays")
-                .unionByName(losses.selectExpr("nbr AS node", "-1L AS degree", "false AS stays"))
-                .groupBy("node")
-                .agg(F.expr("IF(bool_or(stays), sum(degree), NULL) AS degree"))
-                .where("degree IS NOT NULL")
-            )
+        for layer in count(1):
+            if not nodes.metrics["loose"]:
+                return scratch.keep(nodes)
+            if layer % _LAYERS_PER_STRETCH:
+                loose = nodes.where(is_loose, nodes.metrics["loose"])
+                updated = _subtract_edges(nodes.frame.where(f"NOT {is_loose}"), simple, loose)
+            else:
+                updated = _loosen_strands(nodes, simple, min_degree)
             nodes = scratch.advance(nodes, updated, loose=f"count_if({is_loose})")
-        return scratch.keep(nodes)
+
+
+def _subtract_edges(staying: DataFrame, simple: Stored, removed: Stored) -> DataFrame:
+    losses = join_skewed(symmetrize(simple.frame), removed.select("node"), "node", "left_semi")
+    return (
+        staying.selectExpr("node", "degree", "true AS stays")
+        .unionByName(losses.selectExpr("nbr AS node", "-1L AS degree", "false AS stays"))
+        .groupBy("node")
+        .agg(F.expr("IF(bool_or(stays), sum(degree), NULL) AS degree"))
+        .where("degree IS NOT NULL")
+    )
+
+
+def _loosen_strands(nodes: Stored, simple: Stored, min_degree: int) -> DataFrame:
+    """Let tasks peel ahead among the nodes of low degree, and make all that they would remove loose now."""
+    thin = nodes.where(f"degree <= {_THIN_DEGREE_FACTOR * min_degree}")
+    strands = store(attach_to_ends(simple.frame, thin, "degree"))
+    peeled, _ = solve_small_components(strands, peeled_nodes, nodes.frame.schema, min_degree=min_degree)
+    return nodes.frame.unionByName(peeled).groupBy("node").agg(F.expr("min(degree) AS degree"))

@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for output that stays."""
     return f"{shared_folder(spark)}/{files.unique_name(purpose)}"
 
 
@@ -155,6 +155,12 @@ class Scratch:
         _innermost.reset(self._token)
         self._remove_own(self._owned)
 
+    def new_folder(self, purpose: str) -> str:
+        """An unused path in the shared folder, which this block will remove."""
+        path = f"{self._folder}/{files.unique_name(purpose)}"
+        self._owned.add(path)
+        return path
+
     def store(self, frame: DataFrame, like: Stored | None = None, **metrics: str) -> Stored:
         """Compute ``frame`` once, along with the SQL aggregates in ``metrics``.
 
@@ -168,8 +174,7 @@ class Scratch:
             path = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
             self._owned.add(path)
         else:
-            path, checkpoints = f"{self._folder}/{files.unique_name('scratch')}", 0
-            self._owned.add(path)
+            path, checkpoints = self.new_folder("scratch"), 0
             observed.write.options(**_WRITE_OPTIONS).parquet(path)
             saved = self.spark.read.schema(frame.schema).parquet(path)
         return Stored.measured(saved, observation.get, paths=(path,), checkpoints=checkpoints)
@@ -203,3 +208,9 @@ def store(frame: DataFrame, like: Stored | None = None, **metrics: str) -> Store
     """Store a table that the caller's result reads. It belongs to the enclosing ``Scratch``, if any."""
     with Scratch(frame.sparkSession) as scratch:
         return scratch.keep(scratch.store(frame, like, **metrics))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate files. It belongs to the enclosing ``Scratch``, if any."""
+    enclosing = _innermost.get()
+    return enclosing.new_folder(purpose) if enclosing else new_folder(spark, purpose)

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skerry.operators.components import without_roots
 from skerry.operators.contraction import label_nodes
 from skerry.plans import files
-from skerry.plans.scratch import Scratch, new_folder
+from skerry.plans.scratch import Scratch, scratch_folder
 from skerry.sources.edge_lists import load_graphs
 from skerry.sources.line_tables import export_files
 from skerry.sources.tables import read_table
 
 
 def export_catalog(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Write ``edge_lines`` as text files to a new shared folder, and return ``graph_catalog`` in their terms."""
+    """Write ``edge_lines`` as text files to a scratch folder, and return ``graph_catalog`` in their terms."""
     listed = dict(read_table(spark, data_dir, "graph_catalog").collect())
-    exported = export_files(read_table(spark, data_dir, "edge_lines"), listed.values(), new_folder(spark, "edge_lists"))
+    lines = read_table(spark, data_dir, "edge_lines")
+    exported = export_files(lines, listed.values(), scratch_folder(spark, "edge_lists"))
     return {name: exported[file_path] for name, file_path in listed.items()}
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skerry.functions.block_labels import cluster_edges, merge_clusters
-from skerry.functions.small_graphs import finish_search, lightest_forest, strong_groups
+from skerry.functions.small_graphs import finish_search, lightest_forest, peeled_nodes, strong_groups
 from skerry.plans.blocks import cut_blocks
 from tests import brute
 from tests.helpers import LARGEST_ID, SMALLEST_ID, keyed, rows
@@ -79,6 +79,15 @@ def test_lightest_forest(edges):
     assert chosen == [weight for _, _, weight in brute.spanning_forest(reversed(weighted))]
 
 
+@unhurried
+@given(edge_lists(), st.integers(1, 4))
+def test_peeling_a_whole_graph_leaves_its_core(edges, min_degree):
+    graph = brute.neighbors([*edges, (1, 2)])
+    records = [(src, dst, len(graph[src]), len(graph[dst])) for src in graph for dst in graph[src] if src < dst]
+    peeled = keyed(peeled_nodes(block(records, "src", "dst", "src_degree", "dst_degree"), min_degree))
+    assert set(peeled) == set(graph) - set(brute.core([*edges, (1, 2)], min_degree))
+
+
 @unhurried
 @given(edge_lists(st.integers(0, 20)))
 def test_a_search_is_finished_with_the_smallest_origins_and_parents(edges):

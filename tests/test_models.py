@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from skerry.jobs.matching import match_model_clusters
+from skerry.jobs.structure import spam_node_model
 from skerry.models.classifier import Quality, fit_and_score, split_labels
 from skerry.models.matches import cluster_predicted_matches
 from skerry.models.spam import score_pages
@@ -22,17 +26,17 @@ def with_held_out_flipped(frame, row_id: str, label: str):
 
 
 class TestMatchModel:
-    def test_it_is_accurate_on_held_out_verdicts(self, spark, scratch, sample_dirs):
+    def test_it_is_accurate_on_held_out_verdicts(self, spark, scratch, sample_dirs, tmp_path):
         folder = str(sample_dirs / "sf0.01")
-        prediction = cluster_predicted_matches(read_table(spark, folder, "record_matches"))
-        scores = keyed(prediction.rows.drop("cluster_key"))
+        scores = keyed(match_model_clusters(spark, folder, str(tmp_path)).drop("cluster_key"))
         verdicts = {row[0]: row[-1] for row in table_rows(folder, "record_matches")}
         held_out = {key: verdicts[key] for key in scores if key % 5 == 0 and verdicts[key] is not None}
         accuracy = sum((scores[key] >= 0.5) == verdict for key, verdict in held_out.items()) / len(held_out)
 
         assert area_under_roc(scores, held_out) >= 0.88 and accuracy >= 0.8
-        assert prediction.quality.accuracy == pytest.approx(accuracy)
-        assert prediction.quality.area_under_roc == pytest.approx(area_under_roc(scores, held_out))
+        reported = Quality(**json.loads((tmp_path / "quality.json").read_text()))
+        assert reported.accuracy == pytest.approx(accuracy)
+        assert reported.area_under_roc == pytest.approx(area_under_roc(scores, held_out))
 
     def test_it_clusters_awkward_rows_and_ignores_held_out_verdicts(self, spark, scratch, data_dir):
         matches = read_table(spark, data_dir, "record_matches")
@@ -58,8 +62,7 @@ class TestSpamModel:
         assert keyed(flipped.rows.drop("component_size")) == pytest.approx(scores)
 
     def test_every_page_gets_a_score_and_its_component_size(self, spark, scratch, data_dir):
-        prediction = score_pages(read_table(spark, data_dir, "web_nodes"), read_table(spark, data_dir, "web_links"))
-        found, labels = keyed(prediction.rows), brute.components(table_rows(data_dir, "web_links"))
+        found, labels = keyed(spam_node_model(spark, data_dir)), brute.components(table_rows(data_dir, "web_links"))
         names = list(labels.values())
         sizes = {node: names.count(labels.get(node)) or 1 for node, *_ in table_rows(data_dir, "web_nodes")}
         assert {node: size for node, (size, _) in found.items()} == sizes

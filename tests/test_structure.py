@@ -106,6 +106,15 @@ def test_core_components(spark, tables, at_any_size):
     assert keyed(structure.core_components(spark, tables(web_links=edges))) == expected
 
 
+def test_a_long_strand_is_peeled_to_where_it_holds(spark, tables):
+    # Each node of the strip is tied to the next two, so it unravels from its free end one node at a time.
+    strip = [(node, node + step) for node in range(3000) for step in (1, 2)]
+    edges = strip + [(2900, 2903), (2998, 3001), (3000, 3001)]
+    core = keyed(structure.core_components(spark, tables(web_links=edges)))
+    assert core == brute.core([edge for edge in edges if edge[0] >= 2800], 3)
+    assert min(core) == 2900
+
+
 def test_only_plain_paths_get_positions(spark, tables, at_any_size):
     paths = path(shuffled(range(70))) + path(range(100, 117)) + [(201, 200), (200, 201), (100, 100), (None, 116)]
     for length in (3, 7, 8, 9, 10, 63, 64, 65, 66):
