@@ -1,7 +1,7 @@
 """Textbook graph routines for one bounded block that holds whole, small components.
 
-Distributed searches soon leave a fringe of many small components. Finishing those inside tasks saves
-one Spark job per remaining hop.
+The distributed loops soon leave a fringe of many small components. Finishing those inside tasks saves
+one Spark job per remaining hop, layer or phase.
 """
 
 from __future__ import annotations

@@ -41,6 +41,7 @@ def connected_components(
 
     Args:
         edges: One row per edge. Rows with a null end are dropped; repeats and self-loops are harmless.
+            A ``Stored`` table lets the first iteration be planned from its known size.
         src: The column with one end, of an integer or string type.
         dst: The column with the other end.
         method: One of ``METHODS``. All give the same labels.

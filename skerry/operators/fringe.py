@@ -24,11 +24,18 @@ def solve_small_components(
 ) -> tuple[DataFrame, Stored | None]:
     """Apply ``function`` to blocks of whole components, and hand back those too large for a task.
 
+    Args:
+        edges: ``(src, dst)`` and whatever else the function needs.
+        function: Takes an Arrow table of edges and ``arguments``.
+        schema: The columns that the function returns.
+        graph_columns: Columns that tell independent graphs apart.
+
     Returns:
         The function's output, and the edges of the large components (``None`` if there are none).
     """
     limits = Limits.of(edges.frame.sparkSession)
     if edges.rows <= limits.task_rows:
+        # So few edges are left that telling their components apart would cost more than solving them.
         small, large = edges.frame.selectExpr("*", "0L AS part"), None
     else:
         small, large = _split_by_size(edges, graph_columns, max_edges=limits.block_rows // 2)

@@ -57,7 +57,7 @@ class Stored:
 
     Attributes:
         frame: The rows.
-        rows: Their number.
+        rows: Their number; an upper bound after a filter whose matches were not measured.
         extra_bytes: An upper bound on the bytes in their strings and arrays.
         metrics: The values of the aggregates that the writer asked for.
         paths: The scratch folders that ``frame`` reads.
