@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 def cluster_edges(block: pa.Table, by: Sequence[str]) -> pa.Table:
     """Turn edges into ``(*by, node, component)``: each end with the smallest id it reaches in the block."""
     src, dst, vertices = _number_ends(block, by, "src", "dst")
-    return vertices.append_column("component", _ids(vertices, _smallest_connected(src, dst, len(vertices))))
+    return vertices.append_column("component", _ids(vertices, smallest_connected(src, dst, len(vertices))))
 
 
 def merge_clusters(block: pa.Table, by: Sequence[str]) -> pa.Table:
@@ -25,7 +25,7 @@ def merge_clusters(block: pa.Table, by: Sequence[str]) -> pa.Table:
     """
     node, cluster, vertices = _number_ends(block, by, "node", "component")
     count = len(vertices)
-    group = _smallest_connected(node, cluster, count)
+    group = smallest_connected(node, cluster, count)
     is_member = np.bincount(node, minlength=count) > 0
     is_cluster = np.bincount(cluster, minlength=count) > 0
 
@@ -71,8 +71,11 @@ def _dense_ranks(values: pa.Array) -> np.ndarray:
     return ranks[encoded.indices.to_numpy()]
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """Hook every tree under its smallest neighbour and flatten, until no edge joins two trees."""
+def smallest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest that the edges ``(left, right)`` connect it to.
+
+    Every tree is hooked under its smallest neighbour and flattened, until no edge joins two trees.
+    """
     root = np.arange(count)
     while (crossing := left != right).any():
         left, right = left[crossing], right[crossing]

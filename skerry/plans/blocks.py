@@ -18,6 +18,11 @@ _BLOCK_BYTES = 128 << 20
 _OUTPUT_BATCH_ROWS = 20_000
 
 
+def ship_code() -> None:
+    """Send this package's functions to tasks by value, which spares installing it on the executors."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+
+
 def map_blocks(
     frame: DataFrame,
     function: Callable[..., pa.Table],
@@ -33,9 +38,7 @@ def map_blocks(
     that those groups are bounded. The function may return dictionary columns, so that a long value
     repeated on every row is only written out a batch at a time.
     """
-    # Shipping the code by value spares installing this package on the executors.
-    for module in (__name__, function.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    ship_code()
     block_rows = block_rows or Limits.of(frame.sparkSession).block_rows
     ordered = frame.sortWithinPartitions(*together) if together else frame
     return ordered.mapInArrow(partial(_apply, partial(function, **arguments), together, block_rows), schema)

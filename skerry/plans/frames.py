@@ -19,6 +19,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a scan out by ``keys`` if it has fewer splits than the cluster has cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames. Halves are joined, so that analysis stays fast for many."""
     frames = list(frames)

@@ -117,14 +117,21 @@ def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataTyp
             yield name, field.dataType
 
 
-def measure(frame: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    """Have the next write of ``frame`` compute its size and the given SQL aggregates on the way."""
-    sizes = []
-    for name, kind in _leaves(frame.schema):
+def _extra_sizes(schema: StructType) -> Iterator[str]:
+    """SQL for the bytes in each string and array of a row."""
+    for name, kind in _leaves(schema):
         if isinstance(kind, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({name}), 0L)")
+            yield f"coalesce(octet_length({name}), 0L)"
         elif isinstance(kind, ArrayType):
-            sizes.append(f"{VALUE_BYTES} * coalesce(array_size({name}), 0L)")
+            element = StructType().add("element", kind.elementType)
+            yield f"{VALUE_BYTES * len(list(_leaves(element)))} * coalesce(array_size({name}), 0L)"
+            if inner := " + ".join(_extra_sizes(element)):
+                yield f"coalesce(aggregate({name}, 0L, (total, element) -> total + {inner}), 0L)"
+
+
+def measure(frame: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """Have the next write of ``frame`` compute its size and the given SQL aggregates on the way."""
+    sizes = list(_extra_sizes(frame.schema))
     aggregates = {"rows": "count(1)", **metrics}
     if sizes:
         aggregates["extra_bytes"] = f"sum({' + '.join(sizes)})"

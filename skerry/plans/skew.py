@@ -6,11 +6,13 @@ keys it finds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.plans.frames import small_frame
 from skerry.plans.limits import Limits
 from skerry.plans.scratch import Stored, store
 
@@ -18,21 +20,19 @@ from skerry.plans.scratch import Stored, store
 # of twice that size is missed with a probability below 1e-20.
 _EXPECTED_HITS = 64
 
-# Salting covers the very hottest keys. Adaptive execution splits whatever is still too large.
-_SALTED_KEYS = 64
-_SALTS = 1024
-
-_HASHED_BYTES_PER_TASK = 32 << 20
+# A key is salted if it would add this share to a partition's load, and into parts of at most this share.
+_OVERLOAD = 1 / 16
+_PART_LOAD = 1 / 256
 
 
 def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``frame`` into the rows of ordinary keys and those of hot keys (``None`` if there are none).
 
-    Use it before a window or a list aggregate, which Spark cannot split. If the row count is given and
-    is at most half a block, no key can be too large and nothing is scanned.
+    Use it before a window or a list aggregate, which Spark cannot split. A key is hot from the session's
+    ``hot_key_rows``, at every size. If ``rows`` says that the whole table has fewer, it is not scanned.
     """
     limits = Limits.of(frame.sparkSession)
-    if rows is not None and 2 * rows <= limits.block_rows:
+    if rows is not None and rows < limits.hot_key_rows:
         return frame, None
     sample, min_hits = _sample(frame.selectExpr(key), limits)
     hot = store(sample.groupBy(key).count().where(f"count >= {min_hits}").drop("count"))
@@ -44,9 +44,9 @@ def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple
 def join_skewed(
     rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows``, in which a few keys may be very frequent, with a ``table`` that has few rows per key.
+    """Join ``rows``, in which some keys may be very frequent, with a ``table`` that has few rows per key.
 
-    A table of a small measured size is broadcast. Otherwise the rows of hot keys are salted, and the
+    A table of a small measured size is broadcast. Otherwise the rows of all hot keys are salted, and the
     table's rows for those keys are repeated once per salt.
 
     Args:
@@ -59,31 +59,76 @@ def join_skewed(
     on = [on] if isinstance(on, str) else list(on)
     if table.is_small:
         return rows.join(F.broadcast(table.frame), on, how)
+    salts = _Salts(rows, on, keys_from or rows)
+    return salts.join(salts.scatter(rows), table.frame, how)
+
+
+class RepeatedJoin:
+    """``join_skewed`` for a loop that joins the same rows with a new table in every step, as a ``with`` block.
+
+    When a table is first too large to broadcast, the hot keys are found and the rows are salted, sorted
+    into partitions and cached. From then on only the tables move.
+    """
+
+    def __init__(self, rows: DataFrame, *on: str):
+        self._rows, self._on = rows, list(on)
+        self._salts: _Salts | None = None
+        self._laid_out: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        if self._laid_out:
+            self._laid_out.unpersist()
+
+    def join(self, table: Stored, how: str = "inner") -> DataFrame:
+        if table.is_small:
+            return self._rows.join(F.broadcast(table.frame), self._on, how)
+        if not self._salts:
+            self._salts = salts = _Salts(self._rows, self._on, self._rows)
+            partitions = Limits.of(self._rows.sparkSession).shuffle_partitions
+            scattered = salts.scatter(self._rows).repartition(partitions, *salts.keys)
+            self._laid_out = scattered.sortWithinPartitions(*salts.keys).persist()
+            # The planner only trusts the partitioning of a cache that is already filled.
+            self._laid_out.count()
+        return self._salts.join(self._laid_out, table.frame, how)
+
+
+class _Salts:
+    """The keys of a join that would overload a task, and into how many parts each is split.
+
+    Each holds a fixed share of a partition's load, so there are at most ``1 / _OVERLOAD`` per shuffle partition.
+    """
 
-    limits, types = Limits.of(rows.sparkSession), dict(rows.dtypes)
-    # Hashing the table spares sorting the rows, but a hash table cannot spill.
-    fits_in_memory = table.size_bytes <= _HASHED_BYTES_PER_TASK * limits.shuffle_partitions
-    strategy = "shuffle_hash" if fits_in_memory else "merge"
-    fingerprint = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in on)})"
-    hottest = _overloading_keys((keys_from or rows).selectExpr(f"{fingerprint} AS key"), limits)
-    if not hottest:
-        return rows.join(table.frame.hint(strategy), on, how)
-
-    is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hottest)})"
-    # The salt does not depend on the order of rows, so a retried task sends each row to the same place.
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {_SALTS}), 0) AS _salt")
-    repeated = table.frame.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {_SALTS - 1}), array(0))) AS _salt")
-    return salted.join(repeated.hint(strategy), [*on, "_salt"], how).drop("_salt")
-
-
-def _overloading_keys(keys: DataFrame, limits: Limits) -> list[int]:
-    """The hottest values of the non-null ``key`` that would add a quarter or more to a partition's load."""
-    sample, min_hits = _sample(keys, limits)
-    # The rollup's total has a null key and sorts first.
-    counts = sample.rollup("key").count().where(f"count >= {min_hits}").orderBy(F.desc("count"), "key")
-    hits = dict(counts.limit(1 + _SALTED_KEYS).collect())
-    total = hits.pop(None, 0)
-    return [key for key, count in hits.items() if 4 * count * limits.shuffle_partitions >= total]
+    def __init__(self, rows: DataFrame, on: list[str], keys_from: DataFrame):
+        spark, types = rows.sparkSession, dict(rows.dtypes)
+        limits = Limits.of(spark)
+        self._key = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in on)}) AS _key"
+        sample, min_hits = _sample(keys_from.selectExpr(self._key), limits)
+        # The rollup's total has a null key and sorts first.
+        counts = sample.rollup("_key").count().where(f"count >= {min_hits}").orderBy(F.desc("count"), "_key")
+        hits = dict(counts.limit(1 + round(limits.shuffle_partitions / _OVERLOAD)).collect())
+        load = hits.pop(None, 0) / limits.shuffle_partitions
+        hot = [(key, math.ceil(count / load / _PART_LOAD)) for key, count in hits.items() if count >= _OVERLOAD * load]
+        self._parts = F.broadcast(small_frame(spark, hot, "_key bigint, _parts int")) if hot else None
+        self.keys = [*on, "_salt"] if hot else on
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt. It does not depend on the order of rows, so a retried task gives the same."""
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        salt = f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), _parts)"
+        return self._salted(rows, f"IF(_parts IS NULL, 0, {salt})")
+
+    def join(self, scattered: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        repeated = self._salted(table, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+        return scattered.join(repeated, self.keys, how).drop("_salt")
+
+    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
+        if not self._parts:
+            return frame
+        marked = frame.selectExpr("*", self._key).join(self._parts, "_key", "left")
+        return marked.selectExpr("* EXCEPT (_key, _parts)", f"{salt} AS _salt")
 
 
 def _sample(frame: DataFrame, limits: Limits) -> tuple[DataFrame, float]:
