@@ -21,6 +21,10 @@ from skerry.plans.limits import Limits
 
 VALUE_BYTES = 8
 
+# What a string or array costs in a hashed relation besides its content: offsets, padding and a wider entry.
+_SEQUENCE_BYTES = 64
+_SEQUENCE_TYPES = (StringType, BinaryType, ArrayType)
+
 # A checkpoint inherits its plan's size estimate, and joins multiply estimates, so the numbers grow
 # until planning stalls. A Parquet table resets them; one is written after this many checkpoints.
 _CHECKPOINTS_IN_A_ROW = 4
@@ -79,8 +83,10 @@ class Stored:
 
     @property
     def size_bytes(self) -> int:
-        """An upper bound on the size of the values, uncompressed."""
-        return self.rows * VALUE_BYTES * len(list(_leaves(self.frame.schema))) + self.extra_bytes
+        """An upper bound on the size of the values in memory."""
+        kinds = (kind for _, kind in _leaves(self.frame.schema))
+        row_bytes = sum(_SEQUENCE_BYTES if isinstance(kind, _SEQUENCE_TYPES) else VALUE_BYTES for kind in kinds)
+        return self.rows * row_bytes + self.extra_bytes
 
     @property
     def is_small(self) -> bool:
