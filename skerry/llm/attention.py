@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 from skerry.llm.arrays import bounds_of, covered
 
@@ -35,7 +34,12 @@ _SHAPES = {
     "class_bias": (CLASSES,),
 }
 _DISTANCES = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
-_LARGEST_LOGIT = 25.0
+_PAIR_CELLS = np.arange(INPUTS * _WIDTH // 2).reshape(INPUTS, -1)
+_STACKED_ROWS = 128
+
+# Logits are computed in bits, because powers of two cost half as much as powers of e.
+_BITS_PER_NAT = math.log2(math.e)
+_LARGEST_LOGIT = 25 * _BITS_PER_NAT
 _ADAM_DECAYS = (0.9, 0.99)
 
 
@@ -75,10 +79,14 @@ class Blocks(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """``attention`` and ``odds`` are not normalised; ``scale`` would normalise the former, and ``mixed`` has it."""
+
     tokens: np.ndarray
     windows: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -89,8 +97,9 @@ class Network:
 
     def __init__(self, vector: np.ndarray):
         self.vector = vector.astype(np.float32)
-        parts = np.split(self.vector, np.cumsum([math.prod(shape) for shape in _SHAPES.values()])[:-1])
-        self.weights = {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts, strict=True)}
+        self.weights, start = {}, 0
+        for name, shape in _SHAPES.items():
+            self.weights[name] = self.vector[start : (start := start + math.prod(shape))].reshape(shape)
 
     @classmethod
     def untrained(cls, class_shares: np.ndarray) -> Network:
@@ -118,11 +127,17 @@ class Network:
             gradient = self.gradient(batch)
             # The tiny term keeps the averages of unused embeddings from decaying into slow subnormal numbers.
             gradient += 1e-15
-            mean += (1 - first) * (gradient - mean)
-            square += (1 - second) * (gradient * gradient - square)
+            mean *= first
+            mean += gradient
+            square *= second
+            square += np.square(gradient, out=gradient)
             decay = 1 - 0.9 * step * batch_blocks / len(blocks.opens)
-            size = rate * decay * math.sqrt(1 - second ** (step + 1)) / (1 - first ** (step + 1))
-            self.vector -= size * mean / np.sqrt(square + 1e-12)
+            # The weights that the two decaying sums have gathered so far.
+            mean_weight, square_weight = ((1 - kept ** (step + 1)) / (1 - kept) for kept in _ADAM_DECAYS)
+            np.sqrt(np.add(square, 1e-10, out=gradient), out=gradient)
+            np.divide(mean, gradient, out=gradient)
+            gradient *= rate * decay * math.sqrt(square_weight) / mean_weight
+            self.vector -= gradient
 
     def gradient(self, batch: Blocks) -> np.ndarray:
         """The gradient of the batch's summed cross-entropy, laid out like ``vector``."""
@@ -132,48 +147,71 @@ class Network:
         logits = seen.odds
         logits *= is_real[:, None] / _row_sums(logits)
         logits.ravel()[_target_cells(batch)] -= is_real
-        hidden = logits @ weights["output"].T
+        hidden = _product(logits, weights["output"].T)
         hidden *= seen.hidden > 0
-        mixed = hidden @ weights["value"].T
-        scores = _by_block(mixed) @ seen.windows.mT
+        mixed = _product(hidden, weights["value"].T)
+        mixed *= seen.scale
+        scores = _by_block(mixed) @ seen.keys
         scores -= _by_block(_row_sums(mixed * seen.mixed))
         scores *= seen.attention
         queries = (scores @ seen.windows).reshape(-1, _WIDTH)
         windows = seen.attention.mT @ _by_block(mixed)
-        windows += scores.mT @ seen.queries
+        windows += scores.mT @ (seen.queries * (1 / _BITS_PER_NAT))
 
         embedded = np.zeros((len(batch.inputs), STRIDE, _WIDTH), np.float32)
-        embedded[1:] = windows[:, STRIDE:] + _by_block(hidden @ weights["own"].T + queries @ weights["query"].T)
-        embedded[:-1] += windows[:, :STRIDE]
-        cells = (batch.inputs.astype(np.intp) * _WIDTH)[..., None] + np.arange(_WIDTH)
-        gradients = {
-            "embedding": np.bincount(cells.ravel(), embedded.ravel(), INPUTS * _WIDTH),
-            "query": seen.tokens.T @ queries,
-            "distance_bias": np.bincount(_DISTANCES.clip(0).ravel(), scores.sum(axis=0).ravel(), 2 * STRIDE),
-            "own": seen.tokens.T @ hidden,
-            "value": seen.mixed.T @ hidden,
-            "output": seen.hidden.T @ logits,
-            "class_bias": np.ones(len(logits), np.float32) @ logits,
-        }
-        return np.concatenate([gradients[name].ravel() for name in _SHAPES], dtype=np.float32)
+        embedded[:-1] = windows[:, :STRIDE]
+        embedded[1:] += windows[:, STRIDE:]
+        embedded[1:] += _by_block(_product(hidden, weights["own"].T))
+        embedded[1:] += _by_block(_product(queries, weights["query"].T))
+        gradient = Network(np.zeros_like(self.vector))
+        # Pairs of floats are added as complex numbers, which halves the scattered additions.
+        cells = _PAIR_CELLS.take(batch.inputs, axis=0).ravel()
+        np.add.at(gradient.weights["embedding"].view(np.complex64).ravel(), cells, embedded.view(np.complex64).ravel())
+        by_distance = _column_sums(scores.reshape(len(scores), -1))
+        np.add.at(gradient.weights["distance_bias"], _DISTANCES.ravel(), by_distance)
+        gradient.weights["query"][:] = _outer_sum(seen.tokens, queries)
+        gradient.weights["own"][:] = _outer_sum(seen.tokens, hidden)
+        gradient.weights["value"][:] = _outer_sum(seen.mixed, hidden)
+        gradient.weights["output"][:] = _outer_sum(seen.hidden, logits)
+        gradient.weights["class_bias"][:] = _column_sums(logits)
+        return gradient.vector
 
     def _forward(self, batch: Blocks) -> _Activations:
         weights = self.weights
         embedded = weights["embedding"].take(batch.inputs, axis=0)
-        windows = as_strided(embedded, (len(batch.opens), 2 * STRIDE, _WIDTH), embedded.strides)
-        tokens = embedded[1:].reshape(-1, _WIDTH)
-        queries = _by_block(tokens @ weights["query"])
-        attention = _exponentiate(queries @ windows.mT)
+        windows = np.ndarray((len(batch.opens), 2 * STRIDE, _WIDTH), np.float32, embedded, strides=embedded.strides)
+        tokens, keys = embedded[1:].reshape(-1, _WIDTH), windows.mT.copy()
+        queries = _by_block(_product(tokens, _BITS_PER_NAT * weights["query"]))
+        attention = _exponentiate(queries @ keys)
         attention *= np.exp(weights["distance_bias"])[_DISTANCES] * (_DISTANCES >= 0)
         attention[batch.opens, :, :STRIDE] = 0
-        attention /= _by_block(_row_sums(attention))
+        scale = (1 / _row_sums(attention)).repeat(_WIDTH, axis=1)
         mixed = (attention @ windows).reshape(-1, _WIDTH)
-        hidden = tokens @ weights["own"]
-        hidden += mixed @ weights["value"]
-        np.clip(hidden, 0, np.inf, out=hidden)
-        logits = hidden @ weights["output"]
-        logits += weights["class_bias"]
-        return _Activations(tokens, windows, queries, attention, mixed, hidden, _exponentiate(logits))
+        mixed *= scale
+        hidden = _product(tokens, weights["own"])
+        hidden += _product(mixed, weights["value"])
+        hidden.clip(0, np.inf, out=hidden)
+        logits = _product(hidden, _BITS_PER_NAT * weights["output"])
+        _by_block(logits)[:] += np.tile(_BITS_PER_NAT * weights["class_bias"], (STRIDE, 1))
+        return _Activations(tokens, windows, keys, queries, attention, scale, mixed, hidden, _exponentiate(logits))
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_stacked(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_stacked(left).mT @ _stacked(right)).sum(axis=0)
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    """A tall matrix as a stack of short ones, which BLAS multiplies without copying them first."""
+    return rows.reshape(-1, math.gcd(len(rows), _STACKED_ROWS), rows.shape[1])
+
+
+def _column_sums(rows: np.ndarray) -> np.ndarray:
+    return np.ones(len(rows), np.float32) @ rows
 
 
 def _by_block(rows: np.ndarray) -> np.ndarray:
@@ -186,7 +224,7 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+    return np.exp2(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
 def _target_cells(batch: Blocks) -> np.ndarray:

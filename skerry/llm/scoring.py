@@ -22,14 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import binary_array, bounds_of, flat_bytes, flat_values, list_array
+from skerry.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes
 from skerry.llm.attention import CLASSES, INPUTS, STRIDE, Blocks, Network
-from skerry.llm.bpe import ENCODING_SLICE_BYTES, Tokenizer
+from skerry.llm.bpe import Tokenizer
 from skerry.llm.columns import annotate, map_slices
 from skerry.llm.words import split_words
 
 _SUBWORD = np.dtype("<u2")
 _SMOOTHING = 0.05
+_ENCODING_SLICE_BYTES = 18 << 20
 
 
 class _Phase(NamedTuple):
@@ -97,7 +98,7 @@ def to_subwords(documents: DataFrame, tokenizer: Tokenizer, text: str = "text")
     if tokenizer.size > np.iinfo(_SUBWORD).max:
         raise ValueError("The tokenizer's ids do not fit in 16 bits")
     encode = partial(_encode_words, tokenizer)
-    return annotate(documents, encode, [text], "subwords binary", [text], ENCODING_SLICE_BYTES)
+    return annotate(documents, encode, [text], "subwords binary", [text], _ENCODING_SLICE_BYTES)
 
 
 def fit_attention(
@@ -106,19 +107,17 @@ def fit_attention(
     """Train on every row of ``(doc_id, subwords)``, ``epochs`` times. Without rows, all tokens are equally likely."""
     rows = encoded.selectExpr("subwords", "xxhash64(doc_id, subwords) AS draw")
     rows = rows.selectExpr("*", f"pmod(draw, {_LOTS}) AS lot")
-    counted = map_slices(rows.select("subwords"), partial(_count_ids, tokenizer.size), "id int, count bigint")
-    totals = counted.groupBy("id").agg(F.expr("sum(count) AS count")).toArrow()
-    counts = np.full(tokenizer.size + 1, _SMOOTHING)
-    counts[totals["id"].to_numpy()] += totals["count"].to_numpy()
+    counted = map_slices(rows.select("subwords", "lot"), partial(_count_ids, tokenizer.size), "cell int, count bigint")
+    found = counted.groupBy("cell").agg(F.expr("sum(count) AS count")).toArrow()
+    totals = np.bincount(found["cell"].to_numpy(), found["count"].to_numpy(), _LOTS + tokenizer.size + 1)
+    lot_tokens, counts = totals[:_LOTS], totals[_LOTS:] + _SMOOTHING
     starts_word = pc.starts_with(tokenizer.tokens[:-1], " ").to_numpy(zero_copy_only=False)
     vocabulary = Vocabulary.from_counts(counts, starts_word)
     shares = np.bincount(vocabulary.classes, counts, CLASSES).clip(_SMOOTHING) / counts.sum()
     model = AttentionModel(vocabulary, Network.untrained(shares).vector)
 
-    padded = F.expr(f"sum(length(subwords) DIV {_SUBWORD.itemsize} + {STRIDE})")
-    lot_tokens = dict(rows.groupBy("lot").agg(padded).collect())
     for phase in _PHASES * epochs:
-        if shards := math.ceil(sum(lot_tokens.get(lot, 0) for lot in phase.lots) / shard_tokens):
+        if shards := math.ceil(lot_tokens[phase.lots].sum() / shard_tokens):
             model = _train_phase(rows.where(F.col("lot").isin(*phase.lots)), model, phase, shards)
     return model
 
@@ -149,18 +148,25 @@ def _train_phase(rows: DataFrame, model: AttentionModel, phase: _Phase, shards:
 
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> list:
-    words, bounds = split_words(texts)
-    words = words.dictionary_encode()
+    """Encode each distinct word once. The texts are split and put together in parts that fit the processor's cache."""
+    words, part_bounds = zip(*(split_words(texts[rows]) for rows in byte_slices(texts)))
+    words = pa.concat_arrays(words).dictionary_encode()
     letters, edges = flat_bytes(words.dictionary)
     spaced = binary_array(np.insert(letters, edges[:-1], ord(" ")), edges + np.arange(len(edges)))
-    ids, id_bounds = tokenizer.encode(spaced)
-    ids, id_bounds = flat_values(list_array(ids.astype(_SUBWORD), id_bounds).take(words.indices))
-    return [binary_array(ids, id_bounds[bounds])]
-
-
-def _count_ids(end: int, subwords: pa.Array) -> list:
-    counts = np.bincount(flat_bytes(subwords)[0].view(_SUBWORD), minlength=end + 1)
-    counts[end] = len(subwords)
+    ids, bounds = tokenizer.encode(spaced)
+    spellings, encoded, done = binary_array(ids.astype(_SUBWORD), bounds), [], 0
+    for bounds in part_bounds:
+        data, word_bounds = flat_bytes(spellings.take(words.indices[done : (done := done + bounds[-1])]))
+        encoded.append(binary_array(data, word_bounds[bounds]))
+    return [pa.concat_arrays(encoded)]
+
+
+def _count_ids(end: int, subwords: pa.Array, lots: pa.Array) -> list:
+    """One cell for the padded positions of each lot, followed by one for each id."""
+    data, bounds = flat_bytes(subwords)
+    counts = np.pad(np.bincount(data.view(_SUBWORD), minlength=end + 1), (_LOTS, 0))
+    counts[-1] = len(subwords)
+    np.add.at(counts, lots.to_numpy(), np.diff(bounds) // _SUBWORD.itemsize + STRIDE)
     return [np.flatnonzero(counts), counts[counts > 0]]
 
 

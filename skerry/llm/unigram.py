@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import list_array, owners
+from skerry.llm.arrays import bounds_of, byte_slices, list_array
 from skerry.llm.columns import annotate, column, map_slices, pack, unpack
 from skerry.llm.words import split_words
 from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.skew import join_skewed
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 18 << 20
 _SETTLED_COLUMNS = "words bigint, mass double, rare array<binary>"
 
 
@@ -76,13 +76,17 @@ def score_unigrams(
 
 
 def _count_words(texts: pa.Array) -> list:
-    words, counts = split_words(texts)[0].value_counts().flatten()
+    parts = [split_words(texts[rows])[0] for rows in byte_slices(texts)]
+    words, counts = pa.chunked_array(parts).value_counts().flatten()
     return [pa.concat_arrays([words, pa.array([b""], words.type)]), np.append(counts.to_numpy(), len(texts))]
 
 
 def _settle_frequent(frequent: pa.Array, masses: np.ndarray, texts: pa.Array) -> list:
-    words, bounds = split_words(texts)
-    places = pc.index_in(words, frequent.cast(words.type)).fill_null(-1).to_numpy()
-    rare = np.flatnonzero(places < 0)
-    mass = np.bincount(owners(bounds), np.append(masses, 0)[places], len(texts))
-    return [np.diff(bounds), mass.astype(float), list_array(words.take(rare), np.searchsorted(rare, bounds))]
+    parts, part_bounds = zip(*(split_words(texts[rows]) for rows in byte_slices(texts)))
+    words, lengths = pa.chunked_array(parts), np.concatenate(list(map(np.diff, part_bounds)))
+    # Both a rare word and the padding after the last text point at a mass of zero.
+    places = np.append(pc.index_in(words, frequent.cast(words.type)).fill_null(-1), np.int32(-1))
+    bounds, is_rare = bounds_of(lengths), places[:-1] < 0
+    mass = np.add.reduceat(np.append(masses, 0.0)[places], bounds[:-1]) * (lengths > 0)
+    rare = list_array(words.filter(is_rare).combine_chunks(), np.searchsorted(np.flatnonzero(is_rare), bounds))
+    return [lengths, mass, rare]
