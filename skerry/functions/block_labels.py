@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 def cluster_edges(block: pa.Table, by: Sequence[str]) -> pa.Table:
     """Turn edges into ``(*by, node, component)``: each end with the smallest id it reaches in the block."""
-    src, dst, vertices = _number_ends(block, by, "src", "dst")
+    src, dst, vertices = number_ends(block, by, "src", "dst")
     return vertices.append_column("component", _ids(vertices, smallest_connected(src, dst, len(vertices))))
 
 
@@ -23,7 +23,7 @@ def merge_clusters(block: pa.Table, by: Sequence[str]) -> pa.Table:
     ``is_member`` marks the ids that occurred as nodes, ``is_merged`` the names of clusters that were
     merged with another, and ``starts_block`` one row of the block.
     """
-    node, cluster, vertices = _number_ends(block, by, "node", "component")
+    node, cluster, vertices = number_ends(block, by, "node", "component")
     count = len(vertices)
     group = smallest_connected(node, cluster, count)
     is_member = np.bincount(node, minlength=count) > 0
@@ -46,14 +46,14 @@ def merge_clusters(block: pa.Table, by: Sequence[str]) -> pa.Table:
     return pa.table({name: vertices[name] for name in vertices.column_names} | added)
 
 
-def _number_ends(block: pa.Table, by: Sequence[str], left: str, right: str) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+def number_ends(block: pa.Table, by: Sequence[str], left: str, right: str) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """Number the ids of two columns from 0, ascending within each graph, and list them in that order."""
     rows = len(block)
     ids = pa.concat_arrays(block[left].chunks + block[right].chunks)
-    numbers = _dense_ranks(ids)
+    numbers = dense_ranks(ids)
     for name in by:
-        graph = np.tile(_dense_ranks(block[name].combine_chunks()), 2)
-        numbers = _dense_ranks(pa.array(graph * len(ids) + numbers))
+        graph = np.tile(dense_ranks(block[name].combine_chunks()), 2)
+        numbers = dense_ranks(pa.array(graph * len(ids) + numbers))
     occurrence = np.empty(numbers.max() + 1, np.int64)
     occurrence[numbers] = np.arange(len(ids))
     vertices = {name: block[name].take(occurrence % rows) for name in by} | {"node": ids.take(occurrence)}
@@ -64,7 +64,7 @@ def _ids(vertices: pa.Table, numbers: np.ndarray) -> pa.DictionaryArray:
     return pa.DictionaryArray.from_arrays(numbers, vertices["node"].combine_chunks())
 
 
-def _dense_ranks(values: pa.Array) -> np.ndarray:
+def dense_ranks(values: pa.Array) -> np.ndarray:
     encoded = values.dictionary_encode()
     ranks = np.empty(len(encoded.dictionary), np.int64)
     ranks[pc.sort_indices(encoded.dictionary).to_numpy()] = np.arange(len(ranks))

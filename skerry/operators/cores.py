@@ -7,56 +7,74 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.small_graphs import peeled_nodes
+from skerry.functions.block_walks import peeled_edges
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, degrees, simple_edges, symmetrize
-from skerry.operators.fringe import solve_small_components
-from skerry.plans.scratch import Scratch, Stored, store
-from skerry.plans.skew import join_skewed
+from skerry.operators.regions import cut_into_regions, map_regions, regions_at
+from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import RepeatedJoin, join_skewed
 
 # Peeling that takes more layers than this is unravelling thin strands, a node or two at a time.
-_LAYERS_PER_STRETCH = 16
+_LAYERS_PER_STRETCH = 12
+
+# Strands are looked for among the nodes of up to this many times the least degree, and more in each stretch.
 _THIN_DEGREE_FACTOR = 3
 
 
 def core_components(edges: DataFrame, min_degree: int) -> DataFrame:
     """``(node, core_degree, component)`` for the largest subgraph whose nodes all have ``min_degree`` neighbours."""
     with Scratch(edges.sparkSession) as scratch:
-        core = scratch.keep(_peel(scratch.store(simple_edges(edges)), min_degree))
-        labels = scratch.keep(label_nodes(attach_to_ends(edges, core), like=core))
+        simple = scratch.store(simple_edges(edges))
+        core = scratch.keep(_peel(simple, min_degree))
+        labels = scratch.keep(label_nodes(attach_to_ends(simple.frame, core), like=core))
     return core.frame.join(labels.lookup(), "node").selectExpr("node", "degree AS core_degree", "component")
 
 
 def _peel(simple: Stored, min_degree: int) -> Stored:
-    """Remove loose nodes until none is left. Only ``(node, degree)`` is rewritten; the edges stay as they are."""
+    """Remove loose nodes until none is left: a stretch of single layers, then whole strands, and so on."""
     is_loose = f"degree < {min_degree}"
     with Scratch(simple.frame.sparkSession) as scratch:
         nodes = scratch.store(degrees(simple.frame), simple, loose=f"count_if({is_loose})")
-        for layer in count(1):
-            if not nodes.metrics["loose"]:
-                return scratch.keep(nodes)
-            if layer % _LAYERS_PER_STRETCH:
-                loose = nodes.where(is_loose, nodes.metrics["loose"])
-                updated = _subtract_edges(nodes.frame.where(f"NOT {is_loose}"), simple, loose)
-            else:
-                updated = _loosen_strands(nodes, simple, min_degree)
+        for stretch in count(1):
+            with RepeatedJoin(symmetrize(simple.frame), "node") as adjacency:
+                for _ in range(_LAYERS_PER_STRETCH):
+                    if not nodes.metrics["loose"]:
+                        return scratch.keep(nodes)
+                    lost = adjacency.join(nodes.where(is_loose, nodes.metrics["loose"]).select("node"), "left_semi")
+                    updated = _subtract(nodes.frame.where(f"NOT {is_loose}"), lost)
+                    nodes = scratch.advance(nodes, updated, loose=f"count_if({is_loose})")
+            simple = scratch.advance(simple, attach_to_ends(simple.frame, nodes))
+            thin = nodes.where(f"degree <= {min_degree * _THIN_DEGREE_FACTOR**stretch}")
+            doomed = _unravel(scratch.store(attach_to_ends(simple.frame, thin), simple), thin, min_degree)
+            loosened = nodes.frame.unionByName(doomed.frame).groupBy("node").agg(F.expr("min(degree) AS degree"))
+            nodes = scratch.advance(nodes, loosened, loose=f"count_if({is_loose})")
+
+
+def _unravel(strands: Stored, nodes: Stored, min_degree: int) -> Stored:
+    """``(node, degree)``, with degree 0, for all that peeling along ``strands`` removes. A step peels whole regions."""
+    is_loose = f"degree BETWEEN 1 AND {min_degree - 1}"
+    with Scratch(strands.frame.sparkSession) as scratch:
+        regions = cut_into_regions(strands)
+        active, remaining = regions.edges, regions.cut
+        while active.rows:
+            weighed = attach_to_ends(active.frame, nodes, "degree")
+            schema = strands.frame.select("src", "dst").schema
+            gone = scratch.store(map_regions(weighed, peeled_edges, schema, min_degree=min_degree), strands)
+            updated = _subtract(nodes.frame, symmetrize(gone.frame))
             nodes = scratch.advance(nodes, updated, loose=f"count_if({is_loose})")
+            if not remaining:
+                break
+            remaining = scratch.advance(remaining, join_skewed(remaining.frame, gone, ["src", "dst"], "left_anti"))
+            active = regions_at(remaining, nodes.where(is_loose, nodes.metrics["loose"]))
+        return scratch.keep(nodes).where(f"degree < {min_degree}").select("node", "0L AS degree")
 
 
-def _subtract_edges(staying: DataFrame, simple: Stored, removed: Stored) -> DataFrame:
-    losses = join_skewed(symmetrize(simple.frame), removed.select("node"), "node", "left_semi")
+def _subtract(staying: DataFrame, lost: DataFrame) -> DataFrame:
+    """Lower the degree of each staying node by the number of ``lost`` entries that have it as ``nbr``."""
     return (
         staying.selectExpr("node", "degree", "true AS stays")
-        .unionByName(losses.selectExpr("nbr AS node", "-1L AS degree", "false AS stays"))
+        .unionByName(lost.selectExpr("nbr AS node", "-1L AS degree", "false AS stays"))
         .groupBy("node")
         .agg(F.expr("IF(bool_or(stays), sum(degree), NULL) AS degree"))
         .where("degree IS NOT NULL")
     )
-
-
-def _loosen_strands(nodes: Stored, simple: Stored, min_degree: int) -> DataFrame:
-    """Let tasks peel ahead among the nodes of low degree, and make all that they would remove loose now."""
-    thin = nodes.where(f"degree <= {_THIN_DEGREE_FACTOR * min_degree}")
-    strands = store(attach_to_ends(simple.frame, thin, "degree"))
-    peeled, _ = solve_small_components(strands, peeled_nodes, nodes.frame.schema, min_degree=min_degree)
-    return nodes.frame.unionByName(peeled).groupBy("node").agg(F.expr("min(degree) AS degree"))

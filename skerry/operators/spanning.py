@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.small_graphs import lightest_forest
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, contract_edges, merge_parallel, proper_edges, symmetrize
-from skerry.operators.fringe import solve_small_components
 from skerry.plans.frames import union_all
 from skerry.plans.scratch import Scratch, Stored, store
 
@@ -23,14 +21,12 @@ def minimum_spanning_forest(edges: DataFrame) -> Stored:
     A struct of the real weight and an edge id makes such a weight, and names the edge.
     """
     with Scratch(edges.sparkSession) as scratch:
-        remaining, chosen = proper_edges(edges), []
-        while remaining is not None:
-            picks, labels = _pick_lightest(remaining)
+        remaining = scratch.store(_lightest_of_parallel(edges))
+        chosen = [edges.selectExpr("weight").limit(0)]
+        while remaining.rows:
+            picks, labels = pick_lightest(remaining.frame, remaining)
             chosen.append(picks.frame.selectExpr("weight"))
-            contracted = scratch.store(_contract(remaining, labels))
-            solved, large = solve_small_components(contracted, lightest_forest, chosen[0].schema)
-            chosen.append(solved)
-            remaining = large and large.frame
+            remaining = scratch.advance(remaining, _contract(remaining.frame, labels))
         return scratch.keep(scratch.store(union_all(chosen).distinct()))
 
 
@@ -52,7 +48,7 @@ def bottlenecks(edges: DataFrame, pairs: DataFrame) -> DataFrame:
         waiting = proper_edges(pairs).withColumn("weight", F.lit(None).cast(edges.schema["weight"].dataType))
         answers = [waiting.limit(0)]
         while remaining.rows:
-            picks, labels = _pick_lightest(remaining.frame, remaining)
+            picks, labels = pick_lightest(remaining.frame, remaining)
             moves = picks.frame.selectExpr("src AS node", "weight").join(labels.lookup(), "node")
             moved = attach_to_ends(waiting, scratch.store(moves, picks), "component", "weight").selectExpr(
                 "pair_id",
@@ -69,7 +65,7 @@ def bottlenecks(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     return union_all(answers).selectExpr("pair_id", "weight")
 
 
-def _pick_lightest(edges: DataFrame, like: Stored | None = None) -> tuple[Stored, Stored]:
+def pick_lightest(edges: DataFrame, like: Stored | None = None) -> tuple[Stored, Stored]:
     """Each node's lightest edge, with the node as ``src``, and the components that these edges form."""
     lightest = symmetrize(edges, "weight").groupBy("node").agg(F.expr("min(struct(weight, nbr)) AS edge"))
     picks = store(lightest.selectExpr("node AS src", "edge.nbr AS dst", "edge.weight"), like)

@@ -1,8 +1,10 @@
 """Strongly connected components of a directed graph, and the bow-tie map that they give.
 
 A search both ways from one well-linked pivot takes out the giant strong component that most real
-graphs have. The rest falls into small pieces, which tasks solve. Pieces that are still large are
-broken up by random colouring until they, too, are small.
+graphs have. The rest is broken up by random colouring: in a random order, each node learns the first node
+that reaches it and the first that it reaches. Nodes of one strong component agree in both, and where the
+two are the same node, that node's strong component is complete. A task repeats this on the pieces that
+lie within one region; a piece that spans several is coloured across them, and falls apart further.
 """
 
 from __future__ import annotations
@@ -12,10 +14,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.small_graphs import strong_groups
+from skerry.functions.block_walks import strong_groups
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import attach_to_ends, proper_edges, symmetrize
-from skerry.operators.fringe import solve_small_components
+from skerry.operators.edges import attach_to_ends, distinct_pairs, proper_edges, symmetrize
+from skerry.operators.regions import Regions, cut_into_regions, map_regions, relax
 from skerry.operators.traversal import search
 from skerry.plans.frames import union_all
 from skerry.plans.scratch import Scratch, Stored, store
@@ -24,10 +26,11 @@ from skerry.plans.skew import join_skewed
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)``; a component is named by its smallest id."""
-    links = proper_edges(edges).selectExpr("src", "dst")
     with Scratch(edges.sparkSession) as scratch:
+        links = scratch.store(distinct_pairs(proper_edges(edges))).frame
         nodes = _nodes(links)
-        groups, names = _strong_groups(links, nodes, _sides(links, _pivot(nodes), nodes))
+        trimmed = _trim(links, nodes)
+        groups, names = _strong_groups(trimmed, nodes, _sides(trimmed, _pivot(nodes), nodes))
         named = join_skewed(scratch.keep(groups).frame, scratch.keep(names), "leader")
     return named.selectExpr("node", "component", "component_size")
 
@@ -38,13 +41,13 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     Regions are ``core``, ``in`` (reaches the core), ``out`` (is reached from it), ``attached``
     (connected to it only if direction is ignored) and ``disconnected``.
     """
-    links = proper_edges(edges).selectExpr("src", "dst")
     with Scratch(edges.sparkSession) as scratch:
+        links = scratch.store(distinct_pairs(proper_edges(edges))).frame
         nodes = _nodes(links)
         sides = _sides(links, _pivot(nodes), nodes)
         # Every other strong component lies within one side, so a pivot that outweighs each side has the core.
         if sides.metrics["core"] <= max(sides.metrics["in"], sides.metrics["out"], nodes.rows - sides.rows):
-            _, names = _strong_groups(links, nodes, sides)
+            _, names = _strong_groups(_trim(links, nodes), nodes, sides)
             largest = names.frame.orderBy(F.desc("component_size"), "component").limit(1)
             sides = _sides(links, largest.selectExpr("component AS node"), nodes)
         labels = label_nodes(links, like=nodes)
@@ -55,17 +58,22 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 
 def _nodes(links: DataFrame) -> Stored:
-    """``(node, throughput)``, the lesser of a node's incoming and outgoing rows."""
+    """``(node, throughput)``, the lesser of a node's incoming and outgoing links."""
     throughput = F.expr("least(count_if(backward), count_if(NOT backward)) AS throughput")
     return store(symmetrize(links, "backward").groupBy("node").agg(throughput))
 
 
+def _trim(links: DataFrame, nodes: Stored) -> DataFrame:
+    """The links between nodes that have both an incoming and an outgoing one. No other can lie on a cycle."""
+    return store(attach_to_ends(links, nodes.where("throughput > 0"))).frame
+
+
 def _pivot(nodes: Stored) -> DataFrame:
     return nodes.frame.orderBy(F.desc("throughput"), "node").limit(1)
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return symmetrize(links, "backward").toDF("src", "dst", "backward")
+def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
+    return symmetrize(links, "backward", *carried).toDF("src", "dst", "backward", *carried)
 
 
 def _sides(links: DataFrame, pivot: DataFrame, nodes: Stored) -> Stored:
@@ -90,16 +98,16 @@ def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> tuple[Stor
         same_side = attach_to_ends(links, sides, "side", how="left").where("src_side <=> dst_side")
         remaining = scratch.store(same_side.where("NOT src_side <=> 'core'").selectExpr("src", "dst"))
         for attempt in count():
-            solved, large = solve_small_components(remaining, strong_groups, found[0].schema)
-            found.append(solved)
-            if large is None:
+            whole, cut = cut_into_regions(remaining)
+            found.append(map_regions(whole.frame, strong_groups, found[0].schema))
+            if not cut:
                 break
-            colours = _colour(large, attempt)
+            colours = _colour(cut, attempt)
             found.append(colours.frame.where("above = below").selectExpr("node", "above AS leader"))
-            undecided = attach_to_ends(large.frame, colours, "above", "below").where(
+            undecided = attach_to_ends(cut.frame, colours, "above", "below").where(
                 "src_above = dst_above AND src_below = dst_below AND src_above <> src_below"
             )
-            remaining = scratch.advance(large, undecided.selectExpr("src", "dst").distinct())
+            remaining = scratch.advance(remaining, undecided.selectExpr("src", "dst"))
 
         # A node that lost all its links on the way lies on no cycle.
         everyone = nodes.frame.join(union_all(found), "node", "left")
@@ -111,34 +119,19 @@ def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> tuple[Stor
 
 
 def _colour(links: Stored, seed: int) -> Stored:
-    """``(node, above, below)``: in a random order, the first node that reaches it and the first that it reaches.
-
-    Nodes of one strong component agree in both. Where the two are the same node, that node's strong
-    component is complete.
-    """
+    """``(node, above, below)``: in a random order, the first node that reaches it and the first that it reaches."""
     with Scratch(links.frame.sparkSession) as scratch:
-        own_colour = f"named_struct('priority', xxhash64({seed}, node), 'owner', node) AS colour"
-        nodes = symmetrize(links.frame).selectExpr("node").distinct()
-        colours = scratch.store(
-            nodes.selectExpr("explode(array(false, true)) AS backward", "node", own_colour, "true AS changed"),
-            changed="count(1)",
+        arcs = links.view(_both_ways(links.frame, "region"), 2 * links.rows)
+        own_colours = (
+            arcs.frame.selectExpr("src AS node")
+            .distinct()
+            .selectExpr("explode(array(false, true)) AS backward", "node")
+            .selectExpr("*", f"bigint(hash({seed}, node)) AS cost", "node AS origin", "node AS parent")
         )
-        while colours.metrics["changed"]:
-            sent, sender = ("backward", "node AS src", "colour"), ["backward", "src"]
-            changed = colours.where("changed", colours.metrics["changed"])
-            along_links = join_skewed(_both_ways(links.frame), changed.select(*sent), sender)
-            # Taking over the colour of a colour's owner skips along long paths.
-            shortcuts = colours.frame.selectExpr("backward", "colour.owner AS src", "node AS dst")
-            from_owners = join_skewed(shortcuts, colours.select(*sent), sender)
-            offers = along_links.unionByName(from_owners).selectExpr("backward", "dst AS node", "colour", "NULL AS old")
-            best = (
-                offers.unionByName(colours.frame.selectExpr("backward", "node", "colour", "colour AS old"))
-                .groupBy("backward", "node")
-                .agg(F.expr("min(colour) AS colour"), F.expr("min(colour) < min(old) AS changed"))
-            )
-            colours = scratch.advance(colours, best, changed="count_if(changed)")
+        regions = Regions(arcs.where("false", 0), arcs)
+        colours = relax(regions, scratch.store(own_colours, arcs), step=0, by=["backward"])
         paired = colours.frame.groupBy("node").agg(
-            F.expr("min(colour.owner) FILTER (WHERE NOT backward) AS above"),
-            F.expr("min(colour.owner) FILTER (WHERE backward) AS below"),
+            F.expr("min(origin) FILTER (WHERE NOT backward) AS above"),
+            F.expr("min(origin) FILTER (WHERE backward) AS below"),
         )
-        return scratch.keep(scratch.store(paired))
+        return scratch.keep(scratch.store(paired, colours))

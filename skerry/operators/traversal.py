@@ -8,27 +8,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.small_graphs import finish_search
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import proper_edges, symmetrize
-from skerry.operators.fringe import solve_small_components
+from skerry.operators.edges import simple_edges, symmetrize
+from skerry.operators.regions import cut_into_regions, relax
 from skerry.plans.frames import concat
 from skerry.plans.scratch import Scratch, Stored
-from skerry.plans.skew import join_skewed
+from skerry.plans.skew import RepeatedJoin, join_skewed
 
-# Arcs into visited nodes are pruned when the frontier has shrunk by this factor, provided that a node
-# was visited for every so many arcs. In any case they are pruned after so many hops.
-_SHRINK_FACTOR = 3
-_ARCS_PER_VISITED_NODE = 32
-_HOPS_PER_STRETCH = 8
+# Single hops pay while the frontier is wide: until it has shrunk by this factor, and for so many at most.
+_SHRINK_FACTOR = 4
+_SINGLE_HOPS = 8
 
 
 def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stored | None = None) -> Stored:
     """Follow the directed ``arcs`` from each ``node`` of ``seeds``.
 
-    Each hop is one join of the frontier with the arcs. Past its peak, the search prunes the arcs into
-    visited nodes. If it drags on, or little is left, the small components of the rest are finished
-    inside tasks, in one pass however deep they are; the hops go on in the large ones.
+    The first hops, which reach most of a small-world graph, are one join of the frontier with the arcs
+    each. The arcs into unvisited nodes are then cut into regions, and each further step crosses whole
+    regions, however deep they are.
 
     Args:
         arcs: ``(*by, src, dst)`` without nulls.
@@ -43,73 +40,46 @@ def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stor
     """
     with Scratch(arcs.sparkSession) as scratch:
         start = seeds.selectExpr(*by, "node", "0L AS hops", "node AS origin", "nullif(node, node) AS parent")
-        frontier = scratch.store(start, like)
-        finished, stretch, hops, pruned = [], [frontier], 0, None
-        while frontier.rows:
-            drags_on = len(stretch) > _HOPS_PER_STRETCH
-            if drags_on or _is_worth_pruning(stretch, pruned.rows if pruned else 0):
-                visited, rest = _shed_visited(arcs, stretch, hops, by, drags_on)
-                finished.append(visited)
-                stretch = []
-                if rest is None:
-                    break
-                if pruned:
-                    scratch.drop(pruned)
-                arcs, pruned = rest.frame.drop("origin"), rest
-            frontier = scratch.store(_expand(arcs, frontier, stretch, by), frontier)
-            stretch.append(frontier)
-            hops += bool(frontier.rows)
-        depth = max([hops, *(table.metrics.get("depth", 0) for table in finished)])
-        return scratch.keep(replace(concat(finished + stretch), metrics={"depth": depth}))
-
-
-def _expand(arcs: DataFrame, frontier: Stored, visited: Sequence[Stored], by: Sequence[str]) -> DataFrame:
-    reached = (
-        join_skewed(arcs, frontier.select(*by, "node AS src", "hops", "origin"), [*by, "src"])
+        levels = [scratch.store(start, like)]
+        with RepeatedJoin(arcs, *by, "src") as leaving:
+            while len(levels) <= _SINGLE_HOPS and levels[-1].rows * _SHRINK_FACTOR > max(each.rows for each in levels):
+                levels.append(scratch.store(_hop(leaving, levels, by), levels[-1]))
+        depth = max(len(levels) - 2, 0)
+        if levels[-1].rows:
+            onward = join_skewed(arcs, concat(levels).select(*by, "node AS dst"), [*by, "dst"], "left_anti")
+            frontier = levels.pop().select(*by, "node", "hops AS cost", "origin", "parent")
+            beyond = relax(cut_into_regions(scratch.store(onward)), frontier, step=1, by=by)
+            levels.append(beyond.select(*by, "node", "cost AS hops", "origin", "parent"))
+            depth = beyond.metrics["highest"]
+        return scratch.keep(replace(concat(levels), metrics={"depth": depth}))
+
+
+def _hop(leaving: RepeatedJoin, levels: Sequence[Stored], by: Sequence[str]) -> DataFrame:
+    return (
+        leaving.join(levels[-1].select(*by, "node AS src", "hops", "origin"))
         .groupBy(*by, F.expr("dst AS node"))
         .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"), F.expr("min(src) AS parent"))
+        .join(concat(levels).lookup(*by, "node"), [*by, "node"], "left_anti")
     )
-    return reached.join(concat(visited).lookup(*by, "node"), [*by, "node"], "left_anti") if visited else reached
-
-
-def _is_worth_pruning(stretch: Sequence[Stored], arcs_left: int) -> bool:
-    sizes = [level.rows for level in stretch]
-    return sizes[-1] * _SHRINK_FACTOR <= max(sizes) and sum(sizes) * _ARCS_PER_VISITED_NODE >= arcs_left
-
-
-def _shed_visited(
-    arcs: DataFrame, stretch: Sequence[Stored], hops: int, by: Sequence[str], drags_on: bool
-) -> tuple[Stored, Stored | None]:
-    """Return the nodes of ``stretch`` and of any components finished beyond it, and the arcs that are left."""
-    with Scratch(arcs.sparkSession) as scratch:
-        visited = concat(stretch)
-        onward = join_skewed(arcs, visited.select(*by, "node AS dst"), [*by, "dst"], "left_anti")
-        entries = stretch[-1].select(*by, "node AS src", "origin")
-        rest = scratch.store(join_skewed(onward, entries, [*by, "src"], "left", keys_from=arcs))
-        if drags_on or rest.rows <= scratch.limits.task_rows:
-            fringe, rest = solve_small_components(rest, finish_search, visited.frame.schema, by, by=by, hops=hops)
-            visited = scratch.store(visited.frame.unionByName(fringe), depth="max(hops)")
-        return scratch.keep(visited), rest and scratch.keep(rest)
 
 
-def undirected_arcs(edges: DataFrame) -> DataFrame:
-    """Every edge with two different ends as an arc in each direction."""
-    return symmetrize(proper_edges(edges)).toDF("src", "dst")
+def _undirected_arcs(simple: Stored) -> DataFrame:
+    return symmetrize(simple.frame).toDF("src", "dst")
 
 
 def shortest_path_forest(edges: DataFrame) -> Stored:
     """``(node, component, hops, parent)``: a shortest-path tree from each component's smallest node."""
     with Scratch(edges.sparkSession) as scratch:
-        labels = label_nodes(proper_edges(edges))
-        found = scratch.keep(search(undirected_arcs(edges), labels.frame.where("node = component"), like=labels))
+        simple = scratch.store(simple_edges(edges))
+        labels = label_nodes(simple.frame, like=simple)
+        found = scratch.keep(search(_undirected_arcs(simple), labels.frame.where("node = component"), like=labels))
     return found.select("node", "origin AS component", "hops", "parent")
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for each node connected to a seed. Seeds without an edge get no row."""
-    arcs = undirected_arcs(edges)
     with Scratch(edges.sparkSession) as scratch:
-        listed = scratch.store(seeds)
+        arcs, listed = _undirected_arcs(scratch.store(simple_edges(edges))), scratch.store(seeds)
         linked = join_skewed(arcs.selectExpr("src AS node"), listed, "node", "left_semi").distinct()
         return scratch.keep(search(arcs, linked, like=listed)).frame.drop("parent")
 

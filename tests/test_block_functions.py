@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skerry.functions.block_labels import cluster_edges, merge_clusters
-from skerry.functions.small_graphs import finish_search, lightest_forest, peeled_nodes, strong_groups
+from skerry.functions.block_walks import peeled_edges, relax_labels, strong_groups
 from skerry.plans.blocks import cut_blocks
 from tests import brute
 from tests.helpers import LARGEST_ID, SMALLEST_ID, keyed, rows
@@ -68,15 +68,7 @@ def test_merged_clusters_take_the_name_with_the_lowest_priority(memberships):
 @given(edge_lists())
 def test_strong_groups(edges):
     proper = [(src, dst) for src, dst in edges if src != dst] or [(1, 2)]
-    assert keyed(strong_groups(block(proper, "src", "dst"))) == brute.strong_components(proper)
-
-
-@unhurried
-@given(edge_lists())
-def test_lightest_forest(edges):
-    weighted = [(src, dst, -position) for position, (src, dst) in enumerate(edges)]
-    chosen = lightest_forest(block(weighted, "src", "dst", "weight"))["weight"].to_pylist()
-    assert chosen == [weight for _, _, weight in brute.spanning_forest(reversed(weighted))]
+    assert groups(keyed(strong_groups(block(proper, "src", "dst")))) == groups(brute.strong_components(proper))
 
 
 @unhurried
@@ -84,8 +76,9 @@ def test_lightest_forest(edges):
 def test_peeling_a_whole_graph_leaves_its_core(edges, min_degree):
     graph = brute.neighbors([*edges, (1, 2)])
     records = [(src, dst, len(graph[src]), len(graph[dst])) for src in graph for dst in graph[src] if src < dst]
-    peeled = keyed(peeled_nodes(block(records, "src", "dst", "src_degree", "dst_degree"), min_degree))
-    assert set(peeled) == set(graph) - set(brute.core([*edges, (1, 2)], min_degree))
+    peeled = rows(peeled_edges(block(records, "src", "dst", "src_degree", "dst_degree"), min_degree))
+    core = brute.core([*edges, (1, 2)], min_degree)
+    assert peeled == [(src, dst) for src, dst, *_ in records if src not in core or dst not in core]
 
 
 @unhurried
@@ -93,8 +86,11 @@ def test_peeling_a_whole_graph_leaves_its_core(edges, min_degree):
 def test_a_search_is_finished_with_the_smallest_origins_and_parents(edges):
     seeds = (0, 1, 2)
     arcs = [(src, dst) for src, dst in edges if dst not in seeds and src != dst] or [(0, 5)]
-    records = [(src, dst, 100 - src if src in seeds else None) for src, dst in arcs]
-    found = keyed(finish_search(block(records, "src", "dst", "origin"), by=(), hops=7))
+    # The self-loop gives every column a value, and so a type.
+    labels = {seed: (7, 100 - seed) for seed in seeds}
+    records = [(a, b, *labels.get(a, (None, None)), *labels.get(b, (None, None))) for a, b in [*arcs, (0, 0)]]
+    columns = ("src", "dst", "src_cost", "src_origin", "dst_cost", "dst_origin")
+    found = keyed(relax_labels(block(records, *columns), by=(), step=1))
 
     reach = {seed: brute.distances(brute.neighbors(arcs, directed=True), seed) for seed in seeds}
     nearest = {
