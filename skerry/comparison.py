@@ -66,7 +66,7 @@ def synthetic_graphs(spark: SparkSession, requests: Sequence[GraphRequest], fold
         edges = requested_graph(spark, request.kind, request.nodes, request.edges)
         path = f"{folder}/{graph_file_name(request.kind, request.nodes, request.edges)}"
         write_edge_list(edges, path)
-        return load_edge_list(spark, path)
+        return load_edge_list(spark, path, allow_no_lines=True)
 
     return {request.name: partial(build, request) for request in requests}
 

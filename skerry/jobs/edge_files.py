@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from skerry.functions.edge_text import has_content
 from skerry.jobs.common import ADJACENCY_CTE, LINES_CTE, SOUND_GRAPHS_CTE, components_cte, output_folder
 from skerry.operators.statistics import summarize_graphs
 from skerry.plans.frames import small_frame
+from skerry.plans.scratch import Scratch
 from skerry.sources import edge_lists, generators, line_tables
 from skerry.sources.catalog import export_catalog, label_catalog
 from skerry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def edge_lines_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the blank lines and comments of ``edge_lines``."""
@@ -24,8 +29,12 @@ EDGE_LINES_FILTER_SQL = f"""
 
 
 def edge_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each line that is an edge into its two integer ends."""
-    return line_tables.parsed_edges(read_table(spark, data_dir, "edge_lines"))
+    """Turn each line that is an edge into its two integer ends, and warn of the malformed lines that are left out."""
+    lines = read_table(spark, data_dir, "edge_lines")
+    rejected, first = line_tables.malformed_lines(lines).selectExpr("count(1)", "min(line_id)").first()
+    if rejected:
+        log.warning("Left out %d malformed lines; the first has line_id %d", rejected, first)
+    return line_tables.parsed_edges(lines)
 
 
 EDGE_LINES_PARSE_SQL = f"WITH {LINES_CTE} SELECT line_id, file_path, src, dst FROM lines WHERE kind = 'edge'"
@@ -58,7 +67,8 @@ EDGE_FILE_PROFILE_SQL = f"""
 
 def edge_list_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogued graphs from text files, refusing any that is missing or has a malformed line."""
-    return edge_lists.load_graphs(spark, export_catalog(spark, data_dir)).edges
+    with Scratch(spark) as scratch:
+        return scratch.keep(edge_lists.load_graphs(spark, export_catalog(spark, data_dir)).edges).frame
 
 
 EDGE_LIST_READ_SQL = f"WITH {SOUND_GRAPHS_CTE} FROM sound_edges"
@@ -66,7 +76,8 @@ EDGE_LIST_READ_SQL = f"WITH {SOUND_GRAPHS_CTE} FROM sound_edges"
 
 def edge_files_to_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn each catalogued text file into a stored table of its nodes' components."""
-    return label_catalog(spark, export_catalog(spark, data_dir), output_folder(spark, output, "catalog_labels"))
+    with Scratch(spark):
+        return label_catalog(spark, export_catalog(spark, data_dir), output_folder(spark, output, "catalog_labels"))
 
 
 EDGE_FILES_TO_COMPONENTS_SQL = f"""
@@ -77,7 +88,8 @@ EDGE_FILES_TO_COMPONENTS_SQL = f"""
 def catalog_connectivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each catalogued graph's data sheet: nodes, edges, components and its largest component."""
     catalog = read_table(spark, data_dir, "graph_catalog")
-    return summarize_graphs(edge_lines_parse(spark, data_dir).join(catalog, "file_path"), catalog.select("graph_name"))
+    edges = line_tables.parsed_edges(read_table(spark, data_dir, "edge_lines"))
+    return summarize_graphs(edges.join(catalog, "file_path"), catalog.select("graph_name"))
 
 
 CATALOG_CONNECTIVITY_SUMMARY_SQL = f"""

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder."""
+
+    name: str
+    is_file: bool
+    size: int
+
+    @property
+    def is_hidden_data(self) -> bool:
+        """Whether Spark's readers skip this file although it has content and is no checksum or commit marker."""
+        is_hidden = self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
+        return self.is_file and is_hidden and self.size > 0 and not self.name.endswith((".crc", "_SUCCESS"))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     context = spark.sparkContext
@@ -25,10 +41,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, which may be a glob, names anything."""
+def as_glob(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[Entry]:
+    """What a glob matches."""
     system, located = locate(spark, pattern)
-    return bool(system.globStatus(located))
+    found = system.globStatus(located) or ()
+    return [Entry(status.getPath().getName(), status.isFile(), status.getLen()) for status in found]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -20,7 +20,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows of a scan out by ``keys`` if it has fewer splits than the cluster has cores."""
+    """Deal the rows of a scan out, by ``keys`` or else evenly, if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 

@@ -17,7 +17,10 @@ from skerry.sources.tables import read_table
 
 
 def export_catalog(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Write ``edge_lines`` as text files to a scratch folder, and return ``graph_catalog`` in their terms."""
+    """Write ``edge_lines`` as text files and return ``graph_catalog`` in their terms.
+
+    The files belong to the enclosing ``Scratch``, which should end as soon as they are loaded.
+    """
     listed = dict(read_table(spark, data_dir, "graph_catalog").collect())
     lines = read_table(spark, data_dir, "edge_lines")
     exported = export_files(lines, listed.values(), scratch_folder(spark, "edge_lists"))
@@ -32,7 +35,7 @@ def label_catalog(spark: SparkSession, catalog: Mapping[str, str], folder: str)
     """
     with Scratch(spark):
         graphs = load_graphs(spark, catalog)
-        labels = without_roots(label_nodes(graphs.edges, by=["graph_name"]).frame)
+        labels = without_roots(label_nodes(graphs.edges.frame, by=["graph_name"]).frame)
         writer = labels.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("graph_name").parquet(f"{folder}/labels")
     files.write_text(spark, f"{folder}/refused.json", json.dumps(graphs.refused, indent=2, sort_keys=True))

@@ -12,31 +12,42 @@ from pyspark.sql import functions as F
 from skerry.functions.edge_text import IS_EDGE, IS_MALFORMED, classify_lines
 from skerry.operators.edges import complete_edges
 from skerry.plans import files
-from skerry.plans.frames import small_frame, union_all
+from skerry.plans.frames import small_frame, spread, union_all
 from skerry.plans.scratch import Stored, store
 
 log = logging.getLogger(__name__)
 
+_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 _MALFORMED_LINE = f"IF({IS_MALFORMED}, line_text, NULL) AS malformed"
 
 
 class EdgeListError(ValueError):
-    """An edge list is missing or has a malformed line."""
+    """An edge list is missing, cannot be read in full, has no lines or has a malformed one."""
 
 
 @dataclass(frozen=True)
 class LoadedGraphs:
     """The edges ``(graph_name, src, dst)`` of a catalogue's sound graphs, and why each other was refused."""
 
-    edges: DataFrame
+    edges: Stored
     refused: Mapping[str, str]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of a file, a folder of files or a glob."""
-    if not files.matches_any(spark, path):
+    """The ``line_text`` of a file or a folder of files or, if nothing has that very name, of a glob.
+
+    Spark skips files whose names start with ``_`` or ``.``, so such a file raises ``EdgeListError``.
+    """
+    pattern = files.as_glob(path) if files.exists(spark, path) else path
+    if not (named := files.glob(spark, pattern)):
         raise EdgeListError(f"{path} is missing")
-    return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    if not all(entry.is_file for entry in named):
+        named += files.glob(spark, f"{pattern}/[_.]*")
+    if hidden := sorted(entry.name for entry in named if entry.is_hidden_data):
+        raise EdgeListError(f"{path} cannot be read in full: Spark skips the hidden file {hidden[0]}")
+    lines = spark.read.text(pattern, recursiveFileLookup=True).toDF("line_text")
+    # One task must unpack a compressed file, but all can share the work on its lines.
+    return spread(lines) if any(entry.name.endswith(_UNSPLITTABLE) for entry in named) else lines
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
@@ -46,18 +57,25 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     return _parse(read_lines(spark, path)).selectExpr(f"inline(array({checked}))")
 
 
-def load_edge_list(spark: SparkSession, path: str) -> Stored:
-    """Parse and store an edge list once, for repeated use. Raises ``EdgeListError`` unless every line is sound."""
-    parsed = store(_parse(read_lines(spark, path)), malformed="min(malformed)")
+def load_edge_list(spark: SparkSession, path: str, allow_no_lines: bool = False) -> Stored:
+    """Parse and store an edge list once, for repeated use. Raises ``EdgeListError`` unless every line is sound.
+
+    A file without any line counts as a failed upload, unless ``allow_no_lines``. One of comments alone is
+    an empty graph.
+    """
+    lines = read_lines(spark, path)
+    parsed = store(_parse(lines), malformed="min(malformed)")
     if parsed.metrics["malformed"] is not None:
         raise EdgeListError(_complaint(path, parsed.metrics["malformed"]))
+    if not parsed.rows and not allow_no_lines and lines.isEmpty():
+        raise EdgeListError(_complaint(path, None))
     return parsed.view(parsed.frame.drop("malformed"))
 
 
 def load_graphs(spark: SparkSession, catalog: Mapping[str, str]) -> LoadedGraphs:
     """Load the edge lists of ``{graph name: path}`` in one pass, checking every line.
 
-    A graph whose file is missing or has a malformed line is logged and left out; the others go on.
+    A graph whose file is missing, hidden, without lines or malformed is logged and left out; the others go on.
     """
     refused, texts = {}, [small_frame(spark, [], "line_text string, graph_name string")]
     for name, path in catalog.items():
@@ -65,13 +83,15 @@ def load_graphs(spark: SparkSession, catalog: Mapping[str, str]) -> LoadedGraphs
             texts.append(read_lines(spark, path).withColumn("graph_name", F.lit(name)))
         except EdgeListError as error:
             refused[name] = str(error)
-    parsed = store(_parse(union_all(texts), "graph_name")).frame
-    examples = parsed.where("malformed IS NOT NULL").groupBy("graph_name").agg(F.expr("min(malformed)"))
-    refused |= {name: _complaint(catalog[name], line) for name, line in examples.collect()}
+    parsed = store(classify_lines(union_all(texts)).selectExpr("graph_name", "src", "dst", _MALFORMED_LINE))
+    examples = dict(parsed.frame.groupBy("graph_name").agg(F.expr("min(malformed)")).collect())
+    for name, path in catalog.items():
+        if name not in examples or examples[name] is not None:
+            refused.setdefault(name, _complaint(path, examples.get(name)))
     for name, reason in refused.items():
         log.warning("Refused graph %s: %s", name, reason)
-    edges = parsed.where(~F.col("graph_name").isin(list(refused))).selectExpr("graph_name", "src", "dst")
-    return LoadedGraphs(edges, refused)
+    sound = complete_edges(parsed.frame).where(~F.col("graph_name").isin(list(refused)))
+    return LoadedGraphs(parsed.view(sound.drop("malformed")), refused)
 
 
 def write_edge_list(edges: DataFrame, path: str) -> None:
@@ -79,10 +99,9 @@ def write_edge_list(edges: DataFrame, path: str) -> None:
     complete_edges(edges).select(F.concat_ws("\t", "src", "dst")).write.mode("overwrite").text(path)
 
 
-def _parse(lines: DataFrame, *carried: str) -> DataFrame:
-    unskipped = classify_lines(lines).where(f"{IS_EDGE} OR {IS_MALFORMED}")
-    return unskipped.selectExpr(*carried, "src", "dst", _MALFORMED_LINE)
+def _parse(lines: DataFrame) -> DataFrame:
+    return classify_lines(lines).where(f"{IS_EDGE} OR {IS_MALFORMED}").selectExpr("src", "dst", _MALFORMED_LINE)
 
 
-def _complaint(path: str, line: str) -> str:
-    return f"{path} has the malformed line {line!r}"
+def _complaint(path: str, line: str | None) -> str:
+    return f"{path} has no lines" if line is None else f"{path} has the malformed line {line!r}"

@@ -5,15 +5,19 @@ from __future__ import annotations
 import gzip
 import json
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from skerry import EdgeListError, connected_components, path_graph, read_edge_list, scale_free_graph, write_edge_list
+from skerry.comparison import compare_methods, edge_list_graphs
 from skerry.functions.edge_text import classify_lines
 from skerry.jobs import edge_files
 from skerry.plans.frames import small_frame
+from skerry.plans.scratch import shared_folder
 from skerry.sources.catalog import label_catalog
 from skerry.sources.edge_lists import load_edge_list
 from skerry.sources.keyed_table import KeyedTable
@@ -91,6 +95,40 @@ class TestEdgeLists:
             "lost": f"{tmp_path}/lost.txt is missing",
         }
 
+    def test_awkward_files_are_read_in_full_or_refused_by_name(self, spark, scratch, tmp_path):
+        texts = dict.fromkeys(("_edges.txt", ".edges", "g[1].txt", "parts/_more", "parts/a"), "1 2\n3 4\n")
+        texts |= {"g1.txt": "8 9\n", "zero.txt": "", "comments.txt": "# nothing yet\n"}
+        (tmp_path / "parts").mkdir()
+        for name, text in texts.items():
+            (tmp_path / name).write_text(text)
+        catalog = {name: str(tmp_path / name) for name in (*texts, "parts", "g[0-9].txt") if "/" not in name}
+        hidden = {"_edges.txt": "_edges.txt", ".edges": ".edges", "parts": "_more"}
+
+        for name, file in hidden.items():
+            with pytest.raises(EdgeListError, match=f"hidden file {file}"):
+                read_edge_list(spark, catalog[name])
+        components = {"g[1].txt": 2, "g1.txt": 1, "g[0-9].txt": 1, "comments.txt": 0}
+        assert {name: read_edge_list(spark, catalog[name]).count() for name in components} == components
+
+        labels = label_catalog(spark, catalog, str(tmp_path / "output"))
+        assert Counter(name for name, *_ in rows(labels)) == +Counter(components)
+        refused = json.loads((tmp_path / "output/refused.json").read_text())
+        assert refused.keys() == {*hidden, "zero.txt"} and refused["zero.txt"].endswith("zero.txt has no lines")
+
+        records = compare_methods(spark, edge_list_graphs(spark, catalog), str(tmp_path / "report"), ["contraction"])
+        assert keyed(records.select("graph", "status", "components")) == dict.fromkeys(refused, ("Failed", None)) | {
+            name: ("Success", count) for name, count in components.items()
+        }
+
+    def test_parsing_reports_the_lines_that_it_leaves_out(self, spark, tables, caplog):
+        folder = tables(edge_lines=[(1, "a", "1 2"), (2, "a", "oops"), (3, "a", "# note"), (4, "a", "1 x")])
+        assert rows(edge_files.edge_lines_parse(spark, folder)) == [(1, "a", 1, 2)]
+        assert "Left out 2 malformed lines; the first has line_id 2" in caplog.text
+
+    def test_exported_text_is_removed_once_it_is_loaded(self, spark, scratch, data_dir):
+        assert edge_files.edge_list_read(spark, data_dir).count()
+        assert not list(Path(urlparse(shared_folder(spark)).path).glob("edge_lists-*"))
+
     def test_every_line_is_skipped_loaded_or_quarantined(self, spark, data_dir, tmp_path):
         quarantined = keyed(edge_files.edge_lines_quarantine(spark, data_dir, str(tmp_path)))
         loaded = keyed(spark.read.parquet(str(tmp_path / "edges")))
