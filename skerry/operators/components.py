@@ -22,7 +22,11 @@ METHODS = ("contraction", *propagation.METHODS)
 
 @dataclass(frozen=True)
 class Components:
-    """The labels ``(node, component)`` of a graph, and the iterations it took to find them."""
+    """The labels ``(node, component)`` of a graph, and the iterations it took to find them.
+
+    The labels depend on the graph alone. The iterations of ``contraction``, and so whether a limit on them is
+    reached, also depend on how the input is split and on the session's size limits.
+    """
 
     labels: DataFrame
     iterations: int

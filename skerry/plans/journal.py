@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ class Journal:
         self.spark = spark
         self.folder = folder
         self._commits = f"{folder}/commits"
+        self._written: dict[int, str] = {}
         self.numbers = sorted(int(name.removesuffix(".json")) for name in files.list_names(spark, self._commits))
 
     def commit(self, number: int, frame: DataFrame, **metrics: str) -> Stored:
@@ -35,8 +37,15 @@ class Journal:
         entry = {"name": name, "schema": frame.schema.jsonValue(), "observed": observation.get}
         files.publish_text(self.spark, self._commits, f"{number}.json", json.dumps(entry))
         self.numbers.append(number)
+        self._written[number] = f"{self.folder}/{name}"
         return self._open(entry)
 
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Free the space of tables that will not be loaded again. Only those that this instance wrote are removed."""
+        for number in self._written.keys() & numbers:
+            system, located = files.locate(self.spark, self._written.pop(number))
+            system.delete(located, True)
+
     def load(self, number: int) -> Stored:
         return self._open(json.loads(files.read_text(self.spark, f"{self._commits}/{number}.json")))
 

@@ -1,4 +1,4 @@
-"""Size limits that choose between plans. They change speed and memory use, never results."""
+"""Size limits that choose between plans. They change speed, memory use and counts of iterations, never labels."""
 
 from __future__ import annotations
 

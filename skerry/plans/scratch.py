@@ -6,7 +6,6 @@ measures the result while it is written, so that the next step can choose its pl
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -38,7 +37,7 @@ _innermost: ContextVar[Scratch | None] = ContextVar("skerry_scratch", default=No
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder in its warehouse.
     """
     context = spark.sparkContext
     if folder := context.getCheckpointDir():
@@ -46,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skerry-"))
+    context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/skerry-checkpoints")
     return context.getCheckpointDir()
 
 

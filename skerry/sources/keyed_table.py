@@ -18,8 +18,10 @@ class KeyedTable:
     """One row per key, kept as a base and the change sets that followed it.
 
     A merge writes only its changes. Every few merges the change sets are folded into one, and into the
-    base once they have as many rows. Versions are committed atomically by one writer, and nothing is
-    ever removed.
+    base once they have as many rows. Versions are committed atomically by one writer.
+
+    Folded versions stay readable until the next fold, which removes those that the same instance wrote.
+    A long-running job therefore keeps a bounded number, and files of other runs are never touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -33,8 +35,8 @@ class KeyedTable:
         return max(self._journal.numbers, default=-1)
 
     def read(self) -> DataFrame:
-        """The rows of the latest version. Later merges do not change what this DataFrame returns."""
-        parts = self._parts()
+        """The rows of the latest version. Later merges do not change them; use them before two more folds."""
+        parts = list(self._parts().values())
         return self._newest_rows(parts).where("NOT deleted").selectExpr(*self._empty.columns) if parts else self._empty
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
@@ -47,7 +49,8 @@ class KeyedTable:
             raise ValueError(f"Version {version} is not newer than the table's version {self.version}")
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
         rows = changes.selectExpr(*self._empty.columns, deleted, f"{version}L AS version")
-        parts = self._parts()
+        current = self._parts()
+        parts = list(current.values())
         if len(parts) <= _MAX_CHANGE_SETS:
             self._journal.commit(version, rows, since=str(version))
             return
@@ -55,14 +58,16 @@ class KeyedTable:
         with Scratch(changes.sparkSession) as scratch:
             rows = self._newest_rows([*folded, scratch.store(rows)])
             self._journal.commit(version, rows, since=str(folded[0].metrics["since"]))
+        self._journal.discard(set(self._journal.numbers) - {*current, version})
 
-    def _parts(self) -> list[Stored]:
-        """The base and the change sets, oldest first. Each stands for all versions from its ``since`` on."""
-        parts = []
+    def _parts(self) -> dict[int, Stored]:
+        """The base and the change sets by version, oldest first. Each stands for all from its ``since`` on."""
+        parts, since = {}, self.version + 1
         for version in reversed(self._journal.numbers):
-            if not parts or version < parts[0].metrics["since"]:
-                parts.insert(0, self._journal.load(version))
-        return parts
+            if version < since:
+                parts[version] = self._journal.load(version)
+                since = parts[version].metrics["since"]
+        return dict(reversed(parts.items()))
 
     def _newest_rows(self, parts: Sequence[Stored]) -> DataFrame:
         """Each key's row from the last part that has it. The first part is not shuffled if the rest is small."""

@@ -61,6 +61,12 @@ class TestScratch:
             assert state.checkpoints <= 4
         assert state.rows == 4
 
+    def test_a_local_session_falls_back_on_its_warehouse(self):
+        folders = [None]
+        context = SimpleNamespace(getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append, master="local")
+        session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+        assert shared_folder(session) == "file:/warehouse/skerry-checkpoints"
+
     def test_a_cluster_must_name_its_shared_folder(self):
         context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

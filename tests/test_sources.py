@@ -201,3 +201,12 @@ class TestKeyedTable:
         assert (rows(before), rows(table.read()), table.version) == ([(1, "old")], [(1, "new")], 4)
         with pytest.raises(ValueError, match="not newer"):
             table.merge(before, version=4)
+
+    def test_a_long_run_removes_its_own_folded_versions_and_no_others(self, spark, tmp_path):
+        KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"]).merge(small_frame(spark, [(0, "earlier")], self.SCHEMA))
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"])
+        for version in range(1, 19):
+            before = table.read()
+            table.merge(small_frame(spark, [(version % 2, str(version))], self.SCHEMA))
+        assert (keyed(before), keyed(table.read())) == ({0: "16", 1: "17"}, {0: "18", 1: "17"})
+        assert {int(folder.name.split("-")[1]) for folder in tmp_path.glob("table-*")} == {0, *range(9, 19)}
