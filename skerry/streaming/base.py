@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skerry.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Streams start one at a time, so that none sees, or restores, the settings of another.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job whose checkpoints and tables lie in ``folder``. A new instance on that folder resumes it."""
@@ -28,7 +35,7 @@ class StreamJob(ABC):
         """The job's table as of the last finished batch."""
 
     def start(self, feed: DataFrame, state_partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
-        """Start all sinks.
+        """Start all sinks. State has no watermark, so it is kept in RocksDB unless the session names a store.
 
         Args:
             feed: The streaming input.
@@ -36,7 +43,10 @@ class StreamJob(ABC):
                 partitions. Spark fixes this at the first start, and every batch commits each of them.
             trigger: The arguments of ``DataStreamWriter.trigger``. By default the sinks catch up and stop.
         """
-        with _shuffle_partitions(self.spark, state_partitions):
+        settings = {_STATE_STORE: self.spark.conf.get(_STATE_STORE, None) or _ROCKS_DB}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _STARTING, _stream_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**(trigger or {"availableNow": True}))
@@ -91,12 +101,16 @@ class UpsertJob(StreamJob):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Set the partitions just for the start of a stream, which takes its own copy of the settings."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, partitions or before)
+def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just for the start of a stream, which takes its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

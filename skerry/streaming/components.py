@@ -98,7 +98,8 @@ def _summary_changes(summary: DataFrame, adds: Stored, ends: Stored) -> DataFram
 class MergeAlerts(UpsertJob):
     """One alert for each added link between two different components of a fixed graph.
 
-    ``links`` is labelled once, when the job's folder is first used.
+    ``links`` is labelled once, when the job's folder is first used. The stream has no state: the stored
+    alerts themselves show which events are redeliveries.
     """
 
     schema = "event_id bigint, src_component bigint, dst_component bigint, smaller_size bigint"
@@ -113,15 +114,17 @@ class MergeAlerts(UpsertJob):
         self.labels = journal.load(0)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return added_links(feed).selectExpr("event_id", "src", "dst").dropDuplicates(["event_id"])
+        return added_links(feed).selectExpr("event_id", "src", "dst")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with Scratch(self.spark) as scratch:
-            adds = scratch.store(batch)
+            adds = scratch.store(batch.distinct())
+            reported = self.table.read().join(adds.lookup("event_id"), "event_id", "left_semi")
             labels = self.labels if self.labels.is_small else rows_of_ends(self.labels.frame, adds)
             alerts = (
                 attach_to_ends(adds.frame, labels, "component", "component_size")
                 .where("src_component <> dst_component")
+                .join(adds.view(reported).lookup("event_id"), "event_id", "left_anti")
                 .selectExpr("*", "least(src_component_size, dst_component_size) AS smaller_size")
             )
             self.table.merge(alerts, version)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -10,22 +11,25 @@ from skerry.plans import files
 from skerry.plans.limits import Limits
 from skerry.streaming.base import StreamJob
 
+_PLAN = "deliveries.json"
+
 
 def replay(archive: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3) -> DataFrame:
     """Stream all rows of ``archive`` through ``job`` and return the job's result.
 
     The rows are delivered unchanged to ``<job folder>/landing``, in consecutive ranges of the non-null
-    integer column ``arrival``. After each delivery the job resumes from its checkpoint, catches up and
-    stops, as a scheduled run would. Deliveries that an interrupted replay completed are not repeated.
+    integer column ``arrival`` that hold about equally many. After each delivery the job resumes from its
+    checkpoint, catches up and stops, as a scheduled run would. An interrupted replay keeps its ranges,
+    and does not repeat the deliveries that it completed.
     """
     spark = archive.sparkSession
-    extent = archive.selectExpr("count(1)", f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)")
-    rows, first, last = extent.collect()[0]
+    if not files.exists(spark, f"{job.folder}/{_PLAN}"):
+        files.publish_text(spark, job.folder, _PLAN, json.dumps(_plan(archive, arrival, deliveries)))
+    rows, bounds = json.loads(files.read_text(spark, f"{job.folder}/{_PLAN}"))
     # A session sized for the whole graph has far more partitions than the state of its feed needs.
     limits = Limits.of(spark)
     partitions = min(limits.shuffle_partitions, max(limits.tasks_for(rows), spark.sparkContext.defaultParallelism))
 
-    bounds = [first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)]
     landing = f"{job.folder}/landing"
     for number, (start, end) in enumerate(pairwise(bounds)):
         delivery = f"{landing}/delivery-{number}"
@@ -35,3 +39,13 @@ def replay(archive: DataFrame, arrival: str, job: StreamJob, deliveries: int = 3
             files.rename(spark, draft, delivery)
         job.catch_up(spark.readStream.schema(archive.schema).parquet(landing, recursiveFileLookup=True), partitions)
     return job.result()
+
+
+def _plan(archive: DataFrame, arrival: str, deliveries: int) -> tuple[int, list[int]]:
+    """The number of rows, and the bounds of the deliveries."""
+    shares = ", ".join(f"{step / deliveries}D" for step in range(deliveries))
+    extent = archive.selectExpr(
+        "count(1)", f"min({arrival})", f"approx_percentile({arrival}, array({shares}))", f"max({arrival})"
+    )
+    rows, first, quantiles, last = extent.first()
+    return rows, [first, *quantiles[1:], last + 1] if rows else [0, 0]

@@ -83,10 +83,11 @@ def test_late_events_replace_a_days_components(run):
     assert run(DailyComponents) == [(at(3).date(), 5, 4, 4), (at(4).date(), 1, 2, 1)]
 
 
-def test_each_merge_is_reported_once(spark, run, graph):
+def test_each_merge_is_reported_once_without_any_state(spark, run, graph, tmp_path):
     links = graph([(5, 50), (6, 60), (60, 61), (7, 8)])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert run(partial(MergeAlerts, links=links)) == [(1, 5, 6, 2), (6, 7, 6, 2), (7, 5, 6, 2)]
+    assert not list(tmp_path.glob("job/checkpoints/table/state/*"))
 
 
 def test_a_replay_runs_several_batches_and_sizes_the_state_by_the_archive(spark, tmp_path):
@@ -99,6 +100,22 @@ def test_a_replay_runs_several_batches_and_sizes_the_state_by_the_archive(spark,
     assert len(list(tmp_path.glob("checkpoints/table/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
 
 
+def test_an_outlying_id_does_not_unbalance_the_deliveries(spark, tmp_path):
+    lines = spark.range(900).selectExpr("IF(id = 0, 1000000000000, id) AS line_id", "'a' file_path", "'1 2' line_text")
+    assert replay(lines, "line_id", EdgeIngest(spark, str(tmp_path))).count() == 900
+    sizes = [spark.read.parquet(str(delivery)).count() for delivery in tmp_path.glob("landing/delivery-*")]
+    assert sizes == pytest.approx([300] * 3, abs=5)
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_kept_in_rocksdb_unless_the_session_names_a_store(spark, tmp_path, chosen):
+    key, archive = "spark.sql.streaming.stateStore.providerClass", spark.createDataFrame(FIRST, SCHEMAS["link_events"])
+    with settings(spark, {key: f"org.apache.spark.sql.execution.streaming.state.{chosen}"} if chosen else {}):
+        replay(archive, "event_id", LinkState(spark, str(tmp_path)), deliveries=1)
+    assert (chosen or "RocksDBStateStoreProvider") in (tmp_path / "checkpoints/table/offsets/0").read_text()
+    assert spark.conf.get(key, None) is None
+
+
 def test_each_line_is_appended_once(spark, run, tmp_path):
     # The malformed line is made up.
     batches = [[(1, "a", "1 2"), (2, "a", "# note")], [(3, "a", "1 2"), (4, "a", "oops"), (5, "a", "3 3")]]
