@@ -1,13 +1,14 @@
 """Cut a graph into pieces of equal size with few edges between them.
 
 Nodes are clustered at several scales and lined up so that each cluster is one stretch, and the line is
-cut into equal parts (Aydin, Bateni and Mirrokni, 2016). Pieces then trade nodes one for one where that
-shortens the cut, so their sizes never differ by more than one node.
+cut into equal parts (Aydin, Bateni and Mirrokni, 2016). Pieces then trade nodes one for one for as long
+as that shortens the cut, so their sizes never differ by more than one node.
 """
 
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,40 +18,43 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, contract_edges, degrees, merge_parallel, simple_edges, symmetrize
 from skerry.plans.ordering import number_rows, offsets_in_groups
 from skerry.plans.scratch import Scratch, Stored, store
-from skerry.plans.skew import join_skewed
+from skerry.plans.skew import RepeatedJoin, join_skewed
 
 log = logging.getLogger(__name__)
 
 # A node with this many times the mean degree links unrelated clusters, and is left out of clustering.
 _HUB_FACTOR = 12
+
+# Votes only make the finest clusters. Merging then goes on until there are no more clusters than pieces.
 _VOTES = 4
-_MERGE_LEVELS = 2
 
 
-def balanced_cut(edges: DataFrame, pieces: int, trades: int = 3) -> DataFrame:
+def balanced_cut(edges: DataFrame, pieces: int) -> DataFrame:
     """``(node, piece, degree, cut_edges)``, where ``cut_edges`` counts a node's neighbours in other pieces.
 
     Args:
         edges: ``(src, dst)``; direction, repeats and self-loops are ignored.
         pieces: The number of pieces, which are numbered from 0.
-        trades: The most passes of trading. They end earlier if one does not shorten the cut.
     """
     with Scratch(edges.sparkSession) as scratch:
         simple = scratch.store(simple_edges(edges))
-        line = _line_up(simple)
+        line = _line_up(simple, pieces)
         first_cut = line.frame.selectExpr("node", f"int(position * {pieces} DIV {max(line.rows, 1)}) AS piece")
-        best = _assess(simple, scratch.store(first_cut, line))
-        for attempt in range(trades):
-            traded = _assess(simple, _trade(best, pieces, attempt))
-            log.info("Trading changes the cut from %d to %d edges", best.metrics["cut"], traded.metrics["cut"])
-            if traded.metrics["cut"] >= best.metrics["cut"]:
-                break
-            best = traded
+        with RepeatedJoin(symmetrize(simple.frame), "nbr") as adjacency:
+            best = _assess(adjacency, scratch.store(first_cut, line))
+            for attempt in count():
+                assignment = _trade(best, pieces, attempt)
+                traded = _assess(adjacency, assignment)
+                log.info("Trading changes the cut from %d to %d edges", best.metrics["cut"], traded.metrics["cut"])
+                if traded.metrics["cut"] >= best.metrics["cut"]:
+                    break
+                scratch.drop(best, assignment)
+                best = traded
         log.info("%d pieces cut %d of %d edges", pieces, best.metrics["cut"], simple.rows)
         return scratch.keep(best).frame.selectExpr("node", "piece", "degree", "cut_edges")
 
 
-def _line_up(simple: Stored) -> Stored:
+def _line_up(simple: Stored, pieces: int) -> Stored:
     """``(node, position)``, with the members of each cluster next to each other."""
     nodes = store(degrees(simple.frame), simple)
     is_ordinary = f"greatest(src_degree, dst_degree) <= {_HUB_FACTOR * 2 * simple.rows // max(nodes.rows, 1)}"
@@ -58,23 +62,23 @@ def _line_up(simple: Stored) -> Stored:
     ties = store(without_hubs.selectExpr("src", "dst", "1L AS weight"), simple)
 
     clusters = vote_labels(ties, _VOTES)
-    placed, scales = nodes.frame.selectExpr("node"), ["node"]
-    for level in range(_MERGE_LEVELS + 1):
-        if level:
-            between = contract_edges(ties.frame, clusters, "weight")
-            ties = store(merge_parallel(between, "sum(weight) AS weight"), clusters)
-            strongest = symmetrize(ties.frame, "weight").groupBy(F.expr("node AS src"))
-            clusters = label_nodes(strongest.agg(F.expr("max(struct(weight, nbr)).nbr AS dst")), like=clusters)
-        placed = join_skewed(placed, clusters.select(f"node AS {scales[0]}", "component"), scales[0], "left")
-        placed = placed.selectExpr(*scales, f"coalesce(component, {scales[0]}) AS cluster{level}")
+    placed, scales = nodes.select("node"), ["node"]
+    for level in count():
+        joined = join_skewed(placed.frame, clusters.select(f"node AS {scales[0]}", "component"), scales[0], "left")
+        placed = store(joined.selectExpr(*scales, f"coalesce(component, {scales[0]}) AS cluster{level}"), placed)
         scales.insert(0, f"cluster{level}")
-    return number_rows(placed, scales, "position", nodes)
+        ties = store(merge_parallel(contract_edges(ties.frame, clusters, "weight"), "sum(weight) AS weight"), clusters)
+        strongest = symmetrize(ties.frame, "weight").groupBy(F.expr("node AS src"))
+        picks = store(strongest.agg(F.expr("max(struct(weight, nbr)).nbr AS dst")), ties)
+        if picks.rows <= pieces:
+            return number_rows(placed.frame, scales, "position", nodes)
+        clusters = label_nodes(picks.frame, like=picks)
 
 
-def _assess(simple: Stored, assignment: Stored) -> Stored:
+def _assess(adjacency: RepeatedJoin, assignment: Stored) -> Stored:
     """Add each node's ``degree`` and ``cut_edges``, and the ``target`` piece that it would rather be in."""
     pulls = (
-        join_skewed(symmetrize(simple.frame), assignment.select("node AS nbr", "piece AS target"), "nbr")
+        adjacency.join(assignment.select("node AS nbr", "piece AS target"))
         .groupBy("node", "target")
         .agg(F.expr("count(1) AS pull"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators.edges import symmetrize
 from skerry.plans.scratch import Scratch, Stored
-from skerry.plans.skew import join_skewed
+from skerry.plans.skew import RepeatedJoin
 
 
 def vote_labels(simple: Stored, iterations: int) -> Stored:
@@ -19,19 +19,19 @@ def vote_labels(simple: Stored, iterations: int) -> Stored:
     """
     if iterations < 1:
         raise ValueError("At least one vote is needed")
-    with Scratch(simple.frame.sparkSession) as scratch:
-        adjacency = symmetrize(simple.frame)
+    adjacency = symmetrize(simple.frame)
+    with Scratch(simple.frame.sparkSession) as scratch, RepeatedJoin(adjacency, "nbr") as voters:
         # In the first vote all labels differ, so the smallest wins.
         first_vote = adjacency.groupBy("node").agg(F.expr("least(node, min(nbr)) AS component"))
         labels = scratch.store(first_vote, simple)
         for _ in range(iterations - 1):
-            labels = scratch.advance(labels, _vote(adjacency, labels))
+            labels = scratch.advance(labels, _vote(voters, labels))
         return scratch.keep(labels)
 
 
-def _vote(adjacency: DataFrame, labels: Stored) -> DataFrame:
+def _vote(voters: RepeatedJoin, labels: Stored) -> DataFrame:
     return (
-        join_skewed(adjacency, labels.select("node AS nbr", "component"), "nbr")
+        voters.join(labels.select("node AS nbr", "component"))
         .drop("nbr")
         .unionByName(labels.frame)
         .groupBy("node", "component")

@@ -15,7 +15,7 @@ from skerry.operators.components import with_component_size
 from skerry.operators.edges import degrees, proper_edges, simple_edges, symmetrize
 from skerry.plans.frames import small_frame
 from skerry.plans.scratch import Scratch, Stored, measure
-from skerry.plans.skew import join_skewed
+from skerry.plans.skew import RepeatedJoin
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -88,30 +88,31 @@ def estimate_component_count(edges: DataFrame, error: float) -> DataFrame:
 def estimate_hop_plot(edges: DataFrame, max_hops: int, sources: int = 500) -> DataFrame:
     """``(hops, approx_pairs)``: how many ordered node pairs lie within 1 to ``max_hops`` edges.
 
-    About ``sources`` sampled nodes are searched from at once, one bit each. The sample favours nodes
-    that are likely to reach many others and is weighted back, which keeps the error at a few percent
-    even when hubs account for most pairs. One hop is counted exactly.
+    ``sources`` sampled nodes are searched from at once, one bit each. The sample favours nodes that are
+    likely to reach many others, and each counts by the inverse of its chance to be drawn. That keeps the
+    error at a few percent even when hubs account for most pairs. One hop is counted exactly.
     """
     spark = edges.sparkSession
-    links = proper_edges(edges)
-    with Scratch(spark):
-        reach = _likely_reach(links)
-        estimates = [float(reach.rows + 2 * simple_edges(links).count())]
-        if reach.rows:
-            for pairs in _weighted_reach(links, _sample_sources(reach, sources), max_hops)[1:]:
-                estimates.append(max(pairs, estimates[-1]))
+    with Scratch(spark) as scratch:
+        simple = scratch.store(simple_edges(edges))
+        with RepeatedJoin(symmetrize(simple.frame), "nbr") as adjacency:
+            reach = _likely_reach(simple, adjacency)
+            estimates = [float(reach.rows + 2 * simple.rows)]
+            if reach.rows:
+                for pairs in _weighted_reach(simple, adjacency, _sample_sources(reach, sources), max_hops)[1:]:
+                    estimates.append(max(pairs, estimates[-1]))
     estimates += estimates[-1:] * (max_hops - len(estimates))
     return small_frame(spark, enumerate(estimates, start=1), "hops int, approx_pairs double")
 
 
-def _likely_reach(links: DataFrame) -> Stored:
+def _likely_reach(simple: Stored, adjacency: RepeatedJoin) -> Stored:
     """Upper bounds on how many nodes each node reaches: by short walks, and in all. Metrics hold their sums."""
-    with Scratch(links.sparkSession) as scratch:
-        labels = contraction.label_nodes(links)
+    with Scratch(simple.frame.sparkSession) as scratch:
+        labels = contraction.label_nodes(simple.frame, like=simple)
         bounds = with_component_size(labels).selectExpr("node", "double(component_size) AS size")
-        walks = scratch.store(degrees(links).selectExpr("node", "double(degree) AS walks"), labels)
+        walks = scratch.store(degrees(simple.frame).selectExpr("node", "double(degree) AS walks"), labels)
         for length in _WALK_LENGTHS:
-            onward = join_skewed(symmetrize(links), walks.select("node AS nbr", "walks"), "nbr")
+            onward = adjacency.join(walks.select("node AS nbr", "walks"))
             walks = scratch.store(onward.groupBy("node").agg(F.expr("sum(walks) AS walks")), labels)
             bounds = bounds.join(walks.lookup(), "node").selectExpr(
                 *bounds.columns, f"least(walks, size) AS walks{length}"
@@ -120,24 +121,29 @@ def _likely_reach(links: DataFrame) -> Stored:
 
 
 def _sample_sources(reach: Stored, sources: int) -> list[tuple[object, float]]:
-    """A stratified sample of about ``sources`` nodes, each with the number of nodes that it stands for."""
-    importance = " + ".join(f"{name} / {total}D" for name, total in reach.metrics.items())
-    # A node of stratum s is drawn with probability 2**s.
-    stratum = f"least(0D, rint(log2(({importance}) * {sources / len(reach.metrics)}D)))"
-    strata = (
-        reach.frame.selectExpr("node", f"{'0D' if reach.rows <= sources else stratum} AS stratum")
-        .groupBy("stratum")
-        .agg(
-            F.expr("count(1) AS nodes"),
-            F.expr("collect_list(IF(shiftrightunsigned(xxhash64(node), 1) <= pow(2, 63 + stratum), node, NULL))"),
-        )
-    )
-    return [(node, nodes / len(drawn)) for _, nodes, drawn in sorted(strata.collect()) for node in sorted(drawn)]
+    """Draw ``sources`` nodes by priority sampling (Duffield, Lund and Thorup, 2007), each with its weight.
 
-
-def _weighted_reach(links: DataFrame, sample: Sequence[tuple[object, float]], max_hops: int) -> list[float]:
+    A node's ticket is a random number divided by its importance, and the lowest tickets win. Its chance is
+    then its importance times the first losing ticket, or 1 if that is more or nobody loses.
+    """
+    shares = " + ".join(f"{name} / {total}D" for name, total in reach.metrics.items())
+    # Powers of two leave few different weights, and the bits of one weight are counted together.
+    nodes = reach.frame.selectExpr("node", f"pow(2, rint(log2({shares}))) AS importance")
+    tickets = nodes.selectExpr("*", "(xxhash64(node) / pow(2, 64) + 0.5) / importance AS ticket")
+    lowest = tickets.orderBy("ticket", "node").limit(sources + 1).collect()
+    losing = min((row.ticket for row in lowest[sources:]), default=math.inf)
+    certain = [row for row in lowest[:sources] if row.importance * losing >= 1]
+    lucky = [row for row in lowest[:sources] if row.importance * losing < 1]
+    # The inverse chances are scaled to reproduce the known total importance, which removes most of the noise.
+    rest = nodes.selectExpr("sum(importance)").first()[0] - sum(row.importance for row in certain)
+    return [(row.node, 1.0) for row in certain] + [(row.node, rest / len(lucky) / row.importance) for row in lucky]
+
+
+def _weighted_reach(
+    simple: Stored, adjacency: RepeatedJoin, sample: Sequence[tuple[object, float]], max_hops: int
+) -> list[float]:
     """For 1, 2, ... hops, the weighted number of (source, node) pairs within that distance."""
-    spark = links.sparkSession
+    spark = simple.frame.sparkSession
     words = [f"word{index}" for index in range(math.ceil(len(sample) / _WORD_BITS))]
     seeds, masks = [], defaultdict(int)
     for position, (node, weight) in enumerate(sample):
@@ -148,13 +154,13 @@ def _weighted_reach(links: DataFrame, sample: Sequence[tuple[object, float]], ma
     bits = " + ".join(f"bit_count({word})" for word in words)
 
     with Scratch(spark) as scratch:
-        schema = ", ".join([f"node {dict(links.dtypes)['src']}", *(f"{word} bigint" for word in words)])
+        schema = ", ".join([f"node {dict(simple.frame.dtypes)['src']}", *(f"{word} bigint" for word in words)])
         state = scratch.store(small_frame(spark, seeds, schema).selectExpr("*", "true AS grew"), grew="count(1)")
         totals = []
         while state.metrics["grew"] and len(totals) < max_hops:
             senders = state.where("grew", state.metrics["grew"]).select("node AS nbr", *words)
             merged = (
-                join_skewed(symmetrize(links), senders, "nbr")
+                adjacency.join(senders)
                 .selectExpr("node", *words, "0 AS old_bits")
                 .unionByName(state.frame.selectExpr("node", *words, f"{bits} AS old_bits"))
                 .groupBy("node")

@@ -39,9 +39,6 @@ def label_history(edges: DataFrame, last_stage: int) -> Stored:
             if first > 1:
                 arriving = _joining_edges(arriving, current)
             graphs = arriving.selectExpr("src", "dst", f"explode(sequence(stage, {last})) AS stage")
-            if are_few:
-                # Each stage's graph fits in a block, and is finished at once if it stays together.
-                graphs = graphs.repartition(scratch.limits.tasks_for(later.rows * (last + 1 - first)), "stage")
             changes = _label_changes(graphs, current)
             history.append(scratch.keep(changes))
             if last < last_stage:

@@ -57,8 +57,12 @@ def propagated_pairs(linked: DataFrame) -> DataFrame:
 
 def _emit_by_join(adjacency: DataFrame, like: Stored | None = None) -> DataFrame:
     links = store(min_links(adjacency), like)
+    emitted = links.frame.selectExpr("node AS src", "min_nbr AS dst", "false AS is_propagated")
+    if not links.rows:
+        # Late hubs are the roots of large components, which are local minima and hand nothing on.
+        return emitted
     propagated = propagated_pairs(join_skewed(adjacency, links, "node")).selectExpr("*", "true AS is_propagated")
-    return propagated.unionByName(links.frame.selectExpr("node AS src", "min_nbr AS dst", "false AS is_propagated"))
+    return propagated.unionByName(emitted)
 
 
 def _emit_from_lists(adjacency: DataFrame, collect: str, smallest: str) -> DataFrame:

@@ -57,8 +57,8 @@ def test_the_component_count_is_within_the_allowed_error(graph, as_if_large, err
     ],
     ids=["exact when all nodes are sources", "a hub and a small giant among many pairs"],
 )
-def test_the_hop_plot_counts_pairs_within_each_distance(graph, edges, tolerance):
+def test_the_hop_plot_counts_pairs_within_each_distance(spark, tables, edges, tolerance):
     neighbors = brute.neighbors(edges)
     at_distance = Counter(hops for node in neighbors for hops in brute.distances(neighbors, node).values())
-    exact = {limit: sum(at_distance[hops] for hops in range(limit + 1)) for limit in range(1, 7)}
-    assert keyed(estimates.estimate_hop_plot(graph(edges), max_hops=6)) == pytest.approx(exact, rel=tolerance)
+    exact = {limit: sum(at_distance[hops] for hops in range(limit + 1)) for limit in range(1, 11)}
+    assert keyed(jobs.approx_hop_plot(spark, tables(web_links=edges))) == pytest.approx(exact, rel=tolerance)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter, defaultdict
 
@@ -56,14 +57,17 @@ def test_only_the_giant_component_is_split_and_its_pieces_are_equal(spark, table
     assert Counter(pieces.values()) == Counter(place * 8 // size for place in range(size))
 
 
-def test_a_balanced_cut_finds_planted_clusters(graph):
+def test_a_balanced_cut_finds_planted_clusters_and_trades_until_there_is_no_gain(graph, caplog):
     ids = shuffled(range(800))
     clusters = [ids[start : start + 20] for start in range(0, 800, 20)]
     inner = [edge for seed, nodes in enumerate(clusters) for edge in path(nodes) + random_edges(nodes, 70, seed)]
     edges = inner + random_edges(ids, 100, seed=1) + [(node, 999) for node in ids[::4]]
 
-    placed = keyed(balanced_cut(graph(edges), pieces=4))
+    with caplog.at_level(logging.INFO, "skerry"):
+        placed = keyed(balanced_cut(graph(edges), pieces=4))
 
+    *gains, last = [record.args[0] - record.args[1] for record in caplog.records if record.msg.startswith("Trading")]
+    assert all(gain > 0 for gain in gains) and last <= 0
     neighbors = brute.neighbors(edges)
     piece = {node: values[0] for node, values in placed.items()}
     assert placed == {

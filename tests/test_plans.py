@@ -6,13 +6,16 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from skerry import Scratch, connected_components
 from skerry.jobs.registry import JOBS
+from skerry.operators.communities import vote_labels
 from skerry.operators.edges import attach_to_ends
+from skerry.plans import skew
 from skerry.plans.ordering import number_rows, offsets_in_groups
 from skerry.plans.scratch import shared_folder
-from skerry.plans.skew import join_skewed, split_hot_keys
+from skerry.plans.skew import RepeatedJoin, join_skewed, split_hot_keys
 from tests.helpers import bag, keyed, rows, settings, shuffled
 
 
@@ -94,6 +97,31 @@ class TestJoins:
         assert sum(loads) == 300_000
         assert max(loads) < 1.25 * 300_000 / 8
 
+    def test_a_hundred_hot_keys_are_all_spread_without_adaptive_execution(self, spark, scratch):
+        left = spark.range(0, 600_000, numPartitions=6).selectExpr("id % 100 AS node", "id")
+        table = scratch.store(spark.range(1000).selectExpr("id AS node"))
+        plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, plain | {"spark.sql.shuffle.partitions": "50", "spark.skerry.hotKeyRows": "2000"}):
+            loads = keyed(join_skewed(left, table, "node").groupBy(F.spark_partition_id()).count()).values()
+        assert sum(loads) == 600_000
+        assert max(loads) < 1.25 * 600_000 / 50
+
+    def test_ten_votes_sample_their_adjacency_once(self, graph, scratch, as_if_large, monkeypatch):
+        samples, sample = [], skew._sample
+        monkeypatch.setattr(skew, "_sample", lambda *arguments: samples.append(1) or sample(*arguments))
+        labels = vote_labels(scratch.store(graph([(0, leaf) for leaf in range(1, 200)])), 10)
+        assert keyed(labels.frame) == dict.fromkeys(range(200), 0)
+        assert len(samples) == 1
+
+    def test_a_repeated_join_shuffles_only_the_table(self, spark, scratch, as_if_large):
+        left = spark.range(400).selectExpr("least(id, 200) AS node", "id")
+        table = scratch.store(spark.range(300).selectExpr("id AS node"))
+        with RepeatedJoin(left, "node") as repeated:
+            joined = repeated.join(table)
+            assert bag(joined) == bag(left)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_salting_does_not_change_a_join(self, spark, scratch, as_if_large, how):
         key = "int(CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id - 1 END) AS node"
