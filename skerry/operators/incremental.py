@@ -71,17 +71,36 @@ def changed_labels(labels: DataFrame, ends: Stored, by: Sequence[str] = ()) -> D
 def repaired_labels(labels: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """``(node, component, deleted)``: what adds and removes change in the stored ``labels`` of ``links``.
 
-    Only the components in which an event names a node are labelled again.
+    Only the components that lose an edge are labelled again. Adds are then folded in, which touches only
+    the components that they join.
     """
     with Scratch(labels.sparkSession) as scratch:
         decisions = scratch.store(deciding_events(proper_edges(events)))
-        named = labels.join(_distinct_ends(decisions).lookup(), "node", "left_semi")
-        touched = scratch.store(named.selectExpr("component").distinct(), decisions)
-        before = scratch.keep(scratch.store(join_skewed(labels, touched, "component", "left_semi")))
-        nearby = join_skewed(proper_edges(links), before.select("node AS src"), "src", "left_semi")
-        after = scratch.keep(label_nodes(apply_decisions(nearby, decisions)))
-    compared = compare_labels(before.frame, after.frame).where("NOT old_component <=> new_component")
-    return compared.selectExpr("node", "new_component AS component", "new_component IS NULL AS deleted")
+        lost = _lost_edges(links, decisions)
+        touched = scratch.store(rows_of_ends(labels, lost).frame.select("component").distinct(), lost)
+        split, current = labels.limit(0), labels
+        if touched.rows:
+            before = scratch.store(join_skewed(labels, touched, "component", "left_semi"))
+            nearby = join_skewed(_undirected(links), before.select("node AS src"), "src", "left_semi")
+            after = label_nodes(join_skewed(nearby, lost, ["src", "dst"], "left_anti", keys_from=_undirected(links)))
+            split = before.frame.select("node").join(after.lookup(), "node", "left")
+            current = join_skewed(labels, touched, "component", "left_anti").unionByName(after.frame)
+        merged = changed_labels(current, relabel_ends(current, decisions.where("is_present").select("src", "dst")))
+        newest = split.unionByName(merged.drop("old_component")).groupBy("node").agg(F.expr("min(component) AS new"))
+        changed = scratch.keep(scratch.store(newest.join(labels, "node", "left").where("NOT new <=> component")))
+    return changed.frame.selectExpr("node", "new AS component", "new IS NULL AS deleted")
+
+
+def _lost_edges(links: DataFrame, decisions: Stored) -> Stored:
+    """The undirected edges of ``links``, with ``src < dst``, of which the decisions leave neither direction."""
+    named = decisions.view(symmetrize(decisions.frame).toDF("src", "dst").distinct(), 2 * decisions.rows)
+    existing = store(join_skewed(links, named, ["src", "dst"], "left_semi").select("src", "dst").distinct(), decisions)
+    staying = apply_decisions(existing.frame, decisions)
+    return store(_undirected(existing.frame).subtract(_undirected(staying)), existing)
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    return proper_edges(links).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
 
 
 def compare_labels(old: DataFrame, new: DataFrame) -> DataFrame:

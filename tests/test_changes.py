@@ -49,6 +49,15 @@ def test_a_repair_splits_merges_and_deletes_but_leaves_untouched_components_alon
     assert keyed(repair) == upserts | {20: (None, True), 21: (None, True)}
 
 
+def test_events_that_remove_no_edge_and_join_nothing_relabel_nothing(spark, graph):
+    links = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5)]
+    # The stored label of node 5 is wrong on purpose: only relabelling its component would correct it.
+    stored = spark.createDataFrame(list((brute.components(links) | {5: 5}).items()), incremental.LABEL_SCHEMA)
+    events = [("add", 2, 3), ("add", 1, 3), ("remove", 1, 4), ("remove", 2, 1), ("remove", 3, 4), ("add", 4, 3)]
+    changes = feed(spark, [(key, at(3), *event) for key, event in enumerate(events)])
+    assert rows(incremental.repaired_labels(stored, graph(links), changes)) == []
+
+
 def test_history_and_growth_over_more_stages_than_one_pass_holds(spark, scratch):
     draw, last = random.Random(1), 35
     edges = [(*edge, draw.choice([0, *range(2, last)])) for edge in random_edges(range(120), 130, seed=2)]
