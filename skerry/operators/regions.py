@@ -52,7 +52,7 @@ def cut_into_regions(edges: Stored) -> Regions:
             return Regions(placed, None)
 
         large = join_skewed(placed.frame, oversized, "region", "left_semi").drop("region")
-        nodes = scratch.store(degrees(large).toDF("node", "load"), placed)
+        nodes = scratch.store(degrees(large.select("src", "dst")).toDF("node", "load"), placed)
         # An edge goes with its lighter end, which spreads a hub's edges over its neighbours' regions.
         region = f"""CASE WHEN least(src_load, dst_load) > {capacity} THEN xxhash64(src, dst)
                           WHEN src_load <= dst_load THEN src_region ELSE dst_region END AS region"""

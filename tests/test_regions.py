@@ -40,7 +40,7 @@ def test_regions_are_bounded_and_follow_a_path_even_beside_a_hub(graph, scratch)
     nodes = shuffled(range(NODES))
     edges = path(nodes) + [(node, -1) for node in nodes] + [(-2, -3)]
     regions = cut_into_regions(scratch.store(graph(edges)))
-    placed = {(src, dst): region for src, dst, region in rows(regions.edges.frame)}
+    placed = {(src, dst): region for src, dst, region in rows(regions.edges.frame["src", "dst", "region"])}
     assert bag(regions.edges.frame.drop("region")) == Counter(edges)
     assert max(Counter(placed.values()).values()) <= BLOCK_ROWS
     assert sum(placed[one] != placed[other] for one, other in path(path(nodes))) < 20
