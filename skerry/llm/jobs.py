@@ -187,3 +187,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` that is held out. One without an id is not."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 2")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        main_texts,
+        url_verdicts,
+        language_predictions,
+        boilerplate_free_texts,
+        near_duplicate_components,
+        repeated_passages,
+        benchmark_overlap,
+        language_model_scores,
+        token_digests,
+        nearest_embeddings,
+    )
+}

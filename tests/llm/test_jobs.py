@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import html
-import inspect
 import re
 
 import duckdb
@@ -15,13 +14,11 @@ import pytest
 import corpus_pipeline
 from skerry.llm import jobs
 from skerry.llm.bpe import decode
+from skerry.llm.jobs import JOBS
 from skerry.llm.tables import DOCUMENT_COLUMNS
 from tests.helpers import bag, keyed, rows, table_rows
 from tests.llm.samples import ODD_TEXTS, prose
 
-FUNCTIONS = inspect.getmembers(jobs, inspect.isfunction)
-JOBS = {name: job for name, job in FUNCTIONS if job.__module__ == jobs.__name__ and not name.startswith("_")}
-
 ODD_ROWS = {
     "documents": [{"doc_id": 1000 + number, "text": text} for number, text in enumerate(ODD_TEXTS)],
     "pages": [{"page_id": 1000}],
