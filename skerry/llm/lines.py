@@ -27,6 +27,7 @@ def drop_boilerplate_lines(
     *,
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Rewrite ``text`` without the lines that more than ``ratio`` of its host's pages contain.
 
@@ -41,6 +42,8 @@ def drop_boilerplate_lines(
         text: The column to rewrite.
         ratio: The share of a site's pages above which a line is boilerplate.
         min_pages: The fewest pages that must contain a line, so that small sites keep their own text.
+        copies_count_once: Count a site's pages with the same lines as one, so that an article which was
+            copied many times is not taken for boilerplate.
 
     Returns:
         One row per page, with ``n_lines`` and ``n_dropped`` added.
@@ -51,11 +54,14 @@ def drop_boilerplate_lines(
     site = F.coalesce(F.concat(F.lit("/"), host.cast("string")), F.lit(""))
     split = pack(pages, site=site, lines=F.split(column(text).cast("string"), "\n"))
     with Scratch(pages.sparkSession) as scratch:
-        filled = pages.where(column(text).isNotNull())
-        totals = scratch.store(filled.groupBy(site.alias("site")).agg(F.expr("count(1) AS total")))
         keys = F.array_distinct(F.transform(F.filter("lines", lambda line: _trimmed(line) != ""), _key))
-        counts = split.select("site", F.explode_outer(keys).alias("line")).groupBy("site", "line").count()
-        common = join_skewed(counts.where(F.col("count") >= min_pages), totals, "site")
+        listed = split.where("lines IS NOT NULL").select("site", keys.alias("keys"))
+        # Every page also lists a null, whose count is the site's total.
+        line = F.explode_outer(F.array_append("keys", F.lit(None).cast("long"))).alias("line")
+        counted = (listed.distinct() if copies_count_once else listed).select("site", line).groupBy("site", "line")
+        counts = scratch.store(counted.count().where(F.col("count") >= min_pages), sites="count_if(line IS NULL)")
+        totals = counts.where("line IS NULL", counts.metrics["sites"]).select("site", "count AS total")
+        common = join_skewed(counts.frame.where("line IS NOT NULL"), totals, "site")
         lists = common.where(F.col("count") / F.col("total") > ratio).groupBy("site")
         boilerplate = scratch.keep(scratch.store(lists.agg(F.collect_list("line").alias("of_site"))))
 

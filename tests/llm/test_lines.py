@@ -23,6 +23,13 @@ def test_lines_are_judged_by_their_share_of_their_own_site(table, at_any_size):
     assert [found[page][1] for page in range(120, 129)] == ["Menu", "x\nx\nx", "", "", "", "", "Same", "Copy", "Copy"]
 
 
+def test_copies_can_count_as_one_page(table):
+    texts = ["Footer\nA much copied article"] * 30 + [f"Footer\nown {page}" for page in range(10)]
+    pages = table([(n, "site", text) for n, text in enumerate(texts)], PAGES)
+    found = drop_boilerplate_lines(pages, "host", copies_count_once=True)
+    assert keyed(found.select("id", "text")) == {n: text.removeprefix("Footer\n") for n, text in enumerate(texts)}
+
+
 def test_odd_and_long_texts_stay_whole(table):
     long = "\n".join(map(str, range(60_000)))
     texts = [*ODD_TEXTS, f"{long}\nFooter", "Footer", "Footer"]
