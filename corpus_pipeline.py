@@ -32,8 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are boilerplate in their source, and the documents that this leaves blank."""
-    cleaned = drop_boilerplate_lines(docs.select(*DOCUMENT_COLUMNS), "source")
+    """Drop the lines that are boilerplate in their source, and the documents that this leaves blank.
+
+    Copies of a document count once here, so that the next stage can keep one of them.
+    """
+    cleaned = drop_boilerplate_lines(docs.select(*DOCUMENT_COLUMNS), "source", copies_count_once=True)
     filled = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return filled.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
