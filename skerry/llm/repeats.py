@@ -98,7 +98,9 @@ def _shared_pieces(texts: DataFrame, census: Stored, length: int) -> DataFrame:
     by_text = census.frame.where("doc IS NOT NULL").groupBy("doc", F.expr(f"word & {~_OFFSET_MASK} AS origin"))
     unique = store(by_text.agg(F.expr("collect_list(struct(word, mask)) AS masks")))
     marked = join_skewed(texts, unique, ["doc", "origin"], "left").select(*texts.columns, "masks")
-    return map_slices(marked, partial(_cut_pieces, length, frequent), f"{_SPAN_COLUMNS}, route bigint, piece binary")
+    # Which copies meet in a slice depends on the order of the rows, which a retried task must see again.
+    ordered = marked.sortWithinPartitions("doc", "origin")
+    return map_slices(ordered, partial(_cut_pieces, length, frequent), f"{_SPAN_COLUMNS}, route bigint, piece binary")
 
 
 def _merge_spans(found: DataFrame, length: int) -> DataFrame:

@@ -101,7 +101,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, scratch, sample_dirs, t
         55: (prose(120, 55, "fr"), None),
     }
     documents = [dict(zip(DOCUMENT_COLUMNS, (doc, *row, "site", None))) for doc, row in texts.items()]
-    added = {"documents": documents + documents[1:2], "benchmark": [{"item_id": 1, "text": prose(15, 99)}]}
+    added = {"documents": documents + documents[1:2] * 20, "benchmark": [{"item_id": 1, "text": prose(15, 99)}]}
     result = corpus_pipeline.run(spark, write_tables(sample_dirs / "sf0.001", tmp_path, added, keep_sample=False))
     expected = clean | {55: (texts[55][0], "fr")}
     found = keyed(decode(result, tokenizer).select("doc_id", "text", "lang", "n_chars"))
