@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import flat_values
+from skerry.llm.arrays import flat_values, ranges
 from skerry.llm.impact_index import ImpactIndex
 from skerry.plans.blocks import ship_code
 from skerry.plans.limits import Limits
@@ -45,11 +46,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, count: int, *,
     asking, indexed = store(_usable(queries)), store(_usable(candidates))
     rows, columns = (-(-table.rows // block_rows) or 1 for table in (asking, indexed))
     # Tiles are numbered row by row in a grid of query blocks by candidate blocks.
-    across = f"transform(sequence(0L, {columns - 1}), at -> pmod(hash(serial), {rows}L) * {columns} + at)"
-    down = f"transform(sequence(0L, {rows - 1}), at -> at * {columns} + pmod(hash(serial), {columns}))"
+    across = f"transform(sequence(0, {columns - 1}), at -> pmod(hash(serial), {rows}) * {columns} + at)"
+    down = f"transform(sequence(0, {rows - 1}), at -> at * {columns} + pmod(hash(serial), {columns}))"
     tasks = min(rows * columns, Limits.of(queries.sparkSession).shuffle_partitions)
     left, right = (
-        table.frame.selectExpr("*", f"explode({tiles}) AS tile").repartition(tasks, "tile").groupBy("tile")
+        table.frame.selectExpr("*", f"explode({tiles}) AS tile").repartitionById(tasks, "tile").groupBy("tile")
         for table, tiles in ((asking, across), (indexed, down))
     )
     found = left.cogroup(right).applyInArrow(answer, "serial bigint, query_id bigint, vec_id bigint, score bigint")
@@ -68,14 +69,21 @@ def _search_block(asking: pa.Table, indexed: pa.Table, count: int) -> pa.Table:
     parts = [np.zeros((4, 0), np.int64)]
     if len(asking) and len(indexed):
         indexed = indexed.sort_by("vec_id")
-        values, bounds = flat_values(pa.concat_arrays([*asking["vector"].chunks, *indexed["vector"].chunks]))
-        lengths = np.diff(bounds)
-        vectors = np.zeros((len(lengths), lengths.max()), np.int64)
-        vectors[np.arange(lengths.max()) < lengths[:, None]] = values
-        index = ImpactIndex(indexed["vec_id"].to_numpy(), vectors[len(asking) :])
+        # Components beyond the longest vector of either side only ever meet zeros.
+        width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, indexed))
+        index = ImpactIndex(indexed["vec_id"].to_numpy(), _matrix(indexed["vector"], width))
         serials, ids = asking["serial"].to_numpy(), asking["vec_id"].to_numpy()
+        vectors = _matrix(asking["vector"], width)
         for batch in np.array_split(np.arange(len(asking)), -(-len(asking) // _QUERIES_AT_ONCE)):
             found = index.search(ids[batch], vectors[batch], count)
             rows = batch[found.queries]
             parts.append([serials[rows], ids[rows], index.ids[found.candidates], found.scores])
     return pa.table(list(np.concatenate(parts, axis=1)), ["serial", "query_id", "vec_id", "score"])
+
+
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    values, bounds = flat_values(vectors.combine_chunks())
+    lengths = np.minimum(np.diff(bounds), width)
+    matrix = np.zeros((len(lengths), width), np.int64)
+    matrix[np.arange(width) < lengths[:, None]] = values[ranges(bounds[:-1], lengths)]
+    return matrix
