@@ -56,7 +56,9 @@ def filter_urls(
     with Scratch(pages.sparkSession) as scratch:
         distinct = judged.selectExpr("url", "ruling.verdict = 'block' AS blocked").distinct()
         urls = scratch.store(distinct.selectExpr("*", f"pmod(xxhash64(url), {_CALIBRATION_FOLDS}) = 0 AS held_out"))
-        grams = _grams(urls.frame, order)
+        # Each character becomes a row, so tasks are sized by characters and not by the small files.
+        tasks = min(scratch.limits.tasks_for(urls.extra_bytes), scratch.limits.shuffle_partitions)
+        grams = _grams(urls.frame.repartition(tasks, "url"), order)
         seen = grams.groupBy("gram").agg(
             F.expr("count_if(NOT held_out AND NOT blocked) AS allowed"),
             F.expr("count_if(NOT held_out AND blocked) AS blocked"),
