@@ -25,8 +25,8 @@ from skerry.llm.pretokenizer import word_starts
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# Each distinct word of a slice is merged once, so large slices pay.
-ENCODING_SLICE_BYTES = 4 << 20
+# Each distinct word of a slice is merged once, so larger slices save time and cost memory.
+_SLICE_BYTES = 2 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _WORDS_PER_BATCH = 16_384
@@ -44,7 +44,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", *, de
     they have the name of a new one. An empty table gives an empty table.
     """
     added = "n_tokens bigint, token_ids binary" + (", decoded string" if decoded else "")
-    return annotate(documents, partial(_encode_slice, tokenizer, decoded), [text], added, [text], ENCODING_SLICE_BYTES)
+    return annotate(documents, partial(_encode_slice, tokenizer, decoded), [text], added, [text], _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids") -> DataFrame:

@@ -85,6 +85,8 @@ def _annotate_slices(function, places, kept, added, slice_bytes, batches):
             results = function(*map(part.column, places))
             arrays = [_as_type(values, field.type) for values, field in zip(results, added, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], [*kept, *added.names])
+        # Workers are reused, and would otherwise sit on the peak of every operator that they have run.
+        pa.default_memory_pool().release_unused()
 
 
 def _as_type(values: Sequence, kind: pa.DataType) -> pa.Array:
