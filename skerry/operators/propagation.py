@@ -57,12 +57,8 @@ def propagated_pairs(linked: DataFrame) -> DataFrame:
 
 def _emit_by_join(adjacency: DataFrame, like: Stored | None = None) -> DataFrame:
     links = store(min_links(adjacency), like)
-    emitted = links.frame.selectExpr("node AS src", "min_nbr AS dst", "false AS is_propagated")
-    if not links.rows:
-        # Late hubs are the roots of large components, which are local minima and hand nothing on.
-        return emitted
     propagated = propagated_pairs(join_skewed(adjacency, links, "node")).selectExpr("*", "true AS is_propagated")
-    return propagated.unionByName(emitted)
+    return propagated.unionByName(links.frame.selectExpr("node AS src", "min_nbr AS dst", "false AS is_propagated"))
 
 
 def _emit_from_lists(adjacency: DataFrame, collect: str, smallest: str) -> DataFrame:
@@ -116,9 +112,17 @@ def emit_pairs(pairs: DataFrame | Stored, method: str = "join") -> DataFrame:
     adjacency = symmetrize(stored.frame if stored else pairs)
     if method == "join":
         return _emit_by_join(adjacency, stored)
-    ordinary, hubs = split_hot_keys(adjacency, "node", 2 * stored.rows if stored else None)
+    ordinary, hubs = split_hot_keys(adjacency, "node", _most_entries(stored))
     emitted = _GATHERING_METHODS[method](ordinary)
-    return emitted if hubs is None else emitted.unionByName(_emit_by_join(hubs))
+    # Late hubs are the roots of large components, which are local minima and hand nothing on.
+    if hubs is None or not hubs.where("nbr < node").count():
+        return emitted
+    return emitted.unionByName(_emit_by_join(hubs))
+
+
+def _most_entries(pairs: Stored | None) -> int | None:
+    """A bound on the entries of one node. An iteration's own output has no self-loops, which would count twice."""
+    return pairs and pairs.rows * (1 if "new_pairs" in pairs.metrics else 2)
 
 
 def propagate(edges: DataFrame | Stored, method: str = "join", max_iterations: int = MAX_ITERATIONS) -> Propagation:

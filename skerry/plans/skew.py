@@ -20,6 +20,9 @@ from skerry.plans.scratch import Stored, store
 # of twice that size is missed with a probability below 1e-20.
 _EXPECTED_HITS = 64
 
+# Up to so many hot keys are set aside by a filter, and more by a join.
+_LISTED_KEYS = 100
+
 # A key is salted if it would add this share to a partition's load, and into parts of at most this share.
 _OVERLOAD = 1 / 16
 _PART_LOAD = 1 / 256
@@ -29,16 +32,21 @@ def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple
     """Divide ``frame`` into the rows of ordinary keys and those of hot keys (``None`` if there are none).
 
     Use it before a window or a list aggregate, which Spark cannot split. A key is hot from the session's
-    ``hot_key_rows``, at every size. If ``rows`` says that the whole table has fewer, it is not scanned.
+    ``hot_key_rows``, at every size. If ``rows``, a bound for any one key, is less, nothing is scanned.
     """
     limits = Limits.of(frame.sparkSession)
     if rows is not None and rows < limits.hot_key_rows:
         return frame, None
     sample, min_hits = _sample(frame.selectExpr(key), limits)
-    hot = store(sample.groupBy(key).count().where(f"count >= {min_hits}").drop("count"))
-    if not hot.rows:
+    hot = sample.groupBy(key).count().where(f"count >= {min_hits} AND {key} IS NOT NULL").drop("count")
+    listed = [row[0] for row in hot.orderBy(key).limit(_LISTED_KEYS + 1).collect()]
+    if not listed:
         return frame, None
-    return join_skewed(frame, hot, key, "left_anti"), join_skewed(frame, hot, key, "left_semi")
+    if len(listed) <= _LISTED_KEYS:
+        is_hot = F.col(key).isin(listed).eqNullSafe(True)
+        return frame.where(~is_hot), frame.where(is_hot)
+    stored = store(hot)
+    return join_skewed(frame, stored, key, "left_anti"), join_skewed(frame, stored, key, "left_semi")
 
 
 def join_skewed(

@@ -143,6 +143,11 @@ def test_hot_keys_are_set_aside_whole(spark, scratch):
     assert rows(ordinary.selectExpr("count(1)", "min(node)")) == [(400_000, 1)]
 
 
+def test_more_hot_keys_than_a_filter_lists_are_all_set_aside(spark, scratch, as_if_large):
+    ordinary, hot = split_hot_keys(spark.range(20_000).selectExpr("IF(id < 15000, id % 150, id) AS node"), "node")
+    assert (ordinary.count(), hot.count(), hot.distinct().count()) == (5000, 15_000, 150)
+
+
 def test_rows_are_numbered_across_partitions(spark, scratch, at_any_size):
     values = shuffled((number % 7, number // 2) for number in range(300))
     numbered = number_rows(spark.createDataFrame(values, "a int, b int"), ["a", "b"], "place")
