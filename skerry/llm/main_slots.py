@@ -23,6 +23,7 @@ _FURNITURE_WORDS = frozenset(
     " toolbar topbar widget".split()
 )
 _STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_WORD_ENDS = re.compile(r"\d*(?:[-_]+|$)")
 _LISTS = ("ul", "ol", "dl")
 
 _MARKED_BONUS = 8
@@ -114,10 +115,13 @@ class _Judge:
                 return
 
     def _content(self, terms: list[Term], path: list[Term]) -> Iterator[Term]:
-        for term in terms:
+        stays = [term in path or not (_is_furniture(term) or self._is_clutter(term, path)) for term in terms]
+        for term, is_content, leads_content in zip(terms, stays, [*stays[1:], False]):
             if term.label == TEXT:
                 yield term
-            elif term in path or not (_is_furniture(term) or self._is_clutter(term, path)):
+            elif term.tag in HEADINGS and not leads_content and self._is_fixture(term, path):
+                continue
+            elif is_content:
                 yield from self._content(term.children, path)
             elif "header" in term.label:
                 yield from (slot for inner in term.walk() if inner.tag in HEADINGS for slot in inner.slots())
@@ -125,15 +129,19 @@ class _Judge:
     def _is_clutter(self, element: Term, path: list[Term]) -> bool:
         """Whether an unmarked part of the region is template text, a box of links, or a list of records."""
         if element.tag in HEADINGS or element.is_prose and element.label == element.tag and element.tag not in _LISTS:
-            return False
+            return element.tag == "p" and element not in path[-1].walk() and self._is_fixture(element, path)
         varying = [slot for slot in element.slots() if not self._is_template(slot)]
         chars, link_chars = self._sizes(varying or element.slots())
         if link_chars > _LINK_SHARE * chars and not _has_headline(element):
             return True
-        if not varying and element.label not in _LISTS:
-            return not all(map(self._is_template, path[-1].slots()))
+        if element.label not in _LISTS and self._is_fixture(element, path):
+            return True
         return any(_is_record(term) and term.signature != path[-1].signature for term in element.walk())
 
+    def _is_fixture(self, element: Term, path: list[Term]) -> bool:
+        """Whether an element reads the same on all pages although their articles differ."""
+        return all(map(self._is_template, element.slots())) and not all(map(self._is_template, path[-1].slots()))
+
     def _is_title(self, element: Term) -> bool:
         headlines = [term for term in element.walk() if term.tag == "h1" or term is element and term.tag == "h2"]
         return any(not self._is_template(slot) for term in headlines for slot in term.slots())
@@ -161,7 +169,7 @@ def _is_furniture(element: Term) -> bool:
     names = element.label.split(".")
     if element.tag in _FURNITURE_TAGS or "hidden" in names:
         return True
-    words = (word for name in names if not name.startswith(_STATE_PREFIXES) for word in re.split("[-_]+", name))
+    words = (word for name in names if not name.startswith(_STATE_PREFIXES) for word in _WORD_ENDS.split(name))
     if element.tag == "h1" or _FURNITURE_WORDS.isdisjoint(words):
         return False
     # A form, or a frame with a name like content-sidebar-wrap, may hold the whole page.

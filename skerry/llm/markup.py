@@ -18,8 +18,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*")
-_DIGITS = re.compile(r"\d+")
+_NAME = re.compile(r"[a-z\d]+(?:[-_]+[a-z\d]+)*")
+_SERIAL_NUMBERS = {"class": re.compile(r"[-_]\d+\b"), "id": re.compile(r"\d+\b"), "role": re.compile(r"\d+\b")}
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 # HTML's block elements; those whose content is not text to read; and the open tags that a start tag ends.
@@ -54,7 +54,7 @@ class Page(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Block elements make the expression. Other tags leave only their text, and scripts and the like nothing."""
-    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("﻿"))
+    reader, parts = _Reader(), _MARKUP.split(html.removeprefix("\ufeff"))
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             reader.text(text)
@@ -143,12 +143,12 @@ def _is_muted(tag: str, attributes: str) -> bool:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with the names in its class, id and role. Numbers are left out, since they differ by page."""
+    """The tag with the names in its class, id and role. Serial numbers are left out, since they differ by page."""
     names = set()
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), _CAMEL_HUMP.sub("-", "".join(quoted)).lower()
-        if name in ("class", "id", "role"):
-            names.update(_NAME.findall(_DIGITS.sub("", value)))
+        if name in _SERIAL_NUMBERS:
+            names.update(_NAME.findall(_SERIAL_NUMBERS[name].sub("", value)))
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
             names.add("hidden")
     return ".".join([tag, *sorted(names)])

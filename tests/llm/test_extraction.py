@@ -34,6 +34,11 @@ LAYOUTS = {
         "<div class=qe>{comments}</div></div><div class=qf><p>{fixed}</p><p>{extra}</p></div>"
     ),
     "comments inside": "<div class=qa><h2>{title}</h2>{body}<div class=qb><h3>Readers</h3>{comments}</div></div>",
+    "numbered": (
+        "<div class=c1>{menu}</div><div class=c2><h1>{title}</h1></div><div class=c3>{body}</div>"
+        "<div class=c4><p>{extra}</p></div>"
+    ),
+    "fixtures inside": "<article><h1>{title}</h1><div>{body}</div><p>{fixed}</p><h2>Read on</h2>{menu}</article>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{extra}<tr><td>{fixed}</table>",
 }
 
