@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from skerry.jobs.common import components_cte
 from skerry.llm.bpe import Tokenizer, encode
-from skerry.llm.columns import row_key
 from skerry.llm.decontamination import decontaminate
 from skerry.llm.extraction import extract_main_text
 from skerry.llm.jaccard import Similarity, similarity_components
 from skerry.llm.language import fit_languages, identify_languages
 from skerry.llm.lines import BOILERPLATE_RATIO, MIN_PAGES, drop_boilerplate_lines
 from skerry.llm.repeats import remove_repeats
-from skerry.llm.scoring import fit_attention, score_attention, to_subwords
+from skerry.llm.scoring import fit_attention, score_attention, subword_reader
 from skerry.llm.search import quantise, top_inner_products
 from skerry.llm.tables import read_columns, read_spread
-from skerry.llm.unigram import fit_unigrams, score_unigrams
+from skerry.llm.unigram import complete_scores, fit_unigrams, frequent_word_reader
 from skerry.llm.urls import Rule, filter_urls
-from skerry.plans.scratch import Scratch
-from skerry.plans.skew import join_skewed
+from skerry.llm.words import read_words
+from skerry.plans.scratch import store
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -160,17 +159,14 @@ def language_model_scores(spark: SparkSession, data_dir: str, vocabulary: str |
 
     Neither model sees the seventh of the documents marked ``held_out``.
     """
-    documents = read_spread(spark, data_dir, "documents", "doc_id", "text")
-    documents = documents.withColumns({"held_out": _fold(7), "key": row_key("doc_id", "text")})
-    tokenizer = Tokenizer.load(vocabulary)
-    with Scratch(spark) as scratch:
-        encoded = scratch.store(to_subwords(documents, tokenizer)).frame
-        model = fit_attention(encoded.where("NOT held_out"), tokenizer)
-        scored = score_attention(encoded.select("key", "subwords"), model)
-        scores = scratch.keep(scratch.store(scored.dropDuplicates(["key"])))
-    unigrams = fit_unigrams(documents.where("NOT held_out"))
+    documents = read_spread(spark, data_dir, "documents", "doc_id", "text").withColumn("held_out", _fold(7))
+    tokenizer, unigrams = Tokenizer.load(vocabulary), fit_unigrams(documents.where("NOT held_out"))
+    read = read_words(documents, "text", subword_reader(tokenizer), frequent_word_reader(unigrams))
+    rows = store(read.withColumn("serial", F.monotonically_increasing_id())).frame
+    model = fit_attention(rows.where("NOT held_out"), tokenizer)
     return (
-        join_skewed(score_unigrams(documents, unigrams), scores, "key")
+        score_attention(rows.select("serial", "doc_id", "held_out", "subwords"), model)
+        .join(complete_scores(rows, unigrams).lookup(), "serial")
         .withColumn("train_tokens", F.lit(unigrams.tokens).cast("long"))
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
     )

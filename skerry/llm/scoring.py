@@ -22,15 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes
+from skerry.llm.arrays import binary_array, bounds_of, flat_bytes
 from skerry.llm.attention import CLASSES, INPUTS, STRIDE, Blocks, Network
 from skerry.llm.bpe import Tokenizer
 from skerry.llm.columns import annotate, map_slices
-from skerry.llm.words import split_words
+from skerry.llm.words import WordReader, Words, read_words
 
 _SUBWORD = np.dtype("<u2")
 _SMOOTHING = 0.05
-_ENCODING_SLICE_BYTES = 18 << 20
 
 
 class _Phase(NamedTuple):
@@ -82,7 +81,8 @@ class Vocabulary:
         bounds = bounds // _SUBWORD.itemsize
         ids, lengths = np.insert(data.view(_SUBWORD), bounds[1:], len(self.rows) - 1), np.diff(bounds) + 1
         # Rolling puts an end before each text's first token.
-        return ids, bounds_of(lengths), Blocks.lay_out(np.roll(self.rows[ids], 1), self.classes[ids], lengths)
+        inputs = np.roll(self.rows.take(ids), 1)
+        return ids, bounds_of(lengths), Blocks.lay_out(inputs, self.classes.take(ids), lengths)
 
 
 @dataclass(frozen=True)
@@ -95,10 +95,14 @@ class AttentionModel:
 
 def to_subwords(documents: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``subwords``, its ids as 16-bit integers. Store the result: training reads it repeatedly."""
+    return read_words(documents, text, subword_reader(tokenizer))
+
+
+def subword_reader(tokenizer: Tokenizer) -> WordReader:
+    """``to_subwords`` for a pass that is shared with other readers."""
     if tokenizer.size > np.iinfo(_SUBWORD).max:
         raise ValueError("The tokenizer's ids do not fit in 16 bits")
-    encode = partial(_encode_words, tokenizer)
-    return annotate(documents, encode, [text], "subwords binary", [text], _ENCODING_SLICE_BYTES)
+    return WordReader(partial(_encode_words, tokenizer), "subwords binary")
 
 
 def fit_attention(
@@ -147,18 +151,12 @@ def _train_phase(rows: DataFrame, model: AttentionModel, phase: _Phase, shards:
     return AttentionModel(model.vocabulary, averaged.toArrow().sort_by("cell")["value"].to_numpy())
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> list:
-    """Encode each distinct word once. The texts are split and put together in parts that fit the processor's cache."""
-    words, part_bounds = zip(*(split_words(texts[rows]) for rows in byte_slices(texts)))
-    words = pa.concat_arrays(words).dictionary_encode()
-    letters, edges = flat_bytes(words.dictionary)
+def _encode_words(tokenizer: Tokenizer, words: Words) -> list:
+    letters, edges = flat_bytes(words.distinct)
     spaced = binary_array(np.insert(letters, edges[:-1], ord(" ")), edges + np.arange(len(edges)))
     ids, bounds = tokenizer.encode(spaced)
-    spellings, encoded, done = binary_array(ids.astype(_SUBWORD), bounds), [], 0
-    for bounds in part_bounds:
-        data, word_bounds = flat_bytes(spellings.take(words.indices[done : (done := done + bounds[-1])]))
-        encoded.append(binary_array(data, word_bounds[bounds]))
-    return [pa.concat_arrays(encoded)]
+    data, word_bounds = flat_bytes(binary_array(ids.astype(_SUBWORD), bounds).take(words.codes))
+    return [binary_array(data, word_bounds[words.bounds])]
 
 
 def _count_ids(end: int, subwords: pa.Array, lots: pa.Array) -> list:
@@ -172,5 +170,5 @@ def _count_ids(end: int, subwords: pa.Array, lots: pa.Array) -> list:
 
 def _score(model: AttentionModel, subwords: pa.Array) -> list:
     ids, bounds, blocks = model.vocabulary.lay_out(subwords)
-    logs = Network(model.parameters).log_probabilities(blocks) + model.vocabulary.log_shares[ids]
+    logs = Network(model.parameters).log_probabilities(blocks) + model.vocabulary.log_shares.take(ids)
     return [np.diff(bounds), np.add.reduceat(logs, bounds[:-1]) / math.log(10)]

@@ -16,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.llm.arrays import bounds_of, byte_slices, list_array
-from skerry.llm.columns import annotate, column, map_slices, pack, unpack
-from skerry.llm.words import split_words
+from skerry.llm.arrays import list_array
+from skerry.llm.columns import column, map_slices, pack, unpack
+from skerry.llm.words import WORD_SLICE_BYTES, WordReader, Words, read_words
 from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.skew import join_skewed
 
-_SLICE_BYTES = 18 << 20
-_SETTLED_COLUMNS = "words bigint, mass double, rare array<binary>"
+FREQUENT_WORDS = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,14 +39,14 @@ class UnigramModel:
 
 def fit_unigrams(documents: DataFrame, text: str = "text") -> UnigramModel:
     """Count all words, which are split at ASCII white space and have A-Z lower-cased, and one end per row."""
-    counted = map_slices(documents.select(column(text)), _count_words, "word binary, count bigint", _SLICE_BYTES)
+    counted = map_slices(documents.select(column(text)), _count_words, "word binary, count bigint", WORD_SLICE_BYTES)
     counts = counted.groupBy("word").agg(F.expr("sum(count) AS count"))
     ends = "coalesce(max(IF(word = X'', count, 0)), 0)"
     return UnigramModel(store(counts, tokens="coalesce(sum(count), 0)", ends=ends))
 
 
 def score_unigrams(
-    documents: DataFrame, model: UnigramModel, text: str = "text", *, frequent_words: int = 250_000
+    documents: DataFrame, model: UnigramModel, text: str = "text", *, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known`` (seen in training) and ``base_score``, a log10 probability.
 
@@ -55,38 +54,46 @@ def score_unigrams(
     A model of no text scores 0. Other columns pass through unless they have the name of a new one. An
     empty table gives an empty table. ``frequent_words`` changes the plan, not the result.
     """
+    read = read_words(pack(documents, [text], text=column(text)), "text", frequent_word_reader(model, frequent_words))
+    settled = store(read.withColumn("serial", F.monotonically_increasing_id())).frame
+    scored = settled.join(complete_scores(settled, model).lookup(), "serial")
+    return unpack(scored, **{name: F.col(name) for name in ("n_tokens", "n_known", "base_score")})
+
+
+def frequent_word_reader(model: UnigramModel, frequent_words: int = FREQUENT_WORDS) -> WordReader:
+    """The first half of ``score_unigrams``: it adds up a text's frequent words and lists the others."""
     ranked = model.counts.frame.where("count > 1").orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
     settle = partial(_settle_frequent, ranked["word"].combine_chunks(), np.log10(ranked["count"].to_numpy() + 1))
-    packed = pack(documents, [text], text=column(text))
-    settled = annotate(packed, settle, ["text"], _SETTLED_COLUMNS, ["text"], _SLICE_BYTES)
-    with Scratch(documents.sparkSession) as scratch:
-        rows = scratch.keep(scratch.store(settled.withColumn("serial", F.monotonically_increasing_id())))
-        found = join_skewed(rows.frame.selectExpr("serial", "explode(rare) AS word"), model.counts, "word")
-        totals = found.groupBy("serial").agg(F.expr("count(1) AS found"), F.expr("sum(log10(count + 1)) AS rare_mass"))
-        scored = rows.frame.withColumn("rare", F.size("rare"))
-        scored = scored.join(scratch.keep(scratch.store(totals)).lookup(), "serial", "left")
+    return WordReader(settle, "words bigint, mass double, n_rare bigint, rare array<binary>")
+
+
+def complete_scores(settled: DataFrame, model: UnigramModel) -> Stored:
+    """The second half: ``(serial, n_tokens, n_known, base_score)`` for stored rows with a unique ``serial``."""
+    found = join_skewed(settled.selectExpr("serial", "explode(rare) AS word"), model.counts, "word")
+    totals = found.groupBy("serial").agg(F.expr("count(1) AS found"), F.expr("sum(log10(count + 1)) AS rare_mass"))
     end_mass = math.log10(model.counts.metrics["ends"] + 1)
     normaliser = math.log10(model.tokens + model.counts.rows + 1)
-    return unpack(
-        scored,
-        n_tokens=F.expr("words + 1"),
-        n_known=F.expr("words - rare + coalesce(found, 0)") + int(end_mass > 0),
-        base_score=F.expr("mass + coalesce(rare_mass, 0)") + end_mass - F.expr("words + 1") * normaliser,
+    scores = settled.join(totals, "serial", "left").selectExpr(
+        "serial",
+        "words + 1 AS n_tokens",
+        f"words - n_rare + coalesce(found, 0) + {int(end_mass > 0)} AS n_known",
+        f"mass + coalesce(rare_mass, 0) + {end_mass}D - (words + 1) * {normaliser}D AS base_score",
     )
+    return store(scores)
 
 
 def _count_words(texts: pa.Array) -> list:
-    parts = [split_words(texts[rows])[0] for rows in byte_slices(texts)]
-    words, counts = pa.chunked_array(parts).value_counts().flatten()
-    return [pa.concat_arrays([words, pa.array([b""], words.type)]), np.append(counts.to_numpy(), len(texts))]
-
-
-def _settle_frequent(frequent: pa.Array, masses: np.ndarray, texts: pa.Array) -> list:
-    parts, part_bounds = zip(*(split_words(texts[rows]) for rows in byte_slices(texts)))
-    words, lengths = pa.chunked_array(parts), np.concatenate(list(map(np.diff, part_bounds)))
-    # Both a rare word and the padding after the last text point at a mass of zero.
-    places = np.append(pc.index_in(words, frequent.cast(words.type)).fill_null(-1), np.int32(-1))
-    bounds, is_rare = bounds_of(lengths), places[:-1] < 0
-    mass = np.add.reduceat(np.append(masses, 0.0)[places], bounds[:-1]) * (lengths > 0)
-    rare = list_array(words.filter(is_rare).combine_chunks(), np.searchsorted(np.flatnonzero(is_rare), bounds))
-    return [lengths, mass, rare]
+    words = Words.of(texts)
+    tokens = pa.concat_arrays([words.distinct, pa.array([b""], words.distinct.type)])
+    return [tokens, np.append(np.bincount(words.codes), len(texts))]
+
+
+def _settle_frequent(frequent: pa.Array, masses: np.ndarray, words: Words) -> list:
+    places = pc.index_in(words.distinct, frequent.cast(words.distinct.type)).fill_null(-1).to_numpy()
+    # A rare word has no mass yet, and neither has the padding after the last text.
+    mass = np.zeros(len(words.codes) + 1)
+    mass[:-1] = np.append(masses, 0.0)[places][words.codes]
+    rare, lengths = np.flatnonzero(mass[:-1] == 0), np.diff(words.bounds)
+    rare_bounds = np.searchsorted(rare, words.bounds)
+    listed = list_array(words.distinct.take(words.codes[rare]), rare_bounds)
+    return [lengths, np.add.reduceat(mass, words.bounds[:-1]) * (lengths > 0), np.diff(rare_bounds), listed]

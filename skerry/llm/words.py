@@ -2,18 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from skerry.llm.arrays import binary_array, bounds_of, flat_bytes, overlapping, ranges, scramble, true_runs
+from skerry.llm.arrays import binary_array, bounds_of, byte_slices, flat_bytes, overlapping, ranges, scramble, true_runs
+from skerry.llm.columns import annotate
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+# Readers look each distinct word of a slice up once, so large slices pay.
+WORD_SLICE_BYTES = 18 << 20
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Words(NamedTuple):
+    """The ``distinct`` words of some texts, the position of every word among them, and the bounds of the texts."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """Split at white space, in parts that fit the processor's cache."""
+        parts, part_bounds = zip(*(split_words(texts[rows]) for rows in byte_slices(texts)))
+        encoded, lengths = pa.concat_arrays(parts).dictionary_encode(), np.concatenate(list(map(np.diff, part_bounds)))
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(lengths))
+
+
+class WordReader(NamedTuple):
+    """A function of the ``Words`` of a slice, and the DDL of the columns that it returns for each text."""
+
+    read: Callable[[Words], list]
+    columns: str
+
+
+def read_words(documents: DataFrame, text: str, *readers: WordReader) -> DataFrame:
+    """Replace the column ``text`` by those of all ``readers``, which share one pass over the words."""
+    columns = ", ".join(reader.columns for reader in readers)
+    return annotate(documents, partial(_apply_readers, readers), [text], columns, [text], WORD_SLICE_BYTES)
+
+
+def _apply_readers(readers: tuple[WordReader, ...], texts: pa.Array) -> list:
+    words = Words.of(texts)
+    return [column for reader in readers for column in reader.read(words)]
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of bytes between ``separators`` starts and ends."""
     inside = data.tobytes().translate(bytes(byte not in separators for byte in range(256)))
