@@ -2,7 +2,7 @@
 
 A text is its lower-cased words, each encoded by BPE with a space before it, and one end. The output layer
 has two levels: the network of ``attention`` predicts the next token's class, and the token's share of its
-class comes from the training counts. Both learn from every training token.
+class comes from how often it followed the token before. Both learn from every training token.
 
 Training takes a few phases over growing, disjoint parts of the corpus. In a phase, every bounded shard
 runs Adam from the current parameters in its own task, and Spark averages the results. Shards depend on the
@@ -31,6 +31,9 @@ from skerry.llm.words import WordReader, Words, read_words
 _SUBWORD = np.dtype("<u2")
 _SMOOTHING = 0.05
 
+# After any one token, the overall shares within a class weigh as much as so many observed pairs.
+_PRIOR_PAIRS = 4
+
 
 class _Phase(NamedTuple):
     """The part of the corpus that a phase trains on, as lots of ``_LOTS``, and how."""
@@ -84,6 +87,19 @@ class Vocabulary:
         inputs = np.roll(self.rows.take(ids), 1)
         return ids, bounds_of(lengths), Blocks.lay_out(inputs, self.classes.take(ids), lengths)
 
+    def pairs(self, ids: np.ndarray) -> np.ndarray:
+        """For each id of ``lay_out``, its cell in a square table: the row of the id before it, by its own row."""
+        rows = self.rows.astype(np.int32).take(ids)
+        return np.roll(rows, 1) * INPUTS + rows
+
+    def log_lifts(self, pair_counts: np.ndarray) -> np.ndarray:
+        """For each cell of ``pairs``, what the earlier id adds to the ``log_shares`` of the later one."""
+        counts, members = pair_counts.reshape(INPUTS, INPUTS), np.zeros((INPUTS, CLASSES), np.float32)
+        members[self.rows, self.classes] = 1
+        shares = np.bincount(self.rows, np.exp(self.log_shares), INPUTS).astype(np.float32)
+        observed = counts / np.where(shares > 0, shares, 1)
+        return np.log((observed + _PRIOR_PAIRS) / (counts @ members @ members.T + _PRIOR_PAIRS)).ravel()
+
 
 @dataclass(frozen=True)
 class AttentionModel:
@@ -91,6 +107,7 @@ class AttentionModel:
 
     vocabulary: Vocabulary
     parameters: np.ndarray
+    log_lifts: np.ndarray
 
 
 def to_subwords(documents: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
@@ -111,19 +128,20 @@ def fit_attention(
     """Train on every row of ``(doc_id, subwords)``, ``epochs`` times. Without rows, all tokens are equally likely."""
     rows = encoded.selectExpr("subwords", "xxhash64(doc_id, subwords) AS draw")
     rows = rows.selectExpr("*", f"pmod(draw, {_LOTS}) AS lot")
-    counted = map_slices(rows.select("subwords", "lot"), partial(_count_ids, tokenizer.size), "cell int, count bigint")
-    found = counted.groupBy("cell").agg(F.expr("sum(count) AS count")).toArrow()
-    totals = np.bincount(found["cell"].to_numpy(), found["count"].to_numpy(), _LOTS + tokenizer.size + 1)
+    counted = map_slices(rows.select("subwords", "lot"), partial(_count_ids, tokenizer.size), "cell int, value bigint")
+    totals = _sum_cells(counted, _LOTS + tokenizer.size + 1)
     lot_tokens, counts = totals[:_LOTS], totals[_LOTS:] + _SMOOTHING
     starts_word = pc.starts_with(tokenizer.tokens[:-1], " ").to_numpy(zero_copy_only=False)
     vocabulary = Vocabulary.from_counts(counts, starts_word)
     shares = np.bincount(vocabulary.classes, counts, CLASSES).clip(_SMOOTHING) / counts.sum()
-    model = AttentionModel(vocabulary, Network.untrained(shares).vector)
+    parameters, pair_counts = Network.untrained(shares).vector, np.zeros(INPUTS * INPUTS, np.float32)
 
     for phase in _PHASES * epochs:
         if shards := math.ceil(lot_tokens[phase.lots].sum() / shard_tokens):
-            model = _train_phase(rows.where(F.col("lot").isin(*phase.lots)), model, phase, shards)
-    return model
+            part = rows.where(F.col("lot").isin(*phase.lots))
+            parameters, counted_pairs = _train_phase(part, vocabulary, parameters, phase, shards)
+            pair_counts += counted_pairs / epochs
+    return AttentionModel(vocabulary, parameters, vocabulary.log_lifts(pair_counts))
 
 
 def score_attention(encoded: DataFrame, model: AttentionModel) -> DataFrame:
@@ -136,19 +154,29 @@ def score_attention(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     return annotate(encoded, partial(_score, model), ["subwords"], "n_subwords bigint, score double", ["subwords"])
 
 
-def _train_phase(rows: DataFrame, model: AttentionModel, phase: _Phase, shards: int) -> AttentionModel:
+def _train_phase(
+    rows: DataFrame, vocabulary: Vocabulary, parameters: np.ndarray, phase: _Phase, shards: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the shards' parameters, weighted by their tokens, and the counts of their pairs."""
+
     def train(shard: pa.Table) -> pa.Table:
-        network = Network(model.parameters)
-        ids, _, blocks = model.vocabulary.lay_out(shard.sort_by("draw")["subwords"].combine_chunks())
+        network = Network(parameters)
+        ids, _, blocks = vocabulary.lay_out(shard.sort_by("draw")["subwords"].combine_chunks())
         network.train(blocks, phase.batch_blocks, phase.rate)
-        cells = np.arange(len(network.vector))
-        return pa.table({"cell": cells, "value": network.vector, "tokens": np.full(len(cells), len(ids))})
+        pairs, counts = np.unique(vocabulary.pairs(ids), return_counts=True)
+        cells = np.append(np.arange(len(parameters)), len(parameters) + pairs)
+        return pa.table({"cell": cells, "value": np.append(len(ids) * network.vector.astype(float), counts)})
 
     sharded = rows.selectExpr("subwords", "draw", f"pmod(hash(draw), {shards}) AS shard")
-    tasks = sharded.repartitionById(shards, "shard").groupBy("shard")
-    trained = tasks.applyInArrow(train, "cell bigint, value float, tokens bigint")
-    averaged = trained.groupBy("cell").agg(F.expr("float(sum(double(value) * tokens) / sum(tokens)) AS value"))
-    return AttentionModel(model.vocabulary, averaged.toArrow().sort_by("cell")["value"].to_numpy())
+    trained = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, "cell bigint, value double")
+    weighted, pair_counts = np.split(_sum_cells(trained, len(parameters) + INPUTS * INPUTS), [len(parameters)])
+    return (weighted / pair_counts.sum()).astype(np.float32), pair_counts
+
+
+def _sum_cells(cells: DataFrame, size: int) -> np.ndarray:
+    """Add up rows of ``(cell, value)`` into a vector of fixed ``size``."""
+    found = cells.groupBy("cell").agg(F.expr("sum(value) AS value")).toArrow()
+    return np.bincount(found["cell"].to_numpy(), found["value"].to_numpy(), size)
 
 
 def _encode_words(tokenizer: Tokenizer, words: Words) -> list:
@@ -171,4 +199,5 @@ def _count_ids(end: int, subwords: pa.Array, lots: pa.Array) -> list:
 def _score(model: AttentionModel, subwords: pa.Array) -> list:
     ids, bounds, blocks = model.vocabulary.lay_out(subwords)
     logs = Network(model.parameters).log_probabilities(blocks) + model.vocabulary.log_shares.take(ids)
+    logs += model.log_lifts.take(model.vocabulary.pairs(ids))
     return [np.diff(bounds), np.add.reduceat(logs, bounds[:-1]) / math.log(10)]

@@ -9,8 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skerry.llm.attention import CLASSES, STRIDE, Blocks, Network
-from skerry.llm.scoring import fit_attention, score_attention, to_subwords
+from skerry.llm.attention import CLASSES, INPUTS, STRIDE, Blocks, Network
+from skerry.llm.scoring import Vocabulary, fit_attention, score_attention, to_subwords
 from skerry.llm.unigram import fit_unigrams, score_unigrams
 from tests.helpers import keyed, shuffled
 from tests.llm.samples import ODD_TEXTS, prose, words_of
@@ -78,6 +78,21 @@ def test_unseen_sentences_beat_their_shuffled_words_whatever_the_partitions(corp
     assert scores[20] == pytest.approx(scores[0]) and scores[21] == pytest.approx(scores[22])
 
 
+def test_shares_within_a_class_follow_the_token_before_and_add_up_to_one():
+    size = 2 * INPUTS
+    ids = np.append(np.random.default_rng(4).zipf(1.2, 50_000) % size, np.tile([300, 302], 50))
+    vocabulary = Vocabulary.from_counts(np.bincount(ids, minlength=size + 1) + 0.05, np.arange(size) % 2 == 0)
+    lifts = vocabulary.log_lifts(np.bincount(vocabulary.pairs(ids), minlength=INPUTS * INPUTS))
+
+    def shares_after(earlier):
+        alternating = np.column_stack([np.full(size + 1, earlier), np.arange(size + 1)]).ravel()
+        return np.exp(vocabulary.log_shares + lifts[vocabulary.pairs(alternating)[1::2]])
+
+    for earlier in (1, 300, size - 1, size):
+        assert np.bincount(vocabulary.classes, shares_after(earlier)) == pytest.approx(1, rel=1e-5)
+    assert shares_after(300)[302] > 0.8 > 0.2 > shares_after(1)[302]
+
+
 def test_a_model_of_no_text_finds_all_tokens_equally_likely(corpus, tokenizer, check_columns):
     model = fit_attention(to_subwords(corpus([]), tokenizer), tokenizer)
     scored = keyed(score_attention(to_subwords(corpus([*ODD_TEXTS, prose(300_000, 1)]), tokenizer), model))
