@@ -1,31 +1,36 @@
 """Find and remove passages of benchmark items in training documents.
 
 The normalised items go into a generalised suffix automaton, through which tasks stream the documents'
-words. No document is shuffled. The benchmark is measured and dealt into shards of a bounded size, and
-each shard takes one pass over the documents, so neither the automaton nor its source can outgrow memory.
+words. The benchmark is measured and dealt into shards of a bounded size, and each shard takes one pass
+over the texts, so neither the automaton nor its source can outgrow memory. All passes but the last store
+only their hits, which are joined back once. With a single shard, no document is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.arrays import binary_array, bounds_of, covered, flat_bytes, flat_values, list_array, owners
 from skerry.llm.automaton import SuffixAutomaton
-from skerry.llm.columns import annotate
+from skerry.llm.columns import annotate, column, pack, unpack
 from skerry.llm.words import NOT_ALPHANUMERIC, split_words, word_spans
-from skerry.plans.scratch import Scratch
+from skerry.plans.frames import union_all
+from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.skew import join_skewed
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
 
-_FINDINGS = "hit_words array<int>, item_ids array<string>"
-_RESULT = f"{_FINDINGS}, n_words bigint, n_hit bigint, rejected boolean, clean_text string"
+_FINDINGS = {"hit_words": "array<int>", "item_ids": "array<string>"}
+_SCANNED = "hit_words array<int>, item_ids array<string>, n_words bigint"
+_RESULT = f"{_SCANNED}, n_hit bigint, rejected boolean, clean_text string"
 
 
 def decontaminate(
@@ -59,25 +64,44 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    found = documents.withColumns(
-        {"hit_words": F.lit(None).cast("array<int>"), "item_ids": F.lit(None).cast("array<string>")}
-    )
-    inputs = [text, "hit_words", "item_ids"]
     with Scratch(documents.sparkSession) as scratch:
         items = scratch.store(benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct())
         shards = max(1, -(-items.size_bytes // shard_bytes))
-        earlier = []
-        for shard in range(shards):
-            part = items.frame.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
-            automaton = SuffixAutomaton.build(*split_words(part["text"].combine_chunks(), NOT_ALPHANUMERIC), window)
-            scan = partial(_scan, automaton, part["item_id"].combine_chunks())
-            if shard < shards - 1:
-                stored = scratch.store(annotate(found, scan, inputs, f"{_FINDINGS}, n_words bigint"))
-                scratch.drop(*earlier)
-                found, earlier = stored.frame, [stored]
-        for stored in earlier:
-            scratch.keep(stored)
-    return annotate(found, partial(_scan_and_clean, scan, max_coverage), inputs, _RESULT)
+        *earlier, last = (items.frame.where(f"pmod(xxhash64(item_id, text), {shards}) = {n}") for n in range(shards))
+        if earlier:
+            hits = scratch.keep(_hits_by_text(documents.select(column(text).alias("text")), earlier, window))
+            marked = join_skewed(pack(documents, key=_key(text)), hits, "key", "left")
+            found = unpack(marked, **{name: F.col(name) for name in _FINDINGS})
+        else:
+            found = _without_findings(documents)
+        scan = _scanner(last, window)
+    return annotate(found, partial(_scan_and_clean, scan, max_coverage), [text, *_FINDINGS], _RESULT)
+
+
+def _hits_by_text(texts: DataFrame, shards: Iterable[DataFrame], window: int) -> Stored:
+    """``(key, hit_words, item_ids)`` for each distinct text in which one of the shards finds anything."""
+    keyed, tables = _without_findings(texts.withColumn("key", _key("text"))), []
+    with Scratch(texts.sparkSession) as scratch:
+        for shard in shards:
+            scanned = annotate(keyed, _scanner(shard, window), ["text", *_FINDINGS], _SCANNED, ["text"])
+            tables.append(scratch.store(scanned.where("size(hit_words) > 0").drop("n_words").distinct()).frame)
+        merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _FINDINGS)
+        return scratch.keep(scratch.store(union_all(tables).groupBy("key").agg(*merged)))
+
+
+def _key(text: str) -> Column:
+    return F.unhex(F.md5(column(text)))
+
+
+def _without_findings(documents: DataFrame) -> DataFrame:
+    return documents.withColumns({name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()})
+
+
+def _scanner(shard: DataFrame, window: int) -> partial:
+    """``_scan`` with the automaton of one shard of the benchmark."""
+    items = shard.toArrow()
+    automaton = SuffixAutomaton.build(*split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC), window)
+    return partial(_scan, automaton, items["item_id"].combine_chunks())
 
 
 def _scan(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -75,3 +78,17 @@ def test_spans_are_cut_and_mostly_leaked_documents_rejected(corpus, table):
 
 def test_extra_columns_and_empty_tables(corpus, table, check_columns):
     check_columns(lambda frame: decontaminate(frame, table([], ITEMS)), corpus(ODD_TEXTS), "item_ids")
+
+
+def test_several_shards_with_extra_columns_and_many_copies(corpus, table, check_columns, as_if_large):
+    items = table([(number, f"item {number}") for number in range(8)], ITEMS)
+    leak = " ".join(f"item {number} and" for number in range(8))
+    found = decontaminate(corpus([leak] * 100 + [None] * 100), items, shard_bytes=600)
+    assert keyed(found.select("doc_id", "n_hit")) == {doc: 16 * (doc < 100) for doc in range(200)}
+    check_columns(lambda frame: decontaminate(frame, items, shard_bytes=600), corpus([leak, None]), "item_ids")
+
+
+def test_several_shards_store_no_copy_of_the_corpus(corpus, table):
+    texts = [prose(10_000, seed) for seed in range(10)]
+    found = decontaminate(corpus(texts), table([(n, texts[n][:200]) for n in range(4)], ITEMS), shard_bytes=700)
+    assert 0 < sum(Path(urlparse(file).path).stat().st_size for file in found.inputFiles()) < len(texts[0])
