@@ -3,6 +3,9 @@
 The symbols of all distinct words of a slice lie in one flat array. In a round, every word merges its
 pairs of the lowest rank; ranks come from a binary search over the sorted pair keys. Finished words leave
 the array. Nothing is shuffled, and tasks receive only the vocabulary, whose size is fixed.
+
+A word takes a round for each of its different merges, so words are first cut between any two bytes that no
+token holds side by side. That changes no id, and keeps a long text without spaces from taking thousands.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skerry.llm.arrays import binary_array, bounds_of, flat_bytes, flat_values, list_array, ranges
+from skerry.llm.arrays import binary_array, bounds_of, flat_bytes, flat_values, list_array, overlapping, owners, ranges
 from skerry.llm.columns import annotate
 from skerry.llm.pretokenizer import word_starts
 
@@ -77,6 +80,7 @@ class Tokenizer:
         pair_ranks: The rank of each of ``pair_keys``.
         merged_ids: The id that the merge of each rank makes.
         special_ids: The ids of the strings that are never split.
+        never_joined: For each two bytes, read as a little-endian integer, whether no token holds them in a row.
     """
 
     tokens: pa.Array
@@ -85,6 +89,7 @@ class Tokenizer:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     special_ids: dict[bytes, int]
+    never_joined: np.ndarray
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> Tokenizer:
@@ -106,13 +111,15 @@ class Tokenizer:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         keys = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         ranks = np.argsort(keys, kind="stable")
+        listed = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.binary())
         return cls(
-            tokens=pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.binary()),
+            tokens=listed,
             byte_ids=np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32),
             pair_keys=np.append(keys[ranks], np.iinfo(np.int64).max),
             pair_ranks=np.append(ranks, _NO_MERGE).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             special_ids=special_ids,
+            never_joined=_never_joined(listed),
         )
 
     @property
@@ -125,6 +132,7 @@ class Tokenizer:
         data, bounds = flat_bytes(texts)
         special_starts, special_ends = self._special_spans(data, bounds)
         is_start = word_starts(data, np.concatenate([bounds, special_starts, special_ends]))
+        is_start[1:-1] |= self.never_joined[overlapping(data, "<u2")]
         is_start[ranges(special_starts + 1, special_ends - special_starts - 1)] = False
         starts = np.flatnonzero(is_start)
         words = binary_array(data, starts).dictionary_encode()
@@ -193,6 +201,12 @@ class Tokenizer:
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)[pairs.indices.to_numpy()]
 
 
+def _never_joined(tokens: pa.Array) -> np.ndarray:
+    data, bounds = flat_bytes(tokens)
+    within_tokens = overlapping(data, "<u2")[np.diff(owners(bounds)) == 0]
+    return np.bincount(within_tokens, minlength=1 << 16) == 0
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Every other of each run of consecutive positions, so that ``aaa`` merges its first pair only."""
     opens_run = np.diff(positions, prepend=-2) > 1

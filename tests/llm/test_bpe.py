@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -49,6 +52,13 @@ def test_long_texts_and_long_words(tokenizer, library):
     assert_same_ids(tokenizer, library, texts)
 
 
+def test_a_long_word_of_random_letters_takes_few_rounds(tokenizer, library):
+    word = "".join(random.Random(0).choices(ascii_lowercase, k=100_000))
+    with patch.object(Tokenizer, "_ranks", autospec=True, side_effect=Tokenizer._ranks) as rounds:
+        assert_same_ids(tokenizer, library, [word])
+    assert rounds.call_count < 200
+
+
 def test_tables_make_a_round_trip(corpus, tokenizer):
     texts = [*ODD_TEXTS, prose(50, 1), prose(50, 1)]
     decoded = decode(encode(corpus(texts), tokenizer), tokenizer)
