@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from skerry.llm.wrappers import HEADINGS, TEXT, Term
+from skerry.llm.wrappers import HEADINGS, LINK_SHARE, SET_APART, TEXT, Term
 
 # The tags, and the words in classes, ids and ARIA roles, by which pages commonly mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
@@ -30,7 +30,6 @@ _MARKED_BONUS = 8
 _HEADLINE_BONUS = 4
 _REPEAT_PENALTY = 4
 _TEMPLATE_WEIGHT = 0.05
-_LINK_SHARE = 0.6
 
 
 class Evidence(NamedTuple):
@@ -111,7 +110,7 @@ class _Judge:
             before = [term for term in before if not _is_furniture(term) or level > 1 and "header" in term.label]
             if titles := [place for place, term in enumerate(before) if self._is_title(term)]:
                 title, *between = before[titles[-1] :]
-                yield from self._content([title, *(term for term in between if term.is_prose)], path)
+                yield from self._content([title, *filter(_is_lead, between)], path)
                 return
 
     def _content(self, terms: list[Term], path: list[Term]) -> Iterator[Term]:
@@ -128,11 +127,13 @@ class _Judge:
 
     def _is_clutter(self, element: Term, path: list[Term]) -> bool:
         """Whether an unmarked part of the region is template text, a box of links, or a list of records."""
+        if element.label.startswith(SET_APART):
+            return self._is_fixture(element, path)
         if element.tag in HEADINGS or element.is_prose and element.label == element.tag and element.tag not in _LISTS:
             return element.tag == "p" and element not in path[-1].walk() and self._is_fixture(element, path)
         varying = [slot for slot in element.slots() if not self._is_template(slot)]
         chars, link_chars = self._sizes(varying or element.slots())
-        if link_chars > _LINK_SHARE * chars and not _has_headline(element):
+        if link_chars > LINK_SHARE * chars and not _has_headline(element):
             return True
         if element.label not in _LISTS and self._is_fixture(element, path):
             return True
@@ -190,6 +191,11 @@ def _is_paragraph(element: Term) -> bool:
     return element.is_prose or element.repeated and all(child.label == TEXT for child in element.children)
 
 
+def _is_lead(element: Term) -> bool:
+    """Prose, or a box of nothing but paragraphs."""
+    return element.is_prose or all(child.tag == "p" for child in element.children)
+
+
 def _is_section(element: Term, parent: Term) -> bool:
     """Whether an element is one of several like it, and so only a part of the text."""
     alike = sum(child.label == element.label for child in parent.children)

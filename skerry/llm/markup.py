@@ -7,7 +7,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-from skerry.llm.wrappers import HEADINGS, TEXT, Term, fold_repeats
+from skerry.llm.wrappers import HEADINGS, LINK_SHARE, SET_APART, TEXT, Term, fold_repeats
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -78,6 +78,7 @@ class _Reader:
         self.page = Page(Term("body"), [], [])
         self._open, self._open_tags = [("body", self.page.shape)], Counter(body=1)
         self._pieces, self._linked, self._in_link, self._muted = [], 0, False, []
+        self._links, self._follows_rule = 0, False
 
     def text(self, text: str) -> None:
         if not self._muted:
@@ -89,12 +90,14 @@ class _Reader:
             self.text(" ")
         elif tag == "hr":
             self._flush()
+            self._follows_rule = True
         elif closing:
             self._in_link &= tag != "a"
             if self._muted[-1:] == [tag]:
                 self._muted.pop()
         elif tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
             self._in_link |= tag == "a"
+            self._links += tag == "a"
             if self._muted[-1:] == [tag] or not self._muted and _is_muted(tag, attributes):
                 self._muted.append(tag)
 
@@ -129,10 +132,15 @@ class _Reader:
         """End the current block of text."""
         self._muted.clear()
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._open[-1][1].children.append(Term(TEXT, members=[len(self.page.blocks)]))
+            element = self._open[-1][1]
+            element.children.append(Term(TEXT, members=[len(self.page.blocks)]))
             self.page.blocks.append(text)
             self.page.link_chars.append(min(self._linked, len(text)))
-        self._pieces, self._linked = [], 0
+            is_link_row = self._links > 1 and self._linked > LINK_SHARE * len(text)
+            if element.label == "p" and (is_link_row or self._follows_rule):
+                element.label = SET_APART + ("links" if is_link_row else "ruled")
+            self._follows_rule = False
+        self._pieces, self._linked, self._links = [], 0, 0
 
 
 def _is_muted(tag: str, attributes: str) -> bool:

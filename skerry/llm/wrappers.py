@@ -15,6 +15,12 @@ from operator import attrgetter
 TEXT = "#text"
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
+# Starts the label of a paragraph that a page sets apart. It gets its own slot, and so can turn out to be template.
+SET_APART = "p.#"
+
+# Text with more than this share of its characters in links is taken for a list of links.
+LINK_SHARE = 0.6
+
 # Elements that an article's text is written in, and the children that show one to be used for layout instead.
 _PROSE_TAGS = HEADINGS.union(
     "p pre blockquote address figure figcaption ul ol li dl dt dd table caption thead tbody tfoot tr th td".split()

@@ -39,6 +39,8 @@ LAYOUTS = {
         "<div class=c4><p>{extra}</p></div>"
     ),
     "fixtures inside": "<article><h1>{title}</h1><div>{body}</div><p>{fixed}</p><h2>Read on</h2>{menu}</article>",
+    "flat": "<p><a href=/>Home</a> | <a href=/us>About</a></p><h1>{title}</h1>{body}<hr><p>{fixed}</p>",
+    "links inside": "<article><h1>{title}</h1>{body}<p><a href=/s>Send</a> <a href=/p>Print</a></p></article>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{extra}<tr><td>{fixed}</table>",
 }
 
@@ -99,6 +101,14 @@ def test_articles_are_found_in_every_layout(table):
     assert keyed(found.wrappers).keys() == {name for name, *_ in sites}
 
 
+def test_a_boxed_lead_and_paragraphs_set_apart_stay_if_they_differ_by_page(table):
+    layout = "<div><h1>{}</h1><div class=qa><p>{}</div><div class=qb><p>{}<p><a>{}</a> <a>{}</a><hr><p>{}</div></div>"
+    texts = [[prose(words, 100 * page + words) for words in (4, 15, 90, 2, 3, 20)] for page in range(5)]
+    pages = table([(page, "https://site/", layout.format(*parts)) for page, parts in enumerate(texts)], PAGES)
+    expected = ["{}\n\n{}\n\n{}\n\n{} {}\n\n{}".format(*parts) for parts in texts]
+    assert keyed(extract_main_text(pages).pages.drop("url")) == dict(enumerate(expected))
+
+
 def test_a_host_with_many_shapes_gets_several_wrappers(table, as_if_large):
     made = [made_up_page(LAYOUTS["semantic"], number) for number in range(100)]
     pages = table([(page, "https://big/", html) for page, (html, _) in enumerate(made)], PAGES)
