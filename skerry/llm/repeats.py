@@ -34,7 +34,8 @@ from skerry.plans.skew import join_skewed
 MATCH_BYTES = 100
 
 _BATCHES_PER_SHARD = 4
-_SPAN_COLUMNS = "doc bigint, place bigint, windows bigint"
+_SPAN_NAMES = ["doc", "place", "windows"]
+_SPAN_COLUMNS = ", ".join(f"{name} bigint" for name in _SPAN_NAMES)
 _OFFSET_MASK = (1 << 32) - 1
 
 # At most so many frequent fingerprints are sent to the tasks. Any others only make their shards larger.
@@ -179,28 +180,31 @@ def _match_shards(length: int, batch_runs: int, batches: Iterator[pa.RecordBatch
     """The spans of repeated windows, given pieces ordered by shard and position."""
     current = index = None
     for batch in batches:
-        yield batch.filter(batch["piece"].is_null()).select(["doc", "place", "windows"])
+        yield batch.filter(batch["piece"].is_null()).select(_SPAN_NAMES)
         batch = batch.drop_null()
         shards, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
         for shard, (start, end) in zip(shards, pairwise([*starts, len(batch)])):
             if shard != current:
                 current, index = shard, SuffixLevels(length)
-            for at in range(start, end, batch_runs):
-                yield _match_batch(index, batch[at : min(at + batch_runs, end)])
+            part = batch[start:end]
+            docs, places, windows = _positions(part)
+            firsts, copies = _first_copies(part["piece"], docs, places)
+            yield pa.record_batch(_join_spans(docs[copies], places[copies], windows[copies]), _SPAN_NAMES)
+            for at in range(0, len(firsts), batch_runs):
+                yield _match_batch(index, part.take(firsts[at : at + batch_runs]))
 
 
 def _match_batch(index: SuffixLevels, batch: pa.RecordBatch) -> pa.RecordBatch:
-    docs, places, windows = (batch[name].to_numpy() for name in ("doc", "place", "windows"))
-    firsts, copies = _first_copies(batch["piece"], docs, places)
-    bounds = bounds_of(windows[firsts])
-    starts, ends = true_runs(index.add(batch["piece"].take(firsts)), bounds)
+    docs, places, windows = _positions(batch)
+    bounds = bounds_of(windows)
+    starts, ends = true_runs(index.add(batch["piece"]), bounds)
     pieces = np.searchsorted(bounds, starts, "right") - 1
-    spans = _join_spans(
-        np.append(docs[copies], docs[firsts[pieces]]),
-        np.append(places[copies], places[firsts[pieces]] + starts - bounds[pieces]),
-        np.append(windows[copies], ends - starts),
-    )
-    return pa.record_batch(spans, ["doc", "place", "windows"])
+    spans = _join_spans(docs[pieces], places[pieces] + starts - bounds[pieces], ends - starts)
+    return pa.record_batch(spans, _SPAN_NAMES)
+
+
+def _positions(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch[name].to_numpy() for name in _SPAN_NAMES]
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> list:

@@ -2,7 +2,8 @@
 
 Each new batch gets a suffix array, which is merge-scanned against the levels for long matches. What is
 new becomes a level, and levels of about equal size merge, so there are only logarithmically many.
-Suffixes are ordered by their first ``depth`` bytes, the length from which a match counts.
+Suffixes are ordered by their first ``depth`` bytes, the length from which a match counts. Their first eight
+bytes, read as one integer, are their *head*. Heads settle most comparisons, and only ties are spelled out.
 """
 
 from __future__ import annotations
@@ -25,14 +26,28 @@ class SuffixArray(NamedTuple):
     suffixes: np.ndarray
     depth: int
 
+    def heads(self) -> np.ndarray:
+        return overlapping(self.text, ">u8")[self.suffixes].astype(np.uint64)
+
+    def take(self, ranks: np.ndarray) -> SuffixArray:
+        return self._replace(suffixes=self.suffixes[ranks])
+
     def page(self, number: int) -> np.ndarray:
         return overlapping(self.text, f"S{self.depth}")[self.suffixes[number * _PAGE : (number + 1) * _PAGE]]
 
     def scan(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
-        """For each suffix of ``other``, its rank in this array and whether it matches one here.
+        """For each suffix of ``other``, its rank in this array and whether it matches one here."""
+        own, theirs = self.heads(), other.heads()
+        ranks, matches = np.searchsorted(own, theirs), np.zeros(len(theirs), bool)
+        tied = np.flatnonzero(own.take(ranks, mode="clip") == theirs)
+        firsts = ranks[tied][np.diff(ranks[tied], prepend=-1) > 0]
+        rivals = ranges(firsts, np.searchsorted(own, own[firsts], "right") - firsts)
+        among_rivals, matches[tied] = self.take(rivals).scan_bytes(other.take(tied))
+        ranks[tied] += among_rivals - np.searchsorted(rivals, ranks[tied])
+        return ranks, matches
 
-        Both arrays are read once from front to back, a page at a time.
-        """
+    def scan_bytes(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
+        """``scan`` by all bytes. Both arrays are read once from front to back, a page at a time."""
         ranks, matches = np.full(len(other.suffixes), len(self.suffixes)), np.zeros(len(other.suffixes), bool)
         done, own_page, own, theirs = 0, 0, self.page(0), other.page(0)
         while len(own) and len(theirs):
@@ -53,7 +68,7 @@ class SuffixArray(NamedTuple):
 
 
 class SuffixLevels:
-    """The distinct strings of ``depth`` bytes in all batches so far. Repeats take no space."""
+    """The distinct strings of ``depth`` bytes, eight or more, in all batches so far. Repeats take no space."""
 
     def __init__(self, depth: int):
         self.depth = depth
@@ -69,7 +84,7 @@ class SuffixLevels:
         text, bounds = flat_bytes(pieces)
         windows = np.diff(bounds) - self.depth + 1
         positions = ranges(bounds[:-1], windows)
-        new = np.unique(overlapping(text, f"S{self.depth}")[positions], return_index=True)[1]
+        new = _sort_distinct(text, positions, self.depth)
         for level in levels:
             new = new[~level.scan(SuffixArray(text, positions[new], self.depth))[1]]
 
@@ -82,3 +97,21 @@ class SuffixLevels:
         is_repeat = np.ones(len(positions), bool)
         is_repeat[new] = False
         return is_repeat
+
+
+def _sort_distinct(text: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """The index of the first of ``positions`` for each distinct string of ``depth`` bytes, in the strings' order."""
+    heads = SuffixArray(text, positions, depth).heads()
+    # An index rides in the last bits of each head, because sorting values is much faster than ``argsort``.
+    index_bits = len(positions).bit_length()
+    keys = np.sort(heads >> index_bits << index_bits | np.arange(len(positions), dtype=np.uint64))
+    order = (keys & (1 << index_bits) - 1).view(np.int64)
+    ties = np.pad(np.diff(keys >> index_bits) == 0, 1)
+    tied = np.flatnonzero(ties[:-1] | ties[1:])
+
+    spelled = overlapping(text, f"S{depth}")[positions[order[tied]]]
+    _, firsts, copies = np.unique(spelled, return_index=True, return_counts=True)
+    distinct = order[tied[firsts]]
+    order[tied] = -1
+    order[tied[bounds_of(copies)[:-1]]] = distinct
+    return order[order >= 0]

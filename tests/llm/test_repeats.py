@@ -64,6 +64,21 @@ def test_levels_stay_few_and_find_all_that_came_before(monkeypatch):
     assert sum(len(level.suffixes) for level in index.levels) == len(seen)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(PERIODIC_TEXTS, min_size=1, max_size=4), max_size=8), st.integers(8, 30))
+def test_levels_stay_in_byte_order_when_most_heads_are_tied(batches, depth):
+    index, seen = suffix_levels.SuffixLevels(depth), set()
+    for batch in batches:
+        pieces, expected = [text.ljust(depth, b"\xff") for text in batch], []
+        for window in (window for piece in pieces for window in windows(piece, depth)):
+            expected.append(window in seen)
+            seen.add(window)
+        assert index.add(pa.array(pieces)).tolist() == expected
+    for text, suffixes, _ in index.levels:
+        strings = [text[start : start + depth].tobytes() for start in suffixes]
+        assert strings == sorted(set(strings))
+
+
 def assert_exact(corpus, texts, length, **options):
     found = remove_repeats(corpus(texts).repartition(3, "text"), length, **options)
     expected = dict(enumerate(brute_force(texts, length)))
