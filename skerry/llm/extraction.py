@@ -47,10 +47,12 @@ def extract_main_text(
     """Replace the column ``html`` by ``text``: the article without what surrounds it, and without markup.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
-    by a blank line. Null, empty or articleless HTML gives the empty text. Pages of any length and depth are
-    read whole. Pages without a host form one site. Copies of a page get the same text, and do not make it
-    look like a template. Of equally good regions the first wins. Other columns pass through unless they
-    are called ``text``. An empty table gives an empty table. A wrapper covers about ``cohort_shapes`` shapes.
+    by a blank line. Two ``<br>`` in a row end a block.
+
+    Null, empty or articleless HTML gives the empty text. Pages of any length and depth are read whole. Pages
+    without a host form one site. Copies of a page get the same text, and do not make it look like a template.
+    Of equally good regions the first wins. Other columns pass through unless they are called ``text``. An
+    empty table gives an empty table. A wrapper covers about ``cohort_shapes`` shapes.
     """
     packed = pack(pages, [html], host=host_of(column(url)), html=column(html).cast("string"))
     read = annotate(packed, _read_pages, ["html"], _PAGE_COLUMNS, ["html"])

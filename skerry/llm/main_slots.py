@@ -2,28 +2,18 @@
 
 A slot whose text is the same on different pages belongs to the template. Among the others, the article's
 *body* is the element with the most unlinked prose of its own over all pages, and the article is the
-region around it. What a page marks as furniture, by tag or by name, is never part of it.
+region around it. What a page marks as furniture, by tag or by name, is never part of it. Only if that leaves
+a whole wrapper without a body are doubtful marks, such as a form around everything, taken for *frames*.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from typing import NamedTuple
 
+from skerry.llm.furniture import FURNITURE_TAGS, FURNITURE_WORDS, names_furniture
 from skerry.llm.wrappers import HEADINGS, LINK_SHARE, SET_APART, TEXT, Term
 
-# The tags, and the words in classes, ids and ARIA roles, by which pages commonly mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form gdpr header"
-    " login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
-)
-_STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
-_WORD_ENDS = re.compile(r"\d*(?:[-_]+|$)")
 _LISTS = ("ul", "ol", "dl")
 
 _MARKED_BONUS = 8
@@ -60,7 +50,10 @@ def main_members(wrapper: Term, evidence: Sequence[Evidence]) -> set[int]:
     A site may have several layouts, so each shape takes the best region that it has any text in.
     """
     judge, chosen, waiting = _Judge(evidence), set(), {row.shape for row in evidence}
-    for _, path in sorted(judge.bodies([wrapper]), key=lambda body: -body[0]):
+    if not (bodies := list(judge.bodies([wrapper]))):
+        judge = _Judge(evidence, frames=set(filter(_may_be_frame, wrapper.walk())))
+        bodies = list(judge.bodies([wrapper]))
+    for _, path in sorted(bodies, key=lambda body: -body[0]):
         members = [member for slot in judge.region(path) for member in slot.members]
         chosen.update(member for member in members if evidence[member].shape in waiting)
         waiting.difference_update(evidence[member].shape for member in members)
@@ -72,12 +65,12 @@ def main_members(wrapper: Term, evidence: Sequence[Evidence]) -> set[int]:
 class _Judge:
     """The questions that depend on what the pages have in each slot. A path leads from the root to an element."""
 
-    def __init__(self, evidence: Sequence[Evidence]):
-        self._evidence = evidence
+    def __init__(self, evidence: Sequence[Evidence], frames: Container[Term] = ()):
+        self._evidence, self._frames = evidence, frames
 
     def bodies(self, path: list[Term]) -> Iterator[tuple[float, list[Term]]]:
         """The score and path of each element from here down that could be an article's body."""
-        children = [child for child in path[-1].children if not _is_furniture(child)]
+        children = [child for child in path[-1].children if child in self._frames or not _is_furniture(child)]
         is_marked = any(map(_marks_article, path))
         has_headline = any(term.tag == "h1" for term in children)
         template_weight = _TEMPLATE_WEIGHT if is_marked or has_headline else 0
@@ -168,16 +161,24 @@ class _Judge:
 
 def _is_furniture(element: Term) -> bool:
     names = element.label.split(".")
-    if element.tag in _FURNITURE_TAGS or "hidden" in names:
+    if element.tag in FURNITURE_TAGS or "hidden" in names:
         return True
-    words = (word for name in names if not name.startswith(_STATE_PREFIXES) for word in _WORD_ENDS.split(name))
-    if element.tag == "h1" or _FURNITURE_WORDS.isdisjoint(words):
+    if element.tag == "h1" or not any(map(names_furniture, names)):
         return False
     # A form, or a frame with a name like content-sidebar-wrap, may hold the whole page.
     tags = {term.tag for term in element.walk()}
     return not ("main" in tags or {"h1", "p"} <= tags)
 
 
+def _may_be_frame(element: Term) -> bool:
+    """A form, or a box with mixed names like ``post comments-open``, around a title and paragraphs."""
+    tag, *names = element.label.split(".")
+    if tag in FURNITURE_TAGS or "hidden" in names or not FURNITURE_WORDS.isdisjoint(names):
+        return False
+    is_doubtful = tag == "form" or len(set(map(names_furniture, names))) > 1
+    return is_doubtful and {"h2", "p"} <= {term.tag for term in element.walk()}
+
+
 def _marks_article(element: Term) -> bool:
     return not {"article", "main"}.isdisjoint(element.label.split("."))
 

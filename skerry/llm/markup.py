@@ -7,6 +7,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from skerry.llm.furniture import ADVERT_CAPTION, COMMENTS_CAPTION, names_furniture
 from skerry.llm.wrappers import HEADINGS, LINK_SHARE, SET_APART, TEXT, Term, fold_repeats
 
 _MARKUP = re.compile(
@@ -40,6 +41,15 @@ _ENDED_BY = {
 }
 _MUTED_NAMES = frozenset(("hidden", "ad", "ads", "advert", "advertisement", "sponsored"))
 
+# With a heading's tag after it, the tag of the section that this heading implies. No page can spell it.
+_IMPLIED = "#under-"
+
+# A count of comments within so many characters of a title is part of the byline, and the article follows it.
+_BYLINE_CHARS = 120
+
+# A box that starts with an advert's caption is that advert if it has at most so many blocks.
+_ADVERT_BLOCKS = 2
+
 # As in browsers, elements nested deeper than this become siblings. Their text stays.
 _MAX_DEPTH = 100
 
@@ -60,7 +70,7 @@ def read_page(html: str) -> Page:
             reader.text(text)
         if not tag:
             continue
-        if (tag := tag.lower()) not in _BLOCK_TAGS:
+        if (tag := tag.lower()) not in _BLOCK_TAGS and not ("-" in tag and names_furniture(tag)):
             reader.inline(tag, attributes, bool(closing))
         elif closing:
             reader.end(tag)
@@ -71,23 +81,33 @@ def read_page(html: str) -> Page:
     return reader.page
 
 
+class _Open(NamedTuple):
+    """An element that has not ended yet, and the number of its first block."""
+
+    tag: str
+    element: Term
+    first_block: int
+
+
 class _Reader:
     """The open elements of a page, and the block of text that is being gathered."""
 
     def __init__(self):
         self.page = Page(Term("body"), [], [])
-        self._open, self._open_tags = [("body", self.page.shape)], Counter(body=1)
+        self._open, self._open_tags = [_Open("body", self.page.shape, 0)], Counter(body=1)
         self._pieces, self._linked, self._in_link, self._muted = [], 0, False, []
-        self._links, self._follows_rule = 0, False
+        self._links, self._follows_rule, self._follows_break = 0, False, False
+        self._chars_since_title = 0
 
     def text(self, text: str) -> None:
         if not self._muted:
             self._pieces.append(text := unescape(text))
             self._linked += self._in_link * len(text)
+            self._follows_break &= text.isspace()
 
     def inline(self, tag: str, attributes: str, closing: bool) -> None:
         if tag == "br":
-            self.text(" ")
+            self._break_line()
         elif tag == "hr":
             self._flush()
             self._follows_rule = True
@@ -104,23 +124,54 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         self._flush()
         ended = _ENDED_BY.get(tag, ())
-        while (innermost := self._open[-1][0]) == "p" or innermost in HEADINGS or innermost in ended:
+        while (innermost := self._open[-1].tag) == "p" or innermost in HEADINGS or innermost in ended:
             self._close()
-        element = Term(_label(tag, attributes) if attributes else tag)
-        self._open[min(len(self._open), _MAX_DEPTH) - 1][1].children.append(element)
-        self._open.append((tag, element))
-        self._open_tags[tag] += 1
+        if tag in HEADINGS and innermost.startswith(_IMPLIED) and tag <= innermost.removeprefix(_IMPLIED):
+            self._close()
+        self._enter(tag, _label(tag, attributes) if attributes else tag)
 
     def end(self, tag: str) -> None:
         self._flush()
-        if tag in HEADINGS and self._open[-1][0] in HEADINGS:
-            self._close()
+        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
+            self._end_heading(tag)
         elif self._open_tags[tag]:
             while self._close() != tag:
                 pass
 
+    def _end_heading(self, tag: str) -> None:
+        """Close a heading. If it announces comments below some text, what follows becomes a section of them."""
+        is_caption = tag != "h1" and self._is_captioned(COMMENTS_CAPTION, most_blocks=1)
+        if is_caption:
+            self._open[-1].element.label += ".comments"
+        self._close()
+        follows_prose = any(term.is_prose for term in self._open[-1].element.children[-2:-1])
+        if tag == "h1" or tag == "h2" and not (is_caption or follows_prose):
+            self._chars_since_title = 0
+        if is_caption and self._chars_since_title > _BYLINE_CHARS and not self._open[-1].tag.startswith(_IMPLIED):
+            self._enter(_IMPLIED + tag, "section.comments")
+
+    def _break_line(self) -> None:
+        """One line break is a space, and a second in a row ends the block."""
+        if self._follows_break and not self._muted:
+            self._flush()
+        self.text(" ")
+        self._follows_break = not self._muted
+
+    def _is_captioned(self, caption: re.Pattern, most_blocks: int) -> bool:
+        """Whether the innermost element starts with a block that is ``caption``, and has at most ``most_blocks``."""
+        blocks, first = self.page.blocks, self._open[-1].first_block
+        return 0 < len(blocks) - first <= most_blocks and bool(caption.fullmatch(blocks[first]))
+
+    def _enter(self, tag: str, label: str) -> None:
+        element = Term(label)
+        self._open[min(len(self._open), _MAX_DEPTH) - 1].element.children.append(element)
+        self._open.append(_Open(tag, element, len(self.page.blocks)))
+        self._open_tags[tag] += 1
+
     def _close(self) -> str:
-        tag, element = self._open.pop()
+        if self._open[-1].tag in ("div", "section") and self._is_captioned(ADVERT_CAPTION, _ADVERT_BLOCKS):
+            self._open[-1].element.label += ".advert"
+        tag, element, _ = self._open.pop()
         self._open_tags[tag] -= 1
         self._in_link = False
         filled = [child for child in element.children if child.children or child.members]
@@ -132,9 +183,10 @@ class _Reader:
         """End the current block of text."""
         self._muted.clear()
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            element = self._open[-1][1]
+            element = self._open[-1].element
             element.children.append(Term(TEXT, members=[len(self.page.blocks)]))
             self.page.blocks.append(text)
+            self._chars_since_title += len(text)
             self.page.link_chars.append(min(self._linked, len(text)))
             is_link_row = self._links > 1 and self._linked > LINK_SHARE * len(text)
             if element.label == "p" and (is_link_row or self._follows_rule):
@@ -159,4 +211,8 @@ def _label(tag: str, attributes: str) -> str:
             names.update(_NAME.findall(_SERIAL_NUMBERS[name].sub("", value)))
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
             names.add("hidden")
+        elif (name, value) == ("aria-hidden", "true") and tag in _BLOCK_TAGS:
+            names.add("hidden")
+        elif name == "aria-label" and (COMMENTS_CAPTION.fullmatch(value) or ADVERT_CAPTION.fullmatch(value)):
+            names.add("aside")
     return ".".join([tag, *sorted(names)])

@@ -42,6 +42,16 @@ LAYOUTS = {
     "flat": "<p><a href=/>Home</a> | <a href=/us>About</a></p><h1>{title}</h1>{body}<hr><p>{fixed}</p>",
     "links inside": "<article><h1>{title}</h1>{body}<p><a href=/s>Send</a> <a href=/p>Print</a></p></article>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{extra}<tr><td>{fixed}</table>",
+    "form around": "<form id=all><div class=qa>{menu}</div><div class=qb><h2>{title}</h2>{body}</div></form>",
+    "frame around": "<div class='wrap sidebar-left'><div><h2>{title}</h2>{body}</div><p class=sidebar>{extra}</div>",
+    "state in a class": "<nav>{menu}</nav><article class='post comments-open'><h2>{title}</h2>{body}</article>",
+    "captioned comments": "<div><h1>{title}</h1>{body}<h3>{number} Comments</h3><p>{extra}<h4>qa</h4><p>{extra}</div>",
+    "captioned advert": "<article><h1>{title}</h1><div><div>Advertisement</div><p>{extra}</div>{body}</article>",
+    "custom elements": "<site-nav>{menu}</site-nav><div><h1>{title}</h1>{body}<comment-list><p>{extra}</comment-list>",
+    "aria": (
+        "<article><h1>{title}</h1>{body}<div aria-hidden=true>{extra}</div>"
+        "<section aria-label='Reader comments'><p>{extra}</section></article>"
+    ),
 }
 
 
@@ -122,6 +132,11 @@ def test_broken_empty_deep_and_long_pages(table):
         None: "",
         "": "",
         "<nav>menu</nav><div class=ad>buy</div><footer>end</footer>": "",
+        "<div class='column sidebar'><h2>a</h2><p>b</div><form class=login><h2>c</h2><p>d</form>": "",
+        "<article>a<br>b<br> <br><br>c<button><br><br>d</button><br>e": "a b\n\nc e",
+        f"<h1>Comments</h1><p>{'a' * 200}<h2>Comments</h2><p>b<h2>c</h2><p>d": f"Comments\n\n{'a' * 200}\n\nc\n\nd",
+        "<article><h1>a</h1><h4>3 comments</h4><p>b<p>c": "a\n\nb\n\nc",
+        "<div><div>Advertisement</div><p>a<p>b</div>": "a\n\nb",
         "bare &amp; a < b &#x41;&lt;p&gt;": "bare & a < b A<p>",
         "<P>one\n\t <B>t</b>wo<br>three&nbsp; <p title='a>b'>four</div></p>": "one two three\n\nfour",
         "<title>t</title><script>s='</p>'</script><p>a<!-- <p>b -->c<button>d</button><style>": "ac",
