@@ -55,8 +55,7 @@ def propagated_pairs(linked: DataFrame) -> DataFrame:
     return linked.where("nbr <> min_nbr").selectExpr("nbr AS src", "min_nbr AS dst")
 
 
-def _emit_by_join(adjacency: DataFrame, like: Stored | None = None) -> DataFrame:
-    links = store(min_links(adjacency), like)
+def _emit_by_join(adjacency: DataFrame, links: Stored) -> DataFrame:
     propagated = propagated_pairs(join_skewed(adjacency, links, "node")).selectExpr("*", "true AS is_propagated")
     return propagated.unionByName(links.frame.selectExpr("node AS src", "min_nbr AS dst", "false AS is_propagated"))
 
@@ -111,13 +110,14 @@ def emit_pairs(pairs: DataFrame | Stored, method: str = "join") -> DataFrame:
     stored = pairs if isinstance(pairs, Stored) else None
     adjacency = symmetrize(stored.frame if stored else pairs)
     if method == "join":
-        return _emit_by_join(adjacency, stored)
+        return _emit_by_join(adjacency, store(min_links(adjacency), stored))
     ordinary, hubs = split_hot_keys(adjacency, "node", _most_entries(stored))
     emitted = _GATHERING_METHODS[method](ordinary)
-    # Late hubs are the roots of large components, which are local minima and hand nothing on.
-    if hubs is None or not hubs.where("nbr < node").count():
+    if hubs is None:
         return emitted
-    return emitted.unionByName(_emit_by_join(hubs))
+    # Late hubs are the roots of large components, which are local minima and hand nothing on.
+    links = store(min_links(hubs), stored)
+    return emitted.unionByName(_emit_by_join(hubs, links)) if links.rows else emitted
 
 
 def _most_entries(pairs: Stored | None) -> int | None:
