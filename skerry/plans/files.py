@@ -53,6 +53,12 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     return [Entry(status.getPath().getName(), status.isFile(), status.getLen()) for status in found]
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob matches anything. The matches stay in the JVM."""
+    system, located = locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     system, located = locate(spark, folder)

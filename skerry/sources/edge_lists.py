@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +42,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not (named := files.glob(spark, pattern)):
         raise EdgeListError(f"{path} is missing")
     if not all(entry.is_file for entry in named):
-        named += files.glob(spark, f"{pattern}/[_.]*")
+        named += _hidden_below(spark, pattern)
     if hidden := sorted(entry.name for entry in named if entry.is_hidden_data):
         raise EdgeListError(f"{path} cannot be read in full: Spark skips the hidden file {hidden[0]}")
     lines = spark.read.text(pattern, recursiveFileLookup=True).toDF("line_text")
     # One task must unpack a compressed file, but all can share the work on its lines.
-    return spread(lines) if any(entry.name.endswith(_UNSPLITTABLE) for entry in named) else lines
+    return spread(lines) if any(name.endswith(_UNSPLITTABLE) for name in lines.inputFiles()) else lines
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
@@ -99,6 +99,13 @@ def write_edge_list(edges: DataFrame, path: str) -> None:
     complete_edges(edges).select(F.concat_ws("\t", "src", "dst")).write.mode("overwrite").text(path)
 
 
+def _hidden_below(spark: SparkSession, folders: str) -> Iterator[files.Entry]:
+    """What has a hidden name in the folders that a glob matches, or in their visible subfolders at any depth."""
+    while files.matches_any(spark, folders):
+        yield from files.glob(spark, f"{folders}/{{[_.]*,*._COPYING_}}")
+        folders += "/[!_.]*"
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(f"{IS_EDGE} OR {IS_MALFORMED}").selectExpr("src", "dst", _MALFORMED_LINE)
 

@@ -69,6 +69,22 @@ class TestEdgeLists:
         (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"3\t4"))
         assert sorted(rows(read_edge_list(spark, str(tmp_path)))) == [(1, 2), (3, 4)]
 
+    def test_the_lines_of_a_compressed_file_in_a_folder_are_shared_among_tasks(self, spark, tmp_path):
+        (tmp_path / "crawl.txt.gz").write_bytes(gzip.compress(b"1 2\n" * 1000))
+        per_task = read_edge_list(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task")
+        counts = keyed(per_task.count())
+        assert len(counts) == spark.sparkContext.defaultParallelism and sum(counts.values()) == 1000
+
+    @pytest.mark.parametrize("name", ["_more", ".more", "more._COPYING_"])
+    def test_a_hidden_file_is_refused_at_any_depth(self, spark, tmp_path, name):
+        for file in ("2025/03/edges", "2025/_temporary/0/_draft"):
+            (tmp_path / file).parent.mkdir(parents=True)
+            (tmp_path / file).write_text("1 2\n")
+        assert rows(read_edge_list(spark, str(tmp_path))) == [(1, 2)]
+        (tmp_path / "2025/03" / name).write_text("3 4\n")
+        with pytest.raises(EdgeListError, match=f"hidden file {name}"):
+            read_edge_list(spark, str(tmp_path))
+
     def test_a_malformed_line_is_named_whatever_the_query_does_with_the_edges(self, spark, scratch, tmp_path):
         (tmp_path / "bad.txt").write_text("1 2\nthree four\n")
         edges = read_edge_list(spark, str(tmp_path / "bad.txt"))
