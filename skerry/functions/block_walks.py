@@ -43,7 +43,27 @@ def relax_labels(block: pa.Table, by: Sequence[str], step: int) -> pa.Table:
 def strong_groups(block: pa.Table) -> pa.Table:
     """``(node, leader)`` with one leader per strong component, by the random colouring of ``operators.strong``."""
     src, dst, vertices = number_ends(block, (), "src", "dst")
-    leaders, random = np.arange(len(vertices)), np.random.default_rng(0)
+    return vertices.append_column("leader", vertices["node"].take(_strong_leaders(src, dst, len(vertices))))
+
+
+def contract_cycles(block: pa.Table) -> pa.Table:
+    """``(src, dst, is_link)``: each node with the leader of its strong component, and the links between leaders."""
+    src, dst, vertices = number_ends(block, (), "src", "dst")
+    ids, count = vertices["node"], len(vertices)
+    leaders = _strong_leaders(src, dst, count)
+    src, dst = _proper_pairs(leaders[src], leaders[dst], count)
+    src, dst = np.append(np.arange(count), src), np.append(leaders, dst)
+    return pa.table({"src": ids.take(src), "dst": ids.take(dst), "is_link": np.arange(len(src)) >= count})
+
+
+def _proper_pairs(src: np.ndarray, dst: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of two different numbers below ``count`` once."""
+    pairs = np.sort((src * count + dst)[src != dst])
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], count)
+
+
+def _strong_leaders(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    leaders, random = np.arange(count), np.random.default_rng(0)
     while len(src):
         nodes, (start, end) = np.unique([src, dst], return_inverse=True)
         owners = random.permutation(len(nodes))
@@ -54,7 +74,7 @@ def strong_groups(block: pa.Table) -> pa.Table:
         leaders[nodes[done]] = nodes[owners[above[done]]]
         undecided = (above[start] == above[end]) & (below[start] == below[end]) & ~done[start]
         src, dst = src[undecided], dst[undecided]
-    return vertices.append_column("leader", vertices["node"].take(leaders))
+    return leaders
 
 
 def peeled_edges(block: pa.Table, min_degree: int) -> pa.Table:

@@ -21,6 +21,11 @@ def proper_edges(edges: DataFrame) -> DataFrame:
     return edges.where("src <> dst")
 
 
+def proper_ends(edges: DataFrame) -> DataFrame:
+    """Only ``(src, dst)`` of ``proper_edges``, both in the wider of their types."""
+    return proper_edges(edges).selectExpr("coalesce(src, dst) AS src", "coalesce(dst, src) AS dst")
+
+
 def distinct_pairs(edges: DataFrame) -> DataFrame:
     """Each ordered pair once; ``(1, 2)`` and ``(2, 1)`` are different pairs."""
     return complete_edges(edges).selectExpr("src", "dst").distinct()

@@ -1,5 +1,8 @@
 """Strongly connected components of a directed graph, and the bow-tie map that they give.
 
+A cycle among some of the links is a cycle of the whole graph, so the scan contracts those that lie within one
+block. The later steps work on the contracted graph, whose nodes carry the number of nodes they stand for.
+
 A search both ways from one well-linked pivot takes out the giant strong component that most real
 graphs have. The rest is broken up by random colouring: in a random order, each node learns the first node
 that reaches it and the first that it reaches. Nodes of one strong component agree in both, and where the
@@ -14,25 +17,27 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.block_walks import strong_groups
+from skerry.functions.block_walks import contract_cycles, strong_groups
+from skerry.operators.components import label_with_nodes
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import attach_to_ends, distinct_pairs, proper_edges, symmetrize
+from skerry.operators.edges import attach_to_ends, contract_edges, distinct_pairs, proper_ends, symmetrize
 from skerry.operators.regions import Regions, cut_into_regions, map_regions, relax
 from skerry.operators.traversal import search
+from skerry.plans.blocks import map_blocks
 from skerry.plans.frames import union_all
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.sizing import sized_for
 from skerry.plans.skew import join_skewed
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)``; a component is named by its smallest id."""
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.store(distinct_pairs(proper_edges(edges))).frame
-        nodes = _nodes(links)
+    with Scratch(edges.sparkSession) as scratch, sized_for(edges.sparkSession, edges.count()):
+        members, links = _condense(edges)
+        nodes = _nodes(links, members)
         trimmed = _trim(links, nodes)
-        groups, names = _strong_groups(trimmed, nodes, _sides(trimmed, _pivot(nodes), nodes))
-        named = join_skewed(scratch.keep(groups).frame, scratch.keep(names), "leader")
-    return named.selectExpr("node", "component", "component_size")
+        named = _strong_groups(trimmed, nodes, _sides(trimmed, _pivot(nodes), nodes))
+        return _expand(scratch.keep(members), scratch.keep(named))
 
 
 def bow_tie(edges: DataFrame) -> DataFrame:
@@ -41,26 +46,49 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     Regions are ``core``, ``in`` (reaches the core), ``out`` (is reached from it), ``attached``
     (connected to it only if direction is ignored) and ``disconnected``.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.store(distinct_pairs(proper_edges(edges))).frame
-        nodes = _nodes(links)
+    with Scratch(edges.sparkSession) as scratch, sized_for(edges.sparkSession, edges.count()):
+        members, links = _condense(edges)
+        nodes = _nodes(links, members)
         sides = _sides(links, _pivot(nodes), nodes)
+        core, inward, outward = (sides.metrics[side] for side in ("core", "in", "out"))
         # Every other strong component lies within one side, so a pivot that outweighs each side has the core.
-        if sides.metrics["core"] <= max(sides.metrics["in"], sides.metrics["out"], nodes.rows - sides.rows):
-            _, names = _strong_groups(_trim(links, nodes), nodes, sides)
-            largest = names.frame.orderBy(F.desc("component_size"), "component").limit(1)
+        if core <= max(inward, outward, members.rows - core - inward - outward):
+            named = _strong_groups(_trim(links, nodes), nodes, sides)
+            largest = named.frame.orderBy(F.desc("component_size"), "component").limit(1)
             sides = _sides(links, largest.selectExpr("component AS node"), nodes)
-        labels = label_nodes(links, like=nodes)
-        placed = scratch.keep(labels).frame.join(scratch.keep(sides).lookup(), "node", "left")
-    core = labels.frame.where(F.col("node") == sides.metrics["leader"]).limit(1)
-    regions = placed.join(F.broadcast(core.selectExpr("component", "'attached' AS loose_side")), "component", "left")
-    return regions.selectExpr("node", "coalesce(side, loose_side, 'disconnected') AS region")
+        labels = label_with_nodes(links, nodes.frame, nodes).frame
+        around_core = labels.where(F.col("node") == sides.metrics["leader"]).limit(1)
+        regions = (
+            labels.join(sides.lookup(), "node", "left")
+            .join(F.broadcast(around_core.selectExpr("component", "'attached' AS loose_side")), "component", "left")
+            .selectExpr("node", "coalesce(side, loose_side, 'disconnected') AS region")
+        )
+        return _expand(scratch.keep(members), scratch.keep(scratch.store(regions, nodes)))
+
+
+def _condense(edges: DataFrame) -> tuple[Stored, DataFrame]:
+    """``(node, component)`` by the cycles within each block of the scan, and the links between these components."""
+    with Scratch(edges.sparkSession) as scratch:
+        ends = proper_ends(edges)
+        schema = ends.selectExpr("*", "true AS is_link").schema.toNullable()
+        scanned = scratch.store(map_blocks(ends, contract_cycles, schema))
+        members = label_nodes(scanned.frame.where("NOT is_link"), like=scanned)
+        links = scratch.store(distinct_pairs(contract_edges(scanned.frame.where("is_link"), members)))
+        return scratch.keep(members), scratch.keep(links).frame
+
+
+def _expand(members: Stored, table: Stored) -> DataFrame:
+    """Repeat the row of each contracted ``node`` for all its members."""
+    joined = join_skewed(members.frame.selectExpr("node AS member", "component AS node"), table, "node")
+    return joined.drop("node").withColumnRenamed("member", "node")
 
 
-def _nodes(links: DataFrame) -> Stored:
-    """``(node, throughput)``, the lesser of a node's incoming and outgoing links."""
+def _nodes(links: DataFrame, members: Stored) -> Stored:
+    """``(node, throughput, size)``: the lesser of a node's incoming and outgoing links, and its members."""
+    ends = symmetrize(links, "backward").drop("nbr")
+    listed = ends.unionByName(members.frame.selectExpr("component AS node", "boolean(NULL) AS backward"))
     throughput = F.expr("least(count_if(backward), count_if(NOT backward)) AS throughput")
-    return store(symmetrize(links, "backward").groupBy("node").agg(throughput))
+    return store(listed.groupBy("node").agg(throughput, F.expr("count_if(backward IS NULL) AS size")))
 
 
 def _trim(links: DataFrame, nodes: Stored) -> DataFrame:
@@ -69,7 +97,7 @@ def _trim(links: DataFrame, nodes: Stored) -> DataFrame:
 
 
 def _pivot(nodes: Stored) -> DataFrame:
-    return nodes.frame.orderBy(F.desc("throughput"), "node").limit(1)
+    return nodes.frame.orderBy(F.expr("throughput + size").desc(), "node").limit(1)
 
 
 def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
@@ -79,19 +107,19 @@ def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
 def _sides(links: DataFrame, pivot: DataFrame, nodes: Stored) -> Stored:
     """``(node, side)`` for the nodes that reach the pivot (``in``), are reached (``out``) or both (``core``).
 
-    The metrics count the nodes of each side, and ``leader`` is the smallest in the core.
+    The metrics add up the sizes on each side, and ``leader`` is the smallest in the core.
     """
     with Scratch(links.sparkSession) as scratch:
         seeds = pivot.selectExpr("explode(array(false, true)) AS backward", "node")
         reached = search(_both_ways(links), seeds, by=["backward"], like=nodes)
         side = F.expr("CASE WHEN count(1) = 2 THEN 'core' WHEN bool_or(backward) THEN 'in' ELSE 'out' END AS side")
-        sizes = {name: f"count_if(side = '{name}')" for name in ("core", "in", "out")}
-        sides = reached.frame.groupBy("node").agg(side)
+        sizes = {name: f"coalesce(sum(IF(side = '{name}', size, 0)), 0)" for name in ("core", "in", "out")}
+        sides = reached.frame.groupBy("node").agg(side).join(nodes.lookup("node", "size"), "node")
         return scratch.keep(scratch.store(sides, nodes, leader="min(IF(side = 'core', node, NULL))", **sizes))
 
 
-def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> tuple[Stored, Stored]:
-    """``(node, leader)`` for all nodes, and ``(leader, component, component_size)`` for each strong component."""
+def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> Stored:
+    """``(node, component, component_size)`` for all nodes."""
     with Scratch(links.sparkSession) as scratch:
         leader = F.lit(sides.metrics["leader"]).cast(links.schema["src"].dataType).alias("leader")
         found = [sides.frame.where("side = 'core'").select("node", leader)]
@@ -111,11 +139,12 @@ def _strong_groups(links: DataFrame, nodes: Stored, sides: Stored) -> tuple[Stor
 
         # A node that lost all its links on the way lies on no cycle.
         everyone = nodes.frame.join(union_all(found), "node", "left")
-        groups = scratch.store(everyone.selectExpr("node", "coalesce(leader, node) AS leader"), nodes)
+        groups = scratch.store(everyone.selectExpr("node", "size", "coalesce(leader, node) AS leader"), nodes)
         names = groups.frame.groupBy("leader").agg(
-            F.expr("min(node) AS component"), F.expr("count(1) AS component_size")
+            F.expr("min(node) AS component"), F.expr("sum(size) AS component_size")
         )
-        return scratch.keep(groups), scratch.keep(scratch.store(names, groups))
+        named = join_skewed(groups.frame, scratch.store(names, groups), "leader")
+        return scratch.keep(scratch.store(named.select("node", "component", "component_size"), groups))
 
 
 def _colour(links: Stored, seed: int) -> Stored:

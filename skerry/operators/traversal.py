@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from skerry.plans.frames import concat
 from skerry.plans.scratch import Scratch, Stored
 from skerry.plans.skew import RepeatedJoin, join_skewed
 
-# Single hops pay while the frontier is wide: until it has shrunk by this factor, and for so many at most.
+# Spent arcs are dropped after every so many single hops, and first when the frontier has shrunk by this factor.
 _SHRINK_FACTOR = 4
 _SINGLE_HOPS = 8
 
@@ -23,9 +24,10 @@ _SINGLE_HOPS = 8
 def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stored | None = None) -> Stored:
     """Follow the directed ``arcs`` from each ``node`` of ``seeds``.
 
-    The first hops, which reach most of a small-world graph, are one join of the frontier with the arcs
-    each. The arcs into unvisited nodes are then cut into regions, and each further step crosses whole
-    regions, however deep they are.
+    A hop is one join of the frontier with the arcs. After each stretch of hops, only the arcs that can still
+    lead to an unvisited node are kept. Cutting them into regions costs far more per arc than a hop, so every
+    doubling of their number earns another stretch, which is enough to finish a small-world graph. What is left
+    then is small or deep: it is cut into regions, and each further step crosses whole regions.
 
     Args:
         arcs: ``(*by, src, dst)`` without nulls.
@@ -41,25 +43,38 @@ def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stor
     with Scratch(arcs.sparkSession) as scratch:
         start = seeds.selectExpr(*by, "node", "0L AS hops", "node AS origin", "nullif(node, node) AS parent")
         levels = [scratch.store(start, like)]
-        with RepeatedJoin(arcs, *by, "src") as leaving:
-            while len(levels) <= _SINGLE_HOPS and levels[-1].rows * _SHRINK_FACTOR > max(each.rows for each in levels):
-                levels.append(scratch.store(_hop(leaving, levels, by), levels[-1]))
-        depth = max(len(levels) - 2, 0)
-        if levels[-1].rows:
-            onward = join_skewed(arcs, concat(levels).select(*by, "node AS dst"), [*by, "dst"], "left_anti")
-            frontier = levels.pop().select(*by, "node", "hops AS cost", "origin", "parent")
-            beyond = relax(cut_into_regions(scratch.store(onward)), frontier, step=1, by=by)
-            levels.append(beyond.select(*by, "node", "cost AS hops", "origin", "parent"))
-            depth = beyond.metrics["highest"]
-        return scratch.keep(replace(concat(levels), metrics={"depth": depth}))
-
-
-def _hop(leaving: RepeatedJoin, levels: Sequence[Stored], by: Sequence[str]) -> DataFrame:
+        for stretch in count():
+            with RepeatedJoin(arcs, *by, "src") as leaving:
+                recent = levels[-1:]
+                while _goes_on(recent, is_first=not stretch):
+                    levels.append(scratch.store(_hop(leaving, recent, len(levels), by), recent[-1]))
+                    recent.append(levels[-1])
+                if not recent[-1].rows:
+                    return scratch.keep(replace(concat(levels), metrics={"depth": max(len(levels) - 2, 0)}))
+                unspent = leaving.join(concat(recent[:-1]).select(*by, "node AS src"), "left_anti")
+                visited = concat(recent).select(*by, "node AS dst")
+                onward = scratch.store(join_skewed(unspent, visited, [*by, "dst"], "left_anti", arcs).distinct())
+            if onward.rows < scratch.limits.task_rows << stretch:
+                break
+            arcs = onward.frame
+        frontier = levels.pop().select(*by, "node", "hops AS cost", "origin", "parent")
+        beyond = relax(cut_into_regions(onward), frontier, step=1, by=by)
+        levels.append(beyond.select(*by, "node", "cost AS hops", "origin", "parent"))
+        return scratch.keep(replace(concat(levels), metrics={"depth": beyond.metrics["highest"]}))
+
+
+def _goes_on(stretch: Sequence[Stored], is_first: bool) -> bool:
+    widest = max(level.rows for level in stretch) if is_first else 0
+    return len(stretch) <= _SINGLE_HOPS and stretch[-1].rows * _SHRINK_FACTOR > widest
+
+
+def _hop(leaving: RepeatedJoin, levels: Sequence[Stored], hops: int, by: Sequence[str]) -> DataFrame:
     return (
-        leaving.join(levels[-1].select(*by, "node AS src", "hops", "origin"))
+        leaving.join(levels[-1].select(*by, "node AS src", "origin"))
         .groupBy(*by, F.expr("dst AS node"))
-        .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"), F.expr("min(src) AS parent"))
+        .agg(F.expr("min(origin) AS origin"), F.expr("min(src) AS parent"))
         .join(concat(levels).lookup(*by, "node"), [*by, "node"], "left_anti")
+        .selectExpr(*by, "node", f"{hops}L AS hops", "origin", "parent")
     )
 
 
