@@ -57,3 +57,13 @@ def test_tasks_follow_the_rows_and_settings_return_even_after_an_error(spark):
             raise ZeroDivisionError
         assert spark.conf.get(SPLIT_BYTES) == "1m"
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("operator", [strong.strong_components, strong.bow_tie])
+def test_cycles_inside_a_block_are_contracted_before_the_search(graph, watch, operator):
+    searched = watch(strong, "search", lambda arcs: arcs.count())
+    rings = [link for start in (0, 100, 200) for link in path([*range(start, start + 100), start])]
+    found = keyed(operator(graph([*rings, (7, 107), (207, 7)]).coalesce(1)))
+    by_ring = ["core", "out", "in"] if operator is strong.bow_tie else [(0, 100), (100, 100), (200, 100)]
+    assert found == {node: by_ring[node // 100] for node in range(300)}
+    assert max(searched) <= 4
