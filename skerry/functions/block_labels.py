@@ -65,6 +65,9 @@ def _ids(vertices: pa.Table, numbers: np.ndarray) -> pa.DictionaryArray:
 
 
 def dense_ranks(values: pa.Array) -> np.ndarray:
+    if pa.types.is_integer(values.type):
+        # Sorting integers needs less time and memory than hashing them.
+        return np.unique(values.to_numpy(), return_inverse=True)[1]
     encoded = values.dictionary_encode()
     ranks = np.empty(len(encoded.dictionary), np.int64)
     ranks[pc.sort_indices(encoded.dictionary).to_numpy()] = np.arange(len(ranks))

@@ -17,6 +17,9 @@ from skerry.plans.limits import Limits
 _BLOCK_BYTES = 128 << 20
 _OUTPUT_BATCH_ROWS = 20_000
 
+# Numbering and linking a block of ids takes ten or more times the block's own size.
+_ID_BLOCK_BYTES = 8 << 20
+
 
 def ship_code() -> None:
     """Send this package's functions to tasks by value, which spares installing it on the executors."""
@@ -33,32 +36,36 @@ def map_blocks(
 ) -> DataFrame:
     """Apply ``function(block, **arguments)`` to consecutive blocks of every partition.
 
-    Blocks are bounded in rows (by default the session's limit) and in bytes, however large a partition
-    is. Rows of a partition that agree in the ``together`` columns stay in one block; the caller ensures
-    that those groups are bounded. The function may return dictionary columns, so that a long value
-    repeated on every row is only written out a batch at a time.
+    Blocks are bounded in rows and in bytes, however large a partition is. Without ``block_rows`` they are
+    sized for work on ids, within the session's limit of rows. Rows of a partition that agree in the
+    ``together`` columns stay in one block; the caller ensures that those groups are bounded. The function may
+    return dictionary columns, so that a long value repeated on every row is only written out a batch at a time.
     """
     ship_code()
-    block_rows = block_rows or Limits.of(frame.sparkSession).block_rows
+    bounds = (block_rows, _BLOCK_BYTES) if block_rows else (Limits.of(frame.sparkSession).block_rows, _ID_BLOCK_BYTES)
     ordered = frame.sortWithinPartitions(*together) if together else frame
-    return ordered.mapInArrow(partial(_apply, partial(function, **arguments), together, block_rows), schema)
+    return ordered.mapInArrow(partial(_apply, partial(function, **arguments), together, bounds), schema)
 
 
-def _apply(function, together, block_rows, batches):
-    for block in cut_blocks(batches, together, block_rows):
+def _apply(function, together, bounds, batches):
+    for block in cut_blocks(batches, together, *bounds):
         for batch in function(block).to_batches(_OUTPUT_BATCH_ROWS):
             columns = [
                 column.dictionary_decode() if pa.types.is_dictionary(column.type) else column
                 for column in batch.columns
             ]
             yield pa.RecordBatch.from_arrays(columns, batch.column_names)
+        # Workers are reused, and Arrow would keep its freed pages from numpy.
+        pa.default_memory_pool().release_unused()
 
 
-def cut_blocks(batches: Iterable[pa.RecordBatch], together: Sequence[str], block_rows: int) -> Iterator[pa.Table]:
+def cut_blocks(
+    batches: Iterable[pa.RecordBatch], together: Sequence[str], block_rows: int, block_bytes: int = _BLOCK_BYTES
+) -> Iterator[pa.Table]:
     """Gather batches until a block is full, then cut where the ``together`` columns next change."""
     held, rows, size = [], 0, 0
     for batch in filter(len, batches):
-        if rows >= block_rows or size >= _BLOCK_BYTES:
+        if rows >= block_rows or size >= block_bytes:
             cut = _continuing_rows(held[-1], batch, together)
             if cut < len(batch):
                 yield pa.Table.from_batches([*held, batch.slice(0, cut)])

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from skerry.operators import strong, traversal
+from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
-from tests.helpers import keyed, path, settings, tangled_graph
+from tests.helpers import keyed, path, rows, settings, tangled_graph
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -67,3 +69,11 @@ def test_cycles_inside_a_block_are_contracted_before_the_search(graph, watch, op
     by_ring = ["core", "out", "in"] if operator is strong.bow_tie else [(0, 100), (100, 100), (200, 100)]
     assert found == {node: by_ring[node // 100] for node in range(300)}
     assert max(searched) <= 4
+
+
+def test_a_worker_holds_few_megabytes_of_ids_however_large_its_partition(spark):
+    edges = spark.range(0, 1_500_000, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst")
+    blocks = map_blocks(edges, lambda block: pa.table({"n": [len(block)], "size": [block.nbytes]}), "n long, size long")
+    lengths, sizes = zip(*rows(blocks))
+    assert sum(lengths) == 1_500_000
+    assert max(sizes) < 9 << 20
