@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skerry.functions.block_labels import dense_ranks, number_ends
+from skerry.functions.block_labels import dense_ranks, number_ends, smallest_connected
 
 _UNREACHED = 1 << 62
 
@@ -56,6 +56,32 @@ def contract_cycles(block: pa.Table) -> pa.Table:
     return pa.table({"src": ids.take(src), "dst": ids.take(dst), "is_link": np.arange(len(src)) >= count})
 
 
+def essential_edges(block: pa.Table) -> pa.Table:
+    """At most two ``(src, dst)`` per node, which can replace the block's edges in a search for bridges and cut nodes.
+
+    They are a breadth-first forest, and another of the remaining edges. These join the ends of every other
+    edge by two disjoint paths (Cheriyan, Kao and Thurimella, 1993), so no single loss separates those ends.
+    """
+    src, dst, vertices = number_ends(block, (), "src", "dst")
+    ids, count = vertices["node"], len(vertices)
+    src, dst = _proper_pairs(np.minimum(src, dst), np.maximum(src, dst), count)
+    spare = ~_breadth_first_forest(src, dst, count)
+    if spare.any():
+        spare[np.flatnonzero(spare)] = ~_breadth_first_forest(src[spare], dst[spare], count)
+    return pa.table({"src": ids.take(src[~spare]), "dst": ids.take(dst[~spare])})
+
+
+def _breadth_first_forest(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
+    """Which of the simple, undirected edges belong to a breadth-first forest."""
+    hops = np.where(smallest_connected(src, dst, count) == np.arange(count), 0, _UNREACHED)
+    starts, ends = np.append(src, dst), np.append(dst, src)
+    _Arcs(starts, ends, count).lower(hops, 1)
+    descending = hops[starts] < hops[ends]
+    parents = np.full(count, count)
+    np.minimum.at(parents, ends[descending], starts[descending])
+    return (parents[src] == dst) | (parents[dst] == src)
+
+
 def _proper_pairs(src: np.ndarray, dst: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of two different numbers below ``count`` once."""
     pairs = np.sort((src * count + dst)[src != dst])

@@ -2,36 +2,44 @@
 
 Both come from a spanning forest in preorder. Every edge outside the forest closes a cycle, so what
 matters for a subtree is the lowest and highest preorder number that such edges reach from it.
+
+The scan drops the edges that decide nothing, and only the forest's inner nodes are numbered: a leaf lies in
+the same subtrees as its parent, so it shares that number.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.operators.components import label_with_nodes
-from skerry.operators.edges import attach_to_ends, proper_edges
+from skerry.functions.block_walks import essential_edges
+from skerry.operators.contraction import label_nodes
+from skerry.operators.edges import attach_to_ends, proper_ends
 from skerry.operators.traversal import shortest_path_forest
 from skerry.operators.trees import Forest
-from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.blocks import map_blocks
+from skerry.plans.frames import concat
+from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.sizing import sized_for
 from skerry.plans.skew import join_skewed
 
 
 def bridges(edges: DataFrame) -> DataFrame:
     """``(low_node, high_node, component, smaller_side)`` for each edge whose loss splits its component."""
-    with Scratch(edges.sparkSession) as scratch:
-        tree, _, reach = _cycles_over_forest(edges)
-        totals = tree.where("parent IS NULL", tree.metrics["roots"]).select("component", "size AS total")
+    with Scratch(edges.sparkSession) as scratch, sized_for(edges.sparkSession, edges.count()):
+        tree, _ = _cycles_over_forest(edges)
+        totals = tree.where("parent IS NULL", tree.metrics["roots"]).select("component", "nodes AS total")
         found = (
             tree.frame.where("parent IS NOT NULL")
-            .join(reach, "node", "left")
             .where("lowest IS NULL OR (lowest >= pre AND highest < pre + size)")
-            .transform(join_skewed, totals, "component", keys_from=tree.frame)
+            .transform(join_skewed, totals, "component")
             .selectExpr(
                 "least(node, parent) AS low_node",
                 "greatest(node, parent) AS high_node",
                 "component",
-                "least(size, total - size) AS smaller_side",
+                "least(nodes, total - nodes) AS smaller_side",
             )
         )
         return scratch.keep(scratch.store(found, tree)).frame
@@ -39,24 +47,21 @@ def bridges(edges: DataFrame) -> DataFrame:
 
 def cut_nodes(edges: DataFrame) -> DataFrame:
     """``(node, component, pieces)`` for each node whose loss leaves its component in several pieces."""
-    with Scratch(edges.sparkSession) as scratch:
-        tree, cross_edges, reach = _cycles_over_forest(edges)
+    with Scratch(edges.sparkSession) as scratch, sized_for(edges.sparkSession, edges.count()):
+        tree, cross_edges = _cycles_over_forest(edges)
         children = tree.frame.where("parent IS NOT NULL")
 
         # A node stands for the tree edge above it. Two tree edges lie on one cycle if a cross edge joins
         # their nodes, or if one is directly below the other and its subtree reaches past the other's.
-        escaping = (
-            join_skewed(children, tree.select("node AS parent", "pre AS first", "pre + size AS beyond"), "parent")
-            .join(reach, "node")
-            .where("lowest < first OR highest >= beyond")
-            .selectExpr("node AS src", "parent AS dst")
-        )
-        blocks = label_with_nodes(cross_edges.selectExpr("src", "dst").unionByName(escaping), children, tree)
+        escaping = children.where("lowest < first OR highest >= beyond").selectExpr("node AS src", "parent AS dst")
+        blocks = label_nodes(cross_edges.unionByName(escaping), like=tree)
 
-        # Without a node, each biconnected block at it becomes a piece of its own.
+        # Without a node, each biconnected block at it becomes a piece of its own. A leaf has only one.
+        ends = "explode(IF(size > 0, array(node, parent), array(parent))) AS node"
         found = (
-            children.join(blocks.lookup("node", "component AS block"), "node")
-            .selectExpr("explode(array(node, parent)) AS node", "component", "block")
+            children.join(blocks.lookup("node", "component AS block"), "node", "left")
+            .withColumn("block", F.coalesce("block", "node"))
+            .selectExpr(ends, "component", "block")
             .groupBy("node", "component")
             .agg(F.expr("count(DISTINCT block) AS pieces"))
             .where("pieces > 1")
@@ -64,20 +69,48 @@ def cut_nodes(edges: DataFrame) -> DataFrame:
         return scratch.keep(scratch.store(found, tree)).frame
 
 
-def _cycles_over_forest(edges: DataFrame) -> tuple[Stored, DataFrame, DataFrame]:
-    """The numbered forest, the edges outside it, and ``(node, lowest, highest)`` per subtree.
+def _cycles_over_forest(edges: DataFrame) -> tuple[Stored, DataFrame]:
+    """The numbered forest, with the ``lowest``, ``highest`` and ``nodes`` of each subtree, and the edges outside it.
 
     The forest holds shortest paths, so no edge outside it joins a node to one of its ancestors.
+    The metric ``roots`` counts its trees.
     """
-    paths = shortest_path_forest(edges)
-    forest = Forest(paths.view(paths.frame.drop("hops")), paths.metrics["depth"])
-    tree = forest.preorder()
-    cross_edges = attach_to_ends(proper_edges(edges), tree, "parent", "pre").where(
+    ends = proper_ends(edges)
+    essential = store(map_blocks(ends, essential_edges, ends.schema.toNullable()))
+    forest, tree = _number_nodes(shortest_path_forest(essential.frame))
+    outside = attach_to_ends(essential.frame, tree, "parent", "pre").where(
         "NOT (src_parent <=> dst OR dst_parent <=> src)"
     )
+    cross_edges = store(outside.select("src", "dst", "src_pre", "dst_pre"), essential).frame
     direct_reach = (
         cross_edges.selectExpr("stack(2, src, dst_pre, dst, src_pre) AS (node, pre)")
         .groupBy("node")
         .agg(F.expr("min(pre) AS lowest"), F.expr("max(pre) AS highest"))
     )
-    return tree, cross_edges, forest.over_subtrees(direct_reach, lowest="min", highest="max")
+    alone = store(tree.frame.join(direct_reach, "node", "left"), tree, roots="count_if(parent IS NULL)")
+    with_leaves = alone.frame.groupBy(F.expr("IF(size > 0, node, parent) AS node")).agg(
+        F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest"), F.expr("count(1) AS nodes")
+    )
+    subtrees = forest.over_subtrees(with_leaves, lowest="min", highest="max", nodes="sum")
+    inner = store(alone.frame.where("size > 0").drop("lowest", "highest").join(subtrees, "node"))
+    leaves = alone.where("size = 0", alone.rows - inner.rows).select("*", "1L AS nodes")
+    return replace(concat([inner, leaves]), metrics=alone.metrics), cross_edges.select("src", "dst")
+
+
+def _number_nodes(paths: Stored) -> tuple[Forest, Stored]:
+    """The forest of inner nodes, and ``(node, component, parent, pre, size, first, beyond)`` for all nodes.
+
+    A subtree has the ``size`` numbers from ``pre``, none for a leaf. The parent's run from ``first`` up to ``beyond``.
+    """
+    parents = paths.frame.selectExpr("parent AS node").distinct()
+    inner = store(paths.frame.select("node", "parent").join(parents, "node", "left_semi"), paths)
+    forest = Forest(inner, paths.metrics["depth"] - 1)
+    numbered = forest.preorder()
+    above = numbered.select("node AS parent", "pre AS first", "pre + size AS beyond")
+    own = "coalesce(pre, first) AS pre", "coalesce(size, 0) AS size"
+    placed = (
+        join_skewed(paths.frame.drop("hops"), above, "parent", "left")
+        .join(numbered.lookup("node", "pre", "size"), "node", "left")
+        .selectExpr("node", "component", "parent", *own, "first", "beyond")
+    )
+    return forest, store(placed)

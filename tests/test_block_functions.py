@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skerry.functions.block_labels import cluster_edges, merge_clusters
-from skerry.functions.block_walks import peeled_edges, relax_labels, strong_groups
+from skerry.functions.block_walks import essential_edges, peeled_edges, relax_labels, strong_groups
 from skerry.plans.blocks import cut_blocks
 from tests import brute
 from tests.helpers import LARGEST_ID, SMALLEST_ID, keyed, rows
@@ -71,6 +71,20 @@ def test_strong_groups(edges):
     assert groups(keyed(strong_groups(block(proper, "src", "dst")))) == groups(brute.strong_components(proper))
 
 
+@unhurried
+@given(st.lists(edge_lists(st.integers(0, 11)), min_size=1, max_size=3))
+def test_essential_edges_fall_apart_like_all_edges_after_any_single_loss(parts):
+    edges = {tuple(sorted(edge)) for edge in chain(*parts) if edge[0] != edge[1]}
+    kept = {edge for part in parts for edge in rows(essential_edges(block(part, "src", "dst")))}
+    loops = [(node, node) for node in chain(*edges)]
+
+    def pieces(graph, lost):
+        return brute.with_loop_nodes([edge for edge in graph if lost != edge and lost not in edge] + loops)
+
+    assert kept <= edges
+    assert all(pieces(kept, lost) == pieces(edges, lost) for lost in [*edges, *range(12)])
+
+
 @unhurried
 @given(edge_lists(), st.integers(1, 4))
 def test_peeling_a_whole_graph_leaves_its_core(edges, min_degree):

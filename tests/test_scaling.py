@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
-from skerry.operators import strong, traversal
+from skerry.operators import biconnectivity, strong, traversal
 from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
@@ -77,3 +78,12 @@ def test_a_worker_holds_few_megabytes_of_ids_however_large_its_partition(spark):
     lengths, sizes = zip(*rows(blocks))
     assert sum(lengths) == 1_500_000
     assert max(sizes) < 9 << 20
+
+
+def test_cut_nodes_are_found_from_few_edges_and_the_inner_nodes(graph, watch):
+    searched = watch(biconnectivity, "shortest_path_forest", lambda edges: edges.count())
+    numbered = watch(biconnectivity, "Forest", lambda nodes: nodes.rows)
+    edges = [*combinations(range(30), 2), *combinations(range(29, 60), 2), (59, 60)]
+    assert keyed(biconnectivity.cut_nodes(graph(edges).coalesce(1))) == {29: (0, 2), 59: (0, 2)}
+    assert searched[0] <= 2 * 60
+    assert numbered == [3]
