@@ -96,7 +96,7 @@ def estimate_hop_plot(edges: DataFrame, max_hops: int, sources: int = 500) -> Da
     with Scratch(spark) as scratch:
         simple = scratch.store(simple_edges(edges))
         with RepeatedJoin(symmetrize(simple.frame), "nbr") as adjacency:
-            reach = _likely_reach(simple, adjacency)
+            reach = _likely_reach(edges, simple, adjacency)
             estimates = [float(reach.rows + 2 * simple.rows)]
             if reach.rows:
                 for pairs in _weighted_reach(simple, adjacency, _sample_sources(reach, sources), max_hops)[1:]:
@@ -105,10 +105,10 @@ def estimate_hop_plot(edges: DataFrame, max_hops: int, sources: int = 500) -> Da
     return small_frame(spark, enumerate(estimates, start=1), "hops int, approx_pairs double")
 
 
-def _likely_reach(simple: Stored, adjacency: RepeatedJoin) -> Stored:
+def _likely_reach(edges: DataFrame, simple: Stored, adjacency: RepeatedJoin) -> Stored:
     """Upper bounds on how many nodes each node reaches: by short walks, and in all. Metrics hold their sums."""
     with Scratch(simple.frame.sparkSession) as scratch:
-        labels = contraction.label_nodes(simple.frame, like=simple)
+        labels = contraction.label_nodes(proper_edges(edges), like=simple)
         bounds = with_component_size(labels).selectExpr("node", "double(component_size) AS size")
         walks = scratch.store(degrees(simple.frame).selectExpr("node", "double(degree) AS walks"), labels)
         for length in _WALK_LENGTHS:

@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skerry.operators import biconnectivity, strong, traversal
+from skerry.operators import biconnectivity, contraction, estimates, strong, traversal
 from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
@@ -87,3 +87,15 @@ def test_cut_nodes_are_found_from_few_edges_and_the_inner_nodes(graph, watch):
     assert keyed(biconnectivity.cut_nodes(graph(edges).coalesce(1))) == {29: (0, 2), 59: (0, 2)}
     assert searched[0] <= 2 * 60
     assert numbered == [3]
+
+
+def cliques(spark):
+    """Twenty cliques of ten nodes, each listed in one piece."""
+    return spark.range(0, 2000, numPartitions=4).selectExpr("id DIV 10 AS src", "id DIV 100 * 10 + id % 10 AS dst")
+
+
+def test_a_hop_plot_labels_the_edges_before_a_shuffle_scatters_them(spark, scratch, watch):
+    memberships = watch(contraction, "merge_level", lambda table: table.rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert keyed(estimates.estimate_hop_plot(cliques(spark), 2)) == {1: 2000, 2: 2000}
+    assert memberships == [200]
