@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import simple_edges, symmetrize
+from skerry.operators.edges import proper_ends, symmetrize
 from skerry.operators.regions import cut_into_regions, relax
 from skerry.plans.frames import concat
 from skerry.plans.scratch import Scratch, Stored
+from skerry.plans.sizing import sized_for
 from skerry.plans.skew import RepeatedJoin, join_skewed
 
 # Spent arcs are dropped after every so many single hops, and first when the frontier has shrunk by this factor.
@@ -30,7 +31,7 @@ def search(arcs: DataFrame, seeds: DataFrame, by: Sequence[str] = (), like: Stor
     then is small or deep: it is cut into regions, and each further step crosses whole regions.
 
     Args:
-        arcs: ``(*by, src, dst)`` without nulls.
+        arcs: ``(*by, src, dst)`` without nulls. Repeats are harmless.
         seeds: ``(*by, node)`` without repeats.
         by: Columns that tell independent searches apart.
         like: A stored table at least about the size of ``seeds``, if there is one.
@@ -78,23 +79,24 @@ def _hop(leaving: RepeatedJoin, levels: Sequence[Stored], hops: int, by: Sequenc
     )
 
 
-def _undirected_arcs(simple: Stored) -> DataFrame:
-    return symmetrize(simple.frame).toDF("src", "dst")
+def _undirected_arcs(edges: Stored) -> DataFrame:
+    return symmetrize(edges.frame).toDF("src", "dst")
 
 
 def shortest_path_forest(edges: DataFrame) -> Stored:
     """``(node, component, hops, parent)``: a shortest-path tree from each component's smallest node."""
-    with Scratch(edges.sparkSession) as scratch:
-        simple = scratch.store(simple_edges(edges))
-        labels = label_nodes(simple.frame, like=simple)
-        found = scratch.keep(search(_undirected_arcs(simple), labels.frame.where("node = component"), like=labels))
+    with Scratch(edges.sparkSession) as scratch, sized_for(edges.sparkSession, 2 * edges.count()):
+        # Repeats stay: a shuffle to remove them would scatter the neighbours that a scan can contract.
+        proper = scratch.store(proper_ends(edges))
+        labels = label_nodes(proper.frame, like=proper)
+        found = scratch.keep(search(_undirected_arcs(proper), labels.frame.where("node = component"), like=labels))
     return found.select("node", "origin AS component", "hops", "parent")
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for each node connected to a seed. Seeds without an edge get no row."""
-    with Scratch(edges.sparkSession) as scratch:
-        arcs, listed = _undirected_arcs(scratch.store(simple_edges(edges))), scratch.store(seeds)
+    with Scratch(edges.sparkSession) as scratch, sized_for(edges.sparkSession, 2 * edges.count()):
+        arcs, listed = _undirected_arcs(scratch.store(proper_ends(edges))), scratch.store(seeds)
         linked = join_skewed(arcs.selectExpr("src AS node"), listed, "node", "left_semi").distinct()
         return scratch.keep(search(arcs, linked, like=listed)).frame.drop("parent")
 

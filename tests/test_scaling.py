@@ -99,3 +99,11 @@ def test_a_hop_plot_labels_the_edges_before_a_shuffle_scatters_them(spark, scrat
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert keyed(estimates.estimate_hop_plot(cliques(spark), 2)) == {1: 2000, 2: 2000}
     assert memberships == [200]
+
+
+def test_roots_are_found_before_a_shuffle_scatters_the_edges(spark, scratch, watch):
+    memberships = watch(contraction, "merge_level", lambda table: table.rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        forest = keyed(traversal.shortest_path_forest(cliques(spark)).frame)
+    assert forest == {at: (at - at % 10, 1, at - at % 10) if at % 10 else (at, 0, None) for at in range(200)}
+    assert memberships == [200]
