@@ -18,6 +18,7 @@ from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, contract_edges, degrees, merge_parallel, simple_edges, symmetrize
 from skerry.plans.ordering import number_rows, offsets_in_groups
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.sizing import sized_for
 from skerry.plans.skew import RepeatedJoin, join_skewed
 
 log = logging.getLogger(__name__)
@@ -38,18 +39,10 @@ def balanced_cut(edges: DataFrame, pieces: int) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         simple = scratch.store(simple_edges(edges))
-        line = _line_up(simple, pieces)
-        first_cut = line.frame.selectExpr("node", f"int(position * {pieces} DIV {max(line.rows, 1)}) AS piece")
-        with RepeatedJoin(symmetrize(simple.frame), "nbr") as adjacency:
-            best = _assess(adjacency, scratch.store(first_cut, line))
-            for attempt in count():
-                assignment = _trade(best, pieces, attempt)
-                traded = _assess(adjacency, assignment)
-                log.info("Trading changes the cut from %d to %d edges", best.metrics["cut"], traded.metrics["cut"])
-                if traded.metrics["cut"] >= best.metrics["cut"]:
-                    break
-                scratch.drop(best, assignment)
-                best = traded
+        with sized_for(edges.sparkSession, 2 * simple.rows):
+            line = _line_up(simple, pieces)
+            first_cut = line.frame.selectExpr("node", f"int(position * {pieces} DIV {max(line.rows, 1)}) AS piece")
+            best = _improve(simple, scratch.store(first_cut, line), pieces)
         log.info("%d pieces cut %d of %d edges", pieces, best.metrics["cut"], simple.rows)
         return scratch.keep(best).frame.selectExpr("node", "piece", "degree", "cut_edges")
 
@@ -57,45 +50,86 @@ def balanced_cut(edges: DataFrame, pieces: int) -> DataFrame:
 def _line_up(simple: Stored, pieces: int) -> Stored:
     """``(node, position)``, with the members of each cluster next to each other."""
     nodes = store(degrees(simple.frame), simple)
-    is_ordinary = f"greatest(src_degree, dst_degree) <= {_HUB_FACTOR * 2 * simple.rows // max(nodes.rows, 1)}"
-    without_hubs = attach_to_ends(simple.frame, nodes, "degree").where(is_ordinary)
-    ties = store(without_hubs.selectExpr("src", "dst", "1L AS weight"), simple)
-
-    clusters = vote_labels(ties, _VOTES)
-    placed, scales = nodes.select("node"), ["node"]
-    for level in count():
-        joined = join_skewed(placed.frame, clusters.select(f"node AS {scales[0]}", "component"), scales[0], "left")
-        placed = store(joined.selectExpr(*scales, f"coalesce(component, {scales[0]}) AS cluster{level}"), placed)
-        scales.insert(0, f"cluster{level}")
-        ties = store(merge_parallel(contract_edges(ties.frame, clusters, "weight"), "sum(weight) AS weight"), clusters)
+    hubs = store(nodes.frame.where(f"degree > {_HUB_FACTOR * 2 * simple.rows // max(nodes.rows, 1)}"), nodes)
+    marked = attach_to_ends(simple.frame, hubs, "degree", how="left")
+    without_hubs = marked.where("src_degree IS NULL AND dst_degree IS NULL")
+    ties = store(without_hubs.select("src", "dst"), simple).select("*", "1L AS weight")
+
+    levels = [vote_labels(ties, _VOTES, has_hubs=False)]
+    while True:
+        contracted = contract_edges(ties.frame, levels[-1], "weight")
+        ties = store(merge_parallel(contracted, "sum(weight) AS weight"), levels[-1])
         strongest = symmetrize(ties.frame, "weight").groupBy(F.expr("node AS src"))
         picks = store(strongest.agg(F.expr("max(struct(weight, nbr)).nbr AS dst")), ties)
         if picks.rows <= pieces:
-            return number_rows(placed.frame, scales, "position", nodes)
-        clusters = label_nodes(picks.frame, like=picks)
-
-
-def _assess(adjacency: RepeatedJoin, assignment: Stored) -> Stored:
-    """Add each node's ``degree`` and ``cut_edges``, and the ``target`` piece that it would rather be in."""
+            break
+        levels.append(label_nodes(picks.frame, like=picks))
+
+    # The coarser scales are looked up once per finest cluster, not once per node.
+    members = _add_scale(nodes.select("node"), levels[0], "cluster0")
+    scales = store(members.frame.select("cluster0").distinct(), members)
+    for level, clusters in enumerate(levels[1:], start=1):
+        scales = _add_scale(scales, clusters, f"cluster{level}")
+    placed = join_skewed(members.frame, scales, "cluster0")
+    return number_rows(placed, [*scales.frame.columns, "node"], "position", nodes)
+
+
+def _add_scale(placed: Stored, clusters: Stored, name: str) -> Stored:
+    """Put the cluster of the first column before it. What has no cluster is its own."""
+    scales = placed.frame.columns
+    joined = join_skewed(placed.frame, clusters.select(f"node AS {scales[0]}", "component"), scales[0], "left")
+    return store(joined.selectExpr(f"coalesce(component, {scales[0]}) AS {name}", *scales), placed)
+
+
+def _improve(simple: Stored, assignment: Stored, pieces: int) -> Stored:
+    """Trade nodes until the cut stops shrinking. After the first count, only the edges of moved nodes are counted."""
+    with Scratch(simple.frame.sparkSession) as scratch, RepeatedJoin(symmetrize(simple.frame), "nbr") as adjacency:
+        best = _assess(_effects(adjacency, assignment.select("node", "piece AS target", "1L AS stay")), assignment)
+        for attempt in count():
+            moves = _trade(best, pieces, attempt)
+            pulls = best.frame.selectExpr("node", "inline(pulls)")
+            traded = _assess(pulls.unionByName(_effects(adjacency, moves)), best)
+            log.info("Trading changes the cut from %d to %d edges", best.metrics["cut"], traded.metrics["cut"])
+            if traded.metrics["cut"] >= best.metrics["cut"]:
+                return scratch.keep(best)
+            scratch.drop(best, moves)
+            best = traded
+
+
+def _effects(adjacency: RepeatedJoin, moves: Stored) -> DataFrame:
+    """``(node, target, pull, stay)``: how moves change a node's neighbours in a piece, and its own stay there."""
     pulls = (
-        adjacency.join(assignment.select("node AS nbr", "piece AS target"))
+        adjacency.join(moves.select("node AS nbr", "target", "stay"))
         .groupBy("node", "target")
-        .agg(F.expr("count(1) AS pull"))
+        .agg(F.expr("sum(stay) AS pull"), F.expr("0L AS stay"))
     )
+    return pulls.unionByName(moves.frame.selectExpr("*", "0L AS pull"))
+
+
+def _assess(effects: DataFrame, like: Stored) -> Stored:
+    """Add effects up to each node's ``piece``, ``degree``, ``cut_edges`` and the ``target`` it would rather be in."""
     assessed = (
-        pulls.join(assignment.lookup(), "node")
-        .groupBy("node", "piece")
+        effects.repartition("node")
+        .groupBy("node", "target")
+        .agg(F.expr("sum(pull) AS pull"), F.expr("sum(stay) AS stay"))
+        .where("pull > 0 OR stay > 0")
+        .groupBy("node")
         .agg(
+            F.expr("max(IF(stay > 0, target, NULL)) AS piece"),
             F.expr("sum(pull) AS degree"),
-            F.expr("sum(IF(target = piece, 0, pull)) AS cut_edges"),
-            F.expr("max(struct(pull, target = piece, target)).target AS target"),
+            F.expr("sum(IF(stay > 0, 0, pull)) AS cut_edges"),
+            F.expr("max(struct(pull, stay, target)).target AS target"),
+            F.expr("collect_list(struct(target, pull, stay)) AS pulls"),
         )
     )
-    return store(assessed, assignment, cut="coalesce(sum(cut_edges), 0) DIV 2")
+    return store(assessed, like, cut="coalesce(sum(cut_edges), 0) DIV 2")
 
 
 def _trade(assessed: Stored, pieces: int, seed: int) -> Stored:
-    """Move as many willing nodes from each piece to another as move the opposite way."""
+    """Move as many willing nodes from each piece to another as move the opposite way.
+
+    The result is ``(node, target, stay)``, with a ``stay`` of 1 for the piece entered and -1 for the piece left.
+    """
     # A random quarter sits out, so that neighbours do not keep swapping places with each other.
     willing = assessed.frame.where(f"target <> piece AND pmod(xxhash64({seed}, node), 4) > 0")
     offers = store(willing.selectExpr("node", "piece", "target", "1L AS one"), assessed)
@@ -105,5 +139,4 @@ def _trade(assessed: Stored, pieces: int, seed: int) -> Stored:
         .join(offers.view(quotas, rows=pieces * pieces).lookup(), ["piece", "target"])
         .where("ahead < quota")
     )
-    moved = assessed.frame.drop("target").join(offers.view(moves).lookup("node", "target"), "node", "left")
-    return store(moved.selectExpr("node", "coalesce(target, piece) AS piece"), assessed)
+    return store(moves.selectExpr("node", "stack(2, target, 1L, piece, -1L) AS (target, stay)"), offers)

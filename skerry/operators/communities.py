@@ -10,12 +10,12 @@ from skerry.plans.scratch import Scratch, Stored
 from skerry.plans.skew import RepeatedJoin
 
 
-def vote_labels(simple: Stored, iterations: int) -> Stored:
+def vote_labels(simple: Stored, iterations: int, *, has_hubs: bool = True) -> Stored:
     """``(node, component)`` after ``iterations`` (at least one) votes on a table of ``simple_edges``.
 
     Every node starts with its own id. In a vote, all nodes at once take the label that is most common
     among themselves and their neighbours, the smallest on ties. Votes are counted by partial
-    aggregation, so a hub's neighbours are never gathered.
+    aggregation, so a hub's neighbours are never gathered. Without hubs they are gathered, which saves a shuffle.
     """
     if iterations < 1:
         raise ValueError("At least one vote is needed")
@@ -25,15 +25,14 @@ def vote_labels(simple: Stored, iterations: int) -> Stored:
         first_vote = adjacency.groupBy("node").agg(F.expr("least(node, min(nbr)) AS component"))
         labels = scratch.store(first_vote, simple)
         for _ in range(iterations - 1):
-            labels = scratch.advance(labels, _vote(voters, labels))
+            labels = scratch.advance(labels, _vote(voters, labels, has_hubs))
         return scratch.keep(labels)
 
 
-def _vote(voters: RepeatedJoin, labels: Stored) -> DataFrame:
+def _vote(voters: RepeatedJoin, labels: Stored, has_hubs: bool) -> DataFrame:
+    ballots = voters.join(labels.select("node AS nbr", "component")).drop("nbr").unionByName(labels.frame)
     return (
-        voters.join(labels.select("node AS nbr", "component"))
-        .drop("nbr")
-        .unionByName(labels.frame)
+        (ballots if has_hubs else ballots.repartition("node"))
         .groupBy("node", "component")
         .agg(F.expr("count(1) AS votes"))
         .groupBy("node")

@@ -8,11 +8,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skerry.operators import biconnectivity, contraction, estimates, strong, traversal
+from skerry.operators import balanced_cut, biconnectivity, contraction, estimates, strong, traversal
 from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
-from tests.helpers import keyed, path, rows, settings, tangled_graph
+from tests.helpers import keyed, path, random_edges, rows, settings, tangled_graph
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -107,3 +107,20 @@ def test_roots_are_found_before_a_shuffle_scatters_the_edges(spark, scratch, wat
         forest = keyed(traversal.shortest_path_forest(cliques(spark)).frame)
     assert forest == {at: (at - at % 10, 1, at - at % 10) if at % 10 else (at, 0, None) for at in range(200)}
     assert memberships == [200]
+
+
+def test_a_trade_counts_only_the_edges_of_moved_nodes_again(graph, monkeypatch):
+    joined = []
+
+    class CountedJoin(balanced_cut.RepeatedJoin):
+        def join(self, table, how="inner"):
+            joined.append(table.frame.select("nbr").distinct().count())
+            return super().join(table, how)
+
+    monkeypatch.setattr(balanced_cut, "RepeatedJoin", CountedJoin)
+    edges = path(range(200)) + random_edges(range(200), 400, seed=2)
+    placed = keyed(balanced_cut.balanced_cut(graph(edges), pieces=4))
+    for node, nbrs in brute.neighbors(edges).items():
+        assert placed[node][1:] == (len(nbrs), sum(placed[nbr][0] != placed[node][0] for nbr in nbrs))
+    assert joined[0] == 200
+    assert 0 < max(joined[1:]) < 100
