@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from skerry.operators.components import component_sizes
 from skerry.operators.contraction import label_nodes
 from skerry.operators.edges import attach_to_ends, degrees, directed_degrees, proper_edges, simple_edges
-from skerry.plans.scratch import Scratch
+from skerry.plans.scratch import Scratch, store
+from skerry.plans.sizing import sized_for
 from skerry.plans.skew import join_skewed
 
 
@@ -40,7 +41,7 @@ def audit_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             F.expr("bool_or(listed) AS listed"),
         )
     )
-    return per_node.selectExpr(
+    totals = per_node.selectExpr(
         "coalesce(sum(copies), 0) AS total_rows",
         "coalesce(sum(IF(node IS NULL, copies, 0)), 0) AS null_rows",
         "coalesce(sum(links), 0) AS distinct_links",
@@ -51,6 +52,8 @@ def audit_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "count_if(linked AND NOT listed) AS unlisted_nodes",
         "count_if(listed AND NOT linked) AS unlinked_nodes",
     )
+    with sized_for(edges.sparkSession, 2 * edges.count() + nodes.count()):
+        return store(totals).frame
 
 
 def degree_histogram(edges: DataFrame) -> DataFrame:

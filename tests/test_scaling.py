@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skerry.operators import balanced_cut, biconnectivity, contraction, estimates, strong, traversal
+from skerry.operators import balanced_cut, biconnectivity, contraction, estimates, statistics, strong, traversal
 from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
@@ -35,6 +35,23 @@ def watch(monkeypatch):
     return start
 
 
+@pytest.fixture
+def widest_stage(spark, scratch, request):
+    """The most tasks in a stage so far, in a session of one shuffle partition whose tasks are full at 400 rows."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def widest():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    narrow = {PARTITIONS: "1", "spark.skerry.taskRows": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    context.setLocalProperty("spark.jobGroup.id", request.node.name)
+    with settings(spark, narrow):
+        yield widest
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_a_large_shallow_graph_is_searched_without_cutting_it_into_regions(spark, graph, watch):
     cut = watch(traversal, "cut_into_regions", lambda arcs: arcs.rows)
     arcs = [(node, node + 50) for node in range(600)] + [(node + 50, node) for node in range(600)]
@@ -124,3 +141,14 @@ def test_a_trade_counts_only_the_edges_of_moved_nodes_again(graph, monkeypatch):
         assert placed[node][1:] == (len(nbrs), sum(placed[nbr][0] != placed[node][0] for nbr in nbrs))
     assert joined[0] == 200
     assert 0 < max(joined[1:]) < 100
+
+
+def couples(spark):
+    """Two thousand edges without a shared end."""
+    return spark.range(0, 2000, numPartitions=2).selectExpr("2 * id AS src", "2 * id + 1 AS dst")
+
+
+def test_an_audit_takes_more_tasks_for_more_edges(spark, widest_stage):
+    audit = statistics.audit_edges(couples(spark), spark.range(-1, 3, numPartitions=1).toDF("node"))
+    assert rows(audit) == [(2000, 0, 2000, 0, 0, 4000, 0, 3997, 1)]
+    assert widest_stage() >= 10
