@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.plans.ordering import number_rows
 from skerry.plans.scratch import store
+from skerry.plans.sizing import gather, sized_for
 from skerry.plans.skew import join_skewed, split_hot_keys
 
 LIST_LENGTH = 1000
@@ -27,9 +28,16 @@ def with_min_link(adjacency: DataFrame) -> DataFrame:
     return join_skewed(adjacency, store(min_links(adjacency)), "node")
 
 
+def _gather_by_node(adjacency: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of ordinary nodes, shuffled by node into bounded tasks, and those of hubs, if there are any."""
+    entries = adjacency.count()
+    ordinary, hubs = split_hot_keys(adjacency, "node", entries)
+    return gather(ordinary, entries, "node"), hubs
+
+
 def rank_neighbors(adjacency: DataFrame) -> DataFrame:
     """``(node, pos, nbr, min_nbr)``, numbering each node's entries from 1 in ascending order."""
-    ordinary, hubs = split_hot_keys(adjacency, "node")
+    ordinary, hubs = _gather_by_node(adjacency)
     ranked = rank_in_window(ordinary)
     return ranked if hubs is None else ranked.unionByName(_rank_across_tasks(hubs).drop("degree"))
 
@@ -42,11 +50,10 @@ def rank_in_window(adjacency: DataFrame) -> DataFrame:
 
 def neighbor_lists(adjacency: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """``(node, piece, nbrs, degree, min_nbr)``: each node's sorted neighbours in pieces of ``length``."""
-    ordinary, hubs = split_hot_keys(adjacency, "node")
+    ordinary, hubs = _gather_by_node(adjacency)
     pieces = f"transform(sequence(0, (size(nbrs) - 1) DIV {length}), i -> slice(nbrs, int(i) * {length} + 1, {length}))"
     lists = (
-        ordinary.repartition("node")
-        .groupBy("node")
+        ordinary.groupBy("node")
         .agg(F.expr("sort_array(collect_list(nbr)) AS nbrs"))
         .selectExpr("node", f"{pieces} AS pieces", "bigint(size(nbrs)) AS degree", "nbrs[0] AS min_nbr")
         .selectExpr("node", "posexplode(pieces) AS (piece, nbrs)", "degree", "min_nbr")
@@ -71,7 +78,8 @@ def write_sorted_adjacency(adjacency: DataFrame, path: str) -> DataFrame:
 def _rank_across_tasks(hubs: DataFrame) -> DataFrame:
     # The input partition breaks ties, so that even the copies of one entry are spread over tasks.
     entries = hubs.selectExpr("node", "nbr", "spark_partition_id() AS origin")
-    numbered = number_rows(entries, ["node", "nbr", "origin"], "serial").frame
+    with sized_for(hubs.sparkSession, hubs.count()):
+        numbered = number_rows(entries, ["node", "nbr", "origin"], "serial").frame
     starts = store(
         numbered.groupBy("node").agg(
             F.expr("min(serial) AS start"), F.expr("min(nbr) AS min_nbr"), F.expr("count(1) AS degree")

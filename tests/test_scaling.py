@@ -8,7 +8,8 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skerry.operators import balanced_cut, biconnectivity, contraction, estimates, statistics, strong, traversal
+from skerry.operators import adjacency, balanced_cut, biconnectivity, contraction, estimates, statistics, strong, traversal
+from skerry.operators.edges import symmetrize
 from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
@@ -152,3 +153,10 @@ def test_an_audit_takes_more_tasks_for_more_edges(spark, widest_stage):
     audit = statistics.audit_edges(couples(spark), spark.range(-1, 3, numPartitions=1).toDF("node"))
     assert rows(audit) == [(2000, 0, 2000, 0, 0, 4000, 0, 3997, 1)]
     assert widest_stage() >= 10
+
+
+@pytest.mark.parametrize("operator", [adjacency.rank_neighbors, adjacency.neighbor_lists])
+def test_sorting_neighbors_takes_more_tasks_for_more_edges(spark, widest_stage, operator):
+    smallest = keyed(operator(symmetrize(couples(spark))).select("node", "min_nbr"))
+    assert smallest == {node: node ^ 1 for node in range(4000)}
+    assert widest_stage() >= 10
