@@ -23,6 +23,7 @@ from skerry.operators.edges import symmetrize
 from skerry.plans.frames import small_frame
 from skerry.plans.limits import IterationLimitError
 from skerry.plans.scratch import Scratch, Stored, store
+from skerry.plans.sizing import gather, sized_for
 from skerry.plans.skew import join_skewed, split_hot_keys
 
 log = logging.getLogger(__name__)
@@ -61,10 +62,8 @@ def _emit_by_join(adjacency: DataFrame, links: Stored) -> DataFrame:
 
 
 def _emit_from_lists(adjacency: DataFrame, collect: str, smallest: str) -> DataFrame:
-    # Lists do not shrink by partial aggregation, so the plain entries are shuffled instead.
     return (
-        adjacency.repartition("node")
-        .groupBy("node")
+        adjacency.groupBy("node")
         .agg(F.expr(f"{collect} AS nbrs"))
         .selectExpr("node", "nbrs", f"{smallest} AS dst")
         .where("dst < node")
@@ -112,7 +111,8 @@ def emit_pairs(pairs: DataFrame | Stored, method: str = "join") -> DataFrame:
     if method == "join":
         return _emit_by_join(adjacency, store(min_links(adjacency), stored))
     ordinary, hubs = split_hot_keys(adjacency, "node", _most_entries(stored))
-    emitted = _GATHERING_METHODS[method](ordinary)
+    # Neither lists nor windows shrink by partial aggregation, so the plain entries are shuffled.
+    emitted = _GATHERING_METHODS[method](gather(ordinary, _all_entries(pairs), "node"))
     if hubs is None:
         return emitted
     # Late hubs are the roots of large components, which are local minima and hand nothing on.
@@ -120,6 +120,10 @@ def emit_pairs(pairs: DataFrame | Stored, method: str = "join") -> DataFrame:
     return emitted.unionByName(_emit_by_join(hubs, links)) if links.rows else emitted
 
 
+def _all_entries(pairs: DataFrame | Stored) -> int:
+    return 2 * (pairs.rows if isinstance(pairs, Stored) else pairs.count())
+
+
 def _most_entries(pairs: Stored | None) -> int | None:
     """A bound on the entries of one node. An iteration's own output has no self-loops, which would count twice."""
     return pairs and pairs.rows * (1 if "new_pairs" in pairs.metrics else 2)
@@ -132,7 +136,7 @@ def propagate(edges: DataFrame | Stored, method: str = "join", max_iterations: i
     trace = []
     with Scratch(spark) as scratch:
         for iteration in range(1, max_iterations + 1):
-            with Scratch(spark) as step:
+            with Scratch(spark) as step, sized_for(spark, _all_entries(stored or edges)):
                 emitted = emit_pairs(stored or edges, method)
                 counted = emitted.groupBy("src", "dst").agg(F.expr("count_if(is_propagated) AS copies"))
                 pairs = step.keep(step.store(counted, stored, new_pairs="coalesce(sum(copies), 0)"))

@@ -10,6 +10,7 @@ import pytest
 
 from skerry.operators import adjacency, balanced_cut, biconnectivity, contraction, estimates, statistics, strong, traversal
 from skerry.operators.edges import symmetrize
+from skerry.operators.propagation import METHODS, propagate
 from skerry.plans.blocks import map_blocks
 from skerry.plans.sizing import sized_for
 from tests import brute
@@ -160,3 +161,9 @@ def test_sorting_neighbors_takes_more_tasks_for_more_edges(spark, widest_stage,
     smallest = keyed(operator(symmetrize(couples(spark))).select("node", "min_nbr"))
     assert smallest == {node: node ^ 1 for node in range(4000)}
     assert widest_stage() >= 10
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_propagation_takes_more_tasks_for_more_pairs(spark, widest_stage, method):
+    assert propagate(couples(spark), method).trace == ((1, 0, 2000),)
+    assert widest_stage() >= 10
