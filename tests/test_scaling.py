@@ -8,7 +8,16 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skerry.operators import adjacency, balanced_cut, biconnectivity, contraction, estimates, statistics, strong, traversal
+from skerry.operators import (
+    adjacency,
+    balanced_cut,
+    biconnectivity,
+    contraction,
+    estimates,
+    statistics,
+    strong,
+    traversal,
+)
 from skerry.operators.edges import symmetrize
 from skerry.operators.propagation import METHODS, propagate
 from skerry.plans.blocks import map_blocks
