@@ -12,6 +12,10 @@ from skerry.functions.block_labels import dense_ranks, number_ends, smallest_con
 
 _UNREACHED = 1 << 62
 
+# The share of the nodes that give a colour in the first pass over a block, and its growth from pass to pass.
+_FIRST_COLOURING_SHARE = 1 / 4096
+_COLOURING_GROWTH = 16
+
 
 def relax_labels(block: pa.Table, by: Sequence[str], step: int) -> pa.Table:
     """Pass the lowest ``(cost, origin)`` along the arcs, adding ``step``, 0 or 1, to the cost for each.
@@ -47,13 +51,17 @@ def strong_groups(block: pa.Table) -> pa.Table:
 
 
 def contract_cycles(block: pa.Table) -> pa.Table:
-    """``(src, dst, is_link)``: each node with the leader of its strong component, and the links between leaders."""
+    """``(src, dst, is_link)``: each node on a cycle with the smallest id of its strong component, and the other links.
+
+    The links run between such ids, where a node on no cycle stands for itself.
+    """
     src, dst, vertices = number_ends(block, (), "src", "dst")
     ids, count = vertices["node"], len(vertices)
     leaders = _strong_leaders(src, dst, count)
+    members = np.flatnonzero(np.bincount(leaders)[leaders] > 1)
     src, dst = _proper_pairs(leaders[src], leaders[dst], count)
-    src, dst = np.append(np.arange(count), src), np.append(leaders, dst)
-    return pa.table({"src": ids.take(src), "dst": ids.take(dst), "is_link": np.arange(len(src)) >= count})
+    src, dst = np.append(members, src), np.append(leaders[members], dst)
+    return pa.table({"src": ids.take(src), "dst": ids.take(dst), "is_link": np.arange(len(src)) >= len(members)})
 
 
 def essential_edges(block: pa.Table) -> pa.Table:
@@ -89,17 +97,27 @@ def _proper_pairs(src: np.ndarray, dst: np.ndarray, count: int) -> tuple[np.ndar
 
 
 def _strong_leaders(src: np.ndarray, dst: np.ndarray, count: int) -> np.ndarray:
-    leaders, random = np.arange(count), np.random.default_rng(0)
+    """For each of ``count`` nodes, the smallest of its strong component.
+
+    At first only a few nodes give a colour. They settle the large components, whose nodes would otherwise
+    change colour many times.
+    """
+    leaders, nodes, random, share = np.arange(count), np.arange(count), np.random.default_rng(0), _FIRST_COLOURING_SHARE
+    src, dst = _proper_pairs(src, dst, count)
     while len(src):
-        nodes, (start, end) = np.unique([src, dst], return_inverse=True)
-        owners = random.permutation(len(nodes))
-        above, below = np.argsort(owners), np.argsort(owners)
-        _Arcs(start, end, len(nodes)).lower(above, 0)
-        _Arcs(end, start, len(nodes)).lower(below, 0)
-        done = above == below
-        leaders[nodes[done]] = nodes[owners[above[done]]]
-        undecided = (above[start] == above[end]) & (below[start] == below[end]) & ~done[start]
-        src, dst = src[undecided], dst[undecided]
+        passed = (np.bincount(src, minlength=len(nodes)) > 0) & (np.bincount(dst, minlength=len(nodes)) > 0)
+        numbers, inner = passed.cumsum() - 1, passed[src] & passed[dst]
+        nodes, src, dst = nodes[passed], numbers[src[inner]], numbers[dst[inner]]
+        order = random.permutation(len(nodes))
+        above = np.where(order < share * len(nodes), order, _UNREACHED)
+        below = above.copy()
+        _Arcs(src, dst, len(nodes)).lower(above, 0)
+        _Arcs(dst, src, len(nodes)).lower(below, 0)
+        done = (above == below) & (above < _UNREACHED)
+        _, first, colour = np.unique(above[done], return_index=True, return_inverse=True)
+        leaders[nodes[done]] = nodes[done][first][colour]
+        undecided = (above[src] == above[dst]) & (below[src] == below[dst]) & ~done[src]
+        src, dst, share = src[undecided], dst[undecided], min(1, share * _COLOURING_GROWTH)
     return leaders
 
 

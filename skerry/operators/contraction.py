@@ -54,15 +54,24 @@ def label_nodes(
         ``(*by, node, component)``, with the metric ``iterations``.
     """
     with Scratch(edges.sparkSession) as scratch:
-        scanned = scratch.store(scan_clusters(edges, by), like)
-        memberships, levels = scanned, []
-        while not is_finished(levels):
-            if 1 + len(levels) >= max_iterations:
-                raise IterationLimitError(f"Components are still merging after {max_iterations} iterations")
-            levels.append(scratch.store(merge_level(memberships, len(levels) + 1, by), memberships, **LEVEL_METRICS))
-            scratch.drop(scanned)
-            memberships = merged_clusters(levels[-1])
-        return scratch.keep(resolve_levels(levels, by))
+        return _merge_to_labels(scratch, scratch.store(scan_clusters(edges, by), like), by, max_iterations)
+
+
+def label_members(clusters: Stored) -> Stored:
+    """``label_nodes`` for the ``(node, component)`` of clusters, each of which is named after its smallest member."""
+    with Scratch(clusters.frame.sparkSession) as scratch:
+        return _merge_to_labels(scratch, clusters, (), MAX_ITERATIONS)
+
+
+def _merge_to_labels(scratch: Scratch, clusters: Stored, by: Sequence[str], max_iterations: int) -> Stored:
+    memberships, levels = clusters, []
+    while not is_finished(levels):
+        if 1 + len(levels) >= max_iterations:
+            raise IterationLimitError(f"Components are still merging after {max_iterations} iterations")
+        levels.append(scratch.store(merge_level(memberships, len(levels) + 1, by), memberships, **LEVEL_METRICS))
+        scratch.drop(clusters)
+        memberships = merged_clusters(levels[-1])
+    return scratch.keep(resolve_levels(levels, by))
 
 
 def scan_clusters(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

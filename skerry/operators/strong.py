@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.block_walks import contract_cycles, strong_groups
 from skerry.operators.components import label_with_nodes
-from skerry.operators.contraction import label_nodes
+from skerry.operators.contraction import label_members
 from skerry.operators.edges import attach_to_ends, contract_edges, distinct_pairs, proper_ends, symmetrize
 from skerry.operators.regions import Regions, cut_into_regions, map_regions, relax
 from skerry.operators.traversal import search
@@ -52,7 +52,7 @@ def bow_tie(edges: DataFrame) -> DataFrame:
         sides = _sides(links, _pivot(nodes), nodes)
         core, inward, outward = (sides.metrics[side] for side in ("core", "in", "out"))
         # Every other strong component lies within one side, so a pivot that outweighs each side has the core.
-        if core <= max(inward, outward, members.rows - core - inward - outward):
+        if core <= max(inward, outward, nodes.metrics["total"] - core - inward - outward):
             named = _strong_groups(_trim(links, nodes), nodes, sides)
             largest = named.frame.orderBy(F.desc("component_size"), "component").limit(1)
             sides = _sides(links, largest.selectExpr("component AS node"), nodes)
@@ -67,28 +67,33 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 
 def _condense(edges: DataFrame) -> tuple[Stored, DataFrame]:
-    """``(node, component)`` by the cycles within each block of the scan, and the links between these components."""
+    """``(node, component)`` for the nodes on a cycle within a block of the scan, and the contracted graph's links.
+
+    Any other node stands for itself and is not labelled, however many blocks link to it.
+    """
     with Scratch(edges.sparkSession) as scratch:
         ends = proper_ends(edges)
         schema = ends.selectExpr("*", "true AS is_link").schema.toNullable()
-        scanned = scratch.store(map_blocks(ends, contract_cycles, schema))
-        members = label_nodes(scanned.frame.where("NOT is_link"), like=scanned)
+        scanned = scratch.store(map_blocks(ends, contract_cycles, schema), members="count_if(NOT is_link)")
+        cycles = scanned.where("NOT is_link", scanned.metrics["members"])
+        members = label_members(cycles.select("src AS node", "dst AS component"))
         links = scratch.store(distinct_pairs(contract_edges(scanned.frame.where("is_link"), members)))
         return scratch.keep(members), scratch.keep(links).frame
 
 
 def _expand(members: Stored, table: Stored) -> DataFrame:
-    """Repeat the row of each contracted ``node`` for all its members."""
-    joined = join_skewed(members.frame.selectExpr("node AS member", "component AS node"), table, "node")
-    return joined.drop("node").withColumnRenamed("member", "node")
+    """Repeat the row of each contracted ``node`` for all its other members."""
+    others = members.frame.where("node <> component").selectExpr("node AS member", "component AS node")
+    return join_skewed(others, table, "node").drop("node").withColumnRenamed("member", "node").unionByName(table.frame)
 
 
 def _nodes(links: DataFrame, members: Stored) -> Stored:
-    """``(node, throughput, size)``: the lesser of a node's incoming and outgoing links, and its members."""
+    """``(node, throughput, size)``: the lesser of a node's incoming and outgoing links, and the nodes it stands for."""
     ends = symmetrize(links, "backward").drop("nbr")
     listed = ends.unionByName(members.frame.selectExpr("component AS node", "boolean(NULL) AS backward"))
     throughput = F.expr("least(count_if(backward), count_if(NOT backward)) AS throughput")
-    return store(listed.groupBy("node").agg(throughput, F.expr("count_if(backward IS NULL) AS size")))
+    size = F.expr("greatest(count_if(backward IS NULL), 1) AS size")
+    return store(listed.groupBy("node").agg(throughput, size), total="coalesce(sum(size), 0)")
 
 
 def _trim(links: DataFrame, nodes: Stored) -> DataFrame:

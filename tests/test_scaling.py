@@ -100,6 +100,15 @@ def test_cycles_inside_a_block_are_contracted_before_the_search(graph, watch, op
     assert max(searched) <= 4
 
 
+def test_a_bow_tie_labels_only_the_nodes_on_cycles_before_its_search(graph, watch):
+    memberships = watch(contraction, "merge_level", lambda table: table.rows)
+    edges = path([3, 1, 2, 3]) + [(1, leaf) for leaf in range(100, 300)] + [(4, 2), (4, 5), (6, 7)]
+    found = keyed(strong.bow_tie(graph(edges).coalesce(1)))
+    others = {4: "in", 5: "attached", 6: "disconnected", 7: "disconnected"}
+    assert found == dict.fromkeys((1, 2, 3), "core") | dict.fromkeys(range(100, 300), "out") | others
+    assert memberships[0] == 3
+
+
 def test_a_worker_holds_few_megabytes_of_ids_however_large_its_partition(spark):
     edges = spark.range(0, 1_500_000, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst")
     blocks = map_blocks(edges, lambda block: pa.table({"n": [len(block)], "size": [block.nbytes]}), "n long, size long")
