@@ -5,6 +5,9 @@ One iteration lists every pair both ways. Each node whose smallest neighbour ``m
 The distinct emitted pairs are the next iteration's input. An iteration that propagates nothing has
 found every component as a star around its smallest id.
 
+Every emitted pair runs from a larger id to a smaller. So a run of the method ``join`` keeps its pairs as each
+node's list of smaller neighbours: the shuffle that removes their repeats also gathers the next minima.
+
 The pairs can grow quadratically on long paths with rising ids. ``contraction`` has no such case and
 gives the same labels, so use this module where the iterations themselves are of interest.
 """
@@ -12,7 +15,7 @@ gives the same labels, so use this module where the iterations themselves are of
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,14 +24,15 @@ from pyspark.sql import functions as F
 from skerry.operators.adjacency import min_links, rank_in_window
 from skerry.operators.edges import symmetrize
 from skerry.plans.frames import small_frame
-from skerry.plans.limits import IterationLimitError
+from skerry.plans.limits import IterationLimitError, Limits
 from skerry.plans.scratch import Scratch, Stored, store
 from skerry.plans.sizing import gather, sized_for
-from skerry.plans.skew import join_skewed, split_hot_keys
+from skerry.plans.skew import hot_keys, join_skewed, split_hot_keys
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 200
+_NEW_PAIRS = "coalesce(sum(copies), 0)"
 
 
 class Iteration(NamedTuple):
@@ -129,6 +133,55 @@ def _most_entries(pairs: Stored | None) -> int | None:
     return pairs and pairs.rows * (1 if "new_pairs" in pairs.metrics else 2)
 
 
+def _distinct_rows(pairs: DataFrame | Stored, method: str) -> Stored:
+    """The next iteration's ``(src, dst)``, with the metric ``new_pairs``."""
+    counted = emit_pairs(pairs, method).groupBy("src", "dst").agg(F.expr("count_if(is_propagated) AS copies"))
+    return store(counted, pairs if isinstance(pairs, Stored) else None, new_pairs=_NEW_PAIRS)
+
+
+def _distinct_lists(pairs: DataFrame | Stored, is_first: bool, entries: int) -> Stored:
+    """``_distinct_rows`` of the method ``join``, where each pair also has the ``min_nbr`` of its ``src``.
+
+    The pairs are shuffled and stored as one list per ``src``. A hub's list comes in pieces of a bounded size.
+    """
+    stored = pairs if isinstance(pairs, Stored) else None
+    emitted = emit_pairs(pairs, "join") if is_first else _emit_from_minima(pairs)
+    pieces = -(-entries // Limits.of(emitted.sparkSession).hot_key_rows)
+    piece = "int(NULL) AS piece"
+    if pieces > 1:
+        # A node is handed at most one id per entry of its own, so only a hub's list can be long.
+        hubs = store(hot_keys(symmetrize(stored.frame if stored else pairs), "node"), stored)
+        emitted = join_skewed(emitted, hubs.select("node AS src", "true AS is_hub"), "src", "left")
+        piece = f"IF(is_hub, pmod(hash(dst), {pieces}), NULL) AS piece"
+    grouped = emitted.groupBy("src", F.expr(piece)).agg(
+        F.expr("sort_array(collect_set(dst)) AS nbrs"), F.expr("count_if(is_propagated) AS copies")
+    )
+    lists = store(grouped, stored, new_pairs=_NEW_PAIRS, pairs="coalesce(sum(size(nbrs)), 0)", pieces="count(piece)")
+    linked = lists.frame.selectExpr("src", "nbrs", "nbrs[0] AS min_nbr")
+    if lists.metrics["pieces"]:
+        split = lists.where("piece IS NOT NULL", lists.metrics["pieces"])
+        lowest = store(split.frame.groupBy("src").agg(F.expr("min(nbrs[0]) AS lowest")), split)
+        linked = join_skewed(linked, lowest, "src", "left").withColumn("min_nbr", F.least("min_nbr", "lowest"))
+        lists = replace(lists, paths=lists.paths + lowest.paths)
+    listed = lists.view(linked.selectExpr("src", "explode(nbrs) AS dst", "min_nbr"), lists.metrics["pairs"])
+    return replace(listed, metrics={**lists.metrics, "lists": lists.rows})
+
+
+def _emit_from_minima(pairs: Stored) -> DataFrame:
+    """``emit_pairs`` for the result of ``_distinct_lists``, to which only the minima of ``dst`` must be joined."""
+    links = pairs.where("dst = min_nbr", pairs.metrics["lists"]).select("src AS dst", "min_nbr AS onward")
+    if not links.is_small:
+        # Each ``dst`` was some node's minimum. These are soon few enough to broadcast, unlike all nodes.
+        targets = store(pairs.frame.select("dst").distinct(), pairs)
+        links = store(links.frame.join(targets.lookup(), "dst", "left_semi"), targets)
+    emitted = "IF(dst = min_nbr, src, dst), min_nbr, dst <> min_nbr, src, onward, true"
+    return (
+        join_skewed(pairs.frame, links, "dst", "left")
+        .selectExpr(f"stack(2, {emitted}) AS (src, dst, is_propagated)")
+        .where("dst IS NOT NULL")
+    )
+
+
 def propagate(edges: DataFrame | Stored, method: str = "join", max_iterations: int = MAX_ITERATIONS) -> Propagation:
     """Iterate until nothing is propagated, logging each iteration's count as it ends."""
     stored = edges if isinstance(edges, Stored) else None
@@ -136,10 +189,12 @@ def propagate(edges: DataFrame | Stored, method: str = "join", max_iterations: i
     trace = []
     with Scratch(spark) as scratch:
         for iteration in range(1, max_iterations + 1):
-            with Scratch(spark) as step, sized_for(spark, _all_entries(stored or edges)):
-                emitted = emit_pairs(stored or edges, method)
-                counted = emitted.groupBy("src", "dst").agg(F.expr("count_if(is_propagated) AS copies"))
-                pairs = step.keep(step.store(counted, stored, new_pairs="coalesce(sum(copies), 0)"))
+            entries = _all_entries(stored or edges)
+            with Scratch(spark) as step, sized_for(spark, entries):
+                if method == "join":
+                    pairs = step.keep(_distinct_lists(stored or edges, iteration == 1, entries))
+                else:
+                    pairs = step.keep(_distinct_rows(stored or edges, method))
             if stored:
                 scratch.drop(stored)
             stored = pairs

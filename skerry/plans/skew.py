@@ -28,17 +28,21 @@ _OVERLOAD = 1 / 16
 _PART_LOAD = 1 / 256
 
 
+def hot_keys(frame: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that have about the session's ``hot_key_rows`` or more."""
+    sample, min_hits = _sample(frame.selectExpr(key), Limits.of(frame.sparkSession))
+    return sample.groupBy(key).count().where(f"count >= {min_hits} AND {key} IS NOT NULL").drop("count")
+
+
 def split_hot_keys(frame: DataFrame, key: str, rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Divide ``frame`` into the rows of ordinary keys and those of hot keys (``None`` if there are none).
 
     Use it before a window or a list aggregate, which Spark cannot split. A key is hot from the session's
     ``hot_key_rows``, at every size. If ``rows``, a bound for any one key, is less, nothing is scanned.
     """
-    limits = Limits.of(frame.sparkSession)
-    if rows is not None and rows < limits.hot_key_rows:
+    if rows is not None and rows < Limits.of(frame.sparkSession).hot_key_rows:
         return frame, None
-    sample, min_hits = _sample(frame.selectExpr(key), limits)
-    hot = sample.groupBy(key).count().where(f"count >= {min_hits} AND {key} IS NOT NULL").drop("count")
+    hot = hot_keys(frame, key)
     listed = [row[0] for row in hot.orderBy(key).limit(_LISTED_KEYS + 1).collect()]
     if not listed:
         return frame, None

@@ -14,6 +14,7 @@ from skerry.operators import (
     biconnectivity,
     contraction,
     estimates,
+    propagation,
     statistics,
     strong,
     traversal,
@@ -185,3 +186,37 @@ def test_sorting_neighbors_takes_more_tasks_for_more_edges(spark, widest_stage,
 def test_propagation_takes_more_tasks_for_more_pairs(spark, widest_stage, method):
     assert propagate(couples(spark), method).trace == ((1, 0, 2000),)
     assert widest_stage() >= 10
+
+
+def brute_trace(edges):
+    trace = []
+    while not trace or trace[-1][1]:
+        emitted = brute.propagation_step(edges)
+        edges = {(src, dst) for src, dst, _ in emitted}
+        trace.append((len(trace) + 1, sum(copies for pair, copies in emitted.items() if pair[2]), len(edges)))
+    return tuple(trace)
+
+
+def test_later_iterations_join_only_the_minima_of_earlier_minima(spark, graph, monkeypatch):
+    shuffled_tables, join = [], propagation.join_skewed
+
+    def watched(frame, table, *others):
+        shuffled_tables.extend([] if table.is_small else [table.rows])
+        return join(frame, table, *others)
+
+    monkeypatch.setattr(propagation, "join_skewed", watched)
+    edges = path(range(4)) + [(leaf, 3) for leaf in range(100, 300)]
+    with settings(spark, {"spark.skerry.broadcastBytes": "1000"}):
+        assert propagate(graph(edges)).trace == brute_trace(edges)
+    assert shuffled_tables == [203]
+
+
+@pytest.mark.parametrize(("id_type", "to_id"), [("bigint", int), ("string", "{:03}".format)])
+def test_a_hub_with_the_largest_id_is_propagated_in_pieces(graph, as_if_large, watch, id_type, to_id):
+    pieces = watch(propagation, "_emit_from_minima", lambda pairs: pairs.metrics["pieces"])
+    spokes = [link for node in range(100) for link in path([node, node + 100, 999])]
+    edges = [(to_id(src), to_id(dst)) for src, dst in [*spokes, *spokes[:9], (999, 999), (500, 500)]]
+    run = propagate(graph([*edges, (None, to_id(7))], id_type))
+    assert run.trace == brute_trace(edges)
+    assert keyed(run.labels) == brute.without_roots(brute.components(edges))
+    assert pieces[0] > 1
