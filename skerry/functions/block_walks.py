@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from skerry.functions.block_labels import dense_ranks, number_ends, smallest_connected
 
@@ -25,25 +24,39 @@ def relax_labels(block: pa.Table, by: Sequence[str], step: int) -> pa.Table:
     cost; ``parent`` is the smallest start of such an arc.
     """
     src, dst, vertices = number_ends(block, by, "src", "dst")
-    costs, origins = (_both_ends(block, name) for name in ("cost", "origin"))
-    labelled = pc.indices_nonzero(costs.is_valid()).to_numpy()
-    origins = origins.take(labelled)
-    ranks = dense_ranks(origins)
-    width = ranks.max(initial=0) + 1
-    labels = np.full(len(vertices), _UNREACHED)
-    labels[np.append(src, dst)[labelled]] = costs.take(labelled).to_numpy() * width + ranks
+    labels, origins = _packed_labels(*(_per_node(block, name, src, dst) for name in ("cost", "origin")))
+    width = max(len(origins), 1)
     _Arcs(src, dst, len(vertices)).lower(labels, step * width)
-
-    tight = (labels[src] < _UNREACHED) & (labels[src] // width + step == labels[dst] // width)
-    parents = np.full(len(vertices), len(vertices))
-    np.minimum.at(parents, dst[tight], src[tight])
-    reached = np.flatnonzero(parents < len(vertices))
+    reached, parents = _smallest_parents(src, dst, labels, width, step)
     cost, rank = np.divmod(labels[reached], width)
-    origin = origins.take(np.unique(ranks, return_index=True)[1][rank])
-    found = [*vertices.take(reached).columns, cost, origin, vertices["node"].take(parents[reached])]
+    found = [*vertices.filter(reached).columns, cost, origins.take(rank), vertices["node"].take(parents)]
     return pa.table(found, [*by, "node", "cost", "origin", "parent"])
 
 
+def _packed_labels(costs: pa.Array, origins: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each node's label as one number, its cost times the number of origins plus its origin's rank; and the origins."""
+    labelled = costs.is_valid().to_numpy(zero_copy_only=False)
+    origins = origins.drop_null()
+    ranks = dense_ranks(origins)
+    occurrence = np.empty(ranks.max(initial=-1) + 1, np.int32)
+    occurrence[ranks] = np.arange(len(ranks), dtype=np.int32)
+    labels = np.full(len(costs), _UNREACHED)
+    labels[labelled] = costs.drop_null().to_numpy() * len(occurrence) + ranks
+    return labels, origins.take(occurrence)
+
+
+def _smallest_parents(
+    src: np.ndarray, dst: np.ndarray, labels: np.ndarray, width: int, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which nodes an arc reaches at their final cost, and for each of them the smallest start of such an arc."""
+    costs = labels // width
+    tight = (labels < _UNREACHED)[src] & (costs[src] + step == costs[dst])
+    parents = np.full(len(labels), len(labels))
+    np.minimum.at(parents, dst[tight], src[tight])
+    reached = parents < len(labels)
+    return reached, parents[reached]
+
+
 def strong_groups(block: pa.Table) -> pa.Table:
     """``(node, leader)`` with one leader per strong component, by the random colouring of ``operators.strong``."""
     src, dst, vertices = number_ends(block, (), "src", "dst")
@@ -127,8 +140,7 @@ def peeled_edges(block: pa.Table, min_degree: int) -> pa.Table:
     The edges are simple, and carry the degrees of their ends in the whole graph.
     """
     src, dst, vertices = number_ends(block, (), "src", "dst")
-    degrees = np.zeros(len(vertices), np.int64)
-    degrees[np.append(src, dst)] = _both_ends(block, "degree").to_numpy()
+    degrees = _per_node(block, "degree", src, dst).to_numpy().astype(np.int64)
     arcs, gone = _Arcs(np.append(src, dst), np.append(dst, src), len(vertices)), degrees < min_degree
     layer = np.flatnonzero(gone)
     while len(layer):
@@ -176,5 +188,11 @@ class _Arcs:
                 frontier, steps = self.distinct(dst[labels[dst] < before]), steps - 1
 
 
-def _both_ends(block: pa.Table, name: str) -> pa.Array:
-    return pa.concat_arrays(block[f"src_{name}"].chunks + block[f"dst_{name}"].chunks)
+def _per_node(block: pa.Table, name: str, src: np.ndarray, dst: np.ndarray) -> pa.Array:
+    """Once per numbered node, the value that its arcs carry as ``src_<name>`` or ``dst_<name>``."""
+    occurrence = np.empty(max(src.max(), dst.max()) + 1, np.int32)
+    occurrence[src], occurrence[dst] = np.arange(2 * len(block), dtype=np.int32).reshape(2, -1)
+    values = pa.concat_arrays(block[f"src_{name}"].chunks + block[f"dst_{name}"].chunks).take(occurrence)
+    # Arrow would keep the pages of the joined columns from numpy.
+    pa.default_memory_pool().release_unused()
+    return values

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, combinations
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skerry.functions.block_labels import cluster_edges, merge_clusters
+from skerry.functions import block_walks
+from skerry.functions.block_labels import cluster_edges, dense_ranks, merge_clusters
 from skerry.functions.block_walks import essential_edges, peeled_edges, relax_labels, strong_groups
 from skerry.plans.blocks import cut_blocks
 from tests import brute
@@ -126,3 +127,12 @@ def test_blocks_are_bounded_and_never_split_a_key(keys, batch_rows, block_rows):
     assert list(chain(*blocks)) == sorted(keys)
     assert sum(len(set(part)) for part in blocks) == len(set(keys))
     assert all(len(part) < block_rows + batch_rows + part.count(part[-1]) for part in blocks)
+
+
+def test_relaxing_holds_a_label_per_node_not_per_arc(monkeypatch):
+    ranked = []
+    monkeypatch.setattr(block_walks, "dense_ranks", lambda origins: ranked.append(len(origins)) or dense_ranks(origins))
+    arcs = [(src, dst, 5 * src, src, 5 * dst, dst) for src, dst in combinations(range(40), 2)]
+    found = relax_labels(block(arcs, "src", "dst", "src_cost", "src_origin", "dst_cost", "dst_origin"), (), step=1)
+    assert keyed(found) == dict.fromkeys(range(1, 40), (1, 0, 0))
+    assert ranked == [40]
