@@ -140,6 +140,7 @@ def peeled_edges(block: pa.Table, min_degree: int) -> pa.Table:
     The edges are simple, and carry the degrees of their ends in the whole graph.
     """
     src, dst, vertices = number_ends(block, (), "src", "dst")
+    src, dst = src.astype(np.int32), dst.astype(np.int32)
     degrees = _per_node(block, "degree", src, dst).to_numpy().astype(np.int64)
     arcs, gone = _Arcs(np.append(src, dst), np.append(dst, src), len(vertices)), degrees < min_degree
     layer = np.flatnonzero(gone)

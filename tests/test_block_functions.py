@@ -136,3 +136,17 @@ def test_relaxing_holds_a_label_per_node_not_per_arc(monkeypatch):
     found = relax_labels(block(arcs, "src", "dst", "src_cost", "src_origin", "dst_cost", "dst_origin"), (), step=1)
     assert keyed(found) == dict.fromkeys(range(1, 40), (1, 0, 0))
     assert ranked == [40]
+
+
+def test_peeling_lists_an_edge_both_ways_in_sixteen_bytes_whatever_its_ids(monkeypatch):
+    sizes, arcs = [], block_walks._Arcs
+
+    def measured(src, dst, nodes):
+        sizes.append(src.nbytes + dst.nbytes)
+        return arcs(src, dst, nodes)
+
+    monkeypatch.setattr(block_walks, "_Arcs", measured)
+    edges = [(LARGEST_ID - at, LARGEST_ID - at - 1, 2 if at else 1, 2) for at in range(100)]
+    gone = peeled_edges(block(edges, "src", "dst", "src_degree", "dst_degree"), min_degree=2)
+    assert rows(gone) == [edge[:2] for edge in edges]
+    assert sizes == [16 * 100]
