Shuffle less than half as much in edge_table_audit

Symptom: edge_table_audit wrote and read 146 MB of shuffle for 0.03 GB of input (5 million links).
Evidence: Node figures were taken after the shuffle by pair had scattered each node's rows, so 6.4 million rows of six aggregates (92 MB) were shuffled for about a million nodes.
Fix: Combine each node's ends straight from the scan, in half-size splits so that no task holds more; shuffle bare pairs only to count distinct links; count faulty rows in the pass that sizes the job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 443 -> 339 s, shuffle 1.63 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.72 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1676 -> 1020 s, shuffle 10.32 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 4.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 393 -> 271 s, shuffle 1.38 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.73 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -13,46 +13,47 @@ from pyspark.sql import functions as F
 
 from skerry.operators.components import component_sizes
 from skerry.operators.contraction import label_nodes
-from skerry.operators.edges import attach_to_ends, degrees, directed_degrees, proper_edges, simple_edges
+from skerry.operators.edges import (
+    attach_to_ends,
+    degrees,
+    directed_degrees,
+    distinct_pairs,
+    proper_edges,
+    simple_edges,
+    symmetrize,
+)
 from skerry.plans.scratch import Scratch, store
-from skerry.plans.sizing import sized_for
+from skerry.plans.sizing import sized_for, sized_for_both_ends
 from skerry.plans.skew import join_skewed
 
 
 def audit_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row that counts an edge table's rows and faults, and checks it against the known ``node`` ids."""
-    pairs = edges.groupBy("src", "dst").agg(F.expr("count(1) AS copies"))
-    # Each pair's counts travel with its `src` end, so that one scan serves both pair and node figures.
-    ends = pairs.selectExpr("*", "src IS NOT NULL AND dst IS NOT NULL AS complete").selectExpr(
-        "stack(2, IF(complete, src, NULL), copies, IF(complete, dst, NULL), 0L) AS (node, copies)",
-        "src = dst AS is_loop",
-        "false AS listed",
-    )
-    listed = nodes.selectExpr("node", "0L AS copies", "boolean(NULL) AS is_loop", "true AS listed")
+    row_counts = edges.selectExpr("count(1)", "count_if(src IS NULL OR dst IS NULL)", "count_if(src = dst)")
+    rows, null_rows, loop_rows = row_counts.first()
+    with sized_for(edges.sparkSession, rows):
+        links = distinct_pairs(edges).count()
+    # Ends come straight from the scan. A shuffle by pair would scatter each node's rows before they are combined.
+    ends = symmetrize(edges.select("src", "dst")).selectExpr("node", "node = nbr AS is_loop", "false AS listed")
+    listed = nodes.selectExpr("node", "boolean(NULL) AS is_loop", "true AS listed")
     per_node = (
         ends.unionByName(listed)
         .groupBy("node")
-        .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("count_if(copies > 0 AND node IS NOT NULL) AS links"),
-            F.expr("sum(IF(is_loop, copies, 0)) AS loops"),
-            F.expr("bool_and(is_loop) AS only_loops"),
-            F.expr("count(is_loop) > 0 AS linked"),
-            F.expr("bool_or(listed) AS listed"),
-        )
+        .agg(F.expr("bool_and(is_loop) AS only_loops"), F.expr("bool_or(listed) AS listed"))
+        .selectExpr("*", "only_loops IS NOT NULL AS linked")
     )
     totals = per_node.selectExpr(
-        "coalesce(sum(copies), 0) AS total_rows",
-        "coalesce(sum(IF(node IS NULL, copies, 0)), 0) AS null_rows",
-        "coalesce(sum(links), 0) AS distinct_links",
-        "coalesce(sum(IF(node IS NULL, 0, copies - links)), 0) AS repeated_rows",
-        "coalesce(sum(loops), 0) AS self_loop_rows",
+        f"{rows}L AS total_rows",
+        f"{null_rows}L AS null_rows",
+        f"{links}L AS distinct_links",
+        f"{rows - null_rows - links}L AS repeated_rows",
+        f"{loop_rows}L AS self_loop_rows",
         "count_if(linked) AS nodes",
         "count_if(only_loops) AS loop_only_nodes",
         "count_if(linked AND NOT listed) AS unlisted_nodes",
         "count_if(listed AND NOT linked) AS unlinked_nodes",
     )
-    with sized_for(edges.sparkSession, 2 * edges.count() + nodes.count()):
+    with sized_for_both_ends(edges.sparkSession, 2 * rows + nodes.count()):
         return store(totals).frame
 
 

@@ -56,6 +56,16 @@ def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def sized_for_both_ends(spark: SparkSession, rows: int) -> Iterator[None]:
+    """``sized_for`` with splits of half the size, for a scan that holds an entry for each end of an edge."""
+    split_bytes = "spark.sql.files.maxPartitionBytes"
+    with sized_for(spark, rows):
+        if _full_tasks(spark, rows) > 1:
+            spark.conf.set(split_bytes, str(_bytes(spark.conf.get(split_bytes)) // 2))
+        yield
+
+
 def _full_tasks(spark: SparkSession, rows: int) -> int:
     return Limits.of(spark).tasks_for(rows // _FULL_TASK_FACTOR)
 

@@ -22,7 +22,7 @@ from skerry.operators import (
 from skerry.operators.edges import symmetrize
 from skerry.operators.propagation import METHODS, propagate
 from skerry.plans.blocks import map_blocks
-from skerry.plans.sizing import sized_for
+from skerry.plans.sizing import sized_for, sized_for_both_ends
 from tests import brute
 from tests.helpers import keyed, path, random_edges, rows, settings, tangled_graph
 
@@ -91,6 +91,14 @@ def test_tasks_follow_the_rows_and_settings_return_even_after_an_error(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("ends", "split_bytes"), [(10, "1m"), (10**9, str(1 << 19))])
+def test_a_large_scan_of_both_ends_reads_half_splits(spark, ends, split_bytes):
+    with settings(spark, {SPLIT_BYTES: "1m"}):
+        with sized_for_both_ends(spark, ends):
+            assert spark.conf.get(SPLIT_BYTES) == split_bytes
+        assert spark.conf.get(SPLIT_BYTES) == "1m"
+
+
 @pytest.mark.parametrize("operator", [strong.strong_components, strong.bow_tie])
 def test_cycles_inside_a_block_are_contracted_before_the_search(graph, watch, operator):
     searched = watch(strong, "search", lambda arcs: arcs.count())
