Gather edges by their lower end in degree_distribution

Symptom: degree_distribution wrote and read 128 MB of shuffle for 0.02 GB of input (5 million links).
Evidence: Pairs were shuffled with two direction flags (58 MB), and hashing by pair scattered both ends, so 5.1 million partial degree rows (70 MB) followed for about a million nodes.
Fix: Shuffle bare links by their lower end, into tasks whose number follows the row count, so that this end leaves as one row of mostly zero counts; hubs are still spread by pair.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 333 -> 320 s, shuffle 1.35 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.67 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 772 -> 122 MB; at 6 GB of input CPU 1264 -> 1184 s, shuffle 9.15 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 4.00 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 273 -> 321 s, shuffle 1.19 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.67 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skerry.plans.scratch import Stored
-from skerry.plans.skew import join_skewed
+from skerry.plans.sizing import gather
+from skerry.plans.skew import join_skewed, split_hot_keys
+
+# The most hash table entries that a gathered edge takes in its task: two for the pair, and one for each end.
+_ENTRIES_PER_EDGE = 4
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -73,21 +77,41 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def directed_degrees(edges: DataFrame) -> DataFrame:
-    """``(node, in_degree, out_degree, degree)``: distinct neighbours that link in, out, or either way."""
-    directions = (
-        proper_edges(edges)
-        .selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS rises")
-        .groupBy("low", "high")
-        .agg(F.expr("bool_or(rises) AS up"), F.expr("bool_or(NOT rises) AS down"))
-    )
+    """``(node, in_degree, out_degree, degree)``: distinct neighbours that link in, out, or either way.
+
+    Edges are gathered by their lower end, which then leaves its task as one row. Those of a hub are spread by pair.
+    ``edges`` is counted and scanned up to three times, so store it first if it is costly to compute.
+    """
+    rows, low = edges.count(), F.least("src", "dst")
+    ordinary, hubs = split_hot_keys(proper_edges(edges).select("src", "dst", low.alias("low")), "low", rows)
+    # The order of the two ends tells the direction, so nothing else needs to be shuffled.
+    directions = _linked_ways(gather(ordinary.drop("low"), _ENTRIES_PER_EDGE * rows, low))
+    if hubs is not None:
+        directions = directions.unionByName(_linked_ways(hubs))
     return (
         directions.selectExpr("stack(2, low, down, up, high, up, down) AS (node, incoming, outgoing)")
         .groupBy("node")
+        # A neighbour adds to only one of these counts, and zeros cost little in a compressed shuffle.
         .agg(
-            F.expr("count_if(incoming) AS in_degree"),
-            F.expr("count_if(outgoing) AS out_degree"),
-            F.expr("count(1) AS degree"),
+            F.expr("count_if(NOT outgoing) AS only_in"),
+            F.expr("count_if(NOT incoming) AS only_out"),
+            F.expr("count_if(incoming AND outgoing) AS mutual"),
         )
+        .selectExpr(
+            "node",
+            "only_in + mutual AS in_degree",
+            "only_out + mutual AS out_degree",
+            "only_in + only_out + mutual AS degree",
+        )
+    )
+
+
+def _linked_ways(links: DataFrame) -> DataFrame:
+    """``(low, high, up, down)``: each undirected edge once, and whether a link runs up or down it."""
+    return (
+        links.selectExpr("least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS rises")
+        .groupBy("low", "high")
+        .agg(F.expr("bool_or(rises) AS up"), F.expr("bool_or(NOT rises) AS down"))
     )
 
 

@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skerry.plans.limits import Limits
 
@@ -24,7 +24,7 @@ _MOST_BYTES = {
 }
 
 
-def gather(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+def gather(frame: DataFrame, rows: int, *keys: str | Column) -> DataFrame:
     """Shuffle a frame of about ``rows`` rows by ``keys``, none of them hot, into tasks of a bounded size."""
     tasks = _full_tasks(frame.sparkSession, rows)
     partitions = [tasks] if tasks > frame.sparkSession.sparkContext.defaultParallelism else []

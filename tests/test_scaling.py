@@ -183,6 +183,12 @@ def test_an_audit_takes_more_tasks_for_more_edges(spark, widest_stage):
     assert widest_stage() >= 10
 
 
+def test_a_degree_histogram_takes_more_tasks_for_more_edges(spark, widest_stage):
+    histogram = rows(statistics.degree_histogram(couples(spark)))
+    assert ("any", 1, 4000, 1.0) in histogram
+    assert widest_stage() >= 10
+
+
 @pytest.mark.parametrize("operator", [adjacency.rank_neighbors, adjacency.neighbor_lists])
 def test_sorting_neighbors_takes_more_tasks_for_more_edges(spark, widest_stage, operator):
     smallest = keyed(operator(symmetrize(couples(spark))).select("node", "min_nbr"))

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from skerry.operators import statistics
-from tests.helpers import rows, settings
+from skerry.operators.edges import directed_degrees
+from tests.helpers import bag, keyed, rows, settings, tangled_graph
 
 ID_TYPES = [("bigint", int), ("string", str)]
 
@@ -21,6 +22,21 @@ def cliques(spark):
     return spark.range(0, 2000, numPartitions=4).selectExpr("id DIV 10 AS src", "id DIV 100 * 10 + id % 10 AS dst")
 
 
+def fans(spark):
+    """A hundred nodes that each link to twenty leaves of their own, with larger ids."""
+    return spark.range(0, 2000, numPartitions=4).selectExpr("id DIV 20 AS src", "id + 100 AS dst")
+
+
+def with_hot_keys(edges):
+    """Add a hub with the smallest id and 500 leaves, and 500 copies of one more edge."""
+    serials = edges.sparkSession.range(0, 500, numPartitions=1)
+    return edges.union(serials.selectExpr("-3L", "id + 5000")).union(serials.selectExpr("-1L", "-2L"))
+
+
+def proper_links(edges) -> set:
+    return {(src, dst) for src, dst in edges if None not in (src, dst) and src != dst}
+
+
 def shuffled_rows(frame) -> Counter:
     """Run ``frame`` and count the rows of its shuffles, by the name of their first column."""
     with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
@@ -62,3 +78,41 @@ def test_an_audit_combines_the_ends_of_a_node_before_it_shuffles_them(spark, scr
     audit = statistics.audit_edges(cliques(spark), spark.range(190, 205).toDF("node"))
     assert rows(audit) == [(2000, 0, 2000, 0, 200, 200, 0, 190, 5)]
     assert shuffled["node"] == 200 + 15
+
+
+@pytest.mark.parametrize(("id_type", "to_id"), ID_TYPES)
+def test_directed_degrees_count_distinct_neighbors_among_odd_rows(graph, at_any_size, id_type, to_id):
+    edges = with_ids(tangled_graph() + [(1, 2)] * 70 + [(2, 1)], to_id)
+    links = proper_links(edges)
+    incoming, outgoing = Counter(dst for _, dst in links), Counter(src for src, _ in links)
+    either = Counter(node for edge in set(map(frozenset, links)) for node in edge)
+    expected = {node: (incoming[node], outgoing[node], degree) for node, degree in either.items()}
+    assert keyed(directed_degrees(graph(edges, id_type))) == expected
+
+
+@pytest.mark.parametrize("edges", [[], [(1, 1), (1, None), (None, 2), (None, None)] * 70], ids=["empty", "faulty"])
+def test_a_table_without_proper_edges_has_no_degrees(graph, at_any_size, edges):
+    assert rows(statistics.degree_histogram(graph(edges))) == []
+
+
+def test_a_degree_histogram_shuffles_one_count_for_each_lower_end(spark):
+    histogram = statistics.degree_histogram(fans(spark))
+    assert bag(histogram.drop("share_at_least")) == Counter(
+        [("in", 0, 100), ("in", 1, 2000), ("out", 0, 2000), ("out", 20, 100), ("any", 1, 2000), ("any", 20, 100)]
+    )
+    shuffled = shuffled_rows(histogram)
+    assert (shuffled["src"] + shuffled["low"], shuffled["node"]) == (2000, 100 + 2000)
+
+
+def test_directed_degrees_do_not_gather_the_rows_of_hot_keys(spark, as_if_large):
+    measured = directed_degrees(with_hot_keys(fans(spark)))
+    assert keyed(measured.where("node < 0")) == {-3: (0, 500, 500), -2: (1, 0, 1), -1: (0, 1, 1)}
+    shuffled = shuffled_rows(measured)
+    assert (shuffled["src"], shuffled["low"]) == (2000, 500 + 1)
+
+
+def test_directed_degrees_take_hundreds_of_hot_keys(spark, graph):
+    edges = [(hub, hub + leaf) for hub in range(0, 450, 3) for leaf in (1, 2, 2)] + [(901, 900)]
+    with settings(spark, {"spark.skerry.hotKeyRows": "4"}):
+        measured = bag(directed_degrees(graph(edges)).drop("node"))
+    assert measured == {(0, 2, 2): 150, (1, 0, 1): 301, (0, 1, 1): 1}
