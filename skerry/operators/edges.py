@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,18 +76,22 @@ def degrees(edges: DataFrame) -> DataFrame:
     return symmetrize(edges).groupBy("node").agg(F.expr("count(1) AS degree"))
 
 
-def directed_degrees(edges: DataFrame) -> DataFrame:
-    """``(node, in_degree, out_degree, degree)``: distinct neighbours that link in, out, or either way.
+def merge_by_lower_end(edges: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``merge``, which groups proper edges by their two ends, so that a count by node after it shuffles little.
 
     Edges are gathered by their lower end, which then leaves its task as one row. Those of a hub are spread by pair.
     ``edges`` is counted and scanned up to three times, so store it first if it is costly to compute.
     """
     rows, low = edges.count(), F.least("src", "dst")
     ordinary, hubs = split_hot_keys(proper_edges(edges).select("src", "dst", low.alias("low")), "low", rows)
+    merged = merge(gather(ordinary.drop("low"), _ENTRIES_PER_EDGE * rows, low))
+    return merged if hubs is None else merged.unionByName(merge(hubs.drop("low")))
+
+
+def directed_degrees(edges: DataFrame) -> DataFrame:
+    """``(node, in_degree, out_degree, degree)``: distinct neighbours that link in, out, or either way."""
     # The order of the two ends tells the direction, so nothing else needs to be shuffled.
-    directions = _linked_ways(gather(ordinary.drop("low"), _ENTRIES_PER_EDGE * rows, low))
-    if hubs is not None:
-        directions = directions.unionByName(_linked_ways(hubs))
+    directions = merge_by_lower_end(edges, _linked_ways)
     return (
         directions.selectExpr("stack(2, low, down, up, high, up, down) AS (node, incoming, outgoing)")
         .groupBy("node")

@@ -18,6 +18,7 @@ from skerry.operators.edges import (
     degrees,
     directed_degrees,
     distinct_pairs,
+    merge_by_lower_end,
     proper_edges,
     simple_edges,
     symmetrize,
@@ -79,8 +80,10 @@ def fit_power_law(edges: DataFrame, min_degrees: Sequence[int]) -> DataFrame:
         f" sum(ln(degree / ({low} - 0.5D))) FILTER (WHERE degree >= {low}) AS log_sum)"
         for low in min_degrees
     )
+    # Direction does not matter here, and a shuffle by the lower end compresses better with that end in one column.
+    rising = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     return (
-        degrees(simple_edges(edges))
+        degrees(merge_by_lower_end(rising, simple_edges))
         .selectExpr(f"array({tails}) AS tails")
         .selectExpr("inline(tails)")
         .selectExpr("min_degree", "tail_nodes", "1 + tail_nodes / log_sum AS alpha")

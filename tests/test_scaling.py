@@ -189,6 +189,11 @@ def test_a_degree_histogram_takes_more_tasks_for_more_edges(spark, widest_stage)
     assert widest_stage() >= 10
 
 
+def test_a_power_law_fit_takes_more_tasks_for_more_edges(spark, widest_stage):
+    assert rows(statistics.fit_power_law(couples(spark), [1]).select("tail_nodes")) == [(4000,)]
+    assert widest_stage() >= 10
+
+
 @pytest.mark.parametrize("operator", [adjacency.rank_neighbors, adjacency.neighbor_lists])
 def test_sorting_neighbors_takes_more_tasks_for_more_edges(spark, widest_stage, operator):
     smallest = keyed(operator(symmetrize(couples(spark))).select("node", "min_nbr"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -93,6 +94,7 @@ def test_directed_degrees_count_distinct_neighbors_among_odd_rows(graph, at_any_
 @pytest.mark.parametrize("edges", [[], [(1, 1), (1, None), (None, 2), (None, None)] * 70], ids=["empty", "faulty"])
 def test_a_table_without_proper_edges_has_no_degrees(graph, at_any_size, edges):
     assert rows(statistics.degree_histogram(graph(edges))) == []
+    assert keyed(statistics.fit_power_law(graph(edges), [1, 5])) == {1: (0, None, None), 5: (0, None, None)}
 
 
 def test_a_degree_histogram_shuffles_one_count_for_each_lower_end(spark):
@@ -116,3 +118,27 @@ def test_directed_degrees_take_hundreds_of_hot_keys(spark, graph):
     with settings(spark, {"spark.skerry.hotKeyRows": "4"}):
         measured = bag(directed_degrees(graph(edges)).drop("node"))
     assert measured == {(0, 2, 2): 150, (1, 0, 1): 301, (0, 1, 1): 1}
+
+
+@pytest.mark.parametrize(("id_type", "to_id"), ID_TYPES)
+def test_a_power_law_is_fitted_to_distinct_neighbors_among_odd_rows(graph, at_any_size, id_type, to_id):
+    edges = with_ids(tangled_graph() + [(1, 2)] * 70 + [(2, 1)], to_id)
+    either = Counter(node for edge in set(map(frozenset, proper_links(edges))) for node in edge)
+    logs = [math.log(degree / 2.5) for degree in either.values() if degree >= 3]
+    slope = len(logs) / sum(logs)
+    assert keyed(statistics.fit_power_law(graph(edges, id_type), [3, 1000])) == {
+        3: pytest.approx((len(logs), 1 + slope, slope / math.sqrt(len(logs)))),
+        1000: (0, None, None),
+    }
+
+
+def test_a_power_law_fit_shuffles_one_count_for_each_lower_end(spark):
+    fit = statistics.fit_power_law(fans(spark), [20])
+    assert rows(fit.select("tail_nodes")) == [(100,)]
+    assert shuffled_rows(fit)["node"] == 100 + 2000
+
+
+def test_a_power_law_fit_merges_the_copies_of_a_hot_edge_before_it_shuffles(spark, as_if_large):
+    fit = statistics.fit_power_law(with_hot_keys(fans(spark)), [20, 500])
+    assert rows(fit.select("tail_nodes")) == [(101,), (1,)]
+    assert shuffled_rows(fit)["src"] == 2000 + 500 + 1
